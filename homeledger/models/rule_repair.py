@@ -68,9 +68,9 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
         lines.select("capture_id", "host", "category", *_POSITION, F.inline(matches))
         .groupBy(*_RULE, *_POSITION)
         .agg(F.count_distinct("capture_id").alias("n_recovered"))
-        .withColumn("against", -F.col("n_recovered"))
     )
-    preference = ["against", "item", "line", "selector"]
+    # Among equally good positions, the simplest is the least likely to break again.
+    preference = [-F.col("n_recovered"), "item", "line", F.length("selector"), "selector"]
     proposals = first_per_key(votes, _RULE, preference, [*_POSITION, "n_recovered"])
     lost = losses.select("host", "category", F.inline("lost")).groupBy(*_RULE).count()
     verdict = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def first_per_key(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     columns: Sequence[str] | None = None,
     **totals: Column,
 ) -> DataFrame:

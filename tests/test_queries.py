@@ -7,7 +7,7 @@ import pytest
 from homeledger.queries import sql
 from homeledger.queries.catalog import all_queries
 from tests.support.by_hand import Expected
-from tests.support.frames import assert_same_rows, run_sql
+from tests.support.frames import assert_same_rows, run_sql, write_folder
 
 QUERIES = all_queries()
 STATEMENTS = sql.statements()
@@ -32,3 +32,9 @@ def test_query_agrees_with_row_by_row_rules(spark, folders, name, tables):
     expected = getattr(expected_for(folders[tables]), name)()
     assert_same_rows(QUERIES[name](spark, folders[tables]), expected)
     assert expected
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, tmp_path, name):
+    rows = QUERIES[name](spark, write_folder(tmp_path)).collect()
+    assert rows == ([(1, 0, 0, 0, 0, True)] if name == "publish_master" else [])
