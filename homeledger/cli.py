@@ -35,6 +35,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest": ingest.ingest_captures,
     "scrape": scrape.scrape,
     "reparse": scrape.reparse,
+    "recheck": scrape.recheck,
     "resume": scrape.resume_crawl,
     "refresh": refresh.refresh_master,
     "refresh-sheet": refresh.refresh_sheet,

@@ -61,7 +61,8 @@ def plain_decimal(number: Column) -> Column:
 def _without_exponent(scientific: Column) -> Column:
     """``1.5e+03`` as ``1500.0``."""
     exponent = F.substring_index(scientific, "e", -1).cast("int")
-    digits = F.concat(F.repeat(F.lit("0"), -exponent), F.translate(before(scientific, "e"), ".", ""))
+    leading_zeros = F.repeat(F.lit("0"), -exponent)
+    digits = F.concat(leading_zeros, F.translate(before(scientific, "e"), ".", ""))
     whole_places = F.greatest(exponent + 1, F.lit(1))
     padded = F.rpad(digits, F.greatest(F.length(digits), whole_places + 1), "0")
     return F.overlay(padded, F.lit("."), whole_places + 1, 0)

@@ -4,6 +4,8 @@ The sites label nothing reliably, so fields are found by position. Each rule rea
 columns by name and gives null for a field that it cannot read.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,11 +99,10 @@ def rent_sizes() -> dict[str, Column]:
 def furnishing() -> Column:
     """The standard furnishing label of a villa for sale; other wording is kept, capitalised."""
     wording = _described_after_year(6)
-    lowered = F.lower(wording)
-    labels = [
-        F.when(lowered.isin(spellings), label) for label, spellings in FURNISHING_SPELLINGS.items()
-    ]
-    return F.coalesce(*labels, F.initcap(wording), F.lit(UNKNOWN))
+    entries = [(form, label) for label, forms in FURNISHING_SPELLINGS.items() for form in forms]
+    labels = F.create_map(*map(F.lit, chain.from_iterable(entries)))
+    standard = F.try_element_at(labels, F.lower(wording))
+    return F.coalesce(standard, F.initcap(wording), F.lit(UNKNOWN))
 
 
 def _described(item: Column | int) -> Column:

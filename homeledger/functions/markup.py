@@ -41,10 +41,11 @@ def _read_tag(markup: str) -> tuple[int, str, dict[str, str], frozenset[str]]:
     if match and match[0].endswith(">"):
         slash, name, rest = match[1], match[2].lower(), match[3]
         values = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
-        empty = name in _CHILDLESS or _ATTRIBUTE.sub(" ", rest).endswith("/>")
-        role = _CLOSES if slash else _STANDS_ALONE if empty else _OPENS
-        values = {} if slash else values
-        tag = (role, name, values, frozenset(values.get("class", "").split()))
+        # A final slash closes the tag unless it belongs to an unquoted value.
+        closed = rest.endswith("/>") and _ATTRIBUTE.sub(" ", rest).endswith("/>")
+        role = _STANDS_ALONE if closed or name in _CHILDLESS else _OPENS
+        classes = frozenset(values.get("class", "").split())
+        tag = (_CLOSES, name, {}, frozenset()) if slash else (role, name, values, classes)
     if len(_known_tags) > 50_000:
         _known_tags.clear()
     if len(markup) < 200:
@@ -55,10 +56,12 @@ def _read_tag(markup: str) -> tuple[int, str, dict[str, str], frozenset[str]]:
 def _read_text(raw: str) -> str:
     """A text node with entities decoded. Indentation shrinks to one line break or space."""
     text = unescape(raw)
-    return text if text.strip(" \t\n\r\f") else "\n" if "\n" in text else text and " "
+    if not text or text.strip(" \t\n\r\f"):
+        return text
+    return "\n" if "\n" in text else " "
 
 
-class Page:
+class _Page:
     """A page's tags and the texts between them. An element is the index of its opening tag.
 
     ``texts[i]`` comes just before tag ``i``, and element ``i`` ends at tag ``ends[i]``. An
@@ -128,8 +131,9 @@ class Page:
         return found
 
 
-def detail_texts(page: Page) -> dict:
+def detail_texts(html: str) -> dict:
     """The texts of a listing's page that the field rules read."""
+    page = _Page(html)
 
     def first(token: str) -> str | None:
         return next((page.text(element).strip() for element in page.with_class(token)), None)
@@ -157,9 +161,9 @@ def detail_texts(page: Page) -> dict:
     }
 
 
-def index_texts(page: Page) -> dict:
+def index_texts(html: str) -> dict:
     """The label before "Next" in the pagination, and each card's link or None if it has none."""
-    label = hrefs = None
+    page, label, hrefs = _Page(html), None, None
     if (pagination := page.with_id("pagination")) is not None:
         items = [i for i in page.inside(pagination, "li") if page.has_class(i, "page-item")]
         label = page.text(items[-2]).strip() if len(items) > 1 else None
@@ -172,14 +176,14 @@ def index_texts(page: Page) -> dict:
     return {"last_page_label": label, "hrefs": hrefs}
 
 
-def class_tokens(page: Page) -> dict:
+def class_tokens(html: str) -> dict:
     """The distinct class tokens of a page."""
-    return {"class_tokens": list(page.classes)}
+    return {"class_tokens": list(_Page(html).classes)}
 
 
-def text_slots(page: Page) -> dict:
+def text_slots(html: str) -> dict:
     """Every list of texts that a field rule could read, with the selector that gives it."""
-    slots = {}
+    page, slots = _Page(html), {}
     for token, elements in page.classes.items():
         slots[f".{token}"] = [page.text(element) for element in elements]
         slots[f".{token} p"] = [page.text(p) for box in elements for p in page.inside(box, "p")]

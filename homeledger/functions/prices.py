@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from homeledger.functions.text import before, field, integer, line, strip
+from homeledger.functions.values import by_category
 
 ONE_TIME = "one time"
 ON_REQUEST = "on request"
@@ -49,3 +50,18 @@ def land_price(text: Column | str) -> Price:
 
 
 PRICE_RULES = {"sale": sale_price, "rent": rent_price, "land": land_price}
+
+
+def price_by_category(text: Column | str) -> Price:
+    """The price under the rule of each row's ``category``."""
+    prices = {category: rule(text) for category, rule in PRICE_RULES.items()}
+    return Price(
+        by_category(None, **{category: price.amount for category, price in prices.items()}),
+        by_category(None, **{category: price.period for category, price in prices.items()}),
+    )
+
+
+def leading_amount(text: Column | str) -> Column:
+    """The first number as a person reads it: grouped by commas or by dots, without cents."""
+    number = r"(?:[0-9]{1,3}(?:(?:,[0-9]{3})+|(?:\.[0-9]{3})+)|[0-9]+)(?![0-9])"
+    return integer(F.translate(F.regexp_extract(text, number, 0), ".,", ""), "bigint")

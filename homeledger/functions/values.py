@@ -16,3 +16,11 @@ def changed_columns(names: Iterable[str], earlier: str = "earlier") -> Column:
     """Those of ``names``, sorted, that differ from their field in the struct ``earlier``."""
     tests = ", ".join(f"if({name} <=> {earlier}.{name}, NULL, '{name}')" for name in sorted(names))
     return F.expr(f"array_compact(array({tests}))")
+
+
+def by_category(default: object, **exceptions: object) -> Column:
+    """``default``, except in rows whose ``category`` is one of those named."""
+    value = F.lit(default)
+    for category, exception in exceptions.items():
+        value = F.when(F.expr(f"category = '{category}'"), exception).otherwise(value)
+    return value

@@ -61,7 +61,8 @@ def _cases(listings: DataFrame, calendar: Calendar) -> DataFrame:
         .withColumns({"before": F.lag(state).over(by_code), "after": F.lead(state).over(by_code)})
         .where("listed = 'Listed'")
     )
-    cards_behind = "(double(last_card.page_no) - page_no) * page_size + last_card.link_pos - link_pos"
+    pages_behind = "(double(last_card.page_no) - page_no)"
+    cards_behind = f"{pages_behind} * page_size + last_card.link_pos - link_pos"
     return (
         lookup_join(live, categories, ["run_id", "start_ord"])
         .withColumn("cards_behind", F.expr(f"greatest({cards_behind}, 0)"))

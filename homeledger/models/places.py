@@ -22,9 +22,8 @@ def location_from_title(master: DataFrame) -> DataFrame:
     place = folded("location")
     known_location = F.when(~place.isin("", "unknown"), place).alias("known_location")
     # Every title also has the empty word, which points to the most common place of all.
-    mentions = master.where("title IS NOT NULL").select(
-        "code", "listed", known_location, F.explode(F.array_append(words("title"), "")).alias("word")
-    )
+    word = F.explode(F.array_append(words("title"), "")).alias("word")
+    mentions = master.where("title IS NOT NULL").select("code", "listed", known_location, word)
     evidence = (
         mentions.where("listed = 'Unlisted' AND known_location IS NOT NULL")
         .groupBy("word", F.col("known_location").alias("place"))

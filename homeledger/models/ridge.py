@@ -46,9 +46,9 @@ def linear(coefficients: dict[str, float]) -> Column:
 def fit_ridge(
     rows: DataFrame, terms: Sequence[str], target: str, group: str, penalty: float = 1.0
 ) -> RidgeFit | None:
-    """Minimise the squared errors plus ``penalty`` times all squared coefficients but the intercept.
+    """Minimise the squared errors plus ``penalty`` times the squared coefficients.
 
-    Without rows there is no fit.
+    The intercept is not penalised. Without rows there is no fit.
     """
     columns = [*terms, target]
     pairs = list(combinations_with_replacement(columns, 2))

@@ -59,7 +59,7 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
     support, and ``gone`` where the value is not on the pages at all, as on error pages.
     """
     losses, size = stage(_losses(_judged_pages(links, captures)))
-    pages = captures.where("currency = 'IDR' AND html IS NOT NULL").select("capture_id", "html")
+    pages = captures.where("currency = 'IDR'").select("capture_id", "html")
     rejected = lookup_join(pages, losses, ["capture_id"], size=size)
     lines = _lines(read_pages(rejected, ["host", "category", "lost"], markup.text_slots, _SLOTS))
     readings = _field_values({name: read(F.col("text")) for name, read in _READERS.items()})
@@ -70,8 +70,8 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
         .agg(F.count_distinct("capture_id").alias("n_recovered"))
     )
     # Among equally good positions, the simplest is the least likely to break again.
-    preference = [-F.col("n_recovered"), "item", "line", F.length("selector"), "selector"]
-    proposals = first_per_key(votes, _RULE, preference, [*_POSITION, "n_recovered"])
+    best_first = [-F.col("n_recovered"), "item", "line", F.length("selector"), "selector"]
+    proposals = first_per_key(votes, _RULE, best_first, [*_POSITION, "n_recovered"])
     lost = losses.select("host", "category", F.inline("lost")).groupBy(*_RULE).count()
     verdict = f"""
         CASE WHEN n_recovered IS NULL THEN 'gone'
@@ -106,7 +106,7 @@ def _judged_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def _losses(judged: DataFrame) -> DataFrame:
-    """Per address, its latest rejected page and the values it has ``lost`` since one that parsed."""
+    """Per address, its latest rejected page and what it has ``lost`` against one that parsed."""
     page, recency = F.struct("capture_id", "values"), F.struct("run_id", "capture_id")
     latest = judged.groupBy("url", "category").agg(
         F.max_by(page, F.when(F.col("parsed"), recency)).alias("good"),

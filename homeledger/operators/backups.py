@@ -4,6 +4,7 @@ A code has at most one row per copy, so the windows over a code are as short as
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,16 +39,15 @@ def as_snapshot(master: DataFrame, backup_date: Column) -> DataFrame:
     return master.select(backup_date.alias("backup_date"), label.alias("label"), *MASTER_COLUMNS)
 
 
-def restore(backups: DataFrame, as_of: datetime) -> DataFrame:
-    """Each code's latest row up to ``as_of``, with each origin from the first copy that has it."""
+def restore(backups: DataFrame) -> DataFrame:
+    """Each code's latest row in any copy, with each origin from the first copy that has it."""
     latest = [name for name in MASTER_COLUMNS if name not in ("code", *ORIGIN_COLUMNS)]
     origins = [
         F.min_by(name, F.when(F.isnotnull(name), F.col("copied_at"))).alias(name)
         for name in ORIGIN_COLUMNS
     ]
     return (
-        backups.where(F.col("copied_at") <= local_time(as_of))
-        .groupBy("code")
+        backups.groupBy("code")
         .agg(F.max_by(F.struct("copied_at", *latest), "copied_at").alias("latest"), *origins)
         .select("*", "latest.*")
         .select(*MASTER_COLUMNS, F.col("copied_at").alias("restored_from"))
@@ -101,6 +101,37 @@ def audit(backups: DataFrame) -> DataFrame:
     )
 
 
+def compare_versions(versions: list[DataFrame]) -> DataFrame:
+    """The size of each of some successive masters, and the codes that it added and removed."""
+    rows = reduce(
+        DataFrame.unionByName,
+        (v.selectExpr("code", "listed", f"{n} AS source") for n, v in enumerate(versions, 1)),
+    )
+    # A row counts for its own version and, as what came before, for the next one.
+    codes = (
+        rows.selectExpr("*", "explode(array(source, source + 1)) AS version")
+        .groupBy("version", "code")
+        .agg(
+            F.expr("count_if(source = version) AS rows"),
+            F.expr("count_if(source = version AND listed = 'Listed') AS listed"),
+            F.expr("bool_or(source < version) AS known"),
+        )
+    )
+    counts = codes.groupBy("version").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("listed").alias("n_listed"),
+        F.expr("count_if(NOT known)").alias("n_added"),
+        F.expr("count_if(rows = 0)").alias("n_removed"),
+    )
+    numbers = zip(range(1, len(versions) + 1))
+    return (
+        literal_table(rows.sparkSession, numbers, struct(version=IntegerType()))
+        .join(counts, "version", "left")
+        .fillna(0)
+        .withColumn("is_current", F.col("version") == len(versions))
+    )
+
+
 def _copies(backups: DataFrame, times: list[datetime]) -> DataFrame:
     rows = zip(range(len(times)), [None, *times], times, [*times[1:], None])
     return F.broadcast(literal_table(backups.sparkSession, rows, _COPIES))

@@ -7,6 +7,7 @@ from homeledger.functions.values import changed_columns
 from homeledger.operators import pages
 from homeledger.operators.grouping import first_per_key
 from homeledger.operators.joins import lookup_join
+from homeledger.operators.runs import Calendar, in_runs
 from homeledger.schemas import CRAWL_ORDER, PAGE_TEXTS
 from homeledger.sources.scratch import materialize
 
@@ -48,10 +49,35 @@ def false_delistings(master: DataFrame, outcomes: DataFrame) -> DataFrame:
     return explained.select("code", "run_id", "url", "cause", "new_code")
 
 
+def category_collapses(listings: DataFrame, calendar: Calendar) -> DataFrame:
+    """The start URLs that gave under half as many records as in the run before, or none.
+
+    A category whose pages load but come back empty leaves no gap, and its merge delists it whole.
+    """
+    sizes = calendar.attach(
+        listings.where(in_runs(calendar.finished))
+        .groupBy("run_id", "start_ord")
+        .agg(F.count_distinct("page_no", "link_pos").alias("records"))
+    )
+    by_start_url = Window.partitionBy("start_ord").orderBy("run_id")
+    return (
+        sizes.withColumn("after", F.lead(F.struct("run_id", "records")).over(by_start_url))
+        .selectExpr(
+            "next_run_id AS run_id",
+            "start_ord",
+            "run_id AS previous_run_id",
+            "records AS previous_records",
+            "if(after.run_id = next_run_id, after.records, 0) AS n_records",
+        )
+        .where("run_id IS NOT NULL AND 2 * n_records < previous_records")
+    )
+
+
 def page_changes(fragments: DataFrame) -> DataFrame:
     """Per run and address, which texts of the USD page differ from the run that last had it."""
     readable = fragments.where("currency = 'USD' AND title IS NOT NULL")
-    chosen = first_per_key(readable, ["run_id", "url"], ["attempt", "fragment_id"], PAGE_TEXTS.names)
+    fetch_order = ["attempt", "fragment_id"]
+    chosen = first_per_key(readable, ["run_id", "url"], fetch_order, PAGE_TEXTS.names)
     by_url = Window.partitionBy("url").orderBy("run_id")
     compared = chosen.withColumn("earlier", F.lag(F.struct(*chosen.columns)).over(by_url))
     return compared.withColumn("changed", changed_columns(PAGE_TEXTS.names)).selectExpr(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions import urls
+from homeledger.operators.joins import lookup_join, prefilter
 from homeledger.operators.pages import index_pages, is_regular_attempt
 from homeledger.operators.runs import in_runs
 from homeledger.schemas import CARD_KEY, CURRENCIES, LAST_ATTEMPT
-from homeledger.sources.scratch import materialize
+from homeledger.sources.scratch import materialize, stage
 
 _PAGE_KEY = ["run_id", "url"]
 _PAGES_PER_BLOCK = 10_000
@@ -23,8 +24,8 @@ def route_categories(start_urls: DataFrame) -> DataFrame:
 
 def start_pages(start_urls: DataFrame, captures: DataFrame) -> DataFrame:
     """``index_pages`` of the start URLs alone, for jobs that need only the page counts."""
-    addresses = start_urls.selectExpr("start_url AS url")
-    return index_pages(captures.join(addresses, "url", "left_semi"))
+    addresses = stage(start_urls.selectExpr("start_url AS url"))
+    return index_pages(prefilter(captures, addresses, ["url"]))
 
 
 def last_page_numbers(start_urls: DataFrame, pages: DataFrame, run_ids: list[int]) -> DataFrame:
@@ -98,14 +99,12 @@ class Walk:
             .withColumn("url", urls.index_page_url())
             .join(self.pages, _PAGE_KEY)
         )
-        found = self.links().select(*_PAGE_KEY).distinct()
+        found = self.links().selectExpr(*_PAGE_KEY, "true AS found").distinct()
         return (
-            _cards(unvisited)
+            lookup_join(_cards(unvisited), found, _PAGE_KEY, "left")
+            .where("found IS NULL")
             .groupBy("run_id", "start_ord", "url", "page_no")
             .agg(F.min("link_pos").alias("link_pos"))
-            .join(found.withColumn("found", F.lit(True)), _PAGE_KEY, "left")
-            .where("found IS NULL")
-            .select("run_id", "start_ord", "url", "page_no", "link_pos")
         )
 
     def missing_fetches(self, captures: DataFrame) -> DataFrame:

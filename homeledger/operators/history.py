@@ -5,7 +5,7 @@ therefore no longer than the calendar, and absences are inferred from neighbouri
 instead of from a row for every code and run.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from homeledger.operators.grouping import first_per_key
@@ -19,8 +19,10 @@ _LIVE = "listed = 'Listed'"
 
 def dedupe_by_code(listings: DataFrame) -> DataFrame:
     """Each code's first record in each run, and the number of cards that carry the code."""
-    cards = listings.dropDuplicates(CARD_KEY)
-    first = first_per_key(cards, ["run_id", "code"], CRAWL_ORDER, n_cards=F.count("*"))
+    key = ["run_id", "code"]
+    # Counting apart keeps the wide rows out of the shuffle that removes repeated cards.
+    cards = listings.groupBy(*key).agg(F.count_distinct(*CRAWL_ORDER).alias("n_cards"))
+    first = first_per_key(listings, key, CRAWL_ORDER).join(cards, key)
     return first.select(*CARD_KEY, *RECORD_FIELDS, "n_cards")
 
 
@@ -148,7 +150,7 @@ def asking_price_index(listings: DataFrame, calendar: Calendar) -> DataFrame:
     ).drop("ln_link")
 
 
-def _by_code():
+def _by_code() -> WindowSpec:
     return Window.partitionBy("code").orderBy("run_no")
 
 

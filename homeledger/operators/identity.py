@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from homeledger.functions.text import words
 from homeledger.operators.graphs import component_roots, path_ends
 from homeledger.operators.joins import lookup_join
-from homeledger.operators.similarity import similar_pairs
+from homeledger.operators.similarity import similar_groups, similar_pairs
 from homeledger.sources.scratch import stage
 
+# Two adverts are duplicates if these are equal and their titles have this share of words in common.
+_MEASURES = ["property_type", "bedrooms", "land_size_are", "building_size_sqm"]
+_ALIKE = Fraction(7, 10)
+
 
 def property_identities(listings: DataFrame) -> DataFrame:
     """Each code with the smallest code that a chain of shared addresses connects it to."""
@@ -55,14 +59,23 @@ def redirect_chains(captures: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_listing_pairs(master: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
+def duplicate_listing_pairs(master: DataFrame, threshold: Fraction = _ALIKE) -> DataFrame:
     """Pairs of codes with the same type, bedrooms and sizes, and nearly the same title."""
-    measures = ["property_type", "bedrooms", "land_size_are", "building_size_sqm"]
-    adverts = (
+    pairs = similar_pairs(_adverts(master), _MEASURES, threshold)
+    return pairs.toDF("code_a", "code_b", "similarity")
+
+
+def duplicate_listing_groups(master: DataFrame, threshold: Fraction = _ALIKE) -> DataFrame:
+    """Each code that has a duplicate, with the smallest code that duplicates connect it to."""
+    groups = similar_groups(_adverts(master), _MEASURES, threshold)
+    return groups.toDF("code", "group_code", "n_codes")
+
+
+def _adverts(master: DataFrame) -> DataFrame:
+    return (
         master.where("land_size_are > 0")
-        .dropna(subset=[*measures, "title"])
+        .dropna(subset=[*_MEASURES, "title"])
         # Adding zero turns a negative zero into the ordinary one.
         .withColumn("building_size_sqm", F.col("building_size_sqm") + 0.0)
-        .select(F.col("code").alias("id"), *measures, words("title").alias("words"))
+        .select(F.col("code").alias("id"), *_MEASURES, words("title").alias("words"))
     )
-    return similar_pairs(adverts, measures, threshold).toDF("code_a", "code_b", "similarity")

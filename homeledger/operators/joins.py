@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.sources.scratch import materialize, stage
+from homeledger.sources.scratch import Staged, materialize, stage
 
 ROWS_PER_TASK = 50_000
 # A key outside the busiest 10,000 holds under a ten-thousandth of the rows; it is joined unsplit.
@@ -55,6 +55,13 @@ def lookup_join(
     return _join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def prefilter(facts: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
+    """Drop facts that a later join would drop anyway, but only if that takes no shuffle."""
+    if wanted.size > broadcast_limit(facts.sparkSession):
+        return facts
+    return facts.join(F.broadcast(wanted.frame.select(*keys)), list(keys), "left_semi")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -31,7 +31,7 @@ def market_summary(master: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each column left out: 4 for place, 2 for tenure, 1 for bedrooms.
     """
     bits = {"location": 4, "type_of_sale": 2, "bedrooms": 1}
-    masked = {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()}
+    masked = {key: F.expr(f"if(rolled_up & {bit} = 0, {key}, NULL)") for key, bit in bits.items()}
     cube = villas_on_sale(master).selectExpr("*", "explode(sequence(0, 7)) AS rolled_up")
     medians = {
         "median_price_usd": Quantile("last_price_usd"),
@@ -122,13 +122,14 @@ def best_value_villas(master: DataFrame, count: int = 10) -> DataFrame:
 
 
 def comparable_villas(master: DataFrame, count: int = 5) -> DataFrame:
-    """For each listed villa, the priced villas of its place, tenure and bedrooms nearest in size."""
+    """Per listed villa, the priced villas of its place, tenure and bedrooms nearest in size."""
     group = ["location", "type_of_sale", "bedrooms"]
     point = [*group, "x", "y"]
     villas = (
         master.where(f"{VILLA} AND {KNOWN_TENURE} AND {KNOWN_PLACE} AND bedrooms IS NOT NULL")
         .where(f"{KNOWN_SIZES} AND building_size_sqm < 1e6 AND land_size_are < 1e6")
-        .selectExpr("*", "bigint(round(building_size_sqm)) x", "bigint(round(land_size_are * 100)) y")
+        .withColumn("x", F.expr("bigint(round(building_size_sqm))"))
+        .withColumn("y", F.expr("bigint(round(land_size_are * 100))"))
     )
     subjects = villas.where(LISTED).select("code", *point)
     candidates = villas.where(PRICED_FOR_SALE).withColumn(
@@ -179,7 +180,7 @@ def listing_survival(master: DataFrame) -> DataFrame:
 
 
 def price_moves(master: DataFrame) -> DataFrame:
-    """Each listing's price change. One that the two currencies disagree on is exchange-rate drift."""
+    """Each listing's price change. If the currencies disagree on it, it is exchange-rate drift."""
     changes = [
         f"""CASE WHEN last_price_{c} > 0 AND original_price_{c} > 0
                  THEN (last_price_{c} - original_price_{c}) / original_price_{c}

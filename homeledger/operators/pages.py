@@ -1,33 +1,30 @@
 """From captured HTML to narrow rows of texts. The HTML is dropped before any join or grouping."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from homeledger.functions import markup, urls
+from homeledger.functions import batches, markup, urls
+from homeledger.functions.batches import first_captures, replace_html
 from homeledger.functions.text import integer
 from homeledger.operators.grouping import first_per_key
 from homeledger.schemas import CURRENCIES, LAST_ATTEMPT, PAGE_TEXTS, struct
 
 # The executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(batches)
 cloudpickle.register_pickle_by_value(markup)
 
-FETCH_COLUMNS = ["run_id", "url", "currency", "attempt", "final_url"]
+FETCH_KEY = ["run_id", "url", "currency", "attempt"]
+FETCH_COLUMNS = [*FETCH_KEY, "final_url"]
 
 _INDEX_TEXTS = struct(last_page_label=StringType(), hrefs=ArrayType(StringType()))
 _CLASS_TOKENS = struct(class_tokens=ArrayType(StringType()))
 
 
-def is_detail_page() -> Column:
-    """A listing's page, successfully fetched in one of the two currencies."""
-    return F.col("currency").isin(CURRENCIES) & F.isnotnull("html")
-
-
 def is_regular_attempt() -> Column:
     """The first fetch or one of the retries that the crawler is allowed."""
     return F.expr(f"attempt BETWEEN 0 AND {LAST_ATTEMPT}")
@@ -36,40 +33,49 @@ def is_regular_attempt() -> Column:
 def read_pages(
     captures: DataFrame,
     columns: Sequence[str],
-    reader: Callable[[markup.Page], dict],
+    reader: Callable[[str], dict],
     texts: StructType,
+    once_per: Sequence[str] = ("capture_id",),
 ) -> DataFrame:
-    """``capture_id``, ``columns`` and the ``texts`` that ``reader`` cuts from each page.
+    """``capture_id``, ``columns`` and the ``texts`` that ``reader`` cuts from each captured page.
 
-    Copies of a capture within one Arrow batch are read and returned once. Copies that are further
-    apart remain, for the caller's grouping to remove.
+    Of the captures in one Arrow batch that agree in ``once_per``, only the first is read and
+    returned. Repeats that are further apart remain, for the caller's grouping to remove.
     """
-    kept = captures.select("capture_id", *columns, "html")
-    row_type = to_arrow_type(texts)
+    pages = captures.where("html IS NOT NULL").select("capture_id", *columns, "html")
+    keys, row_type = list(once_per), to_arrow_type(texts)
+    return pages.mapInArrow(
+        lambda rows: replace_html(first_captures(rows, keys), reader, row_type),
+        StructType(pages.schema.fields[:-1] + texts.fields),
+    )
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = {key: row for row, key in enumerate(batch["capture_id"].to_pylist())}
-            once = batch.take(pa.array(rows.values(), pa.int32()))
-            found = pa.array([reader(markup.Page(html.as_py())) for html in once["html"]], row_type)
-            once = once.drop_columns("html")
-            yield pa.record_batch(once.columns + found.flatten(), once.schema.names + texts.names)
 
-    return kept.mapInArrow(read, StructType(kept.schema.fields[:-1] + texts.fields))
+def once_per_capture(captures: DataFrame) -> DataFrame:
+    """Drop repeats from a stream, first within each task, which Spark only does for batches."""
+    key = ["capture_id"]
+    thinned = captures.mapInArrow(lambda rows: first_captures(rows, key), captures.schema)
+    return thinned.dropDuplicates(key)
 
 
-def use_all_cores(pages: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores: HTML compresses so well that a split is long."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or 2 * pages.rdd.getNumPartitions() > cores:
-        return pages
-    return pages.repartition(cores)
+def use_all_cores(captures: DataFrame) -> DataFrame:
+    """Deal the pages out anew if they sit in so few input splits that most cores would idle.
+
+    HTML compresses so well that a modest crawl fits into a few splits. A crawl with more splits
+    than there are cores is never shuffled.
+    """
+    if captures.isStreaming:
+        return captures
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    splits = [rows for _, rows in captures.groupBy(F.spark_partition_id()).count().take(cores + 1)]
+    if 0 < len(splits) <= cores and max(splits) > 2 * sum(splits) / cores:
+        return captures.repartition(cores)
+    return captures
 
 
-def detail_texts(captures: DataFrame) -> DataFrame:
+def detail_texts(captures: DataFrame, once_per: Sequence[str] = ("capture_id",)) -> DataFrame:
     """The raw texts of the detail pages; a capture that was stored twice may come twice."""
-    pages = use_all_cores(captures.where(is_detail_page()))
-    return read_pages(pages, FETCH_COLUMNS, markup.detail_texts, PAGE_TEXTS)
+    pages = use_all_cores(captures.where(F.col("currency").isin(CURRENCIES)))
+    return read_pages(pages, FETCH_COLUMNS, markup.detail_texts, PAGE_TEXTS, once_per)
 
 
 def extract_fragments(captures: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def index_pages(captures: DataFrame) -> DataFrame:
 
     Each comes from the earliest capture in which it is readable, so a retry mends a failed fetch.
     """
-    pages = captures.where("currency IS NULL AND html IS NOT NULL")
+    pages = captures.where("currency IS NULL")
     texts = read_pages(pages, ["run_id", "url", "attempt"], markup.index_texts, _INDEX_TEXTS)
     earliest = [
         F.min_by(name, F.when(F.isnotnull(name), F.struct("attempt", "capture_id"))).alias(name)
@@ -93,7 +99,7 @@ def index_pages(captures: DataFrame) -> DataFrame:
 
 
 def first_fetches(captures: DataFrame) -> DataFrame:
-    """Per run, address and currency, the earliest capture that holds a page, and the page's size."""
+    """Per run, address and currency, the earliest capture that holds a page, and its size."""
     pages = captures.where("html IS NOT NULL").select(
         "capture_id", *FETCH_COLUMNS, F.octet_length("html").alias("html_bytes")
     )
@@ -109,7 +115,7 @@ def redirect_status(captures: DataFrame) -> DataFrame:
 
 def layouts(captures: DataFrame) -> DataFrame:
     """Once per IDR page, its ``layout``: its class tokens, sorted and joined by spaces."""
-    pages = use_all_cores(captures.where("currency = 'IDR' AND html IS NOT NULL"))
+    pages = use_all_cores(captures.where("currency = 'IDR'"))
     tokens = read_pages(pages, ["run_id"], markup.class_tokens, _CLASS_TOKENS)
     layout = F.array_join(F.sort_array("class_tokens"), " ")
     return tokens.select("capture_id", "run_id", layout.alias("layout")).distinct()

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeledger.functions import fields
+from homeledger.functions import fields, urls
 from homeledger.functions.fields import UNKNOWN
+from homeledger.functions.prices import Price, leading_amount, price_by_category
 from homeledger.functions.text import before, strip
 from homeledger.operators.grouping import first_per_key
 from homeledger.operators.joins import lookup_join
 from homeledger.operators.quantiles import Quantile, exact_quantiles
 from homeledger.operators.runs import Calendar
-from homeledger.schemas import CARD_KEY, CRAWL_ORDER
+from homeledger.schemas import CARD_KEY, CRAWL_ORDER, MASTER_TYPES
 from homeledger.sources.scratch import materialize, stage
 
 # What each watched field holds when the page did not give it.
@@ -36,29 +37,63 @@ _FEWEST_PEERS = 5
 
 def field_quality(listings: DataFrame) -> DataFrame:
     """Per run, property type and field, how often it is missing, against the run before."""
-    group = ["run_id", "property_type", "field"]
-    cells = ", ".join(
-        f"'{name}', string({name}), {name} = {fallback!r}" for name, fallback in FALLBACKS.items()
-    )
-    unpivot = f"stack({len(FALLBACKS)}, {cells}) AS (field, value, fallback)"
-    values = (
-        listings.select(*CARD_KEY, "property_type", *FALLBACKS)
+    group = ["run_id", "property_type"]
+    # Repeated cards matter for the counts but not for the distinct values. So cards are made
+    # distinct on one small state per field, and the values themselves skip that shuffle.
+    is_fallback = [f"{name} = {value!r} AS {name}" for name, value in FALLBACKS.items()]
+    counts = (
+        listings.selectExpr(*CARD_KEY, "property_type", *is_fallback)
         .distinct()
-        .selectExpr("run_id", "property_type", unpivot)
-        .groupBy(*group, "value", "fallback")
+        .groupBy(*group, *FALLBACKS)
         .count()
+        .unpivot([*group, "count"], list(FALLBACKS), "field", "fallback")
+        .groupBy(*group, "field")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.expr("sum(if(fallback IS NULL, count, 0))").alias("n_null"),
+            F.expr("sum(if(fallback, count, 0))").alias("n_fallback"),
+        )
     )
-    totals = values.groupBy(*group).agg(
-        F.sum("count").alias("n_rows"),
-        F.expr("sum(if(value IS NULL, count, 0))").alias("n_null"),
-        F.expr("sum(if(fallback, count, 0))").alias("n_fallback"),
-        F.expr("count_if(NOT fallback)").alias("n_distinct"),
+    cells = ", ".join(_typed_cell(name, value) for name, value in FALLBACKS.items())
+    variety = (
+        listings.selectExpr(*group, f"stack({len(FALLBACKS)}, {cells}) (field, text, whole, size)")
+        .dropna(how="all", subset=["text", "whole", "size"])
+        .distinct()
+        .groupBy(*group, "field")
+        .agg(F.count("*").alias("n_distinct"))
     )
+    totals = counts.join(variety, [*group, "field"], "left").fillna({"n_distinct": 0})
     by_run = Window.partitionBy("property_type", "field").orderBy("run_id")
     shares = totals.withColumn("missing_share", F.expr("(n_null + n_fallback) / n_rows"))
     return shares.withColumn("previous_share", F.lag("missing_share").over(by_run))
 
 
+def _typed_cell(name: str, fallback: object) -> str:
+    """A field's name and its real value as a text, a whole number or a size, to spare a cast."""
+    slots = {"string": "NULL", "bigint": "NULL", "double": "NULL"}
+    kind = MASTER_TYPES[name].simpleString()
+    slots[kind if kind in slots else "bigint"] = f"nullif({name}, {fallback!r})"
+    return ", ".join([f"'{name}'", *(f"{slot}({value})" for slot, value in slots.items())])
+
+
+def recovered_prices(fragments: DataFrame) -> DataFrame:
+    """The pages whose price the field rules misread, with the amount that the page leads with."""
+    pages = fragments.withColumn("category", urls.category()).where("category IS NOT NULL")
+    fault = F.expr("""
+        CASE WHEN amount IS NULL AND contains(price_text, '.') THEN 'dot'
+             WHEN amount = recovered_price THEN 'no_period'
+             ELSE 'glued_digits'
+        END""")
+    return (
+        pages.withColumns(price_by_category("price_text")._asdict())
+        .withColumn("price", Price(F.col("amount"), F.col("period")).or_on_request().amount)
+        .withColumn("recovered_price", leading_amount("price_text"))
+        .where("price <> recovered_price")
+        .withColumn("fault", fault)
+        .select("fragment_id", "url", "currency", "price", "recovered_price", "fault")
+    )
+
+
 def code_conflicts(listings: DataFrame) -> DataFrame:
     """The addresses whose advert a merge drops because an earlier card has the same code."""
     code, advert = ["run_id", "code"], ["url", "price_usd", "period_usd"]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from homeledger.functions import fields, urls
 from homeledger.functions.fields import UNKNOWN
-from homeledger.functions.prices import PRICE_RULES, Price
+from homeledger.functions.prices import Price, price_by_category
+from homeledger.functions.values import by_category
 from homeledger.operators.joins import lookup_join
 from homeledger.operators.pages import is_regular_attempt
 from homeledger.schemas import CARD_KEY, CURRENCIES, PAGE_TEXTS, RECORD_FIELDS
@@ -61,10 +62,10 @@ def check_pairs(pairs: DataFrame) -> DataFrame:
     sale, rent = fields.sale_attributes(), fields.rent_sizes()
     required = {
         **fields.tenure(),
-        **{name: _by_category(count, land=0) for name, count in fields.rooms().items()},
-        "year_built": _by_category(UNKNOWN, sale=sale["year_built"]),
-        "land_size_are": F.coalesce(sale["land_size_are"], _by_category(None, land=0.0)),
-        "building_size_sqm": _by_category(
+        **{name: by_category(count, land=0) for name, count in fields.rooms().items()},
+        "year_built": by_category(UNKNOWN, sale=sale["year_built"]),
+        "land_size_are": F.coalesce(sale["land_size_are"], by_category(None, land=0.0)),
+        "building_size_sqm": by_category(
             0.0, sale=sale["building_size_sqm"], rent=rent["building_size_sqm"]
         ),
     }
@@ -87,17 +88,15 @@ def complete_records(checked: DataFrame) -> DataFrame:
     read, settled = {}, {}
     for currency in ("usd", "idr"):
         amount, period = f"last_price_{currency}", f"payment_period_{currency}"
-        prices = {name: rule(f"price_text_{currency}") for name, rule in PRICE_RULES.items()}
-        read[amount] = _by_category(None, **{name: p.amount for name, p in prices.items()})
-        read[period] = _by_category(None, **{name: p.period for name, p in prices.items()})
+        read[amount], read[period] = price_by_category(f"price_text_{currency}")
         settled[amount], settled[period] = Price(F.col(amount), F.col(period)).or_on_request()
     described = {
         "location": fields.location(),
         "property_type": urls.property_type(F.col("category")),
-        "type_of_sale": _by_category(F.col("type_of_sale"), rent=UNKNOWN),
-        "lease_years": _by_category(F.col("lease_years"), rent=0),
-        "pool": _by_category(fields.pool(), land="No"),
-        "furnished": _by_category(fields.furnishing(), rent=UNKNOWN, land="Unfurnished"),
+        "type_of_sale": by_category(F.col("type_of_sale"), rent=UNKNOWN),
+        "lease_years": by_category(F.col("lease_years"), rent=0),
+        "pool": by_category(fields.pool(), land="No"),
+        "furnished": by_category(fields.furnishing(), rent=UNKNOWN, land="Unfurnished"),
     }
     return checked.withColumns(read | described).withColumns(settled)
 
@@ -150,11 +149,3 @@ def rejected_listings(outcomes: DataFrame) -> DataFrame:
     """One row per card and failed attempt, with the reason."""
     failed = outcomes.select(*CARD_KEY, "url", "category", F.inline("failures"))
     return failed.select(*CARD_KEY, "attempt", "url", "category", "reject_reason")
-
-
-def _by_category(default: object, **exceptions: object) -> Column:
-    """``default``, except in the categories named."""
-    value = F.lit(default)
-    for category, exception in exceptions.items():
-        value = F.when(F.expr(f"category = '{category}'"), exception).otherwise(value)
-    return value

@@ -8,14 +8,15 @@ first few words, so only rare words bring sets together.
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.operators.graphs import component_roots
 from homeledger.operators.joins import lookup_join, shuffle_partitions
-from homeledger.sources.scratch import stage
+from homeledger.sources.scratch import Staged, stage
 
 # One row of these joins may match many, so a key is split much sooner than in a plain lookup.
-_ROWS_PER_TASK = 1_000
+_ROWS_PER_TASK = 200
 
 
 def similar_pairs(items: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
@@ -24,12 +25,7 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: Fraction) -
     ``items`` has ``id``, the non-null ``block`` columns and distinct ``words``. Items with the same
     words are compared as one set, and only become pairs again in the result.
     """
-    members, size = stage(
-        items.where("size(words) > 0")
-        .select("id", _digest(*block).alias("block"), F.sort_array("words").alias("words"))
-        .withColumn("set_id", _digest("block", "words"))
-    )
-    sets = members.groupBy("set_id", "block", "words").agg(F.count("*").alias("copies"))
+    (members, size), sets = _distinct_sets(items, block)
     equal = sets.where("copies > 1").selectExpr("set_id", "set_id AS other_set", "1D AS similarity")
     matches = _similar_sets(sets, threshold).unionByName(equal)
 
@@ -42,26 +38,58 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: Fraction) -
     )
 
 
+def similar_groups(items: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
+    """``(id, group_id, group_size)`` for the items that chains of ``similar_pairs`` connect.
+
+    A group is named by its smallest id. Equal items never become pairs here, so this stays linear
+    however many copies an item has.
+    """
+    (members, _), sets = _distinct_sets(items, block)
+    links = _similar_sets(sets, threshold).selectExpr("set_id AS a", "other_set AS b")
+    roots, size = component_roots(links)
+    rooted = lookup_join(
+        members.selectExpr("id", "set_id AS node"), roots, ["node"], "left", size
+    ).selectExpr("id", "coalesce(root, node) AS root")
+    groups = rooted.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("n"))
+    grouped = lookup_join(rooted, groups.where("n > 1"), ["root"])
+    return grouped.selectExpr("id", "group_id", "n AS group_size")
+
+
+def _distinct_sets(items: DataFrame, block: Sequence[str]) -> tuple[Staged, DataFrame]:
+    """The items with the id of their set of words, and each set with its number of ``copies``."""
+    members = stage(
+        items.where("size(words) > 0")
+        .select("id", _digest(*block).alias("block"), F.sort_array("words").alias("words"))
+        .withColumn("set_id", _digest("block", "words"))
+    )
+    sets = members.frame.groupBy("set_id", "block", "words").agg(F.count("*").alias("copies"))
+    return members, sets
+
+
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of different, similar sets once, the one with more copies as ``set_id``."""
     top, bottom = threshold.numerator, threshold.denominator
-    tokens = sets.select("*", F.size("words").alias("length"), F.explode("words").alias("word"))
+    tokens = sets.selectExpr("*", "size(words) AS length", "explode(words) AS word").drop("words")
+    # A word that only one set of the block has adds to that set's length and to nothing else.
     shared = tokens.groupBy("block", "word").count().where("count > 1")
-    rare_first = Window.partitionBy("set_id").orderBy(F.asc_nulls_first("count"), "word")
-    # If a word is the first that two sets share, they share at most ``rest`` words.
     prefixes, size = stage(
-        lookup_join(tokens, shared, ["block", "word"], "left")
-        .withColumn("rest", F.col("length") + 1 - F.row_number().over(rare_first))
-        .where(f"count IS NOT NULL AND rest * {bottom} >= length * {top}")
-        .selectExpr("block", "word", "struct(length, set_id, rest, copies, words) AS a")
+        lookup_join(tokens, shared, ["block", "word"])
+        .groupBy("set_id", "block", "copies", "length")
+        .agg(F.expr("sort_array(collect_list(struct(count, word))).word").alias("words"))
+        .selectExpr("*", "posexplode(words) AS (skipped, word)")
+        # If a word is the first that two sets share, they share at most ``rest`` words.
+        .withColumn("rest", F.expr("size(words) - skipped"))
+        .where(f"rest * {bottom} >= length * {top}")
+        .selectExpr("block", "word", "struct(length, set_id, copies, skipped, rest, words) AS a")
     )
     # Against a set that is at least as long, a still shorter prefix is enough.
     shorter = prefixes.where(f"a.rest * {top + bottom} >= 2 * a.length * {top}")
     meetings = _fan_out(prefixes, "a", shorter.withColumnRenamed("a", "b"), ["block", "word"], size)
     needed = f"(a.length + b.length) * {top}"
+    met_before = "arrays_overlap(slice(a.words, 1, a.skipped), slice(b.words, 1, b.skipped))"
     return (
-        meetings.where("(a.length, a.set_id) > (b.length, b.set_id)")
-        .where(f"least(a.rest, b.rest) * {top + bottom} >= {needed}")
+        meetings.where("a.length > b.length OR a.length = b.length AND a.set_id > b.set_id")
+        .where(f"least(a.rest, b.rest) * {top + bottom} >= {needed} AND NOT {met_before}")
         .withColumn("common", F.size(F.array_intersect("a.words", "b.words")))
         .where(f"common * {top + bottom} >= {needed}")
         .selectExpr(
@@ -69,7 +97,6 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
             "if(a.copies >= b.copies, b.set_id, a.set_id) AS other_set",
             "common / (a.length + b.length - common) AS similarity",
         )
-        .distinct()
     )
 
 
@@ -81,5 +108,6 @@ def _fan_out(
     return lookup_join(spread, matches, keys, size=size, rows_per_task=_ROWS_PER_TASK)
 
 
-def _digest(*columns: str):
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def _digest(*columns: str) -> Column:
+    """128 bits that stand for the values of ``columns``."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), 1, 16)

@@ -39,7 +39,7 @@ def price_quantiles(
 ) -> DataFrame:
     """Price percentiles per run, property type and payment period.
 
-    A KLL sketch keeps 64-bit prices as they are, where ``percentile_approx`` rounds to doubles.
+    A KLL sketch keeps 64-bit prices as they are, where ``percentile_approx`` makes them doubles.
     """
     group = ["run_id", "property_type", "payment_period_usd"]
     summaries = (

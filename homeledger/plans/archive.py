@@ -51,6 +51,10 @@ def archive_copies(spark: SparkSession, backups_path: str, archive_path: str) ->
 def restore_master(
     spark: SparkSession, backups_path: str, store_path: str, as_of: datetime
 ) -> DataFrame:
-    """Publish the master as the backups up to ``as_of`` show it, with the copy of each row."""
-    master = Store(spark, store_path).master
-    return master.read(master.publish(backups.restore(read_backups(spark, backups_path), as_of)))
+    """Publish the master as the backups up to ``as_of`` show it, with the copy of each row.
+
+    Without such a backup nothing is published.
+    """
+    copies = read_backups(spark, backups_path).where(F.col("copied_at") <= local_time(as_of))
+    restored, master = backups.restore(copies), Store(spark, store_path).master
+    return restored if copies.isEmpty() else master.read(master.publish(restored))

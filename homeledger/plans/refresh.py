@@ -7,7 +7,7 @@ Publishing is each job's last step and notes the run; a job that was stopped is
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.operators.merge import merge_runs
-from homeledger.operators.runs import Calendar, run_ids_of
+from homeledger.operators.runs import Calendar
 from homeledger.operators.sheet import as_cells, import_cells, newest_first
 from homeledger.plans.scrape import CrawlPaths, Scraper
 from homeledger.schemas import MASTER, TABLES
@@ -71,23 +71,19 @@ def refresh_sheet(
 def rebuild_master(
     spark: SparkSession, crawl: CrawlPaths, store_path: str, include_last_page: bool = False
 ) -> DataFrame:
-    """Parse all complete runs again, in one pass, and publish a master made from them alone."""
+    """Parse all complete runs again, in one pass, and publish a master made from them alone.
+
+    Without such a run nothing is published.
+    """
     store = Store(spark, store_path)
     scraper = Scraper(spark, crawl, store, include_last_page)
     calendar = scraper.calendar()
-    walk = scraper.walk(calendar.finished)
-    incomplete = scraper.runs_with_gaps(walk, calendar.finished)
-    complete = [run_id for run_id in calendar.finished if run_id not in incomplete]
-    records = scraper.records(walk, complete)
-    used = run_ids_of(records)
-    store.report_skipped(
-        "rebuild_master",
-        [(run_id, "unfinished") for run_id in calendar.unfinished]
-        + [(run_id, "gaps") for run_id in incomplete]
-        + [(run_id, "no_records") for run_id in complete if run_id not in used],
-    )
+    records, unfit = scraper.mergeable_records(calendar.finished)
+    unfinished = dict.fromkeys(calendar.unfinished, "unfinished")
+    store.report_skipped("rebuild_master", (unfit | unfinished).items())
+    used = [run_id for run_id in calendar.finished if run_id not in unfit]
     master = merge_runs(literal_table(spark, [], MASTER), records, calendar.only(used))
-    return store.master.read(store.master.publish(master, run_id=max(used, default=None)))
+    return store.master.read(store.master.publish(master, run_id=used[-1])) if used else master
 
 
 def outdated(run_id: int, merged_run_id: int | None) -> str | None:
@@ -113,10 +109,7 @@ def _complete_batch(
         return refuse("no_captures")
     if reason := outdated(run_id, merged_run_id):
         return refuse(reason)
-    walk = scraper.walk([run_id])
-    if scraper.runs_with_gaps(walk, [run_id]):
-        return refuse("gaps")
-    records = scraper.records(walk, [run_id])
-    if records.isEmpty():
-        return refuse("no_records")
+    records, unfit = scraper.mergeable_records([run_id])
+    if unfit:
+        return refuse(unfit[run_id])
     return records, calendar.only([run_id])

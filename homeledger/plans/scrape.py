@@ -1,4 +1,4 @@
-"""Jobs from captured pages to stored records, and to the fetches that a stopped crawl still owes."""
+"""Jobs from captured pages to stored records, and to the fetches that a stopped crawl owes."""
 
 from dataclasses import dataclass
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from homeledger.operators import records
 from homeledger.operators.frontier import Walk
-from homeledger.operators.pages import detail_texts, is_regular_attempt
+from homeledger.operators.joins import prefilter
+from homeledger.operators.pages import FETCH_KEY, detail_texts, is_regular_attempt
 from homeledger.operators.runs import Calendar, in_runs, run_ids_of
+from homeledger.sources.scratch import materialize, stage
 from homeledger.sources.store import Store
 from homeledger.sources.tables import read_table, table_path
 
@@ -47,21 +49,27 @@ class Scraper:
         start_urls = read_table(self.spark, "start_urls", self.paths.start_urls)
         return Walk.of(start_urls, self.captures, run_ids, self.include_last_page)
 
-    def runs_with_gaps(self, walk: Walk, run_ids: list[int]) -> list[int]:
-        """Store the gaps of the walked runs and return the runs that have any."""
-        gaps = self.store.by_run("gaps")
-        gaps.replace(walk.gaps(), run_ids)
-        return run_ids_of(gaps.read(run_ids))
-
     def records(self, walk: Walk, run_ids: list[int], category: str | None = None) -> DataFrame:
         """Replace the runs' stored records and rejects, of one category or of all together."""
         wanted = F.col("category") == category if category else F.isnotnull("category")
-        cards = walk.links().where(in_runs(run_ids) & wanted)
-        pages = self.captures.where(in_runs(run_ids) & is_regular_attempt())
-        fragments = detail_texts(pages).withColumnRenamed("capture_id", "fragment_id")
-        outcomes = records.card_outcomes(cards, fragments)
+        cards = stage(walk.links().where(in_runs(run_ids) & wanted))
+        fetches = self.captures.where(in_runs(run_ids) & is_regular_attempt())
+        # Reading pages is the costly step, so unlinked and repeated fetches are left unread.
+        texts = detail_texts(prefilter(fetches, cards, ["run_id", "url"]), once_per=FETCH_KEY)
+        fragments = texts.withColumnRenamed("capture_id", "fragment_id")
+        outcomes = records.card_outcomes(cards.frame, fragments)
         return _file_outcomes(self.store, outcomes, run_ids, f"_{category}" if category else "")
 
+    def mergeable_records(self, run_ids: list[int]) -> tuple[DataFrame, dict[int, str]]:
+        """The records of the runs that are fit to be merged, and why each of the others is not."""
+        walk, gaps = self.walk(run_ids), self.store.by_run("gaps")
+        gaps.replace(walk.gaps(), run_ids)
+        unfit = dict.fromkeys(gaps.filled(run_ids), "gaps")
+        complete = [run_id for run_id in run_ids if run_id not in unfit]
+        batch = self.records(walk, complete)
+        empty = set(complete).difference(self.store.by_run("records").filled(complete))
+        return batch, unfit | dict.fromkeys(sorted(empty), "no_records")
+
 
 def scrape(
     spark: SparkSession,
@@ -86,10 +94,22 @@ def reparse(
     """Store records and rejects for runs of which only links and fragments were kept."""
     links = read_table(spark, "links", links_path)
     fragments = read_table(spark, "fragments", fragments_path)
-    outcomes = records.card_outcomes(records.cards_of(links), fragments)
+    outcomes = records.card_outcomes(materialize(records.cards_of(links)), fragments)
     return _file_outcomes(Store(spark, store_path), outcomes, run_ids_of(links))
 
 
+def recheck(
+    spark: SparkSession, links_path: str, fragments_path: str, store_path: str
+) -> DataFrame:
+    """Store only the rejects of kept links and fragments, which is cheaper than ``reparse``."""
+    links = read_table(spark, "links", links_path)
+    fragments = read_table(spark, "fragments", fragments_path)
+    outcomes = records.card_outcomes(records.cards_of(links), fragments, with_fields=False)
+    rejects, run_ids = Store(spark, store_path).by_run("rejects"), run_ids_of(links)
+    rejects.replace(records.rejected_listings(outcomes), run_ids)
+    return rejects.read(run_ids)
+
+
 def resume_crawl(spark: SparkSession, crawl: CrawlPaths, store_path: str) -> DataFrame:
     """Store, for each stopped run, the fetches that let it go on instead of starting over."""
     scraper = Scraper(spark, crawl, Store(spark, store_path))

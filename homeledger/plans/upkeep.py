@@ -1,18 +1,15 @@
 """Jobs that start, update and replace the master from records that are already parsed."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
+from homeledger.operators import backups
 from homeledger.operators.merge import merge_runs, stamp_records
 from homeledger.operators.numbering import number_rows
 from homeledger.operators.runs import Calendar
 from homeledger.plans.refresh import outdated
-from homeledger.schemas import CARD_KEY, CRAWL_ORDER, FIRST_SHEET_ROW, MASTER_COLUMNS, struct
+from homeledger.schemas import CARD_KEY, CRAWL_ORDER, FIRST_SHEET_ROW, MASTER_COLUMNS
 from homeledger.sources.store import Store, require_master_columns
-from homeledger.sources.tables import literal_table, read_table
+from homeledger.sources.tables import read_table
 
 
 def bootstrap_master(
@@ -74,30 +71,7 @@ def master_versions(spark: SparkSession, store_path: str) -> DataFrame:
     """Each published version of the master with its size and the codes it added and removed."""
     master = Store(spark, store_path).master
     latest = master.required_current().number
-    # A version's codes count for itself and, as what came before, for the next version.
-    mentions = reduce(
-        DataFrame.unionByName,
-        (
-            master.read(version).selectExpr(
-                "code",
-                f"""stack(2, {version.number}, 1, int(listed <=> 'Listed'), false,
-                             {version.number + 1}, 0, 0, true) AS (version, rows, listed, before)""",
-            )
-            for version in master.history()
-        ),
-    )
-    codes = mentions.groupBy("version", "code").agg(
-        F.sum("rows").alias("rows"), F.sum("listed").alias("listed"), F.max("before").alias("before")
-    )
-    counts = codes.groupBy("version").agg(
-        F.sum("rows").alias("n_rows"),
-        F.sum("listed").alias("n_listed"),
-        F.expr("count_if(rows > 0 AND NOT before)").alias("n_added"),
-        F.expr("count_if(rows = 0)").alias("n_removed"),
-    )
-    numbers = literal_table(spark, zip(range(1, latest + 1)), struct(version=IntegerType()))
-    versions = numbers.join(counts, "version", "left").fillna(0)
-    return versions.withColumn("is_current", F.col("version") == latest)
+    return backups.compare_versions([master.read(master.version(n + 1)) for n in range(latest)])
 
 
 def _read_runs(

@@ -61,3 +61,18 @@ def canonical_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of codes that advertise the same property."""
     return identity.duplicate_listing_pairs(load(spark, data_dir, "listing_master"))
+
+
+def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of codes that advertise the same property, so that it can be counted once."""
+    return identity.duplicate_listing_groups(load(spark, data_dir, "listing_master"))
+
+
+def category_collapses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that lost over half their records from one run to the next."""
+    return crawl_quality.category_collapses(*listings_with_calendar(spark, data_dir))
+
+
+def recovered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real amount on each page whose price the field rules glue together or give up on."""
+    return record_quality.recovered_prices(load(spark, data_dir, "fragments"))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.operators import history, merge, records, sheet
 from homeledger.operators.runs import Calendar
-from homeledger.plans.scrape import reparse
+from homeledger.plans.scrape import recheck, reparse
 from homeledger.queries.inputs import listings_with_calendar
 from homeledger.schemas import CARD_KEY
 from homeledger.sources.scratch import scratch_folder
-from homeledger.sources.store import Store
 from homeledger.sources.tables import load, table_path
 
 
@@ -37,9 +36,8 @@ def first_good_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed attempt to parse a card's listing, with the first reason."""
-    store = Store(spark, scratch_folder(spark, "store"))
-    reparse(spark, table_path(data_dir, "links"), table_path(data_dir, "fragments"), store.path)
-    return store.by_run("rejects").read()
+    store = scratch_folder(spark, "store")
+    return recheck(spark, table_path(data_dir, "links"), table_path(data_dir, "fragments"), store)
 
 
 def listing_records(spark: SparkSession, data_dir: str) -> DataFrame:

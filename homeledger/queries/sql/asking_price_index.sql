@@ -9,6 +9,6 @@ steps AS (
       AND later.last_price_usd / earlier.last_price_usd BETWEEN 0.5 AND 2
     GROUP BY ALL
 )
-SELECT *,
-       100 * product(link) OVER (PARTITION BY location, property_type ORDER BY run_id) AS price_index
+SELECT *, 100 * product(link)
+              OVER (PARTITION BY location, property_type ORDER BY run_id) AS price_index
 FROM steps

@@ -1,5 +1,6 @@
 WITH villas AS (
-    SELECT *, round(building_size_sqm)::BIGINT AS building, round(land_size_are * 100)::BIGINT AS land
+    SELECT *, round(building_size_sqm)::BIGINT AS building,
+           round(land_size_are * 100)::BIGINT AS land
     FROM listing_master
     WHERE property_type = 'villa' AND type_of_sale IN ('leasehold', 'freehold')
       AND building_size_sqm > 0 AND building_size_sqm < 1e6

@@ -5,7 +5,8 @@ WITH centred AS (
     WINDOW peers AS (PARTITION BY property_type, payment_period_usd, location)
 ),
 spread AS (
-    SELECT *, median(abs(x - m)) OVER (PARTITION BY property_type, payment_period_usd, location) AS d
+    SELECT *, median(abs(x - m))
+                  OVER (PARTITION BY property_type, payment_period_usd, location) AS d
     FROM centred
 )
 SELECT code, last_price_usd, exp(m) AS typical_price_usd, 0.6745 * (x - m) / d AS score, n_peers

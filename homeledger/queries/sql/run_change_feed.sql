@@ -1,6 +1,7 @@
 WITH {{runs_and_sightings}},
 grid AS (
-    SELECT run_id, code, last_price_usd AS new_price_usd, coalesce(listed = 'Listed', false) AS live,
+    SELECT run_id, code, last_price_usd AS new_price_usd,
+           coalesce(listed = 'Listed', false) AS live,
            lag(last_price_usd IGNORE NULLS) OVER by_code AS old_price_usd,
            coalesce(lag(listed) OVER by_code = 'Listed', false) AS was_live
     FROM (FROM runs, (SELECT DISTINCT code FROM sightings))

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh compiles more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

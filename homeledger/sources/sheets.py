@@ -23,7 +23,7 @@ _READ_OPTIONS = {
     "multiLine": True,
     "enforceSchema": False,
     # With the default, a quoted empty cell would read as null.
-    "nullValue": "￿￿",
+    "nullValue": "\uffff",
 }
 
 

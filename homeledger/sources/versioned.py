@@ -7,6 +7,7 @@ that did not finish. A table has one writer at a time.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -30,7 +31,7 @@ class Version:
     notes: dict
 
 
-class _Versions:
+class _Versions(ABC):
     """The finished writes under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,8 +52,15 @@ class _Versions:
         schema = StructType.fromJson(entry["schema"])
         return Version(number, f"{self.path}/{entry['folder']}", schema, entry["notes"])
 
+    def required_current(self) -> Version:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        return version
+
+    @abstractmethod
     def read(self) -> DataFrame:
-        raise NotImplementedError
+        """The table as it is now."""
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         return self.read() if self.current() else literal_table(self.spark, [], schema)
@@ -66,12 +74,6 @@ class _Versions:
         self._marker(number).create(json.dumps(entry))
         return Version(number, f"{self.path}/{folder}", frame.schema, notes)
 
-    def required_current(self) -> Version:
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        return version
-
     def _marker(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{number:06d}.json")
 
@@ -110,19 +112,27 @@ class PartitionedTable(_Versions):
 
     def read(self, values: Iterable | None = None) -> DataFrame:
         """All partitions, or only the files of those in ``values``."""
-        schema = self.required_current().schema
-        wanted = None if values is None else {str(value) for value in values}
-        replaced, folders = set(), []
-        for version in self.history():
-            current = set(version.notes["partitions"]) - replaced
-            replaced |= current
-            names = {f"part={value}" for value in current if wanted is None or value in wanted}
-            if names:
-                written = names.intersection(Location(self.spark, version.folder).names())
-                folders += [f"{version.folder}/{name}" for name in sorted(written)]
-        if not folders:
+        schema, folders = self.required_current().schema, self._folders()
+        chosen = folders.keys() if values is None else folders.keys() & map(str, values)
+        if not chosen:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(folders[value] for value in sorted(chosen)))
+
+    def filled(self, values: Iterable) -> list:
+        """Those of ``values`` whose partition has rows."""
+        folders = self._folders()
+        return [value for value in values if str(value) in folders]
+
+    def _folders(self) -> dict[str, str]:
+        """The folder of each partition that has rows, from the last write that replaced it."""
+        replaced, folders = set(), {}
+        for version in self.history():
+            if current := set(version.notes["partitions"]) - replaced:
+                replaced |= current
+                names = Location(self.spark, version.folder).names()
+                for value in current.intersection(name.removeprefix("part=") for name in names):
+                    folders[value] = f"{version.folder}/part={value}"
+        return folders
 
     def _write(self, frame: DataFrame, folder: str) -> None:
         frame.withColumn("part", F.col(self.column)).write.partitionBy("part").parquet(folder)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions import urls
-from homeledger.operators.pages import extract_fragments, is_detail_page, is_regular_attempt
+from homeledger.operators.pages import extract_fragments, is_regular_attempt, once_per_capture
+from homeledger.schemas import CURRENCIES
 from homeledger.sources.tables import stream_table
 from homeledger.sources.versioned import KeyedTable
 from homeledger.streaming.drain import drain, drain_into
@@ -38,7 +39,7 @@ def stream_currency_pairs(
     fetch = F.struct("capture_id", "fetched_at", urls.listed().alias("listed"))
     halves = (
         stream_table(spark, "captures", captures_path, files_per_batch)
-        .where(is_detail_page() & is_regular_attempt())
+        .where(F.col("currency").isin(CURRENCIES) & F.isnotnull("html") & is_regular_attempt())
         .groupBy(*key)
         .agg(
             F.min(F.when(F.expr("currency = 'USD'"), fetch)).alias("usd"),
@@ -109,14 +110,15 @@ def stream_failure_bursts(
 
 def _fetches(captures: DataFrame) -> DataFrame:
     """Each capture once, reduced to a few numbers before it is shuffled or kept as state."""
-    return captures.select(
+    fetches = captures.select(
         "capture_id",
         "fetched_at",
         "attempt",
         urls.host().alias("host"),
         F.octet_length("html").alias("html_bytes"),
         F.expr("final_url <> url").alias("redirected"),
-    ).dropDuplicates(["capture_id"])
+    )
+    return once_per_capture(fetches)
 
 
 def _chain_minutes(minutes: DataFrame) -> DataFrame:

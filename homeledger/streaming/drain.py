@@ -5,24 +5,29 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.sources.versioned import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# No row may be dropped for lateness, so state has no watermark and must not live on the heap.
-_STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+_STATE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Settings for streams, wherever the session has not made a choice of its own.
+_DEFAULTS = {
+    # No row may be dropped for lateness, so state has no watermark and must not live on the heap.
+    f"{_STATE}.providerClass": _ROCKSDB,
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch is often a few small files of densely packed pages, which all cores should share.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, progress_path: str) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    writer = writer.option("checkpointLocation", progress_path).trigger(availableNow=True)
+    unset = [key for key in _DEFAULTS if spark.conf.get(key, None) is None]
     # A stream copies the session's settings as it starts, so they need not stay changed.
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, _DEFAULTS[key])
     try:
-        query = writer.option("checkpointLocation", progress_path).trigger(availableNow=True).start()
+        query = writer.start()
     finally:
         for key in unset:
             spark.conf.unset(key)

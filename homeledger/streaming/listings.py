@@ -68,8 +68,7 @@ def stream_price_alerts(
         due = [run for run in calendar.finished if watched_run_id is None or run > watched_run_id]
         if due:
             traces = materialize(_trace(peaks.read_or_empty(_PEAKS), records, calendar.only(due)))
-            drops = traces.select(*_WATCHED, F.inline("drops"))
-            alerts.replace(drops.select(_ALERTS.names), due)
+            alerts.replace(traces.select(F.inline("alerts")), due)
             peaks.publish(traces.select(_PEAKS.names), run_id=due[-1])
 
     records = stream_table(spark, "listings", listings_path, files_per_batch)
@@ -78,22 +77,22 @@ def stream_price_alerts(
 
 
 def _trace(peaks: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
-    """Carry each peak through the runs' prices, at most one per run, noting the ``drops``."""
+    """Carry each peak through the runs' prices, at most one per run, noting the ``alerts``."""
     prices = (
         calendar.sightings(records, "listed", "last_price_usd", "payment_period_usd")
         .where("listed = 'Listed' AND last_price_usd > 0")
         .groupBy(*_WATCHED)
         .agg(F.expr("sort_array(collect_list(struct(run_id, run_ts, last_price_usd price))) seen"))
     )
-    no_drops = "ARRAY<STRUCT<run_id LONG, run_ts TIMESTAMP_NTZ, reference_price_usd LONG, price_usd LONG>>"
     trace = f"""aggregate(
         coalesce(seen, array()),
-        struct(peak, CAST(array() AS {no_drops}) AS drops),
+        struct(peak, CAST(array() AS ARRAY<{_ALERTS.simpleString()}>) AS alerts),
         (so_far, now) -> if(
             10BD * now.price <= 9BD * so_far.peak,
-            struct(now.price AS peak, array_append(so_far.drops, struct(
-                now.run_id, now.run_ts, so_far.peak AS reference_price_usd, now.price AS price_usd
-            )) AS drops),
-            struct(greatest(so_far.peak, now.price) AS peak, so_far.drops)))"""
+            struct(now.price AS peak, array_append(so_far.alerts, struct(
+                code, now.run_id, now.run_ts, payment_period_usd,
+                so_far.peak AS reference_price_usd, now.price AS price_usd
+            )) AS alerts),
+            struct(greatest(so_far.peak, now.price) AS peak, so_far.alerts)))"""
     traced = prices.join(peaks, _WATCHED, "full").withColumn("trace", F.expr(trace))
     return traced.select(*_WATCHED, "trace.*")

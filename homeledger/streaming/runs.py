@@ -30,35 +30,32 @@ def refresh_incremental(
     """
     store = Store(spark, store_path)
 
-    def merge_announced(announcements: DataFrame, _batch_id: int) -> None:
-        arrivals = calendar_entries(announcements.groupBy("announced_at", "run_id", "run_ts").count())
-        calendar = Calendar({row.run_id: row.run_ts for row in arrivals})
-        merged_run_id = store.master.last_run_id()
-        newer = [run_id for run_id in calendar.finished if not outdated(run_id, merged_run_id)]
-        scraper = Scraper(spark, crawl, store, include_last_page)
-        captured = run_ids_of(scraper.captures.where(in_runs(newer)))
-        walk = scraper.walk(captured)
-        incomplete = scraper.runs_with_gaps(walk, captured)
-
-        def merge(run_id: int) -> str | None:
-            """Merge the run, or else say why not."""
-            if reason := outdated(run_id, store.master.last_run_id()):
-                return reason
-            if run_id not in captured:
-                return "no_captures"
-            if run_id in incomplete:
-                return "gaps"
-            records = scraper.records(walk, [run_id])
-            if records.isEmpty():
-                return "no_records"
-            merged = merge_runs(store.master.previous(seed_path), records, calendar.only([run_id]))
-            store.master.publish(merged, run_id=run_id)
-            return None
-
-        skipped = [(row.run_id, reason) for row in arrivals if (reason := merge(row.run_id))]
-        repeated = [(row.run_id, "announced_again") for row in arrivals if row["count"] > 1]
-        store.report_skipped("refresh_incremental", skipped + repeated)
+    def merge_batch(announcements: DataFrame, _batch_id: int) -> None:
+        # A new scraper lists the pages again, and so finds those of the new runs.
+        _merge_announced(announcements, Scraper(spark, crawl, store, include_last_page), seed_path)
 
     manifest = stream_table(spark, "crawl_runs", crawl.crawl_runs, files_per_batch)
-    drain(spark, manifest.writeStream.foreachBatch(merge_announced), progress_path)
+    drain(spark, manifest.writeStream.foreachBatch(merge_batch), progress_path)
     return store.master.previous(seed_path)
+
+
+def _merge_announced(announcements: DataFrame, scraper: Scraper, seed_path: str | None) -> None:
+    """Scrape a batch's new runs in one pass, then merge them one by one in order of arrival."""
+    master = scraper.store.master
+    arrivals = calendar_entries(announcements.groupBy("announced_at", "run_id", "run_ts").count())
+    calendar = Calendar({row.run_id: row.run_ts for row in arrivals})
+    merged_run_id = master.last_run_id()
+    newer = [run_id for run_id in calendar.finished if not outdated(run_id, merged_run_id)]
+    captured = run_ids_of(scraper.captures.where(in_runs(newer)))
+    records, unfit = scraper.mergeable_records(captured)
+    unfit |= {run_id: "no_captures" for run_id in newer if run_id not in captured}
+
+    skipped = [(run_id, "announced_again") for _, run_id, _, times in arrivals if times > 1]
+    for _, run_id, _, _ in arrivals:
+        if reason := outdated(run_id, merged_run_id) or unfit.get(run_id):
+            skipped.append((run_id, reason))
+            continue
+        merged = merge_runs(master.previous(seed_path), records, calendar.only([run_id]))
+        master.publish(merged, run_id=run_id)
+        merged_run_id = run_id
+    scraper.store.report_skipped("refresh_incremental", skipped)

@@ -1,9 +1,9 @@
-"""The page and sheet rules worked out row by row in plain Python, to check the Spark jobs against."""
+"""The page and sheet rules worked out row by row in plain Python, as a check on the jobs."""
 
 import math
 import re
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cached_property
 from html.parser import HTMLParser
@@ -11,6 +11,7 @@ from html.parser import HTMLParser
 from homeledger.schemas import CARD_KEY, MASTER_TYPES, RECORD_FIELDS
 from tests.support.frames import read_rows
 
+LATE = timedelta(seconds=600)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "wbr"}
 FURNISHING = {
     "yes|furnish": "Furnished",
@@ -122,7 +123,8 @@ def attempt(read, fallback=None):
 
 
 def whole(text: str, bits: int = 32) -> int:
-    if not re.fullmatch(r"[+-]?[0-9]+", text) or not -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+    limit = 2 ** (bits - 1)
+    if not re.fullmatch(r"[+-]?[0-9]+", text) or not -limit <= int(text) < limit:
         raise ValueError(text)
     return int(text)
 
@@ -224,8 +226,8 @@ def as_cells(row: dict) -> dict:
 
 
 def as_sheet(master: list[dict]) -> list[dict]:
-    by_code = sorted(master, key=lambda row: row["code"])
-    ordered = sorted(by_code, key=lambda row: row["first_scrape_date"] or datetime.min, reverse=True)
+    ordered = sorted(master, key=lambda row: row["code"])
+    ordered.sort(key=lambda row: row["first_scrape_date"] or datetime.min, reverse=True)
     return [as_cells(row) | {"row_no": row_no} for row_no, row in enumerate(ordered, 2)]
 
 
@@ -271,7 +273,8 @@ class Expected:
 
     def last_page_numbers(self) -> list[dict]:
         def last_page(run_id: int, url: str) -> int | None:
-            labels = [index_texts(r["html"])["last_page_label"] for r in self._pages(run_id, url, None)]
+            pages = self._pages(run_id, url, None)
+            labels = [index_texts(row["html"])["last_page_label"] for row in pages]
             numbers = [attempt(lambda label=label: whole(label)) for label in labels]
             return next((n for n in numbers if n is not None), None)
 
@@ -326,7 +329,8 @@ class Expected:
 
     def resume_crawl(self) -> list[dict]:
         kinds = {"pagination": "start", "index_page": "index"}
-        wanted = {(g["run_id"], kinds[g["gap"]], g["url"]) for g in self.run_gaps() if g["gap"] in kinds}
+        gaps = [gap for gap in self.run_gaps() if gap["gap"] in kinds]
+        wanted = {(gap["run_id"], kinds[gap["gap"]], gap["url"]) for gap in gaps}
         wanted |= {
             (link["run_id"], "detail", link["url"])
             for link in self.listing_links()
@@ -357,7 +361,8 @@ class Expected:
         groups = defaultdict(list)
         for row in self._fragments.values():
             if row["currency"] == "IDR":
-                tokens = {token for node in tree(row["html"]).descendants() for token in node.classes}
+                nodes = tree(row["html"]).descendants()
+                tokens = {token for node in nodes for token in node.classes}
                 groups[row["run_id"], frozenset(tokens)].append(row["capture_id"])
         return [
             {
@@ -391,7 +396,7 @@ class Expected:
                 "n_captures": len(rows),
                 "n_urls": len({row["url"] for row in rows}),
                 "html_bytes": sum(len((row["html"] or "").encode()) for row in rows),
-                "n_late": sum((r["stored_at"] - r["fetched_at"]).total_seconds() > 600 for r in rows),
+                "n_late": sum(row["stored_at"] - row["fetched_at"] > LATE for row in rows),
             }
             for (run_id, status), rows in groups.items()
         ]
@@ -457,6 +462,7 @@ class Expected:
             for name, kind in MASTER_TYPES.items():
                 if read := CELL_READERS.get(kind.simpleString()):
                     row[name] = attempt(lambda read=read, cell=cells[name]: read(cell.strip(" ")))
-                    row["bad_cells"] += row[name] is None and cells[name] not in (None, "", "Unlisted")
+                    filled = cells[name] not in (None, "", "Unlisted")
+                    row["bad_cells"] += filled and row[name] is None
             imported.setdefault(row["code"], row)
         return list(imported.values())

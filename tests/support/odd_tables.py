@@ -24,9 +24,11 @@ CODES += [f"V{number}" for number in range(70)]
 URLS = [site.address(f"V{number}") for number in range(45)] + ["/p/relative", "ftp://x/y", ""]
 PLACES = ["Ubud"] * 8 + ["ubud", "  Ubud", "Unknown", "", "Éze", "Canggu - Berawa", "-", "Canggu"]
 PERIODS = ["one time"] * 8 + ["month", "Month", " are", " are ", "year", "day", "on request", ""]
-PRICES = [0, 1, 900, 1_000, 1_100, 90_000, 100_000, 101_000, 110_000, 200_000, LONG_MAX - 1, LONG_MAX]
+PRICES = [0, 1, 900, 1_000, 1_100, 90_000, 100_000, 101_000, 110_000, 200_000]
+PRICES += [LONG_MAX - 1, LONG_MAX]
 SIZES = [None, 0.0, -1.0, 2.5, 2.5, 2.5, 2.5, 2.5, 0.005, 100.5, 1e-5, 0.1 + 0.2, 1.5e7, 2e23]
-TITLE_WORDS = ["Villa", "VILLA", "sea", "Ubud", "3", "٣", "café", "a,b", '"x"', "new\n", "r\r\n", "\\"]
+TITLE_WORDS = ["Villa", "VILLA", "sea", "Ubud", "3", "٣", "café"]
+TITLE_WORDS += ["a,b", '"x"', "new\n", "r\r\n", "\\"]
 PRICE_TEXTS = [
     "USD 250,000",
     "IDR 3.500.000",
@@ -198,6 +200,8 @@ def _record(random: Random, code: str) -> dict:
 def _listings(random: Random) -> list[dict]:
     current, rows = {code: _record(random, code) for code in CODES}, []
     for card in _cards([1, 2, 3, 4, 6, 7, 8], 8):
+        if card["run_id"] == 4 and card["start_ord"] < 6 and card["link_pos"] >= card["start_ord"]:
+            continue
         code = _hot(random, CODES)
         changed = random.sample(["listed", "last_price_usd", "location", "url", "pool", "code"], 2)
         other = _record(random, code)
@@ -221,7 +225,8 @@ def _sheet_rows(random: Random, master: list[dict]) -> list[dict]:
     edits = [None, "", " ", "Unlisted", " Unlisted", "1,250", " +7.0 ", "7.00", "1e3", "nan", "\t7"]
     edits += ["2147483648", "2024-02-30 00:00:00", " 2024-02-29 23:59:59", "2024-01-01 24:00:00"]
     rows = [by_hand.as_cells(row) for row in random.choices(master, k=130)]
-    rows = [{n: random.choice(edits) if random.random() < 0.1 else row[n] for n in row} for row in rows]
+    for row in rows:
+        row.update({name: random.choice(edits) for name in row if random.random() < 0.1})
     rows += [HEADERS, HEADERS, {}]
     random.shuffle(rows)
     return [row | {"row_no": 3 * number} for number, row in enumerate(rows)]

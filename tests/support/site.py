@@ -122,6 +122,5 @@ class Crawler:
 
     def write(self, folder: Path) -> CrawlPaths:
         start_urls = [{"start_ord": 0, "start_url": SALE}]
-        return CrawlPaths.in_folder(
-            write_folder(folder, start_urls=start_urls, captures=self.captures, crawl_runs=self.runs)
-        )
+        write_folder(folder, start_urls=start_urls, captures=self.captures, crawl_runs=self.runs)
+        return CrawlPaths.in_folder(str(folder))

@@ -140,6 +140,8 @@ def test_from_delivery_over_backups_to_a_restored_master(spark, store, tmp_path)
     sizes = sorted(snapshots.groupBy("label").count().collect())
     assert sizes == [("Backup 2024-02-01", 2), ("Backup 2024-02-09", 3)]
 
+    assert archive.restore_master(spark, folder, store.path, datetime(2024, 1, 1)).isEmpty()
+    assert store.master.read().count() == 3
     archive.restore_master(spark, folder, store.path, datetime(2024, 2, 8))
     assert prices(store.master.read()) == [("A", 100, 100, "Unlisted"), ("B", 7, 7, "Listed")]
     assert refresh.refresh_master(spark, crawl, store.path).count() == 3

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from homeledger.functions.markup import Page, class_tokens, detail_texts, index_texts
+from homeledger.functions.markup import class_tokens, detail_texts, index_texts
 from tests.support import by_hand, site
 
 PIECES = [
@@ -43,7 +43,7 @@ PIECES = [
 
 
 def test_detail_page_gives_its_texts_in_document_order():
-    assert detail_texts(Page(site.detail_page("VS001", "IDR 3,750"))) == {
+    assert detail_texts(site.detail_page("VS001", "IDR 3,750")) == {
         "title": "Villa Sun & Sea",
         "code": "VS001",
         "price_text": "IDR 3,750",
@@ -58,28 +58,27 @@ def test_detail_page_gives_its_texts_in_document_order():
 
 
 def test_index_page_ignores_cards_outside_the_results_and_keeps_linkless_ones():
-    page = Page(site.index_page(["/a", None, "/a"], "<a>3</a>"))
+    page = site.index_page(["/a", None, "/a"], "<a>3</a>")
     assert index_texts(page) == {"last_page_label": "3", "hrefs": ["/a", None, "/a"]}
 
 
 @settings(max_examples=2000, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES), min_size=8, max_size=40).map("".join))
 def test_tag_soup_reads_as_with_a_full_tree(html):
-    page = Page(html)
-    assert detail_texts(page) == by_hand.detail_texts(html)
-    assert index_texts(page) == by_hand.index_texts(html)
+    assert detail_texts(html) == by_hand.detail_texts(html)
+    assert index_texts(html) == by_hand.index_texts(html)
     classes = {token for node in by_hand.tree(html).descendants() for token in node.classes}
-    assert set(class_tokens(page)["class_tokens"]) == classes
+    assert set(class_tokens(html)["class_tokens"]) == classes
 
 
 def test_a_page_cut_anywhere_never_leaks_markup_into_a_text():
     html = site.detail_page("VS001", "USD 1") + "<!-- <b class=name> --><script>'<b>'</script>"
     for length in range(len(html)):
-        assert "class" not in repr(list(detail_texts(Page(html[:length])).values()))
+        assert "class" not in repr(list(detail_texts(html[:length]).values()))
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<div></b>", "<!--", '<a b="', "<script>", "</", "<"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
-    detail_texts(Page(piece * 200_000))
+    detail_texts(piece * 200_000)
     assert time.perf_counter() - started < 5
