@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from homeledger.functions.text import integer
+
 # Each category and the text that marks its start URLs. The first match wins.
 CATEGORY_MARKS = {"sale": "villas-for-sale", "rent": "villas-for-rent", "land": "land"}
 
@@ -24,6 +26,15 @@ def index_page_url(start_url: str = "start_url", page_no: str = "page_no") -> Co
     return F.concat(start_url, F.lit("?page="), F.col(page_no).cast("string"))
 
 
+def index_page_parts(url: str = "url") -> dict[str, Column]:
+    """The inverse of ``index_page_url``. ``page_no`` is null for any other address."""
+    pattern = r"(?s)\A(.*)\?page=([1-9][0-9]*)\z"
+    return {
+        "start_url": F.regexp_extract(url, pattern, 1),
+        "page_no": integer(F.regexp_extract(url, pattern, 2)),
+    }
+
+
 def host(url: str = "url") -> Column:
     """The lower-cased host, or the empty string if the address has no scheme."""
     return F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1))

@@ -24,12 +24,12 @@ class RidgeFit:
     coefficients: dict[str, float]
     group: str
     effects: DataFrame
-    effects_size: int
+    effects_small: bool
     n_rows: int
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the prediction in the column ``name``. An unseen group has no effect."""
-        known = lookup_join(rows, self.effects, [self.group], "left", self.effects_size)
+        known = lookup_join(rows, self.effects, [self.group], "left", self.effects_small)
         prediction = linear(self.coefficients) + F.coalesce("effect", F.lit(0.0))
         return known.withColumn(name, prediction).drop("effect")
 
@@ -52,7 +52,7 @@ def fit_ridge(
     """
     columns = [*terms, target]
     pairs = list(combinations_with_replacement(columns, 2))
-    groups, size = stage(
+    groups, small = stage(
         rows.groupBy(group).agg(
             F.count("*").alias("n"),
             *[F.expr(f"avg(double({name})) AS {name}") for name in columns],
@@ -77,4 +77,5 @@ def fit_ridge(
     solution = np.linalg.solve(gram[:-1, :-1] + penalties, gram[:-1, -1])
     coefficients = dict(zip(["intercept", *terms], solution.tolist()))
     effect = (F.col(target) - linear(coefficients)) * F.expr(f"n / (n + {penalty}D)")
-    return RidgeFit(coefficients, group, groups.select(group, effect.alias("effect")), size, n_rows)
+    effects = groups.select(group, effect.alias("effect"))
+    return RidgeFit(coefficients, group, effects, small, n_rows)

@@ -1,8 +1,8 @@
 """Proposing new positions for the field rules after a site has changed its markup.
 
 A listing rarely changes together with its site's layout. So the pages that parsed tell what each
-address's fields are, and the rejected pages of the same address show where those values have gone.
-Every place where a value turns up gets one vote per address, and the site's favourite is proposed.
+address's fields are and where they sat, and its rejected pages show where those values have gone.
+Every place where a value turns up gets one vote per address, and the site's favourite wins.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,6 @@ from pyspark.sql.types import ArrayType, StringType
 from homeledger.functions import fields, markup, urls
 from homeledger.functions.prices import amount
 from homeledger.functions.text import before, decimal, integer, strip
-from homeledger.operators.grouping import first_per_key
 from homeledger.operators.joins import lookup_join
 from homeledger.operators.pages import detail_texts, read_pages
 from homeledger.operators.records import check_pairs
@@ -51,38 +50,46 @@ _READERS = {
 
 
 def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
-    """Per site, category and field that rejected pages have lost, where to read it instead.
+    """Per site, category and field that rejected pages have lost, where it was and is now.
 
-    The proposal is line ``line`` of match ``item`` of ``selector``, both from 0. ``n_lost`` counts
-    the addresses that lost the field and ``n_recovered`` those where the proposal finds it again.
-    The ``verdict`` is ``moved`` for a proposal to adopt, ``unclear`` for one with too little
-    support, and ``gone`` where the value is not on the pages at all, as on error pages.
+    A position is line ``line`` of match ``item`` of ``selector``, both from 0. The ``old_`` one is
+    learned from pages that parsed and the ``new_`` one is proposed. ``n_lost`` counts the addresses
+    that lost the field and ``n_recovered`` those where the proposal finds it again. The ``verdict``
+    is ``moved`` for a proposal to adopt, ``unclear`` for one with too little support, and ``gone``
+    where the value is not on the pages at all, as on error pages.
     """
-    losses, size = stage(_losses(_judged_pages(links, captures)))
+    losses, small = stage(_losses(_judged_pages(links, captures)))
+    page = ["host", "category", "side", "lost"]
+    studied = losses.selectExpr("*", "stack(2, 'old', good, 'new', bad) AS (side, capture_id)")
     pages = captures.where("currency = 'IDR'").select("capture_id", "html")
-    rejected = lookup_join(pages, losses, ["capture_id"], size=size)
-    lines = _lines(read_pages(rejected, ["host", "category", "lost"], markup.text_slots, _SLOTS))
+    pages = lookup_join(pages, studied, ["capture_id"], small=small)
     readings = _field_values({name: read(F.col("text")) for name, read in _READERS.items()})
-    matches = F.array_intersect("lost", readings)
     votes = (
-        lines.select("capture_id", "host", "category", *_POSITION, F.inline(matches))
-        .groupBy(*_RULE, *_POSITION)
-        .agg(F.count_distinct("capture_id").alias("n_recovered"))
+        _lines(read_pages(pages, page, markup.text_slots, _SLOTS), ["capture_id", *page])
+        .select("*", F.inline(F.array_intersect("lost", readings)))
+        .groupBy(*_RULE, "side", *_POSITION)
+        .agg(F.count_distinct("capture_id").alias("votes"), F.min("extent").alias("extent"))
     )
-    # Among equally good positions, the simplest is the least likely to break again.
-    best_first = [-F.col("n_recovered"), "item", "line", F.length("selector"), "selector"]
-    proposals = first_per_key(votes, _RULE, best_first, [*_POSITION, "n_recovered"])
+    favourites = votes.groupBy(*_RULE).agg(_favourite("old"), _favourite("new"))
     lost = losses.select("host", "category", F.inline("lost")).groupBy(*_RULE).count()
     verdict = f"""
-        CASE WHEN n_recovered IS NULL THEN 'gone'
-             WHEN n_recovered >= greatest({_FEWEST_VOTES}, {_SMALLEST_SHARE} * count) THEN 'moved'
+        CASE WHEN new IS NULL THEN 'gone'
+             WHEN new.votes >= greatest({_FEWEST_VOTES}, {_SMALLEST_SHARE} * count) THEN 'moved'
              ELSE 'unclear'
         END AS verdict"""
-    return lost.join(proposals, _RULE, "left").selectExpr(
-        *_RULE, verdict, *_POSITION, "count AS n_lost", "coalesce(n_recovered, 0) AS n_recovered"
+    positions = [f"{side}.{part} AS {side}_{part}" for side in ("old", "new") for part in _POSITION]
+    return lost.join(favourites, _RULE, "left").selectExpr(
+        *_RULE, verdict, *positions, "count AS n_lost", "coalesce(new.votes, 0) AS n_recovered"
     )
 
 
+def _favourite(side: str) -> Column:
+    """The position with the most votes. Of equals, the tightest is the least likely to break."""
+    best_first = F.struct(-F.col("votes"), "extent", F.length("selector"), *_POSITION)
+    position = F.struct(*_POSITION, "votes")
+    return F.min_by(position, F.when(F.col("side") == side, best_first)).alias(side)
+
+
 def _judged_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
     """Each linked IDR page with the ``values`` that today's rules read, and whether it parsed."""
     adverts = links.where("category IS NOT NULL").select("run_id", "url", "category").distinct()
@@ -106,29 +113,32 @@ def _judged_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def _losses(judged: DataFrame) -> DataFrame:
-    """Per address, its latest rejected page and what it has ``lost`` against one that parsed."""
+    """Per address, its latest ``good`` and ``bad`` capture and the values ``lost`` between them."""
     page, recency = F.struct("capture_id", "values"), F.struct("run_id", "capture_id")
     latest = judged.groupBy("url", "category").agg(
         F.max_by(page, F.when(F.col("parsed"), recency)).alias("good"),
         F.max_by(page, F.when(~F.col("parsed"), recency)).alias("bad"),
     )
-    shown = "known -> known.value NOT IN ('', '0', '0.0', 'Unknown')"
-    return latest.where("good IS NOT NULL AND bad IS NOT NULL").select(
-        "bad.capture_id",
-        urls.host().alias("host"),
-        "category",
-        F.expr(f"filter(array_except(good.values, bad.values), {shown})").alias("lost"),
+    # A fallback is not on the page, and a value that an intact field shares would point to that.
+    lost = """filter(
+        array_except(good.values, bad.values),
+        known -> known.value NOT IN ('', '0', '0.0', 'Unknown')
+            AND array_position(array_intersect(good.values, bad.values).value, known.value) = 0)"""
+    return (
+        latest.select("*", urls.host().alias("host"), F.expr(lost).alias("lost"))
+        .where("array_size(lost) > 0")
+        .selectExpr("host", "category", "good.capture_id AS good", "bad.capture_id AS bad", "lost")
     )
 
 
-def _lines(slotted: DataFrame) -> DataFrame:
+def _lines(slotted: DataFrame, page: list[str]) -> DataFrame:
     """One row per line of text that a selector, an item number and a line number can address."""
-    page = ["capture_id", "host", "category", "lost"]
     return (
         slotted.select(*page, F.inline("slots"))
         .select(*page, "selector", F.posexplode("items").alias("item", "text"))
-        .select(*page, "selector", "item", F.posexplode(F.split(strip("text"), "\n")))
-        .select(*page, "selector", "item", F.col("pos").alias("line"), strip("col").alias("text"))
+        .withColumns({"extent": F.length("text"), "lines": F.split(strip("text"), "\n")})
+        .select(*page, "selector", "item", "extent", F.posexplode("lines").alias("line", "text"))
+        .withColumn("text", strip("text"))
         .where("text <> ''")
     )
 

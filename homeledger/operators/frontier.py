@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions import urls
@@ -10,7 +10,7 @@ from homeledger.operators.joins import lookup_join, prefilter
 from homeledger.operators.pages import index_pages, is_regular_attempt
 from homeledger.operators.runs import in_runs
 from homeledger.schemas import CARD_KEY, CURRENCIES, LAST_ATTEMPT
-from homeledger.sources.scratch import materialize, stage
+from homeledger.sources.scratch import Staged, materialize, stage
 
 _PAGE_KEY = ["run_id", "url"]
 _PAGES_PER_BLOCK = 10_000
@@ -44,9 +44,8 @@ def page_frontier(last_pages: DataFrame, include_last_page: bool = False) -> Dat
 
     Page numbers are dealt out in blocks, so that many tasks share a huge category.
     """
-    final_page = "bigint(last_page)" if include_last_page else "bigint(last_page) - 1"
     blocks = (
-        last_pages.withColumn("final_page", F.expr(final_page))
+        last_pages.withColumn("final_page", _final_page(include_last_page))
         .where("final_page >= 1")
         .withColumn("block", F.explode(F.expr(f"sequence(1, final_page, {_PAGES_PER_BLOCK}L)")))
         .repartition("run_id", "start_ord", "block")
@@ -62,8 +61,8 @@ class Walk:
     """What the index pages of some runs show. They are parsed once for all its views."""
 
     pages: DataFrame
-    last_pages: DataFrame
-    visits: DataFrame
+    last_pages: Staged
+    include_last_page: bool
 
     @classmethod
     def of(
@@ -74,34 +73,31 @@ class Walk:
         include_last_page: bool = False,
     ) -> "Walk":
         pages = materialize(index_pages(captures.where(in_runs(run_ids))))
-        last_pages = last_page_numbers(start_urls, pages, run_ids)
-        frontier = page_frontier(last_pages, include_last_page)
-        return cls(pages, last_pages, frontier.join(pages.drop("last_page"), _PAGE_KEY, "left"))
+        return cls(pages, stage(last_page_numbers(start_urls, pages, run_ids)), include_last_page)
 
     def links(self) -> DataFrame:
-        """One row per card with a link, placed in crawl order."""
-        return _cards(self.visits).select(*CARD_KEY, "url", urls.category().alias("category"))
+        """One row per card with a link on the visited pages, placed in crawl order."""
+        cards = self._cards(F.col("page_no") <= _final_page(self.include_last_page))
+        return cards.select(*CARD_KEY, "url", urls.category().alias("category"))
 
     def gaps(self) -> DataFrame:
         """The places where listings may have been missed. A complete run has none."""
-        uncounted = self.last_pages.where("last_page IS NULL").selectExpr(
+        uncounted = self.last_pages.frame.where("last_page IS NULL").selectExpr(
             "run_id", "start_ord", "0 AS page_no", "start_url AS url", "'pagination' AS gap"
         )
         gap = F.when(F.isnull("hrefs"), "index_page").when(F.exists("hrefs", F.isnull), "card_link")
-        unread = self.visits.select("run_id", "start_ord", "page_no", "url", gap.alias("gap"))
+        unread = (
+            page_frontier(self.last_pages.frame, self.include_last_page)
+            .join(self.pages, _PAGE_KEY, "left")
+            .select("run_id", "start_ord", "page_no", "url", gap.alias("gap"))
+        )
         return uncounted.unionByName(unread.where("gap IS NOT NULL"))
 
     def last_page_losses(self) -> DataFrame:
         """Links that are only on a category's last page, which the crawler does not visit."""
-        unvisited = (
-            self.last_pages.where("last_page >= 1")
-            .withColumnRenamed("last_page", "page_no")
-            .withColumn("url", urls.index_page_url())
-            .join(self.pages, _PAGE_KEY)
-        )
         found = self.links().selectExpr(*_PAGE_KEY, "true AS found").distinct()
         return (
-            lookup_join(_cards(unvisited), found, _PAGE_KEY, "left")
+            lookup_join(self._cards(F.expr("page_no = last_page")), found, _PAGE_KEY, "left")
             .where("found IS NULL")
             .groupBy("run_id", "start_ord", "url", "page_no")
             .agg(F.min("link_pos").alias("link_pos"))
@@ -130,8 +126,21 @@ class Walk:
             .select("run_id", "kind", "url", "next_attempt")
         )
 
+    def _cards(self, wanted_pages: Column) -> DataFrame:
+        """The cards of some index pages. One without a link gives no row but keeps its position.
+
+        This starts from the captured pages, so an absurd page count costs nothing here.
+        """
+        captured = self.pages.drop("last_page").withColumns(urls.index_page_parts())
+        last_pages, small = self.last_pages
+        cards = F.posexplode("hrefs").alias("link_pos", "url")
+        return (
+            lookup_join(captured, last_pages, ["run_id", "start_url"], small=small)
+            .where(wanted_pages)
+            .select("run_id", "start_ord", "start_url", "page_no", cards)
+            .where("url IS NOT NULL")
+        )
+
 
-def _cards(visits: DataFrame) -> DataFrame:
-    """The cards of index pages. A card without a link gives no row but keeps its position."""
-    cards = F.posexplode("hrefs").alias("link_pos", "url")
-    return visits.select("run_id", "start_ord", "start_url", "page_no", cards).dropna(subset="url")
+def _final_page(include_last_page: bool) -> Column:
+    return F.col("last_page").cast("bigint") - (0 if include_last_page else 1)

@@ -13,23 +13,23 @@ def component_roots(edges: DataFrame) -> Staged:
     Roots get no row of their own. This is the alternation of large and small stars of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014), which never adds to the edges.
     """
-    links, size = stage(
+    links, small = stage(
         edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
     )
     while not _only_stars(links):
         # Large star: skip over a root that has a smaller neighbour of its own.
         above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-        links = lookup_join(links, above, ["root"], "left", size).selectExpr(
+        links = lookup_join(links, above, ["root"], "left", small).selectExpr(
             "node", "coalesce(least, root) AS root"
         )
         # Small star: hang a node and all its other roots on its smallest root.
         lowest = links.groupBy("node").agg(F.min("root").alias("least"))
-        links, size = stage(
-            lookup_join(links, lowest, ["node"], size=size)
+        links, small = stage(
+            lookup_join(links, lowest, ["node"], small=small)
             .selectExpr("if(root = least, node, root) AS node", "least AS root")
             .distinct()
         )
-    return Staged(links, size)
+    return Staged(links, small)
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -46,19 +46,20 @@ def path_ends(steps: DataFrame) -> DataFrame:
     ends later runs through nodes at every shorter distance from its end, so once a pass ends no
     further path, all the others lead into loops.
     """
-    paths, size = stage(steps.selectExpr("node", "next", "next AS end", "1L AS hops", "0 AS ended"))
+    # ``ended`` is the pass that found a path's end, or 0 while it is still open.
+    paths, small = stage(steps.selectExpr("*", "next AS end", "1L AS hops", "0 AS ended"))
     passes = 0
     while passes == 0 or not paths.where(F.col("ended") == passes).isEmpty():
         passes += 1
         onward = paths.selectExpr("node AS end", "struct(end, hops, ended) AS onward")
-        advanced = lookup_join(paths.where("ended = 0"), onward, ["end"], "left", size).selectExpr(
+        advanced = lookup_join(paths.where("ended = 0"), onward, ["end"], "left", small).selectExpr(
             "node",
             "next",
             "coalesce(onward.end, end) AS end",
             "hops + coalesce(onward.hops, 0) AS hops",
             f"if(onward.ended = 0, 0, {passes}) AS ended",
         )
-        paths, size = stage(paths.where("ended > 0").unionByName(advanced))
+        paths, small = stage(paths.where("ended > 0").unionByName(advanced))
     return paths.selectExpr(
         "node", "next", "if(ended > 0, end, NULL) AS end", "if(ended > 0, hops, NULL) AS hops"
     )

@@ -19,22 +19,22 @@ _ALIKE = Fraction(7, 10)
 def property_identities(listings: DataFrame) -> DataFrame:
     """Each code with the smallest code that a chain of shared addresses connects it to."""
     usable = listings.where("listed = 'Listed' AND code <> ''")
-    uses, size = stage(usable.select("code", "url").distinct())
+    uses, small = stage(usable.select("code", "url").distinct())
     # Linking each code to its address's smallest code connects as much as linking all pairs.
     hubs = uses.groupBy("url").agg(F.min("code").alias("hub"), F.count("*").alias("sharers"))
-    links = stage(lookup_join(uses, hubs.where("sharers > 1"), ["url"], "left", size)).frame
-    roots, size = component_roots(links.selectExpr("code AS a", "hub AS b"))
+    links = stage(lookup_join(uses, hubs.where("sharers > 1"), ["url"], "left", small)).frame
+    roots, small = component_roots(links.selectExpr("code AS a", "hub AS b"))
 
     # An address is counted by its smallest code alone, so the counts add up within an identity.
     codes = links.groupBy("code").agg(F.expr("count_if(hub IS NULL OR hub = code) AS own_urls"))
-    rooted = lookup_join(codes, roots.withColumnRenamed("node", "code"), ["code"], "left", size)
+    rooted = lookup_join(codes, roots.withColumnRenamed("node", "code"), ["code"], "left", small)
     members = rooted.withColumn("identity_code", F.coalesce("root", "code"))
     shared = (
         members.groupBy("identity_code")
         .agg(F.count("*").alias("n_codes"), F.sum("own_urls").alias("n_urls"))
         .where("n_codes > 1")
     )
-    return lookup_join(members, shared, ["identity_code"], "left", size).selectExpr(
+    return lookup_join(members, shared, ["identity_code"], "left", small).selectExpr(
         "code",
         "identity_code",
         "coalesce(n_codes, 1) AS n_codes",

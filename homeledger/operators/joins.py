@@ -1,11 +1,11 @@
 """A join that stays balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.session import shuffle_partitions
 from homeledger.sources.scratch import Staged, materialize, stage
 
 ROWS_PER_TASK = 50_000
@@ -18,18 +18,19 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    size: int | None = None,
+    small: bool | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Inner or left join of ``facts``, whose keys may be hot, to ``lookup``. Null keys match.
 
-    The lookup is staged to measure it, unless ``size`` gives a measured bound on its bytes. Within
-    the session's broadcast threshold it is broadcast and the facts do not move. Beyond it, each
-    key with more than ``rows_per_task`` facts is salted and only its lookup rows are repeated.
+    The lookup is staged and measured, unless the caller has measured the table that it is cut
+    from and passes the verdict as ``small``. A small lookup is broadcast and the facts do not
+    move. Otherwise each key with more than ``rows_per_task`` facts is salted, and only the lookup
+    rows of those keys are repeated.
     """
-    if size is None:
-        lookup, size = stage(lookup)
-    if size <= broadcast_limit(facts.sparkSession):
+    if small is None:
+        lookup, small = stage(lookup)
+    if small:
         return _join(facts, F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
@@ -57,23 +58,11 @@ def lookup_join(
 
 def prefilter(facts: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
     """Drop facts that a later join would drop anyway, but only if that takes no shuffle."""
-    if wanted.size > broadcast_limit(facts.sparkSession):
+    if not wanted.small:
         return facts
     return facts.join(F.broadcast(wanted.frame.select(*keys)), list(keys), "left_semi")
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.operators.grouping import top_per_key
-from homeledger.operators.joins import broadcast_limit, lookup_join, shuffle_partitions
+from homeledger.operators.joins import lookup_join
+from homeledger.session import shuffle_partitions
 from homeledger.sources.scratch import materialize, stage
 
 # A cell is cut into 8 by 8 cells on the next level.
@@ -31,11 +32,11 @@ def nearest(subjects: DataFrame, candidates: DataFrame, group: Sequence[str], k:
     spark = subjects.sparkSession
     # Of the candidates on one point, only the first k can be anyone's neighbours.
     turned = candidates.selectExpr(*group, *_TURNED, "candidate")
-    points, points_size = stage(top_per_key(turned, [*group, "u", "v"], ["candidate"], k, "rank"))
+    points, few_points = stage(top_per_key(turned, [*group, "u", "v"], ["candidate"], k, "rank"))
     extent = points.agg(F.max("u")).first()[0] or 0
     shifts = list(range(_BITS_PER_LEVEL, extent.bit_length(), _BITS_PER_LEVEL))
     top = shifts[-1] if shifts else 0
-    cells, cells_size = stage(_pyramid(points, group, shifts, top))
+    cells, few_cells = stage(_pyramid(points, group, shifts, top))
 
     open_cells = (
         subjects.select(*subject)
@@ -45,8 +46,8 @@ def nearest(subjects: DataFrame, candidates: DataFrame, group: Sequence[str], k:
     )
     for shift in reversed(shifts):
         level = cells.where(F.col("shift") == shift)
-        open_cells = _prune(lookup_join(open_cells, level, parent, size=cells_size), subject, k)
-        if max(cells_size, points_size) > broadcast_limit(spark):
+        open_cells = _prune(lookup_join(open_cells, level, parent, small=few_cells), subject, k)
+        if not (few_cells and few_points):
             # A salted join reads its input twice.
             open_cells = materialize(open_cells)
 
@@ -54,7 +55,7 @@ def nearest(subjects: DataFrame, candidates: DataFrame, group: Sequence[str], k:
         *group, *_parents("u", "v", "0", top), "u AS at_u", "v AS at_v", "candidate"
     )
     reached = (
-        lookup_join(open_cells, leaves, parent, size=points_size)
+        lookup_join(open_cells, leaves, parent, small=few_points)
         .withColumn("distance", F.expr("greatest(abs(u - at_u), abs(v - at_v))"))
         .where("reach IS NULL OR distance <= reach")
         .select(*subject, "candidate", "distance")

@@ -100,13 +100,13 @@ def code_conflicts(listings: DataFrame) -> DataFrame:
     cards = listings.selectExpr(
         *CARD_KEY, "code", "url", "last_price_usd AS price_usd", "payment_period_usd AS period_usd"
     ).distinct()
-    adverts, size = stage(first_per_key(cards, [*code, "url"], CRAWL_ORDER, n_cards=F.count("*")))
+    adverts, small = stage(first_per_key(cards, [*code, "url"], CRAWL_ORDER, n_cards=F.count("*")))
     kept = (
         first_per_key(adverts, code, CRAWL_ORDER, advert, n_urls=F.count("*"))
         .where("n_urls > 1")
         .selectExpr(*code, *[f"{name} AS kept_{name}" for name in advert])
     )
-    dropped = lookup_join(adverts, kept, code, size=size).where("url <> kept_url")
+    dropped = lookup_join(adverts, kept, code, small=small).where("url <> kept_url")
     return dropped.select(*code, *advert, "n_cards", *[f"kept_{name}" for name in advert])
 
 
@@ -164,7 +164,7 @@ def canonical_locations(fragments: DataFrame) -> DataFrame:
         .withColumn("stem", strip(before("raw_location", "-")))
     )
     # One pass counts the addresses of each spelling and, where raw_location is null, of each stem.
-    counts, size = stage(
+    counts, small = stage(
         spelled.groupingSets([["stem", "raw_location"], ["stem"]], "stem", "raw_location")
         .agg(F.count_distinct("url").alias("n_urls"))
         .withColumn("place", F.lower("stem"))
@@ -175,6 +175,6 @@ def canonical_locations(fragments: DataFrame) -> DataFrame:
         .agg(F.min_by("stem", F.struct(-F.col("n_urls"), "stem")).alias("favourite"))
     )
     spellings = counts.where("raw_location IS NOT NULL")
-    return lookup_join(spellings, favourites, ["place"], size=size).selectExpr(
+    return lookup_join(spellings, favourites, ["place"], small=small).selectExpr(
         "raw_location", f"if(stem = '', '{UNKNOWN}', favourite) AS canonical_location", "n_urls"
     )

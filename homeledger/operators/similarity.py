@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators.graphs import component_roots
-from homeledger.operators.joins import lookup_join, shuffle_partitions
+from homeledger.operators.joins import lookup_join
+from homeledger.session import shuffle_partitions
 from homeledger.sources.scratch import Staged, stage
 
 # One row of these joins may match many, so a key is split much sooner than in a plain lookup.
@@ -25,14 +26,14 @@ def similar_pairs(items: DataFrame, block: Sequence[str], threshold: Fraction) -
     ``items`` has ``id``, the non-null ``block`` columns and distinct ``words``. Items with the same
     words are compared as one set, and only become pairs again in the result.
     """
-    (members, size), sets = _distinct_sets(items, block)
+    (members, small), sets = _distinct_sets(items, block)
     equal = sets.where("copies > 1").selectExpr("set_id", "set_id AS other_set", "1D AS similarity")
     matches = _similar_sets(sets, threshold).unionByName(equal)
 
     firsts = _fan_out(members.select("id", "set_id"), "id", matches, ["set_id"])
     others = members.selectExpr("set_id AS other_set", "id AS other_id")
     return (
-        _fan_out(firsts, "id", others, ["other_set"], size)
+        _fan_out(firsts, "id", others, ["other_set"], small)
         .where("set_id <> other_set OR id < other_id")
         .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b", "similarity")
     )
@@ -46,9 +47,9 @@ def similar_groups(items: DataFrame, block: Sequence[str], threshold: Fraction)
     """
     (members, _), sets = _distinct_sets(items, block)
     links = _similar_sets(sets, threshold).selectExpr("set_id AS a", "other_set AS b")
-    roots, size = component_roots(links)
+    roots, small = component_roots(links)
     rooted = lookup_join(
-        members.selectExpr("id", "set_id AS node"), roots, ["node"], "left", size
+        members.selectExpr("id", "set_id AS node"), roots, ["node"], "left", small
     ).selectExpr("id", "coalesce(root, node) AS root")
     groups = rooted.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("n"))
     grouped = lookup_join(rooted, groups.where("n > 1"), ["root"])
@@ -72,7 +73,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     tokens = sets.selectExpr("*", "size(words) AS length", "explode(words) AS word").drop("words")
     # A word that only one set of the block has adds to that set's length and to nothing else.
     shared = tokens.groupBy("block", "word").count().where("count > 1")
-    prefixes, size = stage(
+    prefixes, small = stage(
         lookup_join(tokens, shared, ["block", "word"])
         .groupBy("set_id", "block", "copies", "length")
         .agg(F.expr("sort_array(collect_list(struct(count, word))).word").alias("words"))
@@ -84,7 +85,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     # Against a set that is at least as long, a still shorter prefix is enough.
     shorter = prefixes.where(f"a.rest * {top + bottom} >= 2 * a.length * {top}")
-    meetings = _fan_out(prefixes, "a", shorter.withColumnRenamed("a", "b"), ["block", "word"], size)
+    meetings = _fan_out(prefixes, "a", shorter.toDF("block", "word", "b"), ["block", "word"], small)
     needed = f"(a.length + b.length) * {top}"
     met_before = "arrays_overlap(slice(a.words, 1, a.skipped), slice(b.words, 1, b.skipped))"
     return (
@@ -101,11 +102,11 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _fan_out(
-    rows: DataFrame, identity: str, matches: DataFrame, keys: list[str], size: int | None = None
+    rows: DataFrame, identity: str, matches: DataFrame, keys: list[str], small: bool | None = None
 ) -> DataFrame:
     """A join whose result may be far larger than its inputs, so even few rows use all tasks."""
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), identity)
-    return lookup_join(spread, matches, keys, size=size, rows_per_task=_ROWS_PER_TASK)
+    return lookup_join(spread, matches, keys, small=small, rows_per_task=_ROWS_PER_TASK)
 
 
 def _digest(*columns: str) -> Column:

@@ -10,6 +10,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -19,3 +20,16 @@ def build_session(name: str = "homeledger", settings: dict[str, str] | None = No
     """Start or join a session. The master, memory and checkpoint folder are the cluster's."""
     conf = SparkConf().setAppName(name).setAll(list({**SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Tasks for a shuffle that Spark will not resize: as configured, or one per local core."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))

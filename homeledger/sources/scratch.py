@@ -1,18 +1,25 @@
 """Intermediate results in the cluster's shared folder, where losing an executor cannot hurt."""
 
+import re
 import tempfile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homeledger.session import is_local
 from homeledger.sources.files import Location
 
+# Spark compares its broadcast threshold with file sizes, which allows for this much compression.
+_USUAL_COMPRESSION = 8
+# Files under this share of the threshold are not read again to see what they unpack to.
+_TRIFLING_SHARE = 1 / 20
+
 
 class Staged(NamedTuple):
-    """A written intermediate table and its size on disk in bytes."""
+    """A written intermediate table, and whether it measured small enough to be broadcast."""
 
     frame: DataFrame
-    size: int
+    small: bool
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="homeledger-")
     if context.getCheckpointDir() is None:
@@ -33,24 +40,39 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, shared_folder(spark)).new_temporary_folder(f"homeledger-{purpose}")
 
 
-def stage(frame: DataFrame) -> Staged:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and read it back from Parquet.
 
     This cuts the lineage as a checkpoint does. Later reads also prune columns, and the planner
     sees the true size instead of an estimate, which in a loop of joins grows without limit.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    frame.write.parquet(path)
-    return Staged(spark.read.schema(frame.schema).parquet(path), Location(spark, path).size())
+    return _write_and_read(frame)[0]
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Stage a result that is costly to compute and read more than once."""
-    return stage(frame).frame
+def stage(frame: DataFrame) -> Staged:
+    """Materialize ``frame`` and measure it, on disk and unpacked, against the broadcast limit."""
+    rows, path = _write_and_read(frame)
+    limit, on_disk = _broadcast_limit(rows.sparkSession), Location(rows.sparkSession, path).size()
+    if not limit * _TRIFLING_SHARE < on_disk <= limit:
+        return Staged(rows, on_disk <= limit)
+    unpacked = rows.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0]
+    return Staged(rows, unpacked <= limit * _USUAL_COMPRESSION)
 
 
 def pin_partitions(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame``, so that its partitions and their row order can no longer change."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _write_and_read(frame: DataFrame) -> tuple[DataFrame, str]:
+    path = f"{scratch_folder(frame.sparkSession, 'stage')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path), path
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

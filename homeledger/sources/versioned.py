@@ -107,7 +107,7 @@ class PartitionedTable(_Versions):
         self.column = column
 
     def replace(self, frame: DataFrame, values: Iterable) -> Version:
-        """Make ``frame`` the content of the partitions ``values``, even of those it leaves empty."""
+        """Make ``frame`` the content of the partitions ``values``, even if it leaves one empty."""
         return self._add(frame, {"partitions": [str(value) for value in values]})
 
     def read(self, values: Iterable | None = None) -> DataFrame:

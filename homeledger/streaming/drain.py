@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from homeledger.session import shuffle_partitions
 from homeledger.sources.versioned import KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -22,10 +23,11 @@ _DEFAULTS = {
 def drain(spark: SparkSession, writer: DataStreamWriter, progress_path: str) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
     writer = writer.option("checkpointLocation", progress_path).trigger(availableNow=True)
-    unset = [key for key in _DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = {**_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     # A stream copies the session's settings as it starts, so they need not stay changed.
     for key in unset:
-        spark.conf.set(key, _DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         query = writer.start()
     finally:

@@ -51,6 +51,11 @@ def test_the_last_index_page_is_only_visited_on_request(spark, store, tmp_path):
     assert scrape.scrape(spark, crawl, store.path, include_last_page=True).count() == 1
 
 
+def test_an_absurd_page_count_does_not_hold_up_a_scrape(spark, store, tmp_path):
+    crawl = Crawler().crawl(1, {"A": 1}, last_page=2**31 - 1).write(tmp_path)
+    assert scrape.scrape(spark, crawl, store.path).count() == 1
+
+
 def test_a_huge_category_gets_each_page_once(spark):
     counts = spark.sql("VALUES (1, 0, 'u', 30001) AS t(run_id, start_ord, start_url, last_page)")
     assert sorted(row.page_no for row in page_frontier(counts).collect()) == list(range(1, 30001))

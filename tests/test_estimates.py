@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeledger.models import delisting, places, pricing, segments
+from homeledger.models.rule_repair import repair_extraction_rules
 from homeledger.operators import sketches
 from homeledger.operators.runs import Calendar
 from homeledger.plans.summaries import count_codes
-from homeledger.queries import market, models
+from homeledger.queries import crawl, market, models
 from homeledger.queries.inputs import listings_with_calendar
 from homeledger.sources.tables import load
 from tests.support import site
@@ -212,9 +213,24 @@ def test_rules_are_repaired_after_a_redesign(spark, tmp_path):
     prices = {f"V{number}": 1_000 * number for number in range(1, 6)}
     site.Crawler().crawl(1, prices).crawl(2, prices, page=redesigned).write(tmp_path)
     repairs = models.repair_extraction_rules(spark, str(tmp_path))
-    assert sorted(repairs.drop("host", "category").collect()) == [
-        ("building_size_sqm", "moved", ".flexbox p", 7, 1, 5, 5),
-        ("code", "moved", ".ref-no", 0, 0, 5, 5),
-        ("land_size_are", "moved", ".flexbox p", 4, 1, 5, 5),
-        ("year_built", "gone", None, None, None, 5, 0),
+    proposed = ["new_selector", "new_item", "new_line", "n_lost", "n_recovered"]
+    assert sorted(repairs.select("field", "verdict", *proposed, "old_selector").collect()) == [
+        ("building_size_sqm", "moved", ".flexbox p", 7, 1, 5, 5, ".flexbox p"),
+        ("code", "moved", ".ref-no", 0, 0, 5, 5, ".code"),
+        ("land_size_are", "moved", ".flexbox p", 4, 1, 5, 5, ".flexbox p"),
+        ("year_built", "gone", None, None, None, 5, 0, ".flexbox p"),
+    ]
+
+
+def test_only_the_redesigned_site_gets_repairs_among_ordinary_failures(spark, folders):
+    redesign = """if(run_id = 131 AND startswith(url, 'https://homes1.'),
+        replace(replace(html, 'colswidth20', 'fact'), 'regular-price', 'asking'), html)"""
+    captures = load(spark, folders["sample"], "captures").withColumn("html", F.expr(redesign))
+    repairs = repair_extraction_rules(crawl.listing_links(spark, folders["sample"]), captures)
+    moved = repairs.where("verdict = 'moved'").select("host", "field", "new_selector", "new_item")
+    assert sorted(moved.distinct().collect()) == [
+        ("homes1.example", "lease_years", ".fact", 1),
+        ("homes1.example", "location", ".fact", 0),
+        ("homes1.example", "price", ".asking", 0),
+        ("homes1.example", "type_of_sale", ".fact", 1),
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from homeledger.plans.sheets import export_sheet, import_sheet
 from homeledger.schemas import HEADERS, MASTER_COLUMNS
 from homeledger.sources.files import Location
-from homeledger.sources.scratch import materialize, shared_folder
+from homeledger.sources.scratch import materialize, shared_folder, stage
 from homeledger.sources.sheets import SheetTable, read_sheet
 from homeledger.sources.store import Store
 from homeledger.sources.tables import table_path
@@ -71,6 +71,13 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_table_that_is_only_small_on_disk_is_not_taken_for_small(spark):
+    rows = spark.range(0, 20_000, numPartitions=1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert stage(rows).small
+        assert not stage(rows.withColumn("text", F.repeat(F.lit("x"), 1_000))).small
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
