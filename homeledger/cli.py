@@ -4,14 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass
 from datetime import date, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.plans import archive, ingest, refresh, scrape, sheets, summaries, upkeep
-from homeledger.plans.scrape import CrawlPaths
 from homeledger.queries.catalog import all_queries
 from homeledger.session import build_session
 from homeledger.streaming import captures, listings, runs
@@ -63,7 +62,6 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 }
 
 _VALUE_READERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
-_CRAWL_TABLES = [table.name for table in fields(CrawlPaths)]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -85,8 +83,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name:26}{_summary(query)}")
         return
-    if options.keys() >= set(_CRAWL_TABLES):
-        options["crawl"] = CrawlPaths(*map(options.pop, _CRAWL_TABLES))
+    for name, kind in inspect.get_annotations(COMMANDS[command]).items():
+        if is_dataclass(kind):
+            options[name] = kind(*(options.pop(table.name) for table in fields(kind)))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"homeledger {command}")
     COMMANDS[command](spark, **options).show()
@@ -94,9 +93,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    if kind is CrawlPaths:
-        for table in _CRAWL_TABLES:
-            command.add_argument(_flag(table), required=True, metavar="PATH")
+    if is_dataclass(kind):
+        for table in fields(kind):
+            command.add_argument(_flag(table.name), required=True, metavar="PATH")
     elif kind is bool:
         command.add_argument(_flag(parameter.name), action="store_true")
     else:

@@ -19,7 +19,9 @@ def replace_html(
 ) -> Iterator[pa.RecordBatch]:
     """Replace the column ``html`` by the columns ``texts``, which ``reader`` cuts from it."""
     for batch in batches:
-        found = pa.array([reader(html.as_py()) for html in batch["html"]], texts)
+        # A page that was cut off may end in the middle of a character.
+        pages = batch["html"].cast(pa.large_binary())
+        found = pa.array([reader(page.as_py().decode(errors="replace")) for page in pages], texts)
         kept = batch.drop_columns("html")
         names = kept.schema.names + [text.name for text in texts]
         yield pa.record_batch(kept.columns + found.flatten(), names)

@@ -1,5 +1,7 @@
 """Typed master values to spreadsheet cells and back, whatever the session's time zone."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, TimestampNTZType
@@ -44,14 +46,16 @@ def plain_decimal(number: Column) -> Column:
     """The shortest decimal that reads back equal, with a decimal place and without exponent.
 
     A cast gives just that for everyday numbers. For others it uses an exponent or, before
-    Java 19, more digits than needed, so they are rounded to ever more digits until one fits.
+    Java 19, more digits than needed, so they are printed with ever more digits until one fits.
     """
-    text = number.cast("string")
-    roundings = F.transform(
-        F.sequence(F.lit(0), F.lit(16)),
-        lambda places: F.printf(F.format_string("%%.%de", places), F.abs(number)),
+    text, magnitude = number.cast("string"), F.abs(number)
+    # Up to 15 digits of a double are exact, unless it is so tiny that it has lost precision.
+    fewest_places = F.when(magnitude < sys.float_info.min, 0).otherwise(14)
+    prints = F.transform(
+        F.sequence(fewest_places, F.lit(16)),
+        lambda places: F.printf(F.format_string("%%.%de", places), magnitude),
     )
-    exact = F.filter(roundings, lambda rounding: rounding.cast("double") == F.abs(number))
+    exact = F.filter(prints, lambda printed: printed.cast("double") == magnitude)
     shortest = F.get(F.transform(F.slice(exact, 1, 1), _without_exponent), 0)
     sign = F.when(number < 0, "-").otherwise("")
     everyday = ~text.contains("E") & (F.length(text) <= 16)
@@ -59,10 +63,10 @@ def plain_decimal(number: Column) -> Column:
 
 
 def _without_exponent(scientific: Column) -> Column:
-    """``1.5e+03`` as ``1500.0``."""
+    """``1.50e+03`` as ``1500.0``."""
     exponent = F.substring_index(scientific, "e", -1).cast("int")
     leading_zeros = F.repeat(F.lit("0"), -exponent)
-    digits = F.concat(leading_zeros, F.translate(before(scientific, "e"), ".", ""))
+    digits = F.concat(leading_zeros, F.regexp_replace(scientific, r"\.|0*e.*", ""))
     whole_places = F.greatest(exponent + 1, F.lit(1))
     padded = F.rpad(digits, F.greatest(F.length(digits), whole_places + 1), "0")
     return F.overlay(padded, F.lit("."), whole_places + 1, 0)

@@ -1,4 +1,4 @@
-"""Cuts raw texts out of one page: the only work that runs in Python on the executors.
+"""Cuts raw texts out of one page: the only per-row work that runs in Python.
 
 Spark has no function that follows the nesting of real-world HTML, so this finds where elements
 end and nothing more. Typing, checking and joining the texts is left to Spark. The module is sent
@@ -23,6 +23,7 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_REST_OF_TAG})")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{600,};?")
 
 # HTML's void elements, and the two whose content is swallowed together with their tag.
 _CHILDLESS = frozenset(
@@ -34,13 +35,18 @@ _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 _known_tags: dict[str, tuple] = {}
 
 
+def _decode(raw: str) -> str:
+    """Decode entities. A number too long for ``unescape`` to convert is no character anyway."""
+    return unescape(_OVERLONG_ENTITY.sub("\ufffd", raw))
+
+
 def _read_tag(markup: str) -> tuple[int, str, dict[str, str], frozenset[str]]:
     """The role, name, attributes and class tokens of a tag. Comments and cut tags have no name."""
     tag = (_STANDS_ALONE, "", {}, frozenset())
     match = _TAG.match(markup)
     if match and match[0].endswith(">"):
         slash, name, rest = match[1], match[2].lower(), match[3]
-        values = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
+        values = {key.lower(): _decode("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
         # A final slash closes the tag unless it belongs to an unquoted value.
         closed = rest.endswith("/>") and _ATTRIBUTE.sub(" ", rest).endswith("/>")
         role = _STANDS_ALONE if closed or name in _CHILDLESS else _OPENS
@@ -55,7 +61,7 @@ def _read_tag(markup: str) -> tuple[int, str, dict[str, str], frozenset[str]]:
 
 def _read_text(raw: str) -> str:
     """A text node with entities decoded. Indentation shrinks to one line break or space."""
-    text = unescape(raw)
+    text = _decode(raw) if "&" in raw else raw
     if not text or text.strip(" \t\n\r\f"):
         return text
     return "\n" if "\n" in text else " "

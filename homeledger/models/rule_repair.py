@@ -63,7 +63,12 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
     studied = losses.selectExpr("*", "stack(2, 'old', good, 'new', bad) AS (side, capture_id)")
     pages = captures.where("currency = 'IDR'").select("capture_id", "html")
     pages = lookup_join(pages, studied, ["capture_id"], small=small)
-    readings = _field_values({name: read(F.col("text")) for name, read in _READERS.items()})
+    readings = _field_values(
+        {
+            name: F.when(F.array_contains("lost.field", name), read(F.col("text")))
+            for name, read in _READERS.items()
+        }
+    )
     votes = (
         _lines(read_pages(pages, page, markup.text_slots, _SLOTS), ["capture_id", *page])
         .select("*", F.inline(F.array_intersect("lost", readings)))
@@ -84,8 +89,12 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def _favourite(side: str) -> Column:
-    """The position with the most votes. Of equals, the tightest is the least likely to break."""
-    best_first = F.struct(-F.col("votes"), "extent", F.length("selector"), *_POSITION)
+    """The position with the most votes, and of equals the one that is least likely to break.
+
+    Child nodes come last, since mere indentation shifts them. Then the tightest element wins.
+    """
+    counts_nodes = F.col("selector").endswith("> node")
+    best_first = F.struct(-F.col("votes"), counts_nodes, "extent", F.length("selector"), *_POSITION)
     position = F.struct(*_POSITION, "votes")
     return F.min_by(position, F.when(F.col("side") == side, best_first)).alias(side)
 

@@ -71,10 +71,12 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of different, similar sets once, the one with more copies as ``set_id``."""
     top, bottom = threshold.numerator, threshold.denominator
     tokens = sets.selectExpr("*", "size(words) AS length", "explode(words) AS word").drop("words")
+    # Words are counted by a hash, since a collision only makes one seem more common than it is.
+    tokens = tokens.withColumn("token", F.xxhash64("block", "word"))
     # A word that only one set of the block has adds to that set's length and to nothing else.
-    shared = tokens.groupBy("block", "word").count().where("count > 1")
+    shared = tokens.groupBy("token").count().where("count > 1")
     prefixes, small = stage(
-        lookup_join(tokens, shared, ["block", "word"])
+        lookup_join(tokens, shared, ["token"])
         .groupBy("set_id", "block", "copies", "length")
         .agg(F.expr("sort_array(collect_list(struct(count, word))).word").alias("words"))
         .selectExpr("*", "posexplode(words) AS (skipped, word)")

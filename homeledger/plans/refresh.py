@@ -32,7 +32,7 @@ def refresh_master(
     store = Store(spark, store_path)
     previous = store.master.previous(seed_path)
     scraper = Scraper(spark, crawl, store, include_last_page)
-    batch = _complete_batch(scraper, run_id, store.master.last_run_id(), "refresh_master")
+    batch = _complete_batch(scraper, crawl, run_id, store.master.last_run_id(), "refresh_master")
     if batch is None:
         return previous
     records, run = batch
@@ -59,7 +59,7 @@ def refresh_sheet(
     cells = read_sheet(spark, source) if source else literal_table(spark, [], TABLES["sheet_rows"])
     previous = import_cells(cells)
     scraper = Scraper(spark, crawl, Store(spark, store_path), include_last_page)
-    batch = _complete_batch(scraper, run_id, sheet.last_run_id(), "refresh_sheet")
+    batch = _complete_batch(scraper, crawl, run_id, sheet.last_run_id(), "refresh_sheet")
     if batch is None:
         return as_cells(newest_first(previous))
     records, run = batch
@@ -77,7 +77,7 @@ def rebuild_master(
     """
     store = Store(spark, store_path)
     scraper = Scraper(spark, crawl, store, include_last_page)
-    calendar = scraper.calendar()
+    calendar = scraper.calendar(crawl.crawl_runs)
     records, unfit = scraper.mergeable_records(calendar.finished)
     unfinished = dict.fromkeys(calendar.unfinished, "unfinished")
     store.report_skipped("rebuild_master", (unfit | unfinished).items())
@@ -94,10 +94,10 @@ def outdated(run_id: int, merged_run_id: int | None) -> str | None:
 
 
 def _complete_batch(
-    scraper: Scraper, run_id: int | None, merged_run_id: int | None, job: str
+    scraper: Scraper, crawl: CrawlPaths, run_id: int | None, merged_run_id: int | None, job: str
 ) -> tuple[DataFrame, Calendar] | None:
     """A run's records and its time, or None after reporting why it must not be merged."""
-    calendar = scraper.calendar()
+    calendar = scraper.calendar(crawl.crawl_runs)
     run_id = max(calendar.finished, default=None) if run_id is None else run_id
 
     def refuse(reason: str) -> None:

@@ -1,10 +1,13 @@
 """Jobs from captured pages to stored records, and to the fetches that a stopped crawl owes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.functions.urls import CATEGORY_MARKS
 from homeledger.operators import records
 from homeledger.operators.frontier import Walk
 from homeledger.operators.joins import prefilter
@@ -16,33 +19,44 @@ from homeledger.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
-class CrawlPaths:
-    """Where the crawler's start URLs, its manifest of finished runs and its pages are."""
+class PagePaths:
+    """Where the crawler's start URLs and captured pages are."""
 
     start_urls: str
-    crawl_runs: str
     captures: str
 
     @classmethod
-    def in_folder(cls, folder: str) -> "CrawlPaths":
-        return cls(*(table_path(folder, name) for name in ("start_urls", "crawl_runs", "captures")))
+    def in_folder(cls, folder: str) -> Self:
+        return cls(*(table_path(folder, table.name) for table in fields(cls)))
+
+
+@dataclass(frozen=True)
+class CrawlPaths(PagePaths):
+    """The pages, and the manifest in which the crawler announces its finished runs."""
+
+    crawl_runs: str
 
 
 class Scraper:
     """Scrapes stored runs, and files in the store what went wrong on the way."""
 
     def __init__(
-        self, spark: SparkSession, paths: CrawlPaths, store: Store, include_last_page: bool = False
+        self, spark: SparkSession, paths: PagePaths, store: Store, include_last_page: bool = False
     ):
         self.spark = spark
         self.paths = paths
         self.store = store
         self.include_last_page = include_last_page
-        self.captures = read_table(spark, "captures", paths.captures)
 
-    def calendar(self) -> Calendar:
+    @cached_property
+    def captures(self) -> DataFrame:
+        """The pages that were stored when they were first needed."""
+        return read_table(self.spark, "captures", self.paths.captures)
+
+    def calendar(self, crawl_runs_path: str) -> Calendar:
         """The captured runs, finished or not."""
-        manifest = read_table(self.spark, "crawl_runs", self.paths.crawl_runs)
+        # The manifest is listed before the pages, so a run that it names has all of them.
+        manifest = read_table(self.spark, "crawl_runs", crawl_runs_path)
         return Calendar.of(self.captures, manifest)
 
     def walk(self, run_ids: list[int]) -> Walk:
@@ -73,7 +87,7 @@ class Scraper:
 
 def scrape(
     spark: SparkSession,
-    crawl: CrawlPaths,
+    crawl: PagePaths,
     store_path: str,
     category: str | None = None,
     run_id: int | None = None,
@@ -83,6 +97,8 @@ def scrape(
 
     Gaps and unfinished runs do not stop this job, since it does not touch the master.
     """
+    if category not in (None, *CATEGORY_MARKS):
+        raise ValueError(f"The category must be one of {', '.join(CATEGORY_MARKS)}")
     scraper = Scraper(spark, crawl, Store(spark, store_path), include_last_page)
     run_ids = run_ids_of(scraper.captures) if run_id is None else [run_id]
     return scraper.records(scraper.walk(run_ids), run_ids, category)
@@ -113,7 +129,7 @@ def recheck(
 def resume_crawl(spark: SparkSession, crawl: CrawlPaths, store_path: str) -> DataFrame:
     """Store, for each stopped run, the fetches that let it go on instead of starting over."""
     scraper = Scraper(spark, crawl, Store(spark, store_path))
-    calendar = scraper.calendar()
+    calendar = scraper.calendar(crawl.crawl_runs)
     stopped = calendar.unfinished
     missing = scraper.walk(stopped).missing_fetches(scraper.captures.where(in_runs(stopped)))
     work_list = scraper.store.by_run("work_list")

@@ -51,7 +51,10 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     table = MasterTable(spark, path)
     if not Location(spark, path).is_file() and table.current():
         return table.previous()
-    return read_table(spark, "listing_master", path)
+    master = read_table(spark, "listing_master", path)
+    if not master.inputFiles():
+        raise FileNotFoundError(f"There is no master at {path}")
+    return master
 
 
 class Store:

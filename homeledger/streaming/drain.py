@@ -1,5 +1,9 @@
 """Running a stream over what has arrived so far. A scheduler calls a job again for the rest."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,21 +22,13 @@ _DEFAULTS = {
     # A batch is often a few small files of densely packed pages, which all cores should share.
     "spark.sql.files.openCostInBytes": "256k",
 }
+_changing_settings = Lock()
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, progress_path: str) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
-    writer = writer.option("checkpointLocation", progress_path).trigger(availableNow=True)
-    defaults = {**_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    # A stream copies the session's settings as it starts, so they need not stay changed.
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        query = writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _stream_settings(spark):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress_path)
     query.awaitTermination()
 
 
@@ -41,3 +37,18 @@ def drain_into(aggregate: DataFrame, table: KeyedTable, progress_path: str) -> D
     writer = aggregate.writeStream.outputMode("update")
     drain(table.spark, writer.foreachBatch(lambda rows, _: table.upsert(rows)), progress_path)
     return table.read_or_empty(aggregate.schema)
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need not stay changed."""
+    with _changing_settings:
+        defaults = {**_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from homeledger.session import build_session
 from tests.support import odd_tables
-from tests.support.frames import settings
+from tests.support.frames import settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -14,9 +14,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving shows any step that treats a local time as an instant.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -32,10 +33,10 @@ def folders(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the supplied samples, and tables of odd rows built here."""
     supplied = os.environ["TEST_DATA_DIR"]
     return {
-        "small": f"{supplied}/sf0.001",
         "sample": f"{supplied}/sf0.01",
         "large": f"{supplied}/sf0.1",
         "odd": odd_tables.write(tmp_path_factory.mktemp("odd")),
+        "empty": write_folder(tmp_path_factory.mktemp("empty")),
     }
 
 

@@ -1,12 +1,12 @@
 """The jobs that start from raw pages: what they refuse, what they file, and how they restart."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from homeledger.operators.frontier import page_frontier
 from homeledger.plans import archive, ingest, refresh, scrape
-from homeledger.plans.scrape import CrawlPaths
 from homeledger.sources.sheets import SheetTable
 from homeledger.sources.store import MasterTable, Store
 from homeledger.sources.tables import table_path
@@ -51,6 +51,11 @@ def test_the_last_index_page_is_only_visited_on_request(spark, store, tmp_path):
     assert scrape.scrape(spark, crawl, store.path, include_last_page=True).count() == 1
 
 
+def test_an_unknown_category_is_refused(spark, store, tmp_path):
+    with pytest.raises(ValueError, match="sale, rent, land"):
+        scrape.scrape(spark, Crawler().write(tmp_path), store.path, category="villas")
+
+
 def test_an_absurd_page_count_does_not_hold_up_a_scrape(spark, store, tmp_path):
     crawl = Crawler().crawl(1, {"A": 1}, last_page=2**31 - 1).write(tmp_path)
     assert scrape.scrape(spark, crawl, store.path).count() == 1
@@ -137,7 +142,7 @@ def test_overlapping_deliveries_put_each_capture_in_one_place_unchanged(spark, f
 def test_from_delivery_over_backups_to_a_restored_master(spark, store, tmp_path):
     raw = Crawler().crawl(1, {"A": 100}).crawl(2, {"B": 7}).crawl(3, {"C": 8}).write(tmp_path)
     ingest.ingest_captures(spark, raw.captures, str(tmp_path / "pages"))
-    crawl = CrawlPaths(raw.start_urls, raw.crawl_runs, str(tmp_path / "pages" / "shelf=pages"))
+    crawl = replace(raw, captures=str(tmp_path / "pages" / "shelf=pages"))
     folder = str(tmp_path / "archive")
     for run_id, day in ((1, 1), (2, 1), (3, 9)):
         refresh.refresh_master(spark, crawl, store.path, run_id=run_id)

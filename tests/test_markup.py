@@ -5,9 +5,12 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from homeledger.functions.markup import class_tokens, detail_texts, index_texts
+from homeledger.operators.pages import extract_fragments
 from tests.support import by_hand, site
+from tests.support.frames import frame
 
 PIECES = [
     '<div class="available">',
@@ -82,3 +85,11 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     detail_texts(piece * 200_000)
     assert time.perf_counter() - started < 5
+
+
+def test_broken_bytes_and_endless_entities_do_not_fail_the_job(spark):
+    html = f"<a href='&#{'9' * 5000};'><b class=name>&#{'9' * 5000};<i class=code>caf"
+    captures = frame(spark, "captures", [{"capture_id": 1, "currency": "USD", "html": html}])
+    cut_off = captures.withColumn("html", F.expr("html || string(X'C3')"))
+    (row,) = extract_fragments(cut_off).collect()
+    assert (row.title, row.code) == ("\ufffdcaf\ufffd", "caf\ufffd")

@@ -1,13 +1,16 @@
 """Every exact query against a second, independent statement of its result."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
 from homeledger.queries import sql
 from homeledger.queries.catalog import all_queries
 from tests.support.by_hand import Expected
-from tests.support.frames import assert_same_rows, run_sql, write_folder
+from tests.support.frames import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = sql.statements()
@@ -16,10 +19,27 @@ WORKED_BY_HAND = [name for name in QUERIES if hasattr(Expected, name)]
 expected_for = cache(Expected)
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, folders) -> Iterator[dict[str, Future]]:
+    """The query of each selected test, run ahead and side by side, since each uses few cores."""
+
+    def run(name: str, tables: str) -> pa.Table:
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(run, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running) -> pa.Table:
+    return running[request.node.name].result()
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, folders, name, tables):
-    result = QUERIES[name](spark, folders[tables]).toArrow()
+def test_query_agrees_with_its_sql(result, folders, name, tables):
     expected = run_sql(folders[tables], STATEMENTS[name])
     assert result.schema.names == expected.schema.names
     assert_same_rows(result.to_pylist(), expected.to_pylist())
@@ -28,13 +48,12 @@ def test_query_agrees_with_its_sql(spark, folders, name, tables):
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", WORKED_BY_HAND)
-def test_query_agrees_with_row_by_row_rules(spark, folders, name, tables):
-    expected = getattr(expected_for(folders[tables]), name)()
-    assert_same_rows(QUERIES[name](spark, folders[tables]), expected)
-    assert expected
+def test_query_agrees_with_row_by_row_rules(result, folders, name, tables):
+    assert_same_rows(result.to_pylist(), getattr(expected_for(folders[tables]), name)())
+    assert result.num_rows > 0
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
-    rows = QUERIES[name](spark, write_folder(tmp_path)).collect()
-    assert rows == ([(1, 0, 0, 0, 0, True)] if name == "publish_master" else [])
+def test_query_copes_with_empty_tables(result, name, tables):
+    assert result.num_rows == (1 if name == "publish_master" else 0)

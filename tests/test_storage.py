@@ -108,6 +108,11 @@ def test_a_new_export_replaces_the_old_one_as_a_whole(spark, tmp_path):
         assert [row.code for row in read_sheet(spark, sheet).collect()] == list(codes)
 
 
+def test_a_folder_without_a_master_is_not_exported_as_an_empty_sheet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        export_sheet(spark, str(tmp_path), str(tmp_path / "sheet"))
+
+
 def test_a_csv_sheet_is_imported_by_its_headers(spark, tmp_path):
     headers = ["Notes", *reversed(HEADERS.values())]
     cells = [

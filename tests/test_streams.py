@@ -1,11 +1,11 @@
 """The streams give the same result however arrivals are grouped and wherever they are stopped."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from homeledger.plans.scrape import CrawlPaths
 from homeledger.queries import sql
 from homeledger.sources.store import MasterTable, Store
 from homeledger.sources.tables import table_path
@@ -88,7 +88,7 @@ def test_announced_runs_are_merged_once_and_skipped_ones_block_nothing(spark, tm
     crawler.crawl(4, {"A": 80, "C": 5}).crawl(6, {}).crawl(7, {"Gap": 1}, last_page=3)
     raw = crawler.crawl(9, {"Stopped": 1}, announced=False).write(tmp_path / "crawl")
     inbox = Inbox(tmp_path, "crawl_runs")
-    crawl = CrawlPaths(raw.start_urls, inbox.path, raw.captures)
+    crawl = replace(raw, crawl_runs=inbox.path)
     store = Store(spark, inbox.outputs[0])
 
     inbox.deliver([announcement(1), announcement(2, days_late=2), announcement(3)])
