@@ -9,13 +9,13 @@ import re
 from collections import defaultdict
 from html import unescape
 
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
+_REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+(?:>|\Z)"""
 _MARKUP = re.compile(
     rf"""(<(?:
         /[^>]*+>?
       | !--.*?(?:-->|\Z)
-      | (?i:script)(?=[\s/>]){_REST_OF_TAG}.*?(?:</(?i:script)\s*>|\Z)
-      | (?i:style)(?=[\s/>]){_REST_OF_TAG}.*?(?:</(?i:style)\s*>|\Z)
+      | [sS](?i:cript)(?=[\s/>]){_REST_OF_TAG}.*?(?:</(?i:script)\s*>|\Z)
+      | [sS](?i:tyle)(?=[\s/>]){_REST_OF_TAG}.*?(?:</(?i:style)\s*>|\Z)
       | [a-zA-Z]{_REST_OF_TAG}
       | [!?][^>]*+>?
     ))""",

@@ -47,13 +47,14 @@ def lookup_join(
 
     def with_pieces(frame: DataFrame) -> DataFrame:
         found = frame.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return found.fillna({"_pieces": 1}).drop("_key_hash")
+        return found.fillna({"_pieces": 1})
 
     one_piece = F.pmod(F.xxhash64(*facts.columns), "_pieces")
     every_piece = F.explode(F.expr("sequence(0, _pieces - 1)"))
     salted = with_pieces(facts).withColumn("_salt", one_piece).drop("_pieces")
     repeated = with_pieces(lookup).withColumn("_salt", every_piece).drop("_pieces")
-    return _join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    # With the hash first, the join's sort seldom has to compare long, similar addresses.
+    return _join(salted, repeated, ["_key_hash", "_salt", *keys], how).drop("_key_hash", "_salt")
 
 
 def prefilter(facts: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:

@@ -99,14 +99,15 @@ def code_conflicts(listings: DataFrame) -> DataFrame:
     code, advert = ["run_id", "code"], ["url", "price_usd", "period_usd"]
     cards = listings.selectExpr(
         *CARD_KEY, "code", "url", "last_price_usd AS price_usd", "payment_period_usd AS period_usd"
-    ).distinct()
-    adverts, small = stage(first_per_key(cards, [*code, "url"], CRAWL_ORDER, n_cards=F.count("*")))
+    )
+    contested = F.min("url") != F.max("url")
     kept = (
-        first_per_key(adverts, code, CRAWL_ORDER, advert, n_urls=F.count("*"))
-        .where("n_urls > 1")
+        first_per_key(cards, code, CRAWL_ORDER, advert, contested=contested)
+        .where("contested")
         .selectExpr(*code, *[f"{name} AS kept_{name}" for name in advert])
     )
-    dropped = lookup_join(adverts, kept, code, small=small).where("url <> kept_url")
+    losing_cards = lookup_join(cards, kept, code).where("url <> kept_url").distinct()
+    dropped = first_per_key(losing_cards, [*code, "url"], CRAWL_ORDER, n_cards=F.count("*"))
     return dropped.select(*code, *advert, "n_cards", *[f"kept_{name}" for name in advert])
 
 

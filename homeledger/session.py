@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM leaves longer methods interpreted, which halves the speed of the field rules.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
