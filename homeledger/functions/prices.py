@@ -64,4 +64,5 @@ def price_by_category(text: Column | str) -> Price:
 def leading_amount(text: Column | str) -> Column:
     """The first number as a person reads it: grouped by commas or by dots, without cents."""
     number = r"(?:[0-9]{1,3}(?:(?:,[0-9]{3})+|(?:\.[0-9]{3})+)|[0-9]+)(?![0-9])"
-    return integer(F.translate(F.regexp_extract(text, number, 0), ".,", ""), "bigint")
+    narrow = F.translate(text, "０１２３４５６７８９", "0123456789")
+    return integer(F.translate(F.regexp_extract(narrow, number, 0), ".,", ""), "bigint")

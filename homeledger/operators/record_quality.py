@@ -80,7 +80,8 @@ def recovered_prices(fragments: DataFrame) -> DataFrame:
     """The pages whose price the field rules misread, with the amount that the page leads with."""
     pages = fragments.withColumn("category", urls.category()).where("category IS NOT NULL")
     fault = F.expr("""
-        CASE WHEN amount IS NULL AND contains(price_text, '.') THEN 'dot'
+        CASE WHEN price_text RLIKE '[０-９]' THEN 'wide_digits'
+             WHEN amount IS NULL AND contains(price_text, '.') THEN 'dot'
              WHEN amount = recovered_price THEN 'no_period'
              ELSE 'glued_digits'
         END""")

@@ -2,7 +2,8 @@
 
 It is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
 (2008): with each set's words ordered from rare to common, two similar sets must share one of their
-first few words, so only rare words bring sets together.
+first few words, so only rare words bring sets together. Where even that word is crowded, they must
+also share a second one, as in Wang et al., "Can We Beat the Prefix Filtering?" (2012).
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,11 @@ from homeledger.sources.scratch import Staged, stage
 
 # One row of these joins may match many, so a key is split much sooner than in a plain lookup.
 _ROWS_PER_TASK = 200
+# A word in more sets of a block than this is paired with a second word.
+_CROWDED_WORD = 30
+# Longer sets would have too many pairs of words, and are found by single words.
+_LONGEST_PAIRED_SET = 20
+_SIGNATURE = ["block", "first", "second"]
 
 
 def similar_pairs(items: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
@@ -70,35 +76,63 @@ def _distinct_sets(items: DataFrame, block: Sequence[str]) -> tuple[Staged, Data
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of different, similar sets once, the one with more copies as ``set_id``."""
     top, bottom = threshold.numerator, threshold.denominator
+    signatures, small = stage(_signatures(_rank_words(sets), threshold))
+    index = signatures.where("indexed").selectExpr(*_SIGNATURE, "a AS b")
+    needed = f"(a.length + b.length) * {top}"
+    met_before = "arrays_overlap(slice(a.words, 1, a.skipped), slice(b.words, 1, b.skipped))"
+    return (
+        _fan_out(signatures, "a.set_id", index, _SIGNATURE, small)
+        .where("a.length > b.length OR a.length = b.length AND a.set_id > b.set_id")
+        .where(f"least(a.most, b.most) * {top + bottom} >= {needed} AND NOT {met_before}")
+        .withColumn("common", F.array_intersect("a.words", "b.words"))
+        .where(f"size(common) * {top + bottom} >= {needed}")
+        .where("second IS NULL OR second = get(common, 1)")
+        .selectExpr(
+            "if(a.copies >= b.copies, a.set_id, b.set_id) AS set_id",
+            "if(a.copies >= b.copies, b.set_id, a.set_id) AS other_set",
+            "size(common) / (a.length + b.length - size(common)) AS similarity",
+        )
+    )
+
+
+def _rank_words(sets: DataFrame) -> DataFrame:
+    """Each set's ``length``, and those of its words that others in the block have, rarest first."""
     tokens = sets.selectExpr("*", "size(words) AS length", "explode(words) AS word").drop("words")
     # Words are counted by a hash, since a collision only makes one seem more common than it is.
     tokens = tokens.withColumn("token", F.xxhash64("block", "word"))
-    # A word that only one set of the block has adds to that set's length and to nothing else.
-    shared = tokens.groupBy("token").count().where("count > 1")
-    prefixes, small = stage(
-        lookup_join(tokens, shared, ["token"])
+    return (
+        lookup_join(tokens, tokens.groupBy("token").count().where("count > 1"), ["token"])
         .groupBy("set_id", "block", "copies", "length")
-        .agg(F.expr("sort_array(collect_list(struct(count, word))).word").alias("words"))
-        .selectExpr("*", "posexplode(words) AS (skipped, word)")
-        # If a word is the first that two sets share, they share at most ``rest`` words.
-        .withColumn("rest", F.expr("size(words) - skipped"))
-        .where(f"rest * {bottom} >= length * {top}")
-        .selectExpr("block", "word", "struct(length, set_id, copies, skipped, rest, words) AS a")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
+        .withColumn("words", F.col("ranked.word"))
     )
-    # Against a set that is at least as long, a still shorter prefix is enough.
-    shorter = prefixes.where(f"a.rest * {top + bottom} >= 2 * a.length * {top}")
-    meetings = _fan_out(prefixes, "a", shorter.toDF("block", "word", "b"), ["block", "word"], small)
-    needed = f"(a.length + b.length) * {top}"
-    met_before = "arrays_overlap(slice(a.words, 1, a.skipped), slice(b.words, 1, b.skipped))"
+
+
+def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The first word, or first two words, that a set may share with a similar one.
+
+    ``most`` is how many words the two can share in that case. A signature is ``indexed`` if it
+    can also lead to a set that is at least as long, which needs more words in common.
+    """
+    top, bottom = threshold.numerator, threshold.denominator
+    crowded = f"first.count > {_CROWDED_WORD}"
+    may_meet_pairs = f"{crowded} AND length * {top} <= {_LONGEST_PAIRED_SET * bottom}"
+    needs_two_words = f"2 * length * {top} > {top + bottom}"
+    indexed_by_pairs = f"{crowded} AND length <= {_LONGEST_PAIRED_SET} AND {needs_two_words}"
+    seconds = f"array(NULL) || slice(words, skipped + 2, if({may_meet_pairs}, length, 0))"
     return (
-        meetings.where("a.length > b.length OR a.length = b.length AND a.set_id > b.set_id")
-        .where(f"least(a.rest, b.rest) * {top + bottom} >= {needed} AND NOT {met_before}")
-        .withColumn("common", F.size(F.array_intersect("a.words", "b.words")))
-        .where(f"common * {top + bottom} >= {needed}")
+        sets.selectExpr("*", "posexplode(ranked) AS (skipped, first)")
+        .where(f"(size(words) - skipped) * {bottom} >= length * {top}")
+        .selectExpr("*", f"posexplode({seconds}) AS (step, second)")
+        .withColumn("most", F.expr("size(words) - skipped - greatest(step - 1, 0)"))
+        .where(f"most * {bottom} >= length * {top}")
         .selectExpr(
-            "if(a.copies >= b.copies, a.set_id, b.set_id) AS set_id",
-            "if(a.copies >= b.copies, b.set_id, a.set_id) AS other_set",
-            "common / (a.length + b.length - common) AS similarity",
+            "block",
+            "first.word AS first",
+            "second",
+            f"""most * {top + bottom} >= 2 * length * {top}
+                AND (step > 0) = ({indexed_by_pairs}) AS indexed""",
+            "struct(length, set_id, copies, skipped, most, words) AS a",
         )
     )
 

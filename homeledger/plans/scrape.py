@@ -13,9 +13,10 @@ from homeledger.operators.frontier import Walk
 from homeledger.operators.joins import prefilter
 from homeledger.operators.pages import FETCH_KEY, detail_texts, is_regular_attempt
 from homeledger.operators.runs import Calendar, in_runs, run_ids_of
+from homeledger.schemas import TABLES
 from homeledger.sources.scratch import materialize, stage
 from homeledger.sources.store import Store
-from homeledger.sources.tables import read_table, table_path
+from homeledger.sources.tables import literal_table, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,8 @@ class Scraper:
         gaps.replace(walk.gaps(), run_ids)
         unfit = dict.fromkeys(gaps.filled(run_ids), "gaps")
         complete = [run_id for run_id in run_ids if run_id not in unfit]
+        if not complete:
+            return literal_table(self.spark, [], TABLES["listings"]), unfit
         batch = self.records(walk, complete)
         empty = set(complete).difference(self.store.by_run("records").filled(complete))
         return batch, unfit | dict.fromkeys(sorted(empty), "no_records")

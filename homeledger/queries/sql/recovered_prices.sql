@@ -2,13 +2,15 @@ WITH prices AS (
     {{page_prices}}
 ),
 numbers AS (
-    SELECT fragment_id, url, regexp_extract(price_text,
+    SELECT fragment_id, url, regexp_extract(
+        translate(price_text, '０１２３４５６７８９', '0123456789'),
         '([0-9]{1,3}(,[0-9]{3})+|[0-9]{1,3}(\.[0-9]{3})+|[0-9]+)([^0-9]|$)', 1) AS number
     FROM fragments
 )
 SELECT fragment_id, url, currency, price,
        TRY_CAST(regexp_replace(number, '[.,]', '', 'g') AS BIGINT) AS recovered_price,
-       CASE WHEN contains(digits, '.') THEN 'dot'
+       CASE WHEN regexp_matches(price_text, '[０-９]') THEN 'wide_digits'
+            WHEN contains(digits, '.') THEN 'dot'
             WHEN TRY_CAST(joined AS BIGINT) = recovered_price THEN 'no_period'
             ELSE 'glued_digits' END AS fault
 FROM prices JOIN numbers USING (fragment_id)

@@ -42,8 +42,12 @@ def stream_master(
     manifest = read_table(spark, "crawl_runs", crawl_runs_path)
     records = stream_table(spark, "listings", listings_path, files_per_batch)
     folded = fold_by_code(stamp(Calendar.of(manifest, manifest).attach(records)))
-    stored = drain_into(folded, KeyedTable(spark, table_path, ["code"]), progress_path)
-    return delist_absent(stored, stored.agg(F.max("run_id")).first()[0])
+    return _as_master(drain_into(folded, KeyedTable(spark, table_path, ["code"]), progress_path))
+
+
+def read_streamed_master(spark: SparkSession, table_path: str) -> DataFrame:
+    """The master that ``stream_master`` keeps, for readers that do not run the stream."""
+    return _as_master(KeyedTable(spark, table_path, ["code"]).read())
 
 
 def stream_price_alerts(
@@ -58,6 +62,7 @@ def stream_price_alerts(
 
     Runs must arrive whole and in order. Alerts are replaced by run, and the peaks are published
     after them with the last run that they include, so a repeated batch raises no alert twice.
+    The peaks are a table because a stateful operator would get all cards of a code in one task.
     """
     store = Store(spark, store_path)
     peaks, alerts = store.whole("peak_prices"), store.by_run("price_alerts")
@@ -76,14 +81,20 @@ def stream_price_alerts(
     return alerts.read_or_empty(_ALERTS)
 
 
+def _as_master(stored: DataFrame) -> DataFrame:
+    return delist_absent(stored, stored.agg(F.max("run_id")).first()[0])
+
+
 def _trace(peaks: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
     """Carry each peak through the runs' prices, at most one per run, noting the ``alerts``."""
+    sighting = F.struct("run_id", "run_ts", F.col("last_price_usd").alias("price"))
     prices = (
         calendar.sightings(records, "listed", "last_price_usd", "payment_period_usd")
         .where("listed = 'Listed' AND last_price_usd > 0")
         .groupBy(*_WATCHED)
-        .agg(F.expr("sort_array(collect_list(struct(run_id, run_ts, last_price_usd price))) seen"))
+        .agg(F.sort_array(F.collect_list(sighting)).alias("seen"))
     )
+    # Decimals keep nine tenths exact up to the largest prices.
     trace = f"""aggregate(
         coalesce(seen, array()),
         struct(peak, CAST(array() AS ARRAY<{_ALERTS.simpleString()}>) AS alerts),

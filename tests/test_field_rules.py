@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from homeledger.functions import fields
-from homeledger.functions.prices import PRICE_RULES
+from homeledger.functions.prices import PRICE_RULES, leading_amount
 from homeledger.operators.sheet import as_cells
 from tests.support import by_hand
 from tests.support.frames import frame, rows_of
@@ -69,6 +69,12 @@ def test_prices(spark, index, category):
     assert apply(spark, "price_text", list(PRICES), *price) == [p[index] for p in PRICES.values()]
 
 
+def test_the_leading_amount_is_read_as_a_person_would(spark):
+    texts = ["IDR 1.250.000", "approx. USD 1,250,000.50", "1250000 / 25 years", "１,２５０,０００", "ask"]
+    amounts = apply(spark, "price_text", texts, leading_amount("price_text"))
+    assert amounts == [(1_250_000,)] * 4 + [(None,)]
+
+
 def test_tenure(spark):
     facts = [["a", f"icon\nStatus\n{text}"] for text in TENURES] + [["a", "Status"], [], None]
     expected = [*TENURES.values(), *[(None, None)] * 3]

@@ -3,6 +3,7 @@
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -102,6 +103,8 @@ def test_paths_are_followed_to_their_end_or_into_a_loop(spark, no_broadcast):
 def test_similar_pairs_are_all_found_once(spark, threshold):
     random = Random(4)
     sets = [random.sample("abcdefghijklmn", random.randrange(13)) for _ in range(400)]
+    sets += [random.sample(ascii_letters[:32], random.randrange(15, 31)) for _ in range(300)]
+    sets += [[*random.sample("abc", 2), f"rare{random.randrange(20)}"] for _ in range(100)]
     items = [(id_, id_ % 2, words) for id_, words in enumerate(sets + [list("abcdefg")] * 120)]
     similarities = [
         (a, b, Fraction(len({*left} & {*right}), len({*left, *right})))

@@ -68,7 +68,9 @@ def test_late_records_correct_the_origins_across_a_stop(spark, folders, tmp_path
         listings.stream_master(spark, inbox.path, manifest, *inbox.outputs, files_per_batch=1)
     inbox.deliver(rows[400:])
     master = listings.stream_master(spark, inbox.path, manifest, *inbox.outputs)
-    assert_same_rows(master, expected_rows(folders["odd"], "stream_master_upsert"))
+    expected = expected_rows(folders["odd"], "stream_master_upsert")
+    assert_same_rows(master, expected)
+    assert_same_rows(listings.read_streamed_master(spark, inbox.outputs[0]), expected)
 
 
 @pytest.mark.parametrize("step", [(PartitionedTable, "replace"), (VersionedTable, "publish")])
