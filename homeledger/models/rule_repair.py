@@ -63,15 +63,14 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
     studied = losses.selectExpr("*", "stack(2, 'old', good, 'new', bad) AS (side, capture_id)")
     pages = captures.where("currency = 'IDR'").select("capture_id", "html")
     pages = lookup_join(pages, studied, ["capture_id"], small=small)
-    readings = _field_values(
-        {
-            name: F.when(F.array_contains("lost.field", name), read(F.col("text")))
-            for name, read in _READERS.items()
-        }
-    )
+    readings = [
+        F.when(F.col("field") == name, read(F.col("text")).cast("string"))
+        for name, read in _READERS.items()
+    ]
     votes = (
         _lines(read_pages(pages, page, markup.text_slots, _SLOTS), ["capture_id", *page])
-        .select("*", F.inline(F.array_intersect("lost", readings)))
+        .select("*", F.inline("lost"))
+        .where(F.col("value") == F.coalesce(*readings))
         .groupBy(*_RULE, "side", *_POSITION)
         .agg(F.count_distinct("capture_id").alias("votes"), F.min("extent").alias("extent"))
     )

@@ -1,5 +1,8 @@
 """A Spark session set up for these jobs. The library also works in any other session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -35,3 +38,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     if is_local(spark) and spark.conf.get(setting, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(setting))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings for which the session has made no choice."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from homeledger.functions import urls
 from homeledger.operators.pages import extract_fragments, is_regular_attempt, once_per_capture
 from homeledger.schemas import CURRENCIES
+from homeledger.session import session_defaults
 from homeledger.sources.tables import stream_table
 from homeledger.sources.versioned import KeyedTable
 from homeledger.streaming.drain import drain, drain_into
@@ -23,7 +24,10 @@ def stream_fragments(
 ) -> DataFrame:
     """Add the texts of newly delivered detail pages to a fragments table, each page once."""
     fragments = extract_fragments(stream_table(spark, "captures", captures_path, files_per_batch))
-    drain(spark, fragments.writeStream.format("parquet").option("path", table_path), progress_path)
+    writer = fragments.writeStream.format("parquet").option("path", table_path)
+    # A batch is often a few small files of densely packed pages, which all cores should share.
+    with session_defaults(spark, {"spark.sql.files.openCostInBytes": "256k"}):
+        drain(spark, writer, progress_path)
     return spark.read.schema(fragments.schema).parquet(table_path)
 
 

@@ -1,33 +1,30 @@
 """Running a stream over what has arrived so far. A scheduler calls a job again for the rest."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from homeledger.session import shuffle_partitions
+from homeledger.session import session_defaults, shuffle_partitions
 from homeledger.sources.versioned import KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Settings for streams, wherever the session has not made a choice of its own.
-_DEFAULTS = {
-    # No row may be dropped for lateness, so state has no watermark and must not live on the heap.
+# No row may be dropped for lateness, so state has no watermark and must not live on the heap.
+_STATE_SETTINGS = {
     f"{_STATE}.providerClass": _ROCKSDB,
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-    # A batch is often a few small files of densely packed pages, which all cores should share.
-    "spark.sql.files.openCostInBytes": "256k",
 }
-_changing_settings = Lock()
+_starting = Lock()
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, progress_path: str) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
-    with _stream_settings(spark):
+    partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    # A stream copies these settings as it starts, so they need not stay changed.
+    with _starting, session_defaults(spark, _STATE_SETTINGS | partitions):
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress_path)
     query.awaitTermination()
 
@@ -37,18 +34,3 @@ def drain_into(aggregate: DataFrame, table: KeyedTable, progress_path: str) -> D
     writer = aggregate.writeStream.outputMode("update")
     drain(table.spark, writer.foreachBatch(lambda rows, _: table.upsert(rows)), progress_path)
     return table.read_or_empty(aggregate.schema)
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need not stay changed."""
-    with _changing_settings:
-        defaults = {**_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
