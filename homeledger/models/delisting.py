@@ -64,7 +64,7 @@ def _cases(listings: DataFrame, calendar: Calendar) -> DataFrame:
     pages_behind = "(double(last_card.page_no) - page_no)"
     cards_behind = f"{pages_behind} * page_size + last_card.link_pos - link_pos"
     return (
-        lookup_join(live, categories, ["run_id", "start_ord"])
+        lookup_join(live, categories, ["run_id", "start_ord"], row_id=["code"])
         .withColumn("cards_behind", F.expr(f"greatest({cards_behind}, 0)"))
         .selectExpr(
             "code",

@@ -41,7 +41,7 @@ def location_from_title(master: DataFrame) -> DataFrame:
         F.expr(f"max(hits) / (sum(hits) + {_DOUBT})").alias("reliability"),
     )
     return (
-        lookup_join(mentions.where("listed = 'Listed'"), rules, ["word"], "left")
+        lookup_join(mentions.where("listed = 'Listed'"), rules, ["word"], "left", row_id=["code"])
         .groupBy("code", "known_location")
         .agg(F.expr("max_by(place, struct(reliability, place))").alias("predicted_location"))
     )

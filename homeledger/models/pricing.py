@@ -66,7 +66,8 @@ def villa_price_estimates(master: DataFrame) -> DataFrame:
         "*", "ln(asking_price_usd) AS ln_price", "ln(asking_price_usd) - ln_building AS ln_unit"
     )
     on_sale = villas.where(LISTED)
-    typical = exact_quantiles(past, ["listed"], {"median": Quantile("ln_unit")}).first()
+    median = {"median": Quantile("ln_unit")}
+    typical = exact_quantiles(past, ["listed"], median, row_id=["code"]).first()
     if typical is None:
         return on_sale.selectExpr("code", "asking_price_usd", "double(NULL) AS estimate_usd")
 
@@ -74,8 +75,9 @@ def villa_price_estimates(master: DataFrame) -> DataFrame:
         return fit_ridge(rows, list(_ESTIMATE_TERMS), "ln_price", "place")
 
     rough = fit(past.where(F.abs(F.col("ln_unit") - typical.median) <= _GROSS_ERROR)) or fit(past)
-    explained = rough.predict(past, "rough").where(f"abs(ln_price - rough) <= {_FIT_ERROR}")
-    estimates = (fit(explained) or rough).predict(on_sale, "ln_estimate")
+    refitted = rough.predict(past, "rough", ["code"])
+    explained = refitted.where(f"abs(ln_price - rough) <= {_FIT_ERROR}")
+    estimates = (fit(explained) or rough).predict(on_sale, "ln_estimate", ["code"])
     finite = "exp(least(greatest(ln_estimate, -700), 700)) AS estimate_usd"
     return estimates.selectExpr("code", "asking_price_usd", finite)
 

@@ -27,9 +27,11 @@ class RidgeFit:
     effects_small: bool
     n_rows: int
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+    def predict(self, rows: DataFrame, name: str, row_id: Sequence[str]) -> DataFrame:
         """``rows`` with the prediction in the column ``name``. An unseen group has no effect."""
-        known = lookup_join(rows, self.effects, [self.group], "left", self.effects_small)
+        known = lookup_join(
+            rows, self.effects, [self.group], "left", self.effects_small, row_id=row_id
+        )
         prediction = linear(self.coefficients) + F.coalesce("effect", F.lit(0.0))
         return known.withColumn(name, prediction).drop("effect")
 

@@ -62,7 +62,7 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
     page = ["host", "category", "side", "lost"]
     studied = losses.selectExpr("*", "stack(2, 'old', good, 'new', bad) AS (side, capture_id)")
     pages = captures.where("currency = 'IDR'").select("capture_id", "html")
-    pages = lookup_join(pages, studied, ["capture_id"], small=small)
+    pages = lookup_join(pages, studied, ["capture_id"], small=small, row_id=[])
     readings = [
         F.when(F.col("field") == name, read(F.col("text")).cast("string"))
         for name, read in _READERS.items()
@@ -102,7 +102,7 @@ def _judged_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
     """Each linked IDR page with the ``values`` that today's rules read, and whether it parsed."""
     adverts = links.where("category IS NOT NULL").select("run_id", "url", "category").distinct()
     texts = materialize(detail_texts(captures.where("currency = 'IDR'")))
-    pages = lookup_join(texts, adverts, ["run_id", "url"]).withColumns(
+    pages = lookup_join(texts, adverts, ["run_id", "url"], row_id=["capture_id"]).withColumns(
         {
             "price_text_usd": F.col("price_text"),
             "price_text_idr": F.col("price_text"),

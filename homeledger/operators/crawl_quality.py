@@ -45,7 +45,8 @@ def false_delistings(master: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     seen = outcomes.where("attempt IS NOT NULL").select("code").distinct()
     unseen = master.where("listed = 'Listed'").select("code", "url").join(seen, "code", "left_anti")
-    explained = lookup_join(unseen, first_per_key(causes, ["url"], CRAWL_ORDER), ["url"])
+    first_causes = first_per_key(causes, ["url"], CRAWL_ORDER)
+    explained = lookup_join(unseen, first_causes, ["url"], row_id=["code"])
     return explained.select("code", "run_id", "url", "cause", "new_code")
 
 
@@ -98,7 +99,7 @@ def page_layouts(captures: DataFrame) -> DataFrame:
     )
     totals = counts.groupBy("run_id").agg(F.sum("n_pages").alias("run_pages"))
     lacking = F.array_except(F.lit(REQUIRED_CLASSES), F.split("layout", " "))
-    return lookup_join(counts, totals, ["run_id"]).select(
+    return lookup_join(counts, totals, ["run_id"], row_id=["example_capture_id"]).select(
         "run_id",
         "layout",
         "n_pages",

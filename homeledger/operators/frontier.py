@@ -96,8 +96,9 @@ class Walk:
     def last_page_losses(self) -> DataFrame:
         """Links that are only on a category's last page, which the crawler does not visit."""
         found = self.links().selectExpr(*_PAGE_KEY, "true AS found").distinct()
+        last_cards = self._cards(F.expr("page_no = last_page"))
         return (
-            lookup_join(self._cards(F.expr("page_no = last_page")), found, _PAGE_KEY, "left")
+            lookup_join(last_cards, found, _PAGE_KEY, "left", row_id=CARD_KEY)
             .where("found IS NULL")
             .groupBy("run_id", "start_ord", "url", "page_no")
             .agg(F.min("link_pos").alias("link_pos"))
@@ -134,8 +135,9 @@ class Walk:
         captured = self.pages.drop("last_page").withColumns(urls.index_page_parts())
         last_pages, small = self.last_pages
         cards = F.posexplode("hrefs").alias("link_pos", "url")
+        category = ["run_id", "start_url"]
         return (
-            lookup_join(captured, last_pages, ["run_id", "start_url"], small=small)
+            lookup_join(captured, last_pages, category, small=small, row_id=["page_no"])
             .where(wanted_pages)
             .select("run_id", "start_ord", "start_url", "page_no", cards)
             .where("url IS NOT NULL")

@@ -19,13 +19,13 @@ def component_roots(edges: DataFrame) -> Staged:
     while not _only_stars(links):
         # Large star: skip over a root that has a smaller neighbour of its own.
         above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-        links = lookup_join(links, above, ["root"], "left", small).selectExpr(
+        links = lookup_join(links, above, ["root"], "left", small, row_id=["node"]).selectExpr(
             "node", "coalesce(least, root) AS root"
         )
         # Small star: hang a node and all its other roots on its smallest root.
         lowest = links.groupBy("node").agg(F.min("root").alias("least"))
         links, small = stage(
-            lookup_join(links, lowest, ["node"], small=small)
+            lookup_join(links, lowest, ["node"], small=small, row_id=["root"])
             .selectExpr("if(root = least, node, root) AS node", "least AS root")
             .distinct()
         )
@@ -52,7 +52,8 @@ def path_ends(steps: DataFrame) -> DataFrame:
     while passes == 0 or not paths.where(F.col("ended") == passes).isEmpty():
         passes += 1
         onward = paths.selectExpr("node AS end", "struct(end, hops, ended) AS onward")
-        advanced = lookup_join(paths.where("ended = 0"), onward, ["end"], "left", small).selectExpr(
+        going = paths.where("ended = 0")
+        advanced = lookup_join(going, onward, ["end"], "left", small, row_id=["node"]).selectExpr(
             "node",
             "next",
             "coalesce(onward.end, end) AS end",

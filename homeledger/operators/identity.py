@@ -9,7 +9,7 @@ from homeledger.functions.text import words
 from homeledger.operators.graphs import component_roots, path_ends
 from homeledger.operators.joins import lookup_join
 from homeledger.operators.similarity import similar_groups, similar_pairs
-from homeledger.sources.scratch import stage
+from homeledger.sources.scratch import materialize, stage
 
 # Two adverts are duplicates if these are equal and their titles have this share of words in common.
 _MEASURES = ["property_type", "bedrooms", "land_size_are", "building_size_sqm"]
@@ -22,19 +22,22 @@ def property_identities(listings: DataFrame) -> DataFrame:
     uses, small = stage(usable.select("code", "url").distinct())
     # Linking each code to its address's smallest code connects as much as linking all pairs.
     hubs = uses.groupBy("url").agg(F.min("code").alias("hub"), F.count("*").alias("sharers"))
-    links = stage(lookup_join(uses, hubs.where("sharers > 1"), ["url"], "left", small)).frame
+    links = materialize(
+        lookup_join(uses, hubs.where("sharers > 1"), ["url"], "left", small, row_id=["code"])
+    )
     roots, small = component_roots(links.selectExpr("code AS a", "hub AS b"))
 
     # An address is counted by its smallest code alone, so the counts add up within an identity.
     codes = links.groupBy("code").agg(F.expr("count_if(hub IS NULL OR hub = code) AS own_urls"))
-    rooted = lookup_join(codes, roots.withColumnRenamed("node", "code"), ["code"], "left", small)
+    rooted = lookup_join(codes, roots.toDF("code", "root"), ["code"], "left", small, row_id=[])
     members = rooted.withColumn("identity_code", F.coalesce("root", "code"))
     shared = (
         members.groupBy("identity_code")
         .agg(F.count("*").alias("n_codes"), F.sum("own_urls").alias("n_urls"))
         .where("n_codes > 1")
     )
-    return lookup_join(members, shared, ["identity_code"], "left", small).selectExpr(
+    counted = lookup_join(members, shared, ["identity_code"], "left", small, row_id=["code"])
+    return counted.selectExpr(
         "code",
         "identity_code",
         "coalesce(n_codes, 1) AS n_codes",

@@ -19,6 +19,8 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     small: bool | None = None,
+    *,
+    row_id: Sequence[str],
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Inner or left join of ``facts``, whose keys may be hot, to ``lookup``. Null keys match.
@@ -26,12 +28,15 @@ def lookup_join(
     The lookup is staged and measured, unless the caller has measured the table that it is cut
     from and passes the verdict as ``small``. A small lookup is broadcast and the facts do not
     move. Otherwise each key with more than ``rows_per_task`` facts is salted, and only the lookup
-    rows of those keys are repeated.
+    rows of those keys are repeated. The salt comes from ``row_id``, the columns that tell the
+    facts of one key apart. Facts that have one row per key name none and need no salt.
     """
     if small is None:
         lookup, small = stage(lookup)
     if small:
         return _join(facts, F.broadcast(lookup), keys, how)
+    if not row_id:
+        return _join(facts, lookup.hint("merge"), keys, how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     most_pieces = F.lit(shuffle_partitions(facts.sparkSession))
@@ -49,12 +54,13 @@ def lookup_join(
         found = frame.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return found.fillna({"_pieces": 1})
 
-    one_piece = F.pmod(F.xxhash64(*facts.columns), "_pieces")
+    one_piece = F.pmod(F.xxhash64(*row_id), "_pieces")
     every_piece = F.explode(F.expr("sequence(0, _pieces - 1)"))
     salted = with_pieces(facts).withColumn("_salt", one_piece).drop("_pieces")
     repeated = with_pieces(lookup).withColumn("_salt", every_piece).drop("_pieces")
     # With the hash first, the join's sort seldom has to compare long, similar addresses.
-    return _join(salted, repeated, ["_key_hash", "_salt", *keys], how).drop("_key_hash", "_salt")
+    joined = _join(salted, repeated.hint("merge"), ["_key_hash", "_salt", *keys], how)
+    return joined.drop("_key_hash", "_salt")
 
 
 def prefilter(facts: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:

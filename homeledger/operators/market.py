@@ -43,6 +43,7 @@ def market_summary(master: DataFrame) -> DataFrame:
         medians,
         F.count("*").alias("n_listings"),
         F.expr("count_if(pool = 'yes') / count(*)").alias("pool_share"),
+        row_id=["code"],
     ).select("rolled_up", *bits, "n_listings", *medians, "pool_share")
 
 
@@ -55,13 +56,13 @@ def land_price_per_are(master: DataFrame) -> DataFrame:
     plots = (
         master.where(f"{LISTED} AND property_type = 'land' AND last_price_usd > 0")
         .withColumn("period", folded("payment_period_usd"))
-        .select("location", "type_of_sale", per_are.alias("per_are"))
+        .select("code", "location", "type_of_sale", per_are.alias("per_are"))
         .where("per_are IS NOT NULL")
     )
     fractions = {"p25_usd": 0.25, "median_usd": 0.5, "p75_usd": 0.75}
     quartiles = {name: Quantile("per_are", fraction) for name, fraction in fractions.items()}
     n_plots = F.count("*").alias("n_plots")
-    return exact_quantiles(plots, ["location", "type_of_sale"], quartiles, n_plots)
+    return exact_quantiles(plots, ["location", "type_of_sale"], quartiles, n_plots, row_id=["code"])
 
 
 def rental_yields(master: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def rental_yields(master: DataFrame) -> DataFrame:
         .where("last_price_usd > 0 AND bedrooms IS NOT NULL")
         .withColumn("period", folded("payment_period_usd"))
         .selectExpr(
+            "code",
             "location",
             "bedrooms",
             "if(period = 'one time', last_price_usd, NULL) AS price",
@@ -84,6 +86,7 @@ def rental_yields(master: DataFrame) -> DataFrame:
         {"median_price_usd": Quantile("price"), "median_yearly_rent_usd": Quantile("rent")},
         F.count("price").alias("n_sale"),
         F.count("rent").alias("n_rent"),
+        row_id=["code"],
     )
     gross_yield = F.expr("median_yearly_rent_usd / median_price_usd")
     return medians.where("n_sale > 0 AND n_rent > 0").withColumn("gross_yield", gross_yield)
@@ -98,6 +101,7 @@ def leasehold_discount(master: DataFrame) -> DataFrame:
         .where("type_of_sale = 'freehold' OR type_of_sale = 'leasehold' AND lease_years > 0")
         .withColumn("years", F.expr("if(type_of_sale = 'leasehold', lease_years, NULL)"))
         .selectExpr(
+            "code",
             "location",
             "years - years % 10 AS lease_band",
             "usd_per_sqm",
@@ -105,9 +109,8 @@ def leasehold_discount(master: DataFrame) -> DataFrame:
         )
     )
     medians = {f"median_{name}": Quantile(name) for name in ("usd_per_sqm", "usd_per_year")}
-    bands = exact_quantiles(
-        villas, ["location", "lease_band"], medians, F.count("*").alias("n_leasehold")
-    )
+    count = F.count("*").alias("n_leasehold")
+    bands = exact_quantiles(villas, ["location", "lease_band"], medians, count, row_id=["code"])
     freehold = F.expr("max(if(lease_band IS NULL, median_usd_per_sqm, NULL))")
     ratio = F.col("median_usd_per_sqm") / freehold.over(Window.partitionBy("location"))
     return bands.withColumn("freehold_ratio", ratio).where("lease_band IS NOT NULL")
@@ -143,7 +146,7 @@ def comparable_villas(master: DataFrame, count: int = 5) -> DataFrame:
     )
     others = f"slice(filter(found, other -> other.code <> code), 1, {count})"
     return (
-        lookup_join(subjects, found, point)
+        lookup_join(subjects, found, point, row_id=["code"])
         .selectExpr("code", f"posexplode({others}) AS (place, other)")
         .selectExpr(
             "code",

@@ -46,7 +46,8 @@ def nearest(subjects: DataFrame, candidates: DataFrame, group: Sequence[str], k:
     )
     for shift in reversed(shifts):
         level = cells.where(F.col("shift") == shift)
-        open_cells = _prune(lookup_join(open_cells, level, parent, small=few_cells), subject, k)
+        visits = lookup_join(open_cells, level, parent, small=few_cells, row_id=["x", "y"])
+        open_cells = _prune(visits, subject, k)
         if not (few_cells and few_points):
             # A salted join reads its input twice.
             open_cells = materialize(open_cells)
@@ -55,7 +56,7 @@ def nearest(subjects: DataFrame, candidates: DataFrame, group: Sequence[str], k:
         *group, *_parents("u", "v", "0", top), "u AS at_u", "v AS at_v", "candidate"
     )
     reached = (
-        lookup_join(open_cells, leaves, parent, small=few_points)
+        lookup_join(open_cells, leaves, parent, small=few_points, row_id=["x", "y"])
         .withColumn("distance", F.expr("greatest(abs(u - at_u), abs(v - at_v))"))
         .where("reach IS NULL OR distance <= reach")
         .select(*subject, "candidate", "distance")

@@ -35,9 +35,13 @@ def exact_quantiles(
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
     *totals: Column,
+    row_id: Sequence[str],
     values_per_group: int = VALUES_PER_GROUP,
 ) -> DataFrame:
-    """One row per group with the aggregates ``totals`` and then the named ``quantiles``."""
+    """One row per group with the aggregates ``totals`` and then the named ``quantiles``.
+
+    ``row_id`` tells the rows of a group apart, so that a large group can be spread over tasks.
+    """
     sizes = frame.groupBy(*keys).count()
     crowded = sizes.where(F.col("count") > values_per_group)
     largest = crowded.orderBy(F.desc("count")).first()
@@ -52,9 +56,10 @@ def exact_quantiles(
                 _narrow(values[name], fraction, F.col(f"_{name}")).alias(f"_{name}")
                 for name, (_, fraction) in quantiles.items()
             ]
-            brackets = lookup_join(frame, brackets, keys).groupBy(*keys).agg(*narrower)
+            bracketed = lookup_join(frame, brackets, keys, row_id=row_id)
+            brackets = bracketed.groupBy(*keys).agg(*narrower)
             inside = inside * _KEPT_SLICES // _SLICES
-        frame = lookup_join(frame, brackets, keys, "left")
+        frame = lookup_join(frame, brackets, keys, "left", row_id=row_id)
         values = {name: _clamp(value, F.col(f"_{name}")) for name, value in values.items()}
 
     exact = [F.percentile(values[name], q.fraction).alias(name) for name, q in quantiles.items()]

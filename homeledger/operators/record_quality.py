@@ -107,7 +107,8 @@ def code_conflicts(listings: DataFrame) -> DataFrame:
         .where("contested")
         .selectExpr(*code, *[f"{name} AS kept_{name}" for name in advert])
     )
-    losing_cards = lookup_join(cards, kept, code).where("url <> kept_url").distinct()
+    contenders = lookup_join(cards, kept, code, row_id=CRAWL_ORDER)
+    losing_cards = contenders.where("url <> kept_url").distinct()
     dropped = first_per_key(losing_cards, [*code, "url"], CRAWL_ORDER, n_cards=F.count("*"))
     return dropped.select(*code, *advert, "n_cards", *[f"kept_{name}" for name in advert])
 
@@ -125,7 +126,8 @@ def currency_mismatches(listings: DataFrame, calendar: Calendar) -> DataFrame:
                     THEN last_price_idr / last_price_usd END AS implied_rate""",
         )
     )
-    medians = exact_quantiles(rates, ["run_id"], {"run_rate": Quantile("implied_rate")})
+    run_rate = {"run_rate": Quantile("implied_rate")}
+    medians = exact_quantiles(rates, ["run_id"], run_rate, row_id=["code"])
     off_rate = "implied_rate NOT BETWEEN 0.9D * run_rate AND 1.1D * run_rate"
     # The medians are one number per run, and the calendar has checked how many runs there are.
     return (
@@ -141,13 +143,13 @@ def price_outliers(master: DataFrame) -> DataFrame:
     priced = master.where("last_price_usd > 0").select(
         "code", "last_price_usd", *peers, F.ln("last_price_usd").alias("ln_price")
     )
-    centres = exact_quantiles(
-        priced, peers, {"centre": Quantile("ln_price")}, F.count("*").alias("n_peers")
-    )
-    centred = lookup_join(priced, centres.where(F.col("n_peers") >= _FEWEST_PEERS), peers)
+    n_peers, code = F.count("*").alias("n_peers"), ["code"]
+    centres = exact_quantiles(priced, peers, {"centre": Quantile("ln_price")}, n_peers, row_id=code)
+    centres = centres.where(F.col("n_peers") >= _FEWEST_PEERS)
+    centred = lookup_join(priced, centres, peers, row_id=code)
     centred = centred.withColumn("deviation", F.expr("abs(ln_price - centre)"))
-    spreads = exact_quantiles(centred, peers, {"spread": Quantile("deviation")})
-    scored = lookup_join(centred, spreads.where("spread > 0"), peers).selectExpr(
+    spreads = exact_quantiles(centred, peers, {"spread": Quantile("deviation")}, row_id=code)
+    scored = lookup_join(centred, spreads.where("spread > 0"), peers, row_id=code).selectExpr(
         "code",
         "last_price_usd",
         "exp(centre) AS typical_price_usd",
@@ -177,6 +179,7 @@ def canonical_locations(fragments: DataFrame) -> DataFrame:
         .agg(F.min_by("stem", F.struct(-F.col("n_urls"), "stem")).alias("favourite"))
     )
     spellings = counts.where("raw_location IS NOT NULL")
-    return lookup_join(spellings, favourites, ["place"], small=small).selectExpr(
+    merged = lookup_join(spellings, favourites, ["place"], small=small, row_id=["raw_location"])
+    return merged.selectExpr(
         "raw_location", f"if(stem = '', '{UNKNOWN}', favourite) AS canonical_location", "n_urls"
     )

@@ -54,7 +54,7 @@ def attach_details(cards: DataFrame, fragments: DataFrame) -> DataFrame:
     fetches = pair_currencies(fragments).select(
         "run_id", "url", "attempt", "usd_fragment_id", "idr_fragment_id", "code"
     )
-    return lookup_join(cards, fetches, ["run_id", "url"], "left")
+    return lookup_join(cards, fetches, ["run_id", "url"], "left", row_id=CARD_KEY)
 
 
 def check_pairs(pairs: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def card_outcomes(cards: DataFrame, fragments: DataFrame, with_fields: bool = Tr
         )
     )
     never_fetched = "array(struct(0 AS attempt, 'capture' AS reject_reason))"
-    return lookup_join(cards, verdicts, _ADVERT_KEY, "left").withColumns(
+    return lookup_join(cards, verdicts, _ADVERT_KEY, "left", row_id=CARD_KEY).withColumns(
         {
             "n_pairs": F.expr("coalesce(n_pairs, 0)"),
             "n_failed": F.expr("coalesce(array_size(failures), 0)"),

@@ -55,10 +55,10 @@ def similar_groups(items: DataFrame, block: Sequence[str], threshold: Fraction)
     links = _similar_sets(sets, threshold).selectExpr("set_id AS a", "other_set AS b")
     roots, small = component_roots(links)
     rooted = lookup_join(
-        members.selectExpr("id", "set_id AS node"), roots, ["node"], "left", small
+        members.selectExpr("id", "set_id AS node"), roots, ["node"], "left", small, row_id=["id"]
     ).selectExpr("id", "coalesce(root, node) AS root")
     groups = rooted.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("n"))
-    grouped = lookup_join(rooted, groups.where("n > 1"), ["root"])
+    grouped = lookup_join(rooted, groups.where("n > 1"), ["root"], row_id=["id"])
     return grouped.selectExpr("id", "group_id", "n AS group_size")
 
 
@@ -100,8 +100,9 @@ def _rank_words(sets: DataFrame) -> DataFrame:
     tokens = sets.selectExpr("*", "size(words) AS length", "explode(words) AS word").drop("words")
     # Words are counted by a hash, since a collision only makes one seem more common than it is.
     tokens = tokens.withColumn("token", F.xxhash64("block", "word"))
+    shared = tokens.groupBy("token").count().where("count > 1")
     return (
-        lookup_join(tokens, tokens.groupBy("token").count().where("count > 1"), ["token"])
+        lookup_join(tokens, shared, ["token"], row_id=["set_id"])
         .groupBy("set_id", "block", "copies", "length")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
         .withColumn("words", F.col("ranked.word"))
@@ -142,7 +143,9 @@ def _fan_out(
 ) -> DataFrame:
     """A join whose result may be far larger than its inputs, so even few rows use all tasks."""
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), identity)
-    return lookup_join(spread, matches, keys, small=small, rows_per_task=_ROWS_PER_TASK)
+    return lookup_join(
+        spread, matches, keys, small=small, row_id=[identity], rows_per_task=_ROWS_PER_TASK
+    )
 
 
 def _digest(*columns: str) -> Column:

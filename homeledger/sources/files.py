@@ -19,6 +19,13 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()

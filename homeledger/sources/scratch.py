@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from homeledger.sources.files import Location
 
 # Spark compares its broadcast threshold with file sizes, which allows for this much compression.
 _USUAL_COMPRESSION = 8
-# Files under this share of the threshold are not read again to see what they unpack to.
-_TRIFLING_SHARE = 1 / 20
+
+# The applications and folders for which the executors were found to see the same files.
+_confirmed: set[tuple[str, str]] = set()
 
 
 class Staged(NamedTuple):
@@ -23,18 +25,36 @@ class Staged(NamedTuple):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    A cluster refuses a ``file:`` folder unless it is a mount that the executors share.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not is_local(spark):
+    if not is_local(spark):
+        if folder is None or not _executors_reach(spark, folder):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="homeledger-")
+    elif folder is None:
+        temporary = Location(spark, Path(tempfile.gettempdir()).as_uri())
+        folder = temporary.new_temporary_folder("homeledger")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _executors_reach(spark: SparkSession, folder: str) -> bool:
+    """Whether tasks find the files that are put into ``folder`` here, one file for each core."""
+    context, location = spark.sparkContext, Location(spark, folder)
+    if (context.applicationId, folder) not in _confirmed and location.is_on_local_disk():
+        probe, cores = location.new_temporary_folder("homeledger-probe"), context.defaultParallelism
+        for index in range(cores):
+            Location(spark, f"{probe}/{index}.txt").create("here")
+        if spark.read.option("ignoreMissingFiles", True).text(probe).count() < cores:
+            return False
+    _confirmed.add((context.applicationId, folder))
+    return True
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder that lasts as long as the application."""
     return Location(spark, shared_folder(spark)).new_temporary_folder(f"homeledger-{purpose}")
@@ -53,10 +73,10 @@ def stage(frame: DataFrame) -> Staged:
     """Materialize ``frame`` and measure it, on disk and unpacked, against the broadcast limit."""
     rows, path = _write_and_read(frame)
     limit, on_disk = _broadcast_limit(rows.sparkSession), Location(rows.sparkSession, path).size()
-    if not limit * _TRIFLING_SHARE < on_disk <= limit:
-        return Staged(rows, on_disk <= limit)
-    unpacked = rows.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0]
-    return Staged(rows, unpacked <= limit * _USUAL_COMPRESSION)
+    if on_disk > limit:
+        return Staged(rows, False)
+    unpacked = rows.coalesce(1).selectExpr("sum(octet_length(string(struct(*))))").first()[0]
+    return Staged(rows, (unpacked or 0) <= limit * _USUAL_COMPRESSION)
 
 
 def pin_partitions(frame: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from homeledger.operators.bloom import BloomFilter, without_keys
 from homeledger.operators.graphs import component_roots, path_ends
 from homeledger.operators.grouping import top_per_key
 from homeledger.operators.joins import lookup_join
@@ -16,6 +17,7 @@ from homeledger.operators.neighbours import nearest
 from homeledger.operators.numbering import number_rows
 from homeledger.operators.quantiles import Quantile, exact_quantiles
 from homeledger.operators.similarity import similar_pairs
+from homeledger.sources.scratch import materialize
 from tests.support.frames import physical_plan, settings
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -30,7 +32,7 @@ def small_lookup(spark):
 
 
 def test_a_small_lookup_is_broadcast_and_the_facts_stay_put(spark):
-    plan = physical_plan(lookup_join(hot_facts(spark), small_lookup(spark), ["key"]))
+    plan = physical_plan(lookup_join(hot_facts(spark), small_lookup(spark), ["key"], row_id=["id"]))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
 
@@ -38,7 +40,9 @@ def test_a_small_lookup_is_broadcast_and_the_facts_stay_put(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_splits_the_hot_key_and_loses_nothing(spark, no_broadcast, how):
     with settings(spark, UNMERGED_PARTITIONS | {"spark.sql.shuffle.partitions": "16"}):
-        joined = lookup_join(hot_facts(spark), small_lookup(spark), ["key"], how, rows_per_task=200)
+        joined = lookup_join(
+            hot_facts(spark), small_lookup(spark), ["key"], how, row_id=["id"], rows_per_task=200
+        )
         rows = joined.withColumn("task", F.spark_partition_id()).collect()
     facts = hot_facts(spark).collect()
     expected = [(id_, key, (key or 0) * 2 if (key or 0) < 40 else None) for id_, key in facts]
@@ -47,6 +51,23 @@ def test_a_large_lookup_splits_the_hot_key_and_loses_nothing(spark, no_broadcast
     assert np.bincount([row.task for row in rows]).max() < len(rows) / 3
 
 
+def test_equal_values_of_a_hot_key_are_spread_and_unused_columns_stay_unread(spark, no_broadcast):
+    facts = materialize(spark.range(9000).selectExpr("id", "7L AS key", "1 AS price", "'x' title"))
+    with settings(spark, UNMERGED_PARTITIONS | {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup_join(facts, small_lookup(spark), ["key"], row_id=["id"], rows_per_task=200)
+        prices = joined.select("price", F.spark_partition_id().alias("task"))
+        assert np.bincount([row.task for row in prices.collect()]).max() < 9000 / 3
+        assert "title" not in physical_plan(prices)
+
+
+def test_a_bloom_filter_passes_its_keys_and_few_others(spark):
+    rows, keys = spark.range(50_000).selectExpr("int(id)", "id AS _word"), spark.range(0, 50_000, 7)
+    passed = {row.id for row in BloomFilter(keys).passed(rows).collect()}
+    assert passed >= set(range(0, 50_000, 7))
+    assert len(passed) < 50_000 / 7 + 10
+    assert sorted(without_keys(rows, keys).collect()) == [(n, n) for n in range(50_000) if n % 7]
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     plan = physical_plan(top_per_key(hot_facts(spark), ["key"], ["id"], 10, "rank"))
     assert plan.index("Exchange hashpartitioning") < plan.index("10, Partial")
@@ -74,9 +95,12 @@ def test_quantiles_are_exact_however_often_the_bracket_is_narrowed(spark, values
         "single": np.array([3.0]),
     }
     rows = [(key, float(value)) for key, values in groups.items() for value in values]
-    values = spark.createDataFrame([*rows, *[("ties", None)] * 3_000], "key string, value double")
+    numbered = [(id_, *row) for id_, row in enumerate([*rows, *[("ties", None)] * 3_000])]
+    values = spark.createDataFrame(numbered, "id int, key string, value double")
     wanted = {f"q{n}": Quantile("value", n / 100) for n in (0, 25, 50, 99, 100)}
-    result = exact_quantiles(values, ["key"], wanted, values_per_group=values_per_group).collect()
+    result = exact_quantiles(
+        values, ["key"], wanted, row_id=["id"], values_per_group=values_per_group
+    ).collect()
     assert len(result) == len(groups)
     for key, *quantiles in result:
         expected = np.quantile(groups[key], [q.fraction for q in wanted.values()])

@@ -78,12 +78,27 @@ def test_a_table_that_is_only_small_on_disk_is_not_taken_for_small(spark):
         assert not stage(rows.withColumn("text", F.repeat(F.lit("x"), 1_000))).small
 
 
+def test_a_table_that_is_tiny_on_disk_is_measured_too(spark):
+    copies = spark.range(0, 10_000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("a"))
+    assert not stage(copies).small
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_takes_a_local_folder_only_if_its_tasks_find_the_files_there(spark, monkeypatch):
+    folder = shared_folder(spark)
+    monkeypatch.setattr("homeledger.sources.scratch.is_local", lambda _: False)
+    with monkeypatch.context() as other_machines:
+        other_machines.setattr(Location, "create", lambda *_: None)
+        with pytest.raises(ValueError, match="all executors can reach"):
+            shared_folder(spark)
+    assert shared_folder(spark).startswith(folder)
+
+
 def test_every_exported_cell_reads_back_unchanged_and_in_order(spark, folders, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exported = export_sheet(spark, table_path(folders["odd"], "listing_master"), str(tmp_path))
