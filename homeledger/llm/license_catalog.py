@@ -68,8 +68,10 @@ TEXT_CUES = [
 ]
 SENTENCE_CUE = (
     "licen|copyright|reserv|réserv|vorbehalten|permission|distribut|public domain|software"
-    "|warrant|liable|creative commons"
+    "|warrant|liable|creative commons|altered source"
 )
+# A sentence with one of these is about licensing even if it is none of the known ones.
+LEGAL_WORDS = r"\b(?:licens\w+|copyright\w*|redistribut\w+|public domain|creative commons)\b"
 
 
 def _gnu_names() -> list[tuple[str, str, str]]:

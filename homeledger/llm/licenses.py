@@ -76,11 +76,11 @@ def _sentences(text: Column) -> Column:
 def _identifiers(sentence: str) -> str:
     """SQL for a sentence's identifiers. Only a notice that names several licences has several."""
     names = [(notice, rf"\b(?:{pattern})\b") for notice, pattern in catalog.NOTICES.items()]
-    legal = f"{sentence} RLIKE r'{catalog.SENTENCE_CUE}'"
+    cued = f"{sentence} RLIKE r'{catalog.SENTENCE_CUE}'"
     grants = f"{sentence} RLIKE r'{catalog.GRANT}' AND {sentence} NOT RLIKE r'{catalog.DENIAL}'"
-    known = f"if({legal}, {_first_fit(sentence, catalog.SENTENCES.items())}, NULL)"
+    known = f"if({cued}, {_first_fit(sentence, catalog.SENTENCES.items())}, NULL)"
     notices = f"if({grants}, {_matches(sentence, names)}, array())"
-    fallback = f"if({legal}, '{_UNKNOWN}', '{_PROSE}')"
+    fallback = f"if({sentence} RLIKE r'{catalog.LEGAL_WORDS}', '{_UNKNOWN}', '{_PROSE}')"
     readings = f"array({notices}, array_compact(array({known})), array({fallback}))"
     return f"filter({readings}, reading -> size(reading) > 0)[0]"
 

@@ -123,18 +123,22 @@ def training_passages(prose: Sequence[str], count: int, seed: int = 0) -> list[t
         start = random.randrange(len(words))
         return "".join(f"{word} " for word in words[start : start + random.randrange(6)])
 
+    def heading() -> str:
+        words = [*some_words().title().split(), fill("<A><a:4>")]
+        return " ".join(random.choices(words, k=random.choice([2, 2, 3, 5])))
+
     def passage() -> tuple[str, list[Span]]:
         text, spans = some_words(), []
         for _ in range(2):
-            if random.random() < 0.6:
+            if random.random() < 0.5:
                 kind, values, leads = random.choice(forms)
                 lead, value = random.choice(leads), fill(random.choice(values))
                 spans.append(Span(kind, len(text + lead), len(text + lead + value)))
                 text += lead + value + '"' * lead.endswith('"')
-            elif random.random() < 0.9:
+            elif random.random() < 0.6:
                 text += fill(random.choice(_LOOK_ALIKES))
             else:
-                text += " ".join([fill("<A><a:4>")] * random.randrange(2, 5))
+                text += random.choice(["", "", "by "]) + heading()
             text += random.choice(["", "", "", ".", ",", random.choice(string.punctuation) * 2])
             text += random.choice("     \n") + some_words()
         return text, spans
