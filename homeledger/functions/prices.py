@@ -59,10 +59,3 @@ def price_by_category(text: Column | str) -> Price:
         by_category(None, **{category: price.amount for category, price in prices.items()}),
         by_category(None, **{category: price.period for category, price in prices.items()}),
     )
-
-
-def leading_amount(text: Column | str) -> Column:
-    """The first number as a person reads it: grouped by commas or by dots, without cents."""
-    number = r"(?:[0-9]{1,3}(?:(?:,[0-9]{3})+|(?:\.[0-9]{3})+)|[0-9]+)(?![0-9])"
-    narrow = F.translate(text, "０１２３４５６７８９", "0123456789")
-    return integer(F.translate(F.regexp_extract(narrow, number, 0), ".,", ""), "bigint")

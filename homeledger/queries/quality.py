@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.operators import crawl_quality, identity, record_quality
+from homeledger.operators import crawl_quality, identity, price_recovery, record_quality
 from homeledger.operators.records import card_outcomes, cards_of
 from homeledger.operators.runs import Calendar, in_runs
 from homeledger.queries.inputs import listings_with_calendar
@@ -75,4 +75,4 @@ def category_collapses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real amount on each page whose price the field rules glue together or give up on."""
-    return record_quality.recovered_prices(load(spark, data_dir, "fragments"))
+    return price_recovery.recovered_prices(load(spark, data_dir, "fragments"))
