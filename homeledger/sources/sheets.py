@@ -1,10 +1,13 @@
 """The master as a spreadsheet: CSV files with the published headers."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators.numbering import number_rows
 from homeledger.schemas import FIRST_SHEET_ROW, HEADERS, TABLES
+from homeledger.session import shuffle_partitions
 from homeledger.sources.files import Location
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import literal_table, read_table
@@ -17,14 +20,7 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "enforceSchema": False,
-    # With the default, a quoted empty cell would read as null.
-    "nullValue": "\uffff",
-}
+_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
 
 class SheetTable(VersionedTable):
@@ -49,10 +45,16 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Cells found by their headers, in any column order, and numbered as a spreadsheet does."""
-    rows = spark.read.csv(path, **_READ_OPTIONS) if Location(spark, path).size() else None
-    if rows is None or not rows.columns:
+    """Cells found by their headers, in any column order, and numbered as a spreadsheet does.
+
+    A blank cell is the empty string, quoted or not, and line breaks in a cell stay as they are.
+    """
+    header = spark.read.text(path, lineSep="\n").where("value NOT IN ('', '\\r')").first()
+    if header is None:
         return literal_table(spark, [], TABLES["sheet_rows"])
+    # Left to detect the line ending itself, the reader would also rewrite it inside cells.
+    line_end = re.search(r"\r\n?|\n", f"{header.value}\n")[0]
+    rows = spark.read.csv(path, lineSep=line_end, **_READ_OPTIONS)
     _require_columns(rows, list(HEADERS.values()), path)
     # A file with line breaks in cells is read by one task, so the ids follow its rows.
     cells = rows.select(
@@ -60,7 +62,8 @@ def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("place"),
     )
-    numbered = number_rows(materialize(cells), ["file", "place"], FIRST_SHEET_ROW)
+    spread = materialize(cells.fillna("").repartition(shuffle_partitions(spark), "place"))
+    numbered = number_rows(spread, ["file", "place"], FIRST_SHEET_ROW)
     return numbered.drop("file", "place")
 
 

@@ -138,19 +138,27 @@ def test_a_csv_sheet_is_imported_by_its_headers(spark, tmp_path):
     ]
     rows = [headers, *([row.get(header, "") for header in headers] for row in cells)]
     store = Store(spark, str(tmp_path / "store"))
-    (row,) = import_sheet(spark, write_csv(tmp_path / "sheet.csv", rows), store.path).collect()
+    imported = import_sheet(spark, write_csv(tmp_path / "sheet.csv", rows), store.path)
+    row, blank = sorted(imported.collect())
+    assert (blank.row_no, blank.code, blank.title) == (3, "", "")
     assert (row.row_no, row.code, row.title) == (2, "007", 'two\nlines, "quoted"')
     assert (row.bedrooms, row.lease_years, row.bad_cells) == (None, 25, 1)
-    assert store.master.read().count() == 1
+    assert store.master.read().count() == 2
     problems = store.whole("sheet_quarantine").read().select("row_no", "problem", "column", "cell")
     assert sorted(problems.collect()) == [
         (2, "unreadable_cell", "bedrooms", "3+1"),
-        (3, "no_code", None, None),
         (4, "header", None, None),
         (5, "repeated_code", None, None),
     ]
 
 
+def test_an_ordinary_csv_file_gives_back_the_cells_that_were_written(spark, tmp_path):
+    texts = ["", " ", "a\r\nb", "c\rd\n", "\uffff", '"', "\\", "7 "]
+    rows = [[text] * len(HEADERS) for text in texts] + [(texts * 3)[: len(HEADERS)]]
+    cells = read_sheet(spark, write_csv(tmp_path / "sheet.csv", [list(HEADERS.values()), *rows]))
+    assert sorted(cells.collect()) == [(row_no, *row) for row_no, row in enumerate(rows, 2)]
+
+
 @pytest.mark.parametrize("rows", [[], [[]], [list(HEADERS.values())]])
 def test_an_empty_sheet_gives_an_empty_typed_master(spark, tmp_path, rows):
     imported = import_sheet(spark, write_csv(tmp_path / "sheet.csv", rows), str(tmp_path / "store"))
