@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
+_BATCH_CHARACTERS = 8_000_000
+
 
 def first_captures(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Within each batch, keep one row per key: the one with the lowest ``capture_id``."""
@@ -17,11 +19,28 @@ def first_captures(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
 def replace_html(
     batches: Iterator[pa.RecordBatch], reader: Callable[[str], dict], texts: pa.StructType
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``html`` by the columns ``texts``, which ``reader`` cuts from it."""
+    """Replace the column ``html`` by the columns ``texts``, which ``reader`` cuts from it.
+
+    A page whose texts would not fit into a row gets nulls, and so rejects its listing.
+    """
     for batch in batches:
-        # A page that was cut off may end in the middle of a character.
-        pages = batch["html"].cast(pa.large_binary())
-        found = pa.array([reader(page.as_py().decode(errors="replace")) for page in pages], texts)
         kept = batch.drop_columns("html")
         names = kept.schema.names + [text.name for text in texts]
-        yield pa.record_batch(kept.columns + found.flatten(), names)
+        found, size = [], 0
+        for done, page in enumerate(batch["html"].cast(pa.large_binary()), 1):
+            try:
+                # A page that was cut off may end in the middle of a character.
+                found.append(reader(page.as_py().decode(errors="replace")))
+            except OverflowError:
+                found.append({})
+            size += _characters(found[-1])
+            if size >= _BATCH_CHARACTERS or done == len(batch):
+                columns = kept[done - len(found) : done].columns + pa.array(found, texts).flatten()
+                yield pa.record_batch(columns, names)
+                found, size = [], 0
+
+
+def _characters(texts: dict | list) -> int:
+    parts = texts.values() if isinstance(texts, dict) else texts
+    sizes = (len(part) if isinstance(part, str) else _characters(part) for part in parts if part)
+    return len(parts) + sum(sizes)

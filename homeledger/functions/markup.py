@@ -31,6 +31,11 @@ _CHILDLESS = frozenset(
 )
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
+# Nested matches repeat each other's text, so a small page can ask for any amount of it. A page may
+# yield this many characters and elements, and this many more for each of its own characters.
+_FREE_OUTPUT = 16_000_000
+_OUTPUT_PER_CHARACTER = 16
+
 # Pages of a site repeat the same short tags, so each is read once.
 _known_tags: dict[str, tuple] = {}
 
@@ -71,10 +76,12 @@ class _Page:
     """A page's tags and the texts between them. An element is the index of its opening tag.
 
     ``texts[i]`` comes just before tag ``i``, and element ``i`` ends at tag ``ends[i]``. An
-    unclosed element ends with its parent, and an end tag that closes nothing is ignored.
+    unclosed element ends with its parent, and an end tag that closes nothing is ignored. Asking for
+    more than a row can hold raises ``OverflowError``; no text is ever cut short.
     """
 
     def __init__(self, html: str):
+        self._allowance = _FREE_OUTPUT + _OUTPUT_PER_CHARACTER * len(html)
         self._pieces = _MARKUP.split(html)
         self.texts = [raw and _read_text(raw) for raw in self._pieces[::2]]
         self.tags = [_known_tags.get(tag) or _read_tag(tag) for tag in self._pieces[1::2]]
@@ -111,6 +118,7 @@ class _Page:
     def inside(self, parent: int, name: str | None = None) -> list[int]:
         """The elements within ``parent``, or only those called ``name``."""
         tags = self.tags
+        self._spend(self.ends[parent] - parent)
         return [
             index
             for index in range(parent + 1, self.ends[parent])
@@ -118,14 +126,15 @@ class _Page:
         ]
 
     def text(self, element: int) -> str:
-        return "".join(self.texts[element + 1 : self.ends[element] + 1])
+        return self._join(self.texts[element + 1 : self.ends[element] + 1])
 
     def source(self, element: int) -> str:
-        return "".join(self._pieces[2 * element + 1 : 2 * self.ends[element] + 1])
+        return self._join(self._pieces[2 * element + 1 : 2 * self.ends[element] + 1])
 
     def child_texts(self, parent: int) -> list[str]:
         """The text of each direct child node, text nodes and comments included."""
         found, index, end = [], parent + 1, self.ends[parent]
+        self._spend(end - parent)
         while index <= end:
             if self.texts[index]:
                 found.append(self.texts[index])
@@ -136,6 +145,16 @@ class _Page:
             index = self.ends[index] + 1
         return found
 
+    def _join(self, pieces: list[str]) -> str:
+        text = "".join(pieces)
+        self._spend(len(pieces) + len(text))
+        return text
+
+    def _spend(self, amount: int) -> None:
+        self._allowance -= amount
+        if self._allowance < 0:
+            raise OverflowError("The texts of this page do not fit into a row")
+
 
 def detail_texts(html: str) -> dict:
     """The texts of a listing's page that the field rules read."""

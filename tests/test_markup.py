@@ -93,3 +93,15 @@ def test_broken_bytes_and_endless_entities_do_not_fail_the_job(spark):
     cut_off = captures.withColumn("html", F.expr("html || string(X'C3')"))
     (row,) = extract_fragments(cut_off).collect()
     assert (row.title, row.code) == ("\ufffdcaf\ufffd", "caf\ufffd")
+
+
+def test_a_page_of_nested_matches_is_rejected_and_its_neighbours_are_whole(spark):
+    nested = '<div class="flexbox-wrap"><p class="available">text'
+    pages = ["<b class=name>" + "x" * 9_000_000, nested * 4_000, f"<b class=name>y</b>{nested * 2}"]
+    rows = [{"capture_id": n, "currency": "USD", "html": html} for n, html in enumerate(pages)]
+    found = extract_fragments(frame(spark, "captures", rows).coalesce(1)).orderBy("capture_id")
+    assert found.select(F.length("title"), "facilities").collect() == [
+        (9_000_000, []),
+        (None, None),
+        (1, ["texttext", "text", "text"]),
+    ]
