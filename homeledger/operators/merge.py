@@ -33,7 +33,7 @@ def stamp(timed_records: DataFrame) -> DataFrame:
 def fold_by_code(stamped: DataFrame) -> DataFrame:
     """Per code, the origins of its earliest sighting and the rest, with ``run_id``, of its latest.
 
-    Repeated and reordered rows do not change the result, so this also runs on a stream.
+    Repeated and reordered rows do not change the result.
     """
     latest = [name for name in RECORD_FIELDS if name != "code"]
     newest_run_first = F.struct(F.bitwise_not("run_id"), *CRAWL_ORDER)

@@ -1,19 +1,24 @@
-"""Streams over parsed records."""
+"""Streams over parsed records, which usually arrive before their run is announced."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
+from homeledger.operators.grouping import first_per_key
 from homeledger.operators.merge import delist_absent, fold_by_code, stamp
-from homeledger.operators.runs import Calendar
-from homeledger.schemas import struct
+from homeledger.operators.runs import Calendar, in_runs, run_ids_of
+from homeledger.schemas import CRAWL_ORDER, TABLES, struct
+from homeledger.sources.files import Location
 from homeledger.sources.scratch import materialize
 from homeledger.sources.store import Store
-from homeledger.sources.tables import read_table, stream_table
+from homeledger.sources.tables import literal_table, read_table, stream_table
 from homeledger.sources.versioned import KeyedTable
-from homeledger.streaming.drain import drain, drain_into
+from homeledger.streaming.drain import drain
 
 _WATCHED = ["code", "payment_period_usd"]
+_PRICE = ["listed", "last_price_usd", "payment_period_usd"]
 _PEAKS = struct(code=StringType(), payment_period_usd=StringType(), peak=LongType())
 _ALERTS = struct(
     code=StringType(),
@@ -25,6 +30,39 @@ _ALERTS = struct(
 )
 
 
+class _Sightings(KeyedTable):
+    """Each code's extreme sightings. An upsert can only widen them, so it may be repeated."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["code"])
+
+    def _fold(self, newest_first: list[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, newest_first)
+        return _extremes(rows) if newest_first[1:] else rows
+
+
+class _WaitingRoom:
+    """The records of runs that were not announced when they arrived, in one folder per run."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._records, self._released = spark, f"{path}/records", f"{path}/released"
+
+    def add(self, records: DataFrame) -> None:
+        records.write.mode("append").partitionBy("run_id").parquet(self._records)
+
+    def run_ids(self) -> list[int]:
+        parked, released = (Location(self._spark, p).names() for p in (self._records, self._released))
+        folders = {name for name in parked if name.startswith("run_id=")}.difference(released)
+        return [int(name.removeprefix("run_id=")) for name in folders]
+
+    def read(self, run_ids: list[int]) -> DataFrame:
+        return read_table(self._spark, "listings", self._records).where(in_runs(run_ids))
+
+    def release(self, run_ids: list[int]) -> None:
+        for run_id in run_ids:
+            Location(self._spark, f"{self._released}/run_id={run_id}").create("")
+
+
 def stream_master(
     spark: SparkSession,
     listings_path: str,
@@ -35,19 +73,30 @@ def stream_master(
 ) -> DataFrame:
     """Keep a master from records that arrive late, repeated and out of order.
 
-    The state is each code's earliest and latest sighting, and a batch writes only the codes that it
-    touches. Whether a code has vanished is decided on reading, so a new run rewrites nothing else.
-    Records of runs that the manifest does not name when the job starts are ignored.
+    The table holds each code's earliest and latest sighting, and a batch writes only the codes that
+    it touches. Whether a code has vanished is decided on reading, so a new run rewrites nothing
+    else. Records of unannounced runs wait, and count from the first call after their announcement.
     """
-    manifest = read_table(spark, "crawl_runs", crawl_runs_path)
+    table, waiting = _Sightings(spark, table_path), _WaitingRoom(spark, f"{table_path}/waiting")
+    calendar = _announced(spark, crawl_runs_path)
+
+    def receive(records: DataFrame, _batch_id: int) -> None:
+        waiting.add(records.where(~in_runs(calendar.finished)))
+        table.upsert(_extremes(calendar.attach(records)))
+
     records = stream_table(spark, "listings", listings_path, files_per_batch)
-    folded = fold_by_code(stamp(Calendar.of(manifest, manifest).attach(records)))
-    return _as_master(drain_into(folded, KeyedTable(spark, table_path, ["code"]), progress_path))
+    drain(spark, records.writeStream.foreachBatch(receive), progress_path)
+    if due := [run_id for run_id in waiting.run_ids() if run_id in calendar.times]:
+        table.upsert(_extremes(calendar.attach(waiting.read(due))))
+        waiting.release(due)
+    return read_streamed_master(spark, table_path)
 
 
 def read_streamed_master(spark: SparkSession, table_path: str) -> DataFrame:
     """The master that ``stream_master`` keeps, for readers that do not run the stream."""
-    return _as_master(KeyedTable(spark, table_path, ["code"]).read())
+    no_sightings = Calendar({}).attach(literal_table(spark, [], TABLES["listings"]))
+    sightings = _Sightings(spark, table_path).read_or_empty(no_sightings.schema)
+    return delist_absent(fold_by_code(stamp(sightings)), sightings.agg(F.max("run_id")).first()[0])
 
 
 def stream_price_alerts(
@@ -60,37 +109,62 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Alert when a price has fallen a tenth from its peak since the last alert.
 
-    Runs must arrive whole and in order. Alerts are replaced by run, and the peaks are published
-    after them with the last run that they include, so a repeated batch raises no alert twice.
+    Runs must arrive whole. Their prices are kept by run, and count once the run is announced. If
+    that happens after a later run was judged, the alerts from there on are worked out again.
     The peaks are a table because a stateful operator would get all cards of a code in one task.
     """
     store = Store(spark, store_path)
-    peaks, alerts = store.whole("peak_prices"), store.by_run("price_alerts")
+    prices = store.by_run("prices")
 
-    def watch(records: DataFrame, _batch_id: int) -> None:
-        calendar = Calendar.of(records, read_table(spark, "crawl_runs", crawl_runs_path))
-        watched_run_id = peaks.last_run_id()
-        due = [run for run in calendar.finished if watched_run_id is None or run > watched_run_id]
-        if due:
-            traces = materialize(_trace(peaks.read_or_empty(_PEAKS), records, calendar.only(due)))
-            alerts.replace(traces.select(F.inline("alerts")), due)
-            peaks.publish(traces.select(_PEAKS.names), run_id=due[-1])
+    def receive(records: DataFrame, _batch_id: int) -> None:
+        arrived = run_ids_of(records)
+        if new := sorted(set(arrived).difference(prices.filled(arrived))):
+            cards = records.where(in_runs(new))
+            prices.replace(first_per_key(cards, ["run_id", "code"], CRAWL_ORDER, _PRICE), new)
+            _raise_alerts(store, _announced(spark, crawl_runs_path))
 
     records = stream_table(spark, "listings", listings_path, files_per_batch)
-    drain(spark, records.writeStream.foreachBatch(watch), progress_path)
-    return alerts.read_or_empty(_ALERTS)
+    drain(spark, records.writeStream.foreachBatch(receive), progress_path)
+    _raise_alerts(store, _announced(spark, crawl_runs_path))
+    return store.by_run("price_alerts").read_or_empty(_ALERTS)
 
 
-def _as_master(stored: DataFrame) -> DataFrame:
-    return delist_absent(stored, stored.agg(F.max("run_id")).first()[0])
+def _announced(spark: SparkSession, crawl_runs_path: str) -> Calendar:
+    manifest = read_table(spark, "crawl_runs", crawl_runs_path)
+    return Calendar.of(manifest, manifest)
+
+
+def _extremes(records: DataFrame) -> DataFrame:
+    """Each code's first record in its earliest run, and in its latest if that is another."""
+    record = F.struct(*sorted({*TABLES["listings"].names, "run_ts"} - {"code"}))
+    runs = F.col("run_id"), F.bitwise_not("run_id")
+    ends = F.array(*[F.min_by(record, F.struct(run, *CRAWL_ORDER)) for run in runs])
+    both = records.groupBy("code").agg(F.array_distinct(ends).alias("ends"))
+    return both.select("code", F.inline("ends"))
 
 
-def _trace(peaks: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
+def _raise_alerts(store: Store, calendar: Calendar) -> None:
+    """Judge the announced runs that follow the newest peaks which left none of them out.
+
+    Alerts are replaced by run before the peaks are published, so a repeat raises none twice.
+    """
+    prices, peaks = store.by_run("prices"), store.whole("peak_prices")
+    runs, done, start = prices.filled(calendar.finished), 0, literal_table(store.spark, [], _PEAKS)
+    for version in peaks.history():
+        if version.notes["n_runs"] == sum(run_id <= version.notes["run_id"] for run_id in runs):
+            done, start = version.notes["n_runs"], peaks.read(version)
+            break
+    if due := runs[done:]:
+        traces = materialize(_trace(start, calendar.attach(prices.read(due))))
+        store.by_run("price_alerts").replace(traces.select(F.inline("alerts")), due)
+        peaks.publish(traces.select(_PEAKS.names), run_id=due[-1], n_runs=len(runs))
+
+
+def _trace(peaks: DataFrame, sightings: DataFrame) -> DataFrame:
     """Carry each peak through the runs' prices, at most one per run, noting the ``alerts``."""
     sighting = F.struct("run_id", "run_ts", F.col("last_price_usd").alias("price"))
     prices = (
-        calendar.sightings(records, "listed", "last_price_usd", "payment_period_usd")
-        .where("listed = 'Listed' AND last_price_usd > 0")
+        sightings.where("listed = 'Listed' AND last_price_usd > 0")
         .groupBy(*_WATCHED)
         .agg(F.sort_array(F.collect_list(sighting)).alias("seen"))
     )
