@@ -12,11 +12,12 @@ from pyspark.sql.types import ArrayType, StringType
 from homeledger.functions import fields, markup, urls
 from homeledger.functions.prices import amount
 from homeledger.functions.text import before, decimal, integer, strip
+from homeledger.operators.bloom import BloomFilter
 from homeledger.operators.joins import lookup_join
 from homeledger.operators.pages import detail_texts, read_pages
 from homeledger.operators.records import check_pairs
 from homeledger.schemas import struct
-from homeledger.sources.scratch import materialize, stage
+from homeledger.sources.scratch import materialize
 
 _SLOTS = struct(slots=ArrayType(struct(selector=StringType(), items=ArrayType(StringType()))))
 _RULE = ["host", "category", "field"]
@@ -56,26 +57,34 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
     learned from pages that parsed and the ``new_`` one is proposed. ``n_lost`` counts the addresses
     that lost the field and ``n_recovered`` those where the proposal finds it again. The ``verdict``
     is ``moved`` for a proposal to adopt, ``unclear`` for one with too little support, and ``gone``
-    where the value is not on the pages at all, as on error pages.
+    where the value is not on the pages at all. A page has lost a field only if it is from a later
+    run than the last one that parsed. Pages that show nothing of their listing take no part; they
+    are counted in a row without a field, whose verdict is ``error_page``.
     """
-    losses, small = stage(_losses(_judged_pages(links, captures)))
-    page = ["host", "category", "side", "lost"]
+    losses = materialize(_losses(_judged_pages(links, captures)))
     studied = losses.selectExpr("*", "stack(2, 'old', good, 'new', bad) AS (side, capture_id)")
-    pages = captures.where("currency = 'IDR'").select("capture_id", "html")
-    pages = lookup_join(pages, studied, ["capture_id"], small=small, row_id=[])
+    pages = BloomFilter(studied.select("capture_id")).passed(captures.where("currency = 'IDR'"))
+    slotted = read_pages(pages, [], markup.text_slots, _SLOTS).join(studied, "capture_id")
     readings = [
         F.when(F.col("field") == name, read(F.col("text")).cast("string"))
         for name, read in _READERS.items()
     ]
-    votes = (
-        _lines(read_pages(pages, page, markup.text_slots, _SLOTS), ["capture_id", *page])
+    finds = materialize(
+        _lines(slotted, ["capture_id", "host", "category", "side", "lost"])
         .select("*", F.inline("lost"))
         .where(F.col("value") == F.coalesce(*readings))
-        .groupBy(*_RULE, "side", *_POSITION)
-        .agg(F.count_distinct("capture_id").alias("votes"), F.min("extent").alias("extent"))
+        .select("capture_id", *_RULE, "side", *_POSITION, "extent")
+    )
+    votes = finds.groupBy(*_RULE, "side", *_POSITION).agg(
+        F.count_distinct("capture_id").alias("votes"), F.min("extent").alias("extent")
     )
     favourites = votes.groupBy(*_RULE).agg(_favourite("old"), _favourite("new"))
-    lost = losses.select("host", "category", F.inline("lost")).groupBy(*_RULE).count()
+    lost = (
+        losses.join(finds.selectExpr("capture_id AS bad", "true AS found").distinct(), "bad", "left")
+        .selectExpr("*", "explode_outer(if(found OR partly_intact, lost.field, NULL)) AS field")
+        .groupBy(*_RULE)
+        .count()
+    )
     verdict = f"""
         CASE WHEN new IS NULL THEN 'gone'
              WHEN new.votes >= greatest({_FEWEST_VOTES}, {_SMALLEST_SHARE} * count) THEN 'moved'
@@ -121,21 +130,28 @@ def _judged_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def _losses(judged: DataFrame) -> DataFrame:
-    """Per address, its latest ``good`` and ``bad`` capture and the values ``lost`` between them."""
-    page, recency = F.struct("capture_id", "values"), F.struct("run_id", "capture_id")
+    """Per address whose ``bad`` capture follows its latest ``good`` one, the values ``lost``."""
+    page, recency = F.struct("run_id", "capture_id", "values"), F.struct("run_id", "capture_id")
     latest = judged.groupBy("url", "category").agg(
         F.max_by(page, F.when(F.col("parsed"), recency)).alias("good"),
         F.max_by(page, F.when(~F.col("parsed"), recency)).alias("bad"),
     )
     # A fallback is not on the page, and a value that an intact field shares would point to that.
-    lost = """filter(
-        array_except(good.values, bad.values),
-        known -> known.value NOT IN ('', '0', '0.0', 'Unknown')
-            AND array_position(array_intersect(good.values, bad.values).value, known.value) = 0)"""
+    shown = "filter(good.values, known -> known.value NOT IN ('', '0', '0.0', 'Unknown'))"
+    lost = f"filter({shown}, known -> array_position(intact.value, known.value) = 0)"
     return (
-        latest.select("*", urls.host().alias("host"), F.expr(lost).alias("lost"))
+        latest.where("bad.run_id > good.run_id")
+        .withColumn("intact", F.expr(f"array_intersect({shown}, bad.values)"))
+        .select("*", urls.host().alias("host"), F.expr(lost).alias("lost"))
         .where("array_size(lost) > 0")
-        .selectExpr("host", "category", "good.capture_id AS good", "bad.capture_id AS bad", "lost")
+        .selectExpr(
+            "host",
+            "category",
+            "good.capture_id AS good",
+            "bad.capture_id AS bad",
+            "lost",
+            "array_size(intact) > 0 AS partly_intact",
+        )
     )
 
 

@@ -1,7 +1,7 @@
 """Sketches against exact counts, and models against direct solutions or held-out rows."""
 
 import math
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from statistics import median
 
@@ -16,6 +16,7 @@ from homeledger.operators.runs import Calendar
 from homeledger.plans.summaries import count_codes
 from homeledger.queries import crawl, market, models
 from homeledger.queries.inputs import listings_with_calendar
+from homeledger.schemas import CARD_KEY
 from homeledger.sources.tables import load
 from tests.support import site
 from tests.support.frames import assert_same_rows, frame, read_rows, rows_of, write_file
@@ -44,6 +45,31 @@ def test_running_code_counts_need_only_the_stored_sketches_of_old_runs(spark, tm
     assert [*counts[2][2:], *counts[3][2:]] == pytest.approx([60e3, 60e3, 50e3, 90e3], rel=0.05)
 
 
+def test_the_sketch_queries_agree_with_exact_counts_and_ranks(spark, folders):
+    listings, codes, prices = read_rows(folders["sample"], "listings"), defaultdict(set), {}
+    for row in listings:
+        codes[row["location"], row["run_id"]].add(row["code"])
+    counted = market.approx_distinct_codes(spark, folders["sample"]).collect()
+    assert sorted(row[:2] for row in counted) == sorted(codes)
+    for place, run_id, *counts in counted:
+        so_far = set().union(*(own for (p, run), own in codes.items() if p == place and run <= run_id))
+        assert counts == pytest.approx([len(codes[place, run_id]), len(so_far)], rel=0.05)
+
+    finished = {row["run_id"] for row in read_rows(folders["sample"], "crawl_runs")}
+    last_first = sorted(listings, key=lambda row: [row[name] for name in CARD_KEY], reverse=True)
+    for row in {(row["run_id"], row["code"]): row for row in last_first}.values():
+        if row["run_id"] in finished and row["last_price_usd"] > 0:
+            group = row["run_id"], row["property_type"], row["payment_period_usd"]
+            insort(prices.setdefault(group, []), row["last_price_usd"])
+    quantiles = market.approx_price_quantiles(spark, folders["sample"]).collect()
+    assert {row[:3] for row in quantiles} == prices.keys()
+    for row in quantiles:
+        group = prices[row[:3]]
+        assert row.n_listings == len(group)
+        assert bisect_right(group, row.price_usd) >= (row.percent - 1) / 100 * len(group)
+        assert bisect_left(group, row.price_usd) <= (row.percent + 1) / 100 * len(group)
+
+
 def test_price_percentiles_are_real_prices_within_one_point_of_their_rank(spark):
     listings = spark.sql("""
         SELECT 1L run_id, 0L start_ord, 1 page_no, int(id) link_pos, string(id) code,
@@ -222,6 +248,17 @@ def test_rules_are_repaired_after_a_redesign(spark, tmp_path):
     ]
 
 
+def test_mended_pages_propose_nothing_and_error_pages_are_set_apart(spark, tmp_path):
+    def retired(code: str, price_text: str) -> str:
+        return site.detail_page(code, price_text).replace('class="code"', 'class="retired"')
+
+    prices = {f"V{number}": 1_000 * number for number in range(1, 6)}
+    crawler = site.Crawler().crawl(1, prices, page=retired).crawl(2, prices)
+    crawler.crawl(3, {"V1": 1_000}, page=lambda code, price: "<h1>Busy</h1>").write(tmp_path)
+    repairs = models.repair_extraction_rules(spark, str(tmp_path))
+    assert repairs.select("field", "verdict", "n_lost").collect() == [(None, "error_page", 1)]
+
+
 def test_only_the_redesigned_site_gets_repairs_among_ordinary_failures(spark, folders):
     redesign = """if(run_id = 131 AND startswith(url, 'https://homes1.'),
         replace(replace(html, 'colswidth20', 'fact'), 'regular-price', 'asking'), html)"""
