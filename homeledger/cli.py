@@ -10,7 +10,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.plans import archive, ingest, refresh, scrape, sheets, summaries, upkeep
+from homeledger.plans import archive, compact, ingest, refresh, scrape, sheets, summaries, upkeep
 from homeledger.queries.catalog import all_queries
 from homeledger.session import build_session
 from homeledger.streaming import captures, listings, runs
@@ -32,6 +32,7 @@ def run_query(
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest": ingest.ingest_captures,
+    "compact": compact.compact_page_store,
     "scrape": scrape.scrape,
     "reparse": scrape.reparse,
     "recheck": scrape.recheck,

@@ -14,7 +14,6 @@ from homeledger.operators.numbering import number_rows
 _AXES = {"price": "last_price_usd", "building": "building_size_sqm", "land": "land_size_are"}
 # The search ends when no more than this share of the villas would change segment.
 _SETTLED = 0.02
-_MOST_PASSES = 100
 _SAME_POINT = 1e-9
 
 Point = tuple[float, ...]
@@ -51,7 +50,8 @@ def _cluster(
     means, _ = _regroup(points, bands, bands)
     segment = _nearest(list(means.values()))
     means, _ = _regroup(points, segment, bands)
-    for _ in range(_MOST_PASSES):
+    # Every pass that moves a villa lowers the sum of squares, so this ends.
+    while True:
         centres = list(means.values())
         if len(centres) < count:
             centres += _farthest_point(points, centres)

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions import urls
-from homeledger.operators.joins import lookup_join, prefilter
+from homeledger.operators.bloom import BloomFilter
+from homeledger.operators.joins import lookup_join
 from homeledger.operators.pages import index_pages, is_regular_attempt
 from homeledger.operators.runs import in_runs
 from homeledger.schemas import CARD_KEY, CURRENCIES, LAST_ATTEMPT
@@ -24,8 +25,7 @@ def route_categories(start_urls: DataFrame) -> DataFrame:
 
 def start_pages(start_urls: DataFrame, captures: DataFrame) -> DataFrame:
     """``index_pages`` of the start URLs alone, for jobs that need only the page counts."""
-    addresses = stage(start_urls.selectExpr("start_url AS url"))
-    return index_pages(prefilter(captures, addresses, ["url"]))
+    return index_pages(BloomFilter(start_urls.selectExpr("start_url AS url")).passed(captures))
 
 
 def last_page_numbers(start_urls: DataFrame, pages: DataFrame, run_ids: list[int]) -> DataFrame:
@@ -82,16 +82,53 @@ class Walk:
 
     def gaps(self) -> DataFrame:
         """The places where listings may have been missed. A complete run has none."""
-        uncounted = self.last_pages.frame.where("last_page IS NULL").selectExpr(
-            "run_id", "start_ord", "0 AS page_no", "start_url AS url", "'pagination' AS gap"
-        )
         gap = F.when(F.isnull("hrefs"), "index_page").when(F.exists("hrefs", F.isnull), "card_link")
         unread = (
             page_frontier(self.last_pages.frame, self.include_last_page)
             .join(self.pages, _PAGE_KEY, "left")
             .select("run_id", "start_ord", "page_no", "url", gap.alias("gap"))
         )
-        return uncounted.unionByName(unread.where("gap IS NOT NULL"))
+        return self._uncounted().unionByName(unread.where("gap IS NOT NULL"))
+
+    def gap_ranges(self) -> DataFrame:
+        """The ``gaps`` with each stretch of unread pages as one row, from its first, of ``n_pages``.
+
+        A category opens a stretch and each page that was read interrupts it, so the work follows
+        the captured pages and not the page count that a site claims.
+        """
+        category, final_page = ["run_id", "start_ord", "start_url"], _final_page(self.include_last_page)
+        read = self._captured(F.col("page_no") <= final_page).where("hrefs IS NOT NULL")
+        owed = self.last_pages.frame.withColumn("final", final_page).where("final >= 1")
+        following = F.lead("page_no").over(Window.partitionBy(*category).orderBy("page_no"))
+        unread = (
+            owed.selectExpr(*category, "stack(2, 1L, 1, final + 1, -1) AS (page_no, step)")
+            .union(read.selectExpr(*category, "stack(2, page_no + 0L, -1, page_no + 1L, 1)"))
+            .groupBy(*category, "page_no")
+            .agg(F.sum("step").alias("step"))
+            .where("step <> 0")
+            .withColumn("n_pages", following - F.col("page_no"))
+            .where("step > 0")
+            .selectExpr(*category, "int(page_no) AS page_no", "'index_page' AS gap", "n_pages")
+        )
+        linkless = read.where(F.exists("hrefs", F.isnull))
+        return (
+            unread.union(linkless.selectExpr(*category, "page_no", "'card_link'", "1L"))
+            .select(*category[:2], "page_no", urls.index_page_url().alias("url"), "gap", "n_pages")
+            .union(self._uncounted().selectExpr("*", "1L"))
+        )
+
+    def chosen_captures(self) -> DataFrame:
+        """Each capture that supplies a page count or an index page, the last one included."""
+        counted = self.last_pages.frame.selectExpr("run_id", "start_url AS url")
+        starts = self.pages.join(counted, _PAGE_KEY, "left_semi")
+        indexes = self._captured(F.expr("page_no <= last_page"))
+        return (
+            starts.selectExpr("last_page_from AS capture_id", "true AS counts")
+            .union(indexes.selectExpr("hrefs_from", "false"))
+            .dropna()
+            .groupBy("capture_id")
+            .agg(F.expr("if(bool_or(counts), 'start', 'index') AS kind"))
+        )
 
     def last_page_losses(self) -> DataFrame:
         """Links that are only on a category's last page, which the crawler does not visit."""
@@ -127,18 +164,23 @@ class Walk:
             .select("run_id", "kind", "url", "next_attempt")
         )
 
-    def _cards(self, wanted_pages: Column) -> DataFrame:
-        """The cards of some index pages. One without a link gives no row but keeps its position.
+    def _uncounted(self) -> DataFrame:
+        return self.last_pages.frame.where("last_page IS NULL").selectExpr(
+            "run_id", "start_ord", "0 AS page_no", "start_url AS url", "'pagination' AS gap"
+        )
 
-        This starts from the captured pages, so an absurd page count costs nothing here.
-        """
+    def _captured(self, wanted_pages: Column) -> DataFrame:
+        """Some captured index pages with their category. An absurd page count costs nothing here."""
         captured = self.pages.drop("last_page").withColumns(urls.index_page_parts())
-        last_pages, small = self.last_pages
+        (last_pages, small), category = self.last_pages, ["run_id", "start_url"]
+        placed = lookup_join(captured, last_pages, category, small=small, row_id=["page_no"])
+        return placed.where(wanted_pages)
+
+    def _cards(self, wanted_pages: Column) -> DataFrame:
+        """The cards of some index pages. One without a link gives no row but keeps its position."""
         cards = F.posexplode("hrefs").alias("link_pos", "url")
-        category = ["run_id", "start_url"]
         return (
-            lookup_join(captured, last_pages, category, small=small, row_id=["page_no"])
-            .where(wanted_pages)
+            self._captured(wanted_pages)
             .select("run_id", "start_ord", "start_url", "page_no", cards)
             .where("url IS NOT NULL")
         )

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from homeledger.functions import batches, markup, urls
 from homeledger.functions.batches import first_captures, replace_html
 from homeledger.functions.text import integer
+from homeledger.operators.bloom import BloomFilter
 from homeledger.operators.grouping import first_per_key
 from homeledger.schemas import CURRENCIES, LAST_ATTEMPT, PAGE_TEXTS, struct
 
@@ -57,24 +58,18 @@ def once_per_capture(captures: DataFrame) -> DataFrame:
     return thinned.dropDuplicates(key)
 
 
-def use_all_cores(captures: DataFrame) -> DataFrame:
-    """Deal the pages out anew if they sit in so few input splits that most cores would idle.
-
-    HTML compresses so well that a modest crawl fits into a few splits. A crawl with more splits
-    than there are cores is never shuffled.
-    """
-    if captures.isStreaming:
-        return captures
-    cores = captures.sparkSession.sparkContext.defaultParallelism
-    splits = [rows for _, rows in captures.groupBy(F.spark_partition_id()).count().take(cores + 1)]
-    if 0 < len(splits) <= cores and max(splits) > 2 * sum(splits) / cores:
-        return captures.repartition(cores)
-    return captures
+def each_once(captures: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """One row per capture that is not in ``unwanted``. Only the pages in doubt are shuffled."""
+    key = ["capture_id"]
+    repeated = captures.groupBy(key).count().where("count > 1").select(key)
+    doubtful = BloomFilter(repeated.union(unwanted.select(key)))
+    settled = doubtful.passed(captures).dropDuplicates(key).join(unwanted, key, "left_anti")
+    return doubtful.failed(captures).unionByName(settled)
 
 
 def detail_texts(captures: DataFrame, once_per: Sequence[str] = ("capture_id",)) -> DataFrame:
     """The raw texts of the detail pages; a capture that was stored twice may come twice."""
-    pages = use_all_cores(captures.where(F.col("currency").isin(CURRENCIES)))
+    pages = captures.where(F.col("currency").isin(CURRENCIES))
     return read_pages(pages, FETCH_COLUMNS, markup.detail_texts, PAGE_TEXTS, once_per)
 
 
@@ -87,12 +82,14 @@ def index_pages(captures: DataFrame) -> DataFrame:
     """Per run and address, the ``last_page`` and the cards' ``hrefs`` that the page shows.
 
     Each comes from the earliest capture in which it is readable, so a retry mends a failed fetch.
+    ``last_page_from`` and ``hrefs_from`` name those captures.
     """
     pages = captures.where("currency IS NULL")
     texts = read_pages(pages, ["run_id", "url", "attempt"], markup.index_texts, _INDEX_TEXTS)
     earliest = [
-        F.min_by(name, F.when(F.isnotnull(name), F.struct("attempt", "capture_id"))).alias(name)
+        F.min_by(value, F.when(F.isnotnull(name), F.struct("attempt", "capture_id"))).alias(alias)
         for name in ("last_page", "hrefs")
+        for value, alias in ((name, name), ("capture_id", f"{name}_from"))
     ]
     numbered = texts.withColumn("last_page", integer("last_page_label"))
     return numbered.groupBy("run_id", "url").agg(*earliest)
@@ -115,7 +112,7 @@ def redirect_status(captures: DataFrame) -> DataFrame:
 
 def layouts(captures: DataFrame) -> DataFrame:
     """Once per IDR page, its ``layout``: its class tokens, sorted and joined by spaces."""
-    pages = use_all_cores(captures.where("currency = 'IDR'"))
+    pages = captures.where("currency = 'IDR'")
     tokens = read_pages(pages, ["run_id"], markup.class_tokens, _CLASS_TOKENS)
     layout = F.array_join(F.sort_array("class_tokens"), " ")
     return tokens.select("capture_id", "run_id", layout.alias("layout")).distinct()

@@ -15,8 +15,9 @@ from homeledger.operators.grouping import first_per_key
 from homeledger.schemas import CRAWL_ORDER, struct
 from homeledger.sources.tables import literal_table
 
-# More than ten years of hourly crawls.
-MAX_CALENDAR_ENTRIES = 100_000
+# The setting that bounds the runs and backups. Its default is over ten years of hourly crawls.
+CALENDAR_LIMIT = "spark.homeledger.maxCalendarEntries"
+_DEFAULT_LIMIT = "100000"
 
 _CALENDAR = struct(
     run_id=LongType(),
@@ -29,9 +30,10 @@ _CALENDAR = struct(
 
 def calendar_entries(frame: DataFrame) -> list[Row]:
     """The sorted rows of a table that has one row per run or backup."""
-    rows = frame.take(MAX_CALENDAR_ENTRIES + 1)
-    if len(rows) > MAX_CALENDAR_ENTRIES:
-        raise ValueError(f"{frame.columns[0]} has more than {MAX_CALENDAR_ENTRIES} values")
+    limit = int(frame.sparkSession.conf.get(CALENDAR_LIMIT, _DEFAULT_LIMIT))
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"{frame.columns[0]} has more than {limit} values; see {CALENDAR_LIMIT}")
     return sorted(rows)
 
 

@@ -1,20 +1,22 @@
 """The job that loads the crawler's deliveries into the page store.
 
-The store is plain Parquet that only grows. ``shelf=pages`` is the captures table for the other
-jobs and ``shelf=quarantine`` holds the unusable rows; both have one folder per run.
+The store is plain Parquet that only grows. ``shelf=pages`` holds the usable captures and
+``shelf=quarantine`` the others; both have one folder per run. The other jobs take the store's path
+as their captures. Announce a run only after its last load, since a load shows file by file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
-from homeledger.operators.pages import is_regular_attempt
+from homeledger.operators.pages import each_once, is_regular_attempt
 from homeledger.operators.runs import in_runs, run_ids_of
 from homeledger.schemas import CURRENCIES, TABLES, struct
 from homeledger.sources.files import Location
 from homeledger.sources.tables import read_table
 
-_STORED = StructType([*TABLES["captures"], *struct(status=StringType(), shelf=StringType())])
+_ADDED = struct(html_bytes=LongType(), status=StringType(), shelf=StringType())
+_STORED = StructType([*TABLES["captures"], *_ADDED])
 _LATE = "stored_at - fetched_at > INTERVAL 600 SECONDS"
 
 
@@ -31,7 +33,7 @@ def capture_status() -> Column:
 
 
 def read_page_store(spark: SparkSession, page_store_path: str) -> DataFrame:
-    """Every capture that was loaded, with its status and shelf."""
+    """Every capture that was loaded, with its size, status and shelf."""
     return spark.read.schema(_STORED).parquet(page_store_path)
 
 
@@ -42,13 +44,13 @@ def ingest_captures(spark: SparkSession, delivery_path: str, page_store_path: st
     """
     delivery = read_table(spark, "captures", delivery_path)
     delivered_runs = in_runs(run_ids_of(delivery))
-    # Both steps partition by capture_id, so the pages are shuffled once.
-    fresh = delivery.dropDuplicates(["capture_id"])
+    loaded = delivery.limit(0)
     if Location(spark, page_store_path).exists():
         loaded = read_page_store(spark, page_store_path).where(delivered_runs)
-        fresh = fresh.join(loaded.select("capture_id"), "capture_id", "left_anti")
     (
-        fresh.withColumn("status", capture_status())
+        each_once(delivery, loaded)
+        .withColumn("html_bytes", F.expr("coalesce(octet_length(html), 0L)"))
+        .withColumn("status", capture_status())
         .withColumn("shelf", F.expr("if(status IN ('index', 'detail'), 'pages', 'quarantine')"))
         # Keeping index and detail pages apart lets a scan for one kind skip the other.
         .sortWithinPartitions("shelf", "run_id", "status")
@@ -60,6 +62,6 @@ def ingest_captures(spark: SparkSession, delivery_path: str, page_store_path: st
     return stored.groupBy("run_id", "status").agg(
         F.count("*").alias("n_captures"),
         F.count_distinct("url").alias("n_urls"),
-        F.expr("coalesce(sum(octet_length(html)), 0)").alias("html_bytes"),
+        F.sum("html_bytes").alias("html_bytes"),
         F.count_if(F.expr(_LATE)).alias("n_late"),
     )

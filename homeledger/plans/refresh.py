@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.operators.merge import merge_runs
 from homeledger.operators.runs import Calendar
-from homeledger.operators.sheet import as_cells, import_cells, newest_first
+from homeledger.operators.sheet import as_cells, import_cells, import_problems, newest_first
 from homeledger.plans.scrape import CrawlPaths, Scraper
 from homeledger.schemas import MASTER, TABLES
+from homeledger.sources.scratch import materialize
 from homeledger.sources.sheets import SheetTable, read_sheet
-from homeledger.sources.store import Store
+from homeledger.sources.store import Progress, Store
 from homeledger.sources.tables import literal_table
 
 
@@ -32,7 +33,7 @@ def refresh_master(
     store = Store(spark, store_path)
     previous = store.master.previous(seed_path)
     scraper = Scraper(spark, crawl, store, include_last_page)
-    batch = _complete_batch(scraper, crawl, run_id, store.master.last_run_id(), "refresh_master")
+    batch = _complete_batch(scraper, crawl, run_id, store.master.progress(), "refresh_master")
     if batch is None:
         return previous
     records, run = batch
@@ -51,18 +52,19 @@ def refresh_sheet(
 ) -> DataFrame:
     """Merge one run into the published sheet, for teams that keep the master as a spreadsheet.
 
-    Until a sheet has been published, the one at ``seed_path`` stands in. Rejects and the reasons
-    for leaving the sheet untouched go to the store.
+    Until a sheet has been published, the one at ``seed_path`` stands in. The store gets the
+    rejects, the rows and cells that the new sheet leaves out, or the reason for leaving it as it is.
     """
     sheet = SheetTable(spark, sheet_path)
     source = sheet_path if sheet.current() else seed_path
     cells = read_sheet(spark, source) if source else literal_table(spark, [], TABLES["sheet_rows"])
-    previous = import_cells(cells)
+    previous = materialize(import_cells(cells))
     scraper = Scraper(spark, crawl, Store(spark, store_path), include_last_page)
-    batch = _complete_batch(scraper, crawl, run_id, sheet.last_run_id(), "refresh_sheet")
+    batch = _complete_batch(scraper, crawl, run_id, Progress(sheet.last_run_id()), "refresh_sheet")
     if batch is None:
         return as_cells(newest_first(previous))
     records, run = batch
+    scraper.store.whole("sheet_quarantine").publish(import_problems(cells, previous))
     rows = as_cells(newest_first(merge_runs(previous, records, run)))
     sheet.publish(rows, run_id=run.finished[0])
     return rows
@@ -76,7 +78,7 @@ def rebuild_master(
     Without such a run nothing is published.
     """
     store = Store(spark, store_path)
-    scraper = Scraper(spark, crawl, store, include_last_page)
+    scraper = Scraper(spark, crawl, store, include_last_page, afresh=True)
     calendar = scraper.calendar(crawl.crawl_runs)
     records, unfit = scraper.mergeable_records(calendar.finished)
     unfinished = dict.fromkeys(calendar.unfinished, "unfinished")
@@ -86,15 +88,8 @@ def rebuild_master(
     return store.master.read(store.master.publish(master, run_id=used[-1])) if used else master
 
 
-def outdated(run_id: int, merged_run_id: int | None) -> str | None:
-    """Why a run cannot follow the run that was merged last, if it cannot."""
-    if merged_run_id is None or run_id > merged_run_id:
-        return None
-    return "already_merged" if run_id == merged_run_id else "superseded"
-
-
 def _complete_batch(
-    scraper: Scraper, crawl: CrawlPaths, run_id: int | None, merged_run_id: int | None, job: str
+    scraper: Scraper, crawl: CrawlPaths, run_id: int | None, progress: Progress, job: str
 ) -> tuple[DataFrame, Calendar] | None:
     """A run's records and its time, or None after reporting why it must not be merged."""
     calendar = scraper.calendar(crawl.crawl_runs)
@@ -107,7 +102,7 @@ def _complete_batch(
         return refuse("unfinished")
     if run_id not in calendar.times:
         return refuse("no_captures")
-    if reason := outdated(run_id, merged_run_id):
+    if reason := progress.obstacle(run_id, calendar.times[run_id]):
         return refuse(reason)
     records, unfit = scraper.mergeable_records([run_id])
     if unfit:

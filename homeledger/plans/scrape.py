@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from homeledger.functions.urls import CATEGORY_MARKS
 from homeledger.operators import records
 from homeledger.operators.frontier import Walk
-from homeledger.operators.joins import prefilter
 from homeledger.operators.pages import FETCH_KEY, detail_texts, is_regular_attempt
-from homeledger.operators.runs import Calendar, in_runs, run_ids_of
+from homeledger.operators.runs import Calendar, calendar_entries, in_runs, run_ids_of
 from homeledger.schemas import TABLES
-from homeledger.sources.scratch import materialize, stage
+from homeledger.sources.captures import read_captures
+from homeledger.sources.scratch import materialize
 from homeledger.sources.store import Store
 from homeledger.sources.tables import literal_table, read_table, table_path
 
@@ -38,21 +38,23 @@ class CrawlPaths(PagePaths):
     crawl_runs: str
 
 
+@dataclass
 class Scraper:
-    """Scrapes stored runs, and files in the store what went wrong on the way."""
+    """Scrapes stored runs, and files in the store what went wrong on the way.
 
-    def __init__(
-        self, spark: SparkSession, paths: PagePaths, store: Store, include_last_page: bool = False
-    ):
-        self.spark = spark
-        self.paths = paths
-        self.store = store
-        self.include_last_page = include_last_page
+    ``afresh`` reads the pages again even where the store has their texts.
+    """
+
+    spark: SparkSession
+    paths: PagePaths
+    store: Store
+    include_last_page: bool = False
+    afresh: bool = False
 
     @cached_property
     def captures(self) -> DataFrame:
         """The pages that were stored when they were first needed."""
-        return read_table(self.spark, "captures", self.paths.captures)
+        return read_captures(self.spark, self.paths.captures)
 
     def calendar(self, crawl_runs_path: str) -> Calendar:
         """The captured runs, finished or not."""
@@ -64,21 +66,33 @@ class Scraper:
         start_urls = read_table(self.spark, "start_urls", self.paths.start_urls)
         return Walk.of(start_urls, self.captures, run_ids, self.include_last_page)
 
+    def fragments(self, run_ids: list[int]) -> DataFrame:
+        """The texts of the runs' detail pages.
+
+        Reading pages is the costly step. So a run's texts are kept in the store and serve every
+        category and every later scrape, for as long as the files that hold the run are unchanged.
+        """
+        table, sources = self.store.by_run("fragments"), self._sources(run_ids)
+        stored = {run: notes["sources"].get(run) for run, notes in table.notes().items()}
+        current = {run for run, source in sources.items() if stored.get(run) == source}
+        due = [run_id for run_id in run_ids if self.afresh or str(run_id) not in current]
+        if due or not stored:
+            fetches = self.captures.where(in_runs(due) & is_regular_attempt())
+            texts = detail_texts(fetches, once_per=FETCH_KEY)
+            table.replace(texts.withColumnRenamed("capture_id", "fragment_id"), due, sources=sources)
+        return table.read(run_ids)
+
     def records(self, walk: Walk, run_ids: list[int], category: str | None = None) -> DataFrame:
         """Replace the runs' stored records and rejects, of one category or of all together."""
         wanted = F.col("category") == category if category else F.isnotnull("category")
-        cards = stage(walk.links().where(in_runs(run_ids) & wanted))
-        fetches = self.captures.where(in_runs(run_ids) & is_regular_attempt())
-        # Reading pages is the costly step, so unlinked and repeated fetches are left unread.
-        texts = detail_texts(prefilter(fetches, cards, ["run_id", "url"]), once_per=FETCH_KEY)
-        fragments = texts.withColumnRenamed("capture_id", "fragment_id")
-        outcomes = records.card_outcomes(cards.frame, fragments)
+        cards = materialize(walk.links().where(in_runs(run_ids) & wanted))
+        outcomes = records.card_outcomes(cards, self.fragments(run_ids))
         return _file_outcomes(self.store, outcomes, run_ids, f"_{category}" if category else "")
 
     def mergeable_records(self, run_ids: list[int]) -> tuple[DataFrame, dict[int, str]]:
         """The records of the runs that are fit to be merged, and why each of the others is not."""
         walk, gaps = self.walk(run_ids), self.store.by_run("gaps")
-        gaps.replace(walk.gaps(), run_ids)
+        gaps.replace(walk.gap_ranges(), run_ids)
         unfit = dict.fromkeys(gaps.filled(run_ids), "gaps")
         complete = [run_id for run_id in run_ids if run_id not in unfit]
         if not complete:
@@ -87,6 +101,14 @@ class Scraper:
         empty = set(complete).difference(self.store.by_run("records").filled(complete))
         return batch, unfit | dict.fromkeys(sorted(empty), "no_records")
 
+    def _sources(self, run_ids: list[int]) -> dict[str, int]:
+        """Per run, a hash of the names, sizes and times of the files that hold its captures."""
+        about = self.captures.metadataColumn("_metadata")
+        file = F.xxhash64(about.file_path, about.file_size, about.file_modification_time)
+        files = self.captures.select("run_id", file.alias("file")).where(in_runs(run_ids))
+        combined = files.distinct().groupBy("run_id").agg(F.bit_xor("file"))
+        return {str(run_id): source for run_id, source in calendar_entries(combined)}
+
 
 def scrape(
     spark: SparkSession,
@@ -145,6 +167,7 @@ def _file_outcomes(
     store: Store, outcomes: DataFrame, run_ids: list[int], suffix: str = ""
 ) -> DataFrame:
     """Replace the runs' rejects and records, and return the records as stored."""
+    outcomes = materialize(outcomes)
     store.by_run(f"rejects{suffix}").replace(records.rejected_listings(outcomes), run_ids)
     stored = store.by_run(f"records{suffix}")
     stored.replace(records.listing_records(outcomes), run_ids)

@@ -6,7 +6,6 @@ from homeledger.operators import backups
 from homeledger.operators.merge import merge_runs, stamp_records
 from homeledger.operators.numbering import number_rows
 from homeledger.operators.runs import Calendar
-from homeledger.plans.refresh import outdated
 from homeledger.schemas import CARD_KEY, CRAWL_ORDER, FIRST_SHEET_ROW, MASTER_COLUMNS
 from homeledger.sources.store import Store, require_master_columns
 from homeledger.sources.tables import read_table
@@ -89,12 +88,12 @@ def _merge(
     runs: list[int],
     job: str,
 ) -> DataFrame:
-    merged_run_id = store.master.last_run_id()
+    progress = store.master.progress()
 
     def obstacle(run_id: int) -> str | None:
         if run_id not in calendar.times:
             return "unfinished" if run_id in calendar.unfinished else "no_records"
-        return outdated(run_id, merged_run_id)
+        return progress.obstacle(run_id, calendar.times[run_id])
 
     store.report_skipped(job, [(run_id, obstacle(run_id)) for run_id in runs if obstacle(run_id)])
     due = [run_id for run_id in runs if not obstacle(run_id)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators import backups
-from homeledger.plans import archive, ingest, refresh, scrape, sheets, upkeep
+from homeledger.plans import archive, compact, ingest, refresh, scrape, sheets, upkeep
 from homeledger.plans.scrape import CrawlPaths
 from homeledger.queries.inputs import run_paths
 from homeledger.sources.scratch import scratch_folder
@@ -59,6 +59,12 @@ def ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_captures(spark, table_path(data_dir, "captures"), page_store)
 
 
+def compact_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures that scraping or resuming can still use, each with the reason."""
+    crawl = CrawlPaths.in_folder(data_dir)
+    return compact.compact_page_store(spark, crawl, scratch_folder(spark, "pages"))
+
+
 def resume_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that each stopped crawl still needs."""
     crawl = CrawlPaths.in_folder(data_dir)

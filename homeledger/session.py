@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM leaves longer methods interpreted, which halves the speed of the field rules.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # HTML compresses so well that a file of a few megabytes is worth many tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

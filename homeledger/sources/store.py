@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Iterable
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
@@ -25,6 +27,19 @@ def require_master_columns(frame: DataFrame) -> None:
         raise ValueError(f"Not a master table: missing or mistyped columns {', '.join(wrong)}")
 
 
+class Progress(NamedTuple):
+    """How far a master has got: the run that was merged last, or else its latest sighting."""
+
+    run_id: int | None = None
+    last_seen: datetime | None = None
+
+    def obstacle(self, run_id: int, run_ts: datetime) -> str | None:
+        """Why a run cannot be merged next, if it cannot."""
+        if self.run_id is not None and run_id <= self.run_id:
+            return "already_merged" if run_id == self.run_id else "superseded"
+        return "superseded" if self.last_seen and run_ts < self.last_seen else None
+
+
 class MasterTable(VersionedTable):
     """The published master. A version made by a merge notes the run that it includes."""
 
@@ -32,6 +47,12 @@ class MasterTable(VersionedTable):
         require_master_columns(frame)
         return super().publish(frame, **notes)
 
+    def progress(self) -> Progress:
+        """A master that was restored, imported or published by hand names no run, but has dates."""
+        if (run_id := self.last_run_id()) is not None or not self.current():
+            return Progress(run_id)
+        return Progress(last_seen=self.read().selectExpr("max(last_scrape_date)").first()[0])
+
     def previous(self, seed_path: str | None = None) -> DataFrame:
         """What a merge starts from, one row per code: the current version, a seed or nothing."""
         version = self.current()

@@ -106,9 +106,14 @@ class PartitionedTable(_Versions):
         super().__init__(spark, path)
         self.column = column
 
-    def replace(self, frame: DataFrame, values: Iterable) -> Version:
+    def replace(self, frame: DataFrame, values: Iterable, **notes) -> Version:
         """Make ``frame`` the content of the partitions ``values``, even if it leaves one empty."""
-        return self._add(frame, {"partitions": [str(value) for value in values]})
+        return self._add(frame, notes | {"partitions": [str(value) for value in values]})
+
+    def notes(self) -> dict[str, dict]:
+        """Per partition, the notes of the last write that replaced it."""
+        oldest_first = reversed(list(self.history()))
+        return {value: own.notes for own in oldest_first for value in own.notes["partitions"]}
 
     def read(self, values: Iterable | None = None) -> DataFrame:
         """All partitions, or only the files of those in ``values``."""

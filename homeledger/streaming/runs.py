@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.operators.merge import merge_runs
 from homeledger.operators.runs import Calendar, calendar_entries, in_runs, run_ids_of
-from homeledger.plans.refresh import outdated
 from homeledger.plans.scrape import CrawlPaths, Scraper
-from homeledger.sources.store import Store
+from homeledger.sources.store import Progress, Store
 from homeledger.sources.tables import stream_table
 from homeledger.streaming.drain import drain
 
@@ -44,18 +43,18 @@ def _merge_announced(announcements: DataFrame, scraper: Scraper, seed_path: str
     master = scraper.store.master
     arrivals = calendar_entries(announcements.groupBy("announced_at", "run_id", "run_ts").count())
     calendar = Calendar({row.run_id: row.run_ts for row in arrivals})
-    merged_run_id = master.last_run_id()
-    newer = [run_id for run_id in calendar.finished if not outdated(run_id, merged_run_id)]
+    progress = master.progress()
+    newer = [run for run, run_ts in calendar.times.items() if not progress.obstacle(run, run_ts)]
     captured = run_ids_of(scraper.captures.where(in_runs(newer)))
     records, unfit = scraper.mergeable_records(captured)
     unfit |= {run_id: "no_captures" for run_id in newer if run_id not in captured}
 
     skipped = [(run_id, "announced_again") for _, run_id, _, times in arrivals if times > 1]
-    for _, run_id, _, _ in arrivals:
-        if reason := outdated(run_id, merged_run_id) or unfit.get(run_id):
+    for _, run_id, run_ts, _ in arrivals:
+        if reason := progress.obstacle(run_id, run_ts) or unfit.get(run_id):
             skipped.append((run_id, reason))
             continue
         merged = merge_runs(master.previous(seed_path), records, calendar.only([run_id]))
         master.publish(merged, run_id=run_id)
-        merged_run_id = run_id
+        progress = Progress(run_id)
     scraper.store.report_skipped("refresh_incremental", skipped)

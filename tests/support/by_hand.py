@@ -8,16 +8,47 @@ from decimal import Decimal
 from functools import cached_property
 from html.parser import HTMLParser
 
-from homeledger.schemas import CARD_KEY, MASTER_TYPES, RECORD_FIELDS
+from homeledger.schemas import CARD_KEY, MASTER_TYPES, PAGE_TEXTS, RECORD_FIELDS
 from tests.support.frames import read_rows
 
 LATE = timedelta(seconds=600)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "wbr"}
+# Each wording of the furnishing that has a standard label.
 FURNISHING = {
-    "yes|furnish": "Furnished",
-    "full(y| furnish(ed)?)?": "Fully Furnished",
-    "no( furnish)?|un-furnish": "Unfurnished",
-    "semi(-furnished| frunished| furnish)?": "Semi Furnished",
+    "yes": "Furnished",
+    "furnish": "Furnished",
+    "full": "Fully Furnished",
+    "fully": "Fully Furnished",
+    "full furnish": "Fully Furnished",
+    "full furnished": "Fully Furnished",
+    "no": "Unfurnished",
+    "no furnish": "Unfurnished",
+    "un-furnish": "Unfurnished",
+    "semi": "Semi Furnished",
+    "semi furnish": "Semi Furnished",
+    "semi-furnished": "Semi Furnished",
+    "semi frunished": "Semi Furnished",
+}
+
+FETCH = ["capture_id", "run_id", "url", "currency", "attempt", "final_url"]
+SCRAPES = ["union_categories", "scrape_villas_for_sale", "scrape_villas_for_rent", "scrape_land"]
+# The columns that each query must have. The rows worked out below carry more.
+COLUMNS = {
+    "last_page_numbers": "run_id start_ord start_url last_page".split(),
+    "page_frontier": "run_id start_ord page_no url".split(),
+    "listing_links": [*CARD_KEY, "url", "category"],
+    "run_gaps": "run_id start_ord page_no url gap".split(),
+    "last_page_losses": [*CARD_KEY, "url"],
+    "resume_crawl": "run_id kind url next_attempt".split(),
+    "page_layouts": "run_id layout n_pages share example_capture_id first_run_id has_required".split(),
+    "ingest_captures": "run_id status n_captures n_urls html_bytes n_late".split(),
+    "compact_page_store": "capture_id run_id url kept_as html_bytes".split(),
+    "import_sheet": ["row_no", *MASTER_TYPES, "bad_cells"],
+    "export_view": list(MASTER_TYPES),
+    **dict.fromkeys(["extract_fragments", "stream_extract_fragments"], FETCH + PAGE_TEXTS.names),
+    **dict.fromkeys(SCRAPES, CARD_KEY + RECORD_FIELDS),
+    **dict.fromkeys(["refresh_master", "rebuild_master", "refresh_incremental"], [*MASTER_TYPES]),
+    **dict.fromkeys(["refresh_sheet", "export_sheet"], ["row_no", *MASTER_TYPES]),
 }
 
 
@@ -192,8 +223,8 @@ def parse(usd: dict, idr: dict, category: str) -> dict:
     if shift:
         row["year_built"] = idr["desc_items"][5].split(": ")[1]
     wording = attempt(lambda: value(6 + shift), "Unknown")
-    labels = [label for form, label in FURNISHING.items() if re.fullmatch(form, wording.lower())]
-    row["furnished"] = [*labels, re.sub("[^ ]+", lambda word: word[0].capitalize(), wording)][0]
+    capitalised = re.sub("[^ ]+", lambda word: word[0].capitalize(), wording)
+    row["furnished"] = FURNISHING.get(wording.lower(), capitalised)
     return row | {"building_size_sqm": number(value(5 + shift))}
 
 
@@ -256,6 +287,9 @@ class Expected:
         for row in sorted(self._captures, key=lambda row: (row["attempt"], row["capture_id"])):
             self._fetches[row["run_id"], row["url"]].append(row)
 
+    def rows(self, query: str) -> list[dict]:
+        return [{name: row[name] for name in COLUMNS[query]} for row in getattr(self, query)()]
+
     def _pages(self, run_id: int, url: str, currency: str | None) -> list[dict]:
         fetches = self._fetches[run_id, url]
         return [row for row in fetches if row["currency"] == currency and row["html"] is not None]
@@ -327,6 +361,28 @@ class Expected:
                 ]
         return losses
 
+    def compact_page_store(self) -> list[dict]:
+        def first(run_id: int, url: str, read) -> list[int]:
+            pages = self._pages(run_id, url, None)
+            values = [attempt(lambda row=row: read(index_texts(row["html"]))) for row in pages]
+            return [row["capture_id"] for row, own in zip(pages, values) if own is not None][:1]
+
+        pairs = [pair for key in list(self._fetches) for pair in self._pairs(*key)]
+        details, starts, indexes = {row["capture_id"] for pair in pairs for row in pair}, [], []
+        for row in self.last_page_numbers():
+            run_id, url = row["run_id"], row["start_url"]
+            starts += first(run_id, url, lambda texts: whole(texts["last_page_label"]))
+            for page_no in range(1, (row["last_page"] or 0) + 1):
+                indexes += first(run_id, f"{url}?page={page_no}", lambda texts: texts["hrefs"])
+        stopped = {row["capture_id"] for row in self._captures if row["run_id"] not in self._times}
+        kept = {"detail": details, "index": indexes, "start": starts, "unfinished": stopped}
+        reasons = {capture_id: reason for reason, ids in kept.items() for capture_id in ids}
+        return [
+            row | {"kept_as": reason, "html_bytes": len((row["html"] or "").encode())}
+            for row in self._captures
+            if (reason := reasons.get(row["capture_id"]))
+        ]
+
     def resume_crawl(self) -> list[dict]:
         kinds = {"pagination": "start", "index_page": "index"}
         gaps = [gap for gap in self.run_gaps() if gap["gap"] in kinds]

@@ -53,9 +53,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 
 def assert_same_rows(result: DataFrame | list[dict], expected: Iterable[dict]) -> None:
-    """Equal as bags on the result's columns, up to rounding in doubles."""
-    actual = rows_of(result) if isinstance(result, DataFrame) else result
+    """Equal in their column names and as bags of rows, up to rounding in doubles."""
+    actual, expected = rows_of(result) if isinstance(result, DataFrame) else result, list(expected)
     columns = list(actual[0]) if actual else []
+    if actual and expected:
+        assert set(columns) == set(expected[0]), f"differ in {set(columns) ^ set(expected[0])}"
 
     def ordered(rows: Iterable[dict]) -> list[list]:
         values = [[row[name] for name in columns] for row in rows]

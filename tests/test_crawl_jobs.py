@@ -6,12 +6,12 @@ from datetime import date, datetime
 import pytest
 
 from homeledger.operators.frontier import page_frontier
-from homeledger.plans import archive, ingest, refresh, scrape
+from homeledger.plans import archive, compact, ingest, refresh, scrape
 from homeledger.sources.sheets import SheetTable
 from homeledger.sources.store import MasterTable, Store
 from homeledger.sources.tables import table_path
 from tests.support import site
-from tests.support.frames import assert_same_rows, read_rows, rows_of, write_file
+from tests.support.frames import assert_same_rows, physical_plan, read_rows, rows_of, write_file
 from tests.support.site import Crawler, address
 from tests.support.stops import stop_after
 
@@ -61,6 +61,22 @@ def test_an_absurd_page_count_does_not_hold_up_a_scrape(spark, store, tmp_path):
     assert scrape.scrape(spark, crawl, store.path).count() == 1
 
 
+def test_an_absurd_page_count_is_refused_with_ranges_of_missing_pages(spark, store, tmp_path):
+    crawler = Crawler().crawl(1, {"A": 1}, last_page=2**31 - 1)
+    crawler.fetch(1, f"{site.SALE}?page=5", site.index_page([None], 9))
+    assert refresh.refresh_master(spark, crawler.write(tmp_path), store.path).isEmpty()
+    gaps = store.by_run("gaps").read().select("page_no", "n_pages", "gap").collect()
+    assert sorted(gaps) == [(2, 3, "index_page"), (5, 1, "card_link"), (6, 2**31 - 7, "index_page")]
+
+
+def test_pages_are_read_once_for_all_categories_but_again_for_a_rebuild(spark, store, tmp_path):
+    crawl = Crawler().crawl(1, {"A": 1}).write(tmp_path)
+    counts = [scrape.scrape(spark, crawl, store.path, kind).count() for kind in ("land", "sale")]
+    assert (counts, store.by_run("fragments").current().number) == ([0, 1], 1)
+    refresh.rebuild_master(spark, crawl, store.path)
+    assert store.by_run("fragments").current().number == 2
+
+
 def test_a_huge_category_gets_each_page_once(spark):
     counts = spark.sql("VALUES (1, 0, 'u', 30001) AS t(run_id, start_ord, start_url, last_page)")
     assert sorted(row.page_no for row in page_frontier(counts).collect()) == list(range(1, 30001))
@@ -99,8 +115,12 @@ def test_a_sheet_is_carried_from_run_to_run_and_survives_a_run_with_gaps(spark,
     crawler = Crawler().crawl(1, {"A": 100, "B": 200}).crawl(2, {"A": 90, "C": 5})
     crawl = crawler.crawl(3, {"D": 1}, last_page=5).write(tmp_path)
     sheet = SheetTable(spark, str(tmp_path / "sheet"))
+    hand_edit = {"row_no": 2, "code": "A", "original_price_usd": "1,250"}
+    seed = write_file(tmp_path / "seed.parquet", "sheet_rows", [hand_edit])
     for run_id in (1, 2, 3):
-        rows = refresh.refresh_sheet(spark, crawl, sheet.path, store.path, run_id=run_id)
+        rows = refresh.refresh_sheet(spark, crawl, sheet.path, store.path, seed, run_id)
+    quarantine = store.whole("sheet_quarantine")
+    assert quarantine.read(quarantine.version(1)).select("row_no", "cell").first() == (2, "1,250")
     assert sheet.current().number == 2
     assert_same_rows(sheet.read(), rows_of(rows))
     assert sorted(rows.select("row_no", "code", "original_price_usd", "listed").collect()) == [
@@ -127,6 +147,30 @@ def test_the_work_list_of_a_run_is_emptied_once_it_has_finished(spark, store, tm
     assert store.by_run("work_list").read().isEmpty()
 
 
+def test_failed_fetches_in_the_quarantine_still_count_as_attempts(spark, store, tmp_path):
+    crawler = Crawler()
+    for attempt in range(6):
+        crawler.fetch(1, site.SALE, None, attempt=attempt)
+    raw, page_store = crawler.write(tmp_path), str(tmp_path / "pages")
+    assert "html:" not in physical_plan(ingest.ingest_captures(spark, raw.captures, page_store))
+    crawl = replace(raw, captures=f"{page_store}/shelf=pages")
+    assert scrape.resume_crawl(spark, crawl, store.path).collect() == [(1, "start", site.SALE, 6)]
+
+
+def test_a_compacted_store_gives_the_same_master_and_cannot_shrink_again(spark, store, tmp_path):
+    crawler = Crawler().crawl(1, {"A": 100}).crawl(1, {"A": 999})
+    crawler.fetch(1, address("B"), "half a pair", "USD")
+    crawler.fetch(2, address("B"), None, "USD")
+    crawl = crawler.write(tmp_path)
+    for name, dropped in (("once", 5), ("twice", 0)):
+        kept = compact.compact_page_store(spark, crawl, str(tmp_path / name))
+        crawl = replace(crawl, captures=str(tmp_path / name))
+        assert sorted(row.capture_id for row in kept.collect()) == [0, 1, 2, 3, 9]
+        report = Store(spark, crawl.captures).by_run("dropped").read().drop("html_bytes")
+        assert sorted(report.collect()) == [(1, dropped), (2, 0)]
+    assert prices(refresh.rebuild_master(spark, crawl, store.path)) == [("A", 100, 100, "Listed")]
+
+
 def test_overlapping_deliveries_put_each_capture_in_one_place_unchanged(spark, folders, tmp_path):
     delivered = read_rows(folders["odd"], "captures")
     page_store, everything = str(tmp_path / "pages"), table_path(folders["odd"], "captures")
@@ -134,7 +178,7 @@ def test_overlapping_deliveries_put_each_capture_in_one_place_unchanged(spark, f
         ingest.ingest_captures(spark, delivery, page_store)
     stored = ingest.read_page_store(spark, page_store)
     once = {row["capture_id"]: row for row in delivered}
-    assert_same_rows(stored.drop("status", "shelf"), once.values())
+    assert_same_rows(stored.drop("html_bytes", "status", "shelf"), once.values())
     good = stored.where("shelf = 'pages'").select("status").distinct()
     assert sorted(good.collect()) == [("detail",), ("index",)]
 

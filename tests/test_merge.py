@@ -4,11 +4,11 @@ import pytest
 
 from homeledger.operators.merge import merge_runs
 from homeledger.operators.runs import Calendar
-from homeledger.plans import upkeep
+from homeledger.plans import archive, sheets, upkeep
 from homeledger.queries.inputs import listings_with_calendar, run_paths
 from homeledger.sources.scratch import materialize
 from homeledger.sources.store import Store
-from homeledger.sources.tables import load
+from homeledger.sources.tables import load, table_path
 from tests.support.frames import assert_same_rows, frame, rows_of, write_folder
 from tests.support.site import announcement, record, run_time
 
@@ -95,3 +95,28 @@ def test_merging_all_runs_at_once_equals_merging_each_twice(spark, folders):
     for run_id in sorted(calendar.finished * 2):
         master = materialize(merge_runs(master, listings, calendar.only([run_id])))
     assert_same_rows(merge_runs(start, listings, calendar), rows_of(master))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "options"),
+    [
+        (archive.restore_master, "master_backups", [run_time(9)]),
+        (sheets.import_sheet, "sheet_rows", []),
+        (upkeep.publish_master, "listing_master", []),
+    ],
+)
+def test_a_master_from_elsewhere_still_refuses_older_runs(spark, tmp_path, job, table, options):
+    seen = {"code": "A", "last_scrape_date": run_time(2), "copied_at": run_time(2)}
+    folder = write_folder(
+        tmp_path,
+        listings=[record(1, "Old", 1), record(3, "A", 3)],
+        crawl_runs=[announcement(1), announcement(3)],
+        master_backups=[seen],
+        listing_master=[seen],
+        sheet_rows=[{"row_no": 2, "code": "A", "last_scrape_date": str(run_time(2))}],
+    )
+    store = Store(spark, str(tmp_path / "store"))
+    job(spark, table_path(folder, table), store.path, *options)
+    master = upkeep.backfill_master(spark, *run_paths(folder), store.path)
+    assert master.select("code", "last_scrape_date").collect() == [("A", run_time(3))]
+    assert store.skipped_runs().collect() == [("backfill_master", 1, "superseded")]

@@ -16,15 +16,27 @@ QUERIES = all_queries()
 STATEMENTS = sql.statements()
 WORKED_BY_HAND = [name for name in QUERIES if hasattr(Expected, name)]
 
+# On the odd tables, these also take the path that they take when no side of a join is small.
+JOINING = """attach_details canonical_locations code_conflicts compact_page_store comparable_villas
+    duplicate_listing_groups duplicate_listing_pairs false_delistings last_page_losses page_layouts
+    listing_records price_outliers property_identities redirect_chains refresh_master""".split()
+
 expected_for = cache(Expected)
 
 
+def cases(names) -> list[tuple[str, str, bool]]:
+    usual = [(name, tables, True) for name in names for tables in ("sample", "odd")]
+    return usual + [(name, "odd", False) for name in names if name in JOINING]
+
+
 @pytest.fixture(scope="module")
 def running(request, spark, folders) -> Iterator[dict[str, Future]]:
     """The query of each selected test, run ahead and side by side, since each uses few cores."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def run(name: str, tables: str) -> pa.Table:
-        return QUERIES[name](spark, folders[tables]).toArrow()
+    def run(name: str, tables: str, broadcast: bool = True) -> pa.Table:
+        return QUERIES[name](spark if broadcast else shuffling, folders[tables]).toArrow()
 
     tests = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -37,19 +49,17 @@ def result(request, running) -> pa.Table:
     return running[request.node.name].result()
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(result, folders, name, tables):
+@pytest.mark.parametrize(("name", "tables", "broadcast"), cases(STATEMENTS))
+def test_query_agrees_with_its_sql(result, folders, name, tables, broadcast):
     expected = run_sql(folders[tables], STATEMENTS[name])
     assert result.schema.names == expected.schema.names
     assert_same_rows(result.to_pylist(), expected.to_pylist())
     assert result.num_rows > 0
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", WORKED_BY_HAND)
-def test_query_agrees_with_row_by_row_rules(result, folders, name, tables):
-    assert_same_rows(result.to_pylist(), getattr(expected_for(folders[tables]), name)())
+@pytest.mark.parametrize(("name", "tables", "broadcast"), cases(WORKED_BY_HAND))
+def test_query_agrees_with_row_by_row_rules(result, folders, name, tables, broadcast):
+    assert_same_rows(result.to_pylist(), expected_for(folders[tables]).rows(name))
     assert result.num_rows > 0
 
 

@@ -57,7 +57,7 @@ def test_a_page_delivered_again_after_a_restart_adds_no_row(spark, folders, tmp_
     for batches in ([rows[0::3], rows[1::3]], [rows]):
         inbox.deliver(*batches)
         table = captures.stream_fragments(spark, inbox.path, *inbox.outputs, files_per_batch=1)
-    assert_same_rows(table, Expected(folders["odd"]).extract_fragments())
+    assert_same_rows(table, Expected(folders["odd"]).rows("extract_fragments"))
 
 
 def test_late_records_correct_the_origins_across_a_stop(spark, folders, tmp_path):
@@ -85,6 +85,23 @@ def test_each_alert_is_written_once_across_a_stop(spark, folders, tmp_path, step
     assert_same_rows(alerts, expected_rows(folders["odd"], "stream_price_drop_alerts"))
 
 
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [
+        (listings.stream_master, "stream_master_upsert"),
+        (listings.stream_price_alerts, "stream_price_drop_alerts"),
+    ],
+)
+def test_records_count_once_their_run_is_announced_however_late(spark, folders, tmp_path, job, query):
+    records, manifest = Inbox(tmp_path, "listings"), Inbox(tmp_path / "runs", "crawl_runs")
+    records.deliver(read_rows(folders["odd"], "listings"))
+    announcements = read_rows(folders["odd"], "crawl_runs")
+    for late in (False, True):
+        manifest.deliver([row for row in announcements if (row["run_id"] in (2, 3)) == late])
+        result = job(spark, records.path, manifest.path, *records.outputs)
+    assert_same_rows(result, expected_rows(folders["odd"], query))
+
+
 def test_announced_runs_are_merged_once_and_skipped_ones_block_nothing(spark, tmp_path):
     crawler = Crawler().crawl(1, {"A": 100, "B": 200}).crawl(2, {"Late": 1}).crawl(3, {"A": 90})
     crawler.crawl(4, {"A": 80, "C": 5}).crawl(6, {}).crawl(7, {"Gap": 1}, last_page=3)
