@@ -13,7 +13,7 @@ link is verified and counted once without a table of pairs. Texts are fetched on
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import blake2b
-from itertools import count, pairwise
+from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -172,9 +172,10 @@ def _leaves(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """``(node, bucket, blocks)`` from as many runs as the recall needs."""
     leaves, depths = [], []
     while settings.recall_of(depths) < settings.recall:
-        planned = [max([_PLANNED_DEPTH, *depths])]
-        more = next(n for n in count(1) if settings.recall_of(depths + n * planned) >= settings.recall)
-        found, reached = _follow_paths(sets, range(len(depths), len(depths) + more), settings)
+        planned = depths.copy()
+        while settings.recall_of(planned) < settings.recall:
+            planned.append(max([_PLANNED_DEPTH, *depths]))
+        found, reached = _follow_paths(sets, range(len(depths), len(planned)), settings)
         leaves += found
         depths += reached
     return reduce(DataFrame.unionByName, leaves)
@@ -187,8 +188,11 @@ def _follow_paths(
     limit = settings.small_bucket
     blocks = F.expr(f"ceil(greatest(count(*) / {limit}, sum(size) / {_NGRAMS_PER_BLOCK})) blocks")
     first_split = _child(F.lit(settings.seed), F.col("run") + settings.seed)
-    paths = sets.select("node", "size", "sketch", "low_bits", F.explode(F.lit([*runs])).alias("run"))
-    paths = paths.withColumn("bucket", first_split)
+    paths = (
+        sets.select("node", "size", "sketch", "low_bits")
+        .withColumn("run", F.explode(F.lit(list(runs))))
+        .withColumn("bucket", first_split)
+    )
 
     in_small, tiled, depths, going = [], [], dict.fromkeys(runs, 1), runs
     # Nearly every bucket of the first level is a single set, so measuring them all would not pay.

@@ -23,8 +23,9 @@ SENTENCES = {
     " .{0,400}subject to the following conditions$",
     "mit_notice": "^the above copyright notice and this permission notice .{0,40}shall be included"
     " in all copies or substantial portions of the software$",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose"
-    " with or without fee is hereby granted provided that .{0,80}appear in all copies$",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software"
+    " for any purpose with or without fee is hereby granted"
+    " provided that .{0,80}appear in all copies$",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification"
     " are permitted provided that the following conditions are met$",
     "bsd_source": "redistributions of source code must retain the above copyright notice",

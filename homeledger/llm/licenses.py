@@ -18,7 +18,7 @@ from homeledger.llm import license_catalog as catalog
 from homeledger.llm.license_catalog import Rule
 
 # Licences are wrapped over lines, so a line break ends a sentence only before a typical opening.
-_OPENING = r"Copyright\b|SPDX|Licen[cs]ed\b|Licen[cs]e:|Released\b|Permission\b|Redistribution|This\b"
+_OPENING = r"(?:Copyright|Licen[cs]ed|Released|Permission|This)\b|SPDX|Licen[cs]e:|Redistribution"
 _SENTENCE_END = "|".join(
     [
         r"[.!?](?<!\b[vV]\.)[\x22')]?\s",
@@ -37,8 +37,8 @@ def scan_licenses(
     """Per row: ``key``, its sorted ``licenses``, ``usage``, ``sentences`` and ``n_unexplained``.
 
     ``usage`` is the strictest of what the licences allow, else ``unknown`` if licence sentences fit
-    no rule, else ``unstated``, as for a null or empty ``text``. ``sentences`` are the identifiers of
-    the licence sentences anywhere in the text, in order. Rows are independent, so repeated rows,
+    no rule, else ``unstated``, as for a null or empty ``text``. ``sentences`` are the identifiers
+    of the licence sentences anywhere in the text, in order. Rows are independent, so repeated rows,
     null keys and empty tables pass through. Other columns are ignored.
     """
     sequences = [(rule.license, _sequence_pattern(rule)) for rule in rules]
@@ -63,7 +63,7 @@ def scan_licenses(
 
 
 def _sentences(text: Column) -> Column:
-    """The sentences that have a letter, without case, punctuation, addresses or British spelling."""
+    """The sentences that have a word, without case, punctuation, addresses or British spelling."""
 
     def normalise(sentence: Column) -> Column:
         words = F.trim(F.regexp_replace(F.lower(sentence), _ADDRESS_OR_PUNCTUATION, " "))

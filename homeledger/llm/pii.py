@@ -130,6 +130,7 @@ def _find(texts: list[str], model: SpanModel) -> list[list[tuple]]:
                 found[row].append(span)
             if by_rule:
                 ruled_to = max(ruled_to, end)
+        found[row].sort(key=lambda span: (span[1], [*RULE_KINDS, span[0]].index(span[0])))
     return found
 
 

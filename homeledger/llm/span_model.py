@@ -162,8 +162,8 @@ class SpanModel:
         found = [[] for _ in passages]
         for stop, first, kind, _ in best_segments(segments, self.transitions):
             passage = np.searchsorted(tokens.origins, tokens.starts[first], side="right") - 1
-            place = np.array([tokens.starts[first], tokens.ends[stop - 1]])
-            found[passage].append(Span(self.kinds[kind], *map(int, place - tokens.origins[passage])))
+            place = [tokens.starts[first], tokens.ends[stop - 1]] - tokens.origins[passage]
+            found[passage].append(Span(self.kinds[kind], *place.tolist()))
         return found
 
 

@@ -67,12 +67,15 @@ WITH split AS (
            )) AS passage
     FROM split
 ), counted AS (
-    SELECT doc_id, word, place, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM placed
+    SELECT doc_id, word, place, count(passage) OVER (PARTITION BY passage) > 1 AS repeats
+    FROM placed
 ), judged AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM counted
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """

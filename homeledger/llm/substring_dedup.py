@@ -191,7 +191,8 @@ def _parcels(chunk: pa.Table, shards: np.ndarray, hashes: np.ndarray) -> pa.Tabl
 def _without(words: Words, first: np.ndarray, end: np.ndarray, text: np.ndarray) -> pa.Array:
     """The texts without the words from each ``first`` up to its ``end``, which lie in ``text``."""
     word_starts = np.append(words.starts, len(words.data))
-    cut_from, cut_to = word_starts[first], np.minimum(word_starts[end], words.text_offsets[text + 1])
+    cut_from = word_starts[first]
+    cut_to = np.minimum(word_starts[end], words.text_offsets[text + 1])
     steps = np.zeros(len(words.data) + 1, np.int8)
     steps[cut_from] += 1
     steps[cut_to] -= 1

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.sources.tables import table_path
 
-# What each table must have. A table may have further columns.
-TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
+# The columns that each table must have. Further ones are read too.
+REQUIRED_COLUMNS = {
+    "documents": ["doc_id", "text"],
+    "benchmark": ["item_id", "text"],
+    "labels": ["doc_id", "quality"],
+    "embeddings": ["vec_id", "embedding", "label"],
+    "pages": ["page_id", "url", "html"],
 }
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(table_path(data_dir, name))
+    if missing := [column for column in REQUIRED_COLUMNS[name] if column not in table.columns]:
+        raise ValueError(f"The table {name} lacks the columns {', '.join(missing)}")
+    return table

@@ -23,6 +23,7 @@ from homeledger.sources.scratch import materialize, stage
 
 RULES = "verdict string, host string, path string"
 
+_ALIASES = pa.schema({"url": pa.string(), "target": pa.string()})
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _TRACKING_PARAMETER = r"(?<=[?&])(?:utm_\w+|fbclid|gclid)=[^&]*&?"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -56,7 +57,7 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
                 for url, html in zip(*map(as_texts, batch[start : start + 100].columns))
                 for target in _declared_targets(url, html)
             ]
-            yield pa.RecordBatch.from_pylist(found, pa.schema({"url": "string", "target": "string"}))
+            yield pa.RecordBatch.from_pylist(found, _ALIASES)
 
     likely = pages.where("url IS NOT NULL AND html RLIKE '(?i)canonical|http-equiv'")
     return likely.select("url", "html").mapInArrow(read, "url string, target string")
@@ -92,7 +93,8 @@ def judge_urls(
     blocked = with_component(ruled.where("verdict = 'block'")).groupBy("component")
     causes = blocked.agg(F.min("url").alias("alias_of"))
     spread = lookup_join(with_component(addresses), causes, ["component"], row_id=["url"])
-    inherited = spread.join(ruled, "url", "left_anti").selectExpr("url", "'block' verdict", "alias_of")
+    unruled = spread.join(ruled, "url", "left_anti")
+    inherited = unruled.selectExpr("url", "'block' AS verdict", "alias_of")
     decided = ruled.unionByName(inherited, allowMissingColumns=True)
     rows = pages.select(F.col(key).alias("id"), "url")
     return lookup_join(rows, decided, ["url"], "left", row_id=["id"]).select(
@@ -160,9 +162,9 @@ def _declared_targets(url: str, html: str) -> list[str]:
     declared = {}
     for name, rest in _HEAD_TAG.findall(html):
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(rest)}
-        name, href = name.lower(), values.get("href")
-        if name == "base" or name == "link" and "canonical" in values.get("rel", "").lower().split():
-            declared.setdefault(name, href)
+        name, relations = name.lower(), values.get("rel", "").lower().split()
+        if name == "base" or name == "link" and "canonical" in relations:
+            declared.setdefault(name, values.get("href"))
         elif name == "meta" and values.get("http-equiv", "").lower() == "refresh":
             refresh = _REFRESH_TARGET.match(values.get("content", ""))
             declared.setdefault(name, refresh and refresh[1])

@@ -46,7 +46,9 @@ _WARC_NAME = "data.warc.gz"
 
 _TEXT, _LONG = pa.string(), pa.int64()
 _MANIFEST = pa.schema({"archive": _TEXT, "n_records": _LONG})
-_INDEX = pa.schema({"archive": _TEXT, "url": _TEXT, "mime": _TEXT, "offset": _LONG, "length": _LONG})
+_INDEX = pa.schema(
+    {"archive": _TEXT, "url": _TEXT, "mime": _TEXT, "offset": _LONG, "length": _LONG}
+)
 _RECORDS = pa.schema(
     {
         "page_id": _LONG,
@@ -72,9 +74,9 @@ def write_archives(
     """Write a record per row of ``pages`` into a new ``folder``, and return the archives made.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. The payload is the
-    whole HTML in UTF-8, and null is empty. Of equal payloads of at least ``min_revisit_bytes``, that
-    with the largest id is a response and the others revisit it. A row without an id is always a
-    response, a repeated row is written again, and an empty table makes no archive.
+    whole HTML in UTF-8, and null is empty. Of equal payloads of at least ``min_revisit_bytes``,
+    that with the largest id is a response and the others revisit it. A row without an id is always
+    a response, a repeated row is written again, and an empty table makes no archive.
 
     Each attempt of a task writes under new names. Only the archives in the folder's manifest count,
     and Spark commits that last, so a lost executor leaves no record twice.

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from homeledger.llm.tables import TABLES
 from homeledger.sources.tables import literal_table, table_path
 
+TABLES = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "pages": "page_id bigint, url string, html string",
+}
 # Names that the operators use for columns of their own.
 CLASHING = """id node root size seed at tokens chunk shard variant spans score grade sha1 payload
               original host rule verdict count token_ids fingerprint ids _0 _word _salt""".split()
@@ -22,8 +28,8 @@ CLASHING = """id node root size seed at tokens chunk shard variant spans score g
 
 def prose(seed: object, length: int) -> list[str]:
     """Invented words, the same for the same seed."""
-    random = Random(str(seed))
-    return ["".join(random.choices("aeioubdklmnrst", k=random.randint(2, 11))) for _ in range(length)]
+    random, letters = Random(str(seed)), "aeioubdklmnrst"
+    return ["".join(random.choices(letters, k=random.randint(2, 11))) for _ in range(length)]
 
 
 def edited(words: list[str], places: Iterable[int], word: str = "edit") -> list[str]:

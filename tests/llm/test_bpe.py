@@ -77,7 +77,8 @@ def test_tables_of_odd_rows_are_encoded_and_decoded(spark, pair):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, pair):
-    lists = table(spark, [(1, None), (2, [None, 64, -1, 10**6])], "doc_id int, token_ids array<int>")
+    ids = [(1, None), (2, [None, 64, -1, 10**6])]
+    lists = table(spark, ids, "doc_id int, token_ids array<int>")
     assert rows(bpe.decode(lists, pair[0])) == [(1, ""), (2, "a")]
 
 

@@ -52,7 +52,7 @@ def test_overlaps_are_those_of_brute_force(spark, benchmark, no_broadcast):
         for row in found
         for step in range(row.n_tokens)
     ]
-    expected = {(d, i, *pair) for d, text in DOCS for i, item in ITEMS for pair in slide(text, item)}
+    expected = {(d, i, *at) for d, text in DOCS for i, item in ITEMS for at in slide(text, item)}
     assert rows(covered) == rows(expected)
     assert {row.doc_id for row in found} == {1, 2, 3, 5, 9, 10, None}
     assert [row.n_tokens for row in found if (row.doc_id, row.item_id) == (1, 2)] == [60]

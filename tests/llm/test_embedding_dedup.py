@@ -41,7 +41,7 @@ def test_recall_on_pairs_near_the_threshold_and_on_a_crowd(spark, no_broadcast):
 
 def test_odd_vectors_link_with_nothing_and_chains_are_followed(spark):
     fan = [[np.cos(angle), np.sin(angle), 0.0] for angle in (0, 0.15, 0.3, 0.9)]
-    odd = [None, [], [0.0] * 3, [1.0, None, 0.0], [1.0, float("nan"), 0.0], [float("inf"), 0.0, 0.0]]
+    odd = [None, [], [0.0] * 3, [1.0, None, 0.0], [1.0, np.nan, 0.0], [np.inf, 0.0, 0.0]]
     vectors = [(id_, vector, 1) for id_, vector in enumerate(fan + odd + odd)]
     vectors += [(20, fan[0], None), (21, fan[0], None), (22, fan[0], 2), (23, [*fan[0], 0.0], 1)]
     vectors += [(24, [1e30, 0.0, 0.0], 2), (None, fan[3], 1), vectors[0]]

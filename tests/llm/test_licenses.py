@@ -55,6 +55,6 @@ def test_licences_are_recognised_by_their_sentences_in_order(spark):
     reserved = ["All-Rights-Reserved"]
     expected = [(reserved if names is None else names, usage) for _, names, usage in CASES]
     assert [(row.licenses, row.usage) for row in found] == expected + expected[:1]
-    assert found[4].sentences == ["bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement", "as_is"]
+    assert found[4].sentences == "bsd_grant bsd_source bsd_binary bsd_endorsement as_is".split()
     assert [row.n_unexplained for row in found[:7]] == [0, 0, 4, 0, 0, 4, 0]
     assert "Exchange" not in physical_plan(scanned)

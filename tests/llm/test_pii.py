@@ -37,7 +37,8 @@ def passes_check(kind: str, match: str) -> bool:
     luhn = sum(int(c) for at, digit in enumerate(digits) for c in str(digit << at % 2)) % 10 == 0
     if kind == "ip":
         return max(map(int, match.split("."))) <= 255
-    return {"card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}.get(kind, True)
+    checks = {"card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}
+    return checks.get(kind, True)
 
 
 @settings(deadline=None, max_examples=500)
@@ -86,7 +87,9 @@ def test_personal_data_is_masked_and_clean_text_stays(spark, model):
     long = " ".join(prose(7, 200_000))
     masked = {
         "😀 write to jo.e@mail.example or call (020) 555-0134": "😀 write to [EMAIL] or call [PHONE]",
-        "ask Dr. Ilse Brandt, who lives at 12 Elm Street.": "ask Dr. [NAME], who lives at [ADDRESS].",
+        "ask Dr. Ilse Brandt, who lives at 12 Elm Street.": (
+            "ask Dr. [NAME], who lives at [ADDRESS]."
+        ),
         f'token = "{"9f3a" * 10}" and 4111111111111112': 'token = "[SECRET]" and [CARD]',
         f"{long} 192.0.2.7": f"{long} [IP]",
     }

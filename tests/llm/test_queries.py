@@ -12,10 +12,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from homeledger.llm import queries, statements
-from homeledger.llm.tables import TABLES, load
+from homeledger.llm.tables import load
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import table_path
-from tests.llm.support import edited, prose, rows, write_corpus
+from tests.llm.support import TABLES, edited, prose, rows, write_corpus
 from tests.llm.test_bpe import FOLDER
 from tests.support.frames import assert_same_rows, read_rows
 
@@ -36,7 +36,7 @@ def tokenizer() -> Tokenizer:
 def test_query_agrees_with_its_sql(spark, folders, name):
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(folders['sample'], table)}'")
+            connection.read_parquet(table_path(folders["sample"], table)).create_view(table)
         expected = pa.table(connection.sql(getattr(statements, name.upper())))
     assert_same_rows(QUERIES[name](spark, folders["sample"]), expected.to_pylist())
 
@@ -51,7 +51,8 @@ def test_token_digests_are_those_of_the_library(spark, folders, tokenizer):
     for doc in read_rows(folders["sample"], "documents"):
         ids = tokenizer.encode(doc["text"], add_special_tokens=False).ids
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False).encode()
-        expected.append((doc["doc_id"], len(ids), *(sha256(b).hexdigest() for b in (packed, decoded))))
+        digests = [sha256(content).hexdigest() for content in (packed, decoded)]
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert rows(queries.token_round_trip(spark, folders["sample"])) == rows(expected)
 
 

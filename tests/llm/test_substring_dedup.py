@@ -36,8 +36,8 @@ def test_passages_at_every_offset_and_odd_rows(spark):
     halves, common = prose("halves", 60), prose("common", 50)
     texts += [halves, halves[:34], halves[26:], prose("twice", 40) * 2, ["la"] * 35, ["lo"] * 36]
     texts += [prose(("own", n), n % 7) + common for n in range(300)]
-    texts += [None, "", " \t", "\x0b\r\n".join(common), "\xa0".join(common), " ".join(common).upper()]
-    texts += [prose("long", 40_000) + common]
+    texts += [None, "", " \t", "\x0b\r\n".join(common), "\xa0".join(common)]
+    texts += [" ".join(common).upper(), prose("long", 40_000) + common]
     twice = [(-1, prose("row", 35))] * 2
     assert_brute_force_agrees(spark, [*enumerate(texts), *twice, (None, common)], 35)
 

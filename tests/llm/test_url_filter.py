@@ -23,10 +23,12 @@ def test_the_longest_fitting_rule_decides(spark):
         "ftp://tie.org/": ("tie.org", "/", "tie.org", "allow"),
         **dict.fromkeys(["example.com/en/", "", None], ("", "", None, "allow")),
     }
-    odd = [("block", "TIE.org", None), ("allow", "tie.org", ""), (None, "org", "/"), ("block", None, "")]
+    odd = [("block", "TIE.org", None), ("allow", "tie.org", "")]
+    odd += [(None, "org", "/"), ("block", None, "")]
     rules = table(spark, URL_RULES * 2 + odd, RULES)
     pages = [*enumerate(expected), (1, TRUSTED), (None, TRUSTED)]
-    found = judge_urls(table(spark, pages, "page_id int, url string"), rules, table(spark, [], ALIASES))
+    no_aliases = table(spark, [], ALIASES)
+    found = judge_urls(table(spark, pages, "page_id int, url string"), rules, no_aliases)
     assert rows(found) == rows((id_, *expected[url], None) for id_, url in pages)
 
 
@@ -34,13 +36,16 @@ def test_a_block_spreads_along_chains_and_loops_but_not_onto_an_allowed_page(spa
     chain = [f"http://hop{n}.org/" for n in range(30)]
     mirrors = [f"http://mirror.org/{n}" for n in range(200)]
     links = [*pairwise([*chain, BAD, chain[20]]), *((url, chain[0]) for url in mirrors)]
-    links += [(TRUSTED, BAD), ("http://free.org/a", "http://free.org/b"), (None, BAD), ("none", BAD)]
+    links += [(TRUSTED, BAD), ("http://free.org/a", "http://free.org/b")]
+    links += [(None, BAD), ("none", BAD)]
     blocked = [chain[0], *mirrors, "https://HOP3.org:443?utm_source=x#top"]
     spared = [TRUSTED, "http://free.org/a", "http://hop3.org/?page=2", "none", None]
-    pages = table(spark, [(url, url) for url in [BAD, *blocked, *spared]], "name string, url string")
+    urls = [BAD, *blocked, *spared]
+    pages = table(spark, zip(urls, urls), "name string, url string")
     found = judge_urls(pages, table(spark, URL_RULES, RULES), table(spark, links, ALIASES), "name")
     expected = [(url, "block", BAD) for url in blocked] + [(url, "allow", None) for url in spared]
-    assert rows(found.select("name", "verdict", "alias_of")) == rows([(BAD, "block", None), *expected])
+    expected.append((BAD, "block", None))
+    assert rows(found.select("name", "verdict", "alias_of")) == rows(expected)
 
 
 def test_pages_declare_aliases_in_canonical_links_and_refreshes(spark):

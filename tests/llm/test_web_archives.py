@@ -25,9 +25,9 @@ def test_pages_come_back_whole_and_copies_revisit_the_last(spark, tmp_path, no_b
     written = archives.write_archives(table(spark, pages, PAGES), folder, archive_bytes=3_000)
     records = archives.read_records(archives.read_index(written))
 
-    expected, payloads = [], []
+    expected, payloads, originals = [], [], {2: 3, **dict.fromkeys(range(5, 39), 39)}
     for id_, _, html in pages:
-        payload, original = (html or "").encode(), {2: 3, **dict.fromkeys(range(5, 39), 39)}.get(id_)
+        payload, original = (html or "").encode(), originals.get(id_)
         kind, digest = "revisit" if original else "response", b32encode(sha1(payload).digest())
         expected.append((id_, kind, len(payload), digest.decode(), original))
         payloads.append((id_, None if original else payload))
@@ -40,8 +40,8 @@ def test_pages_come_back_whole_and_copies_revisit_the_last(spark, tmp_path, no_b
 
 
 def test_small_copies_stay_responses_and_leftovers_of_a_lost_task_are_ignored(spark, tmp_path):
-    pages = table(spark, [(1, "a", "abc"), (2, "b", "abc"), (3, "c", "four"), (4, "d", "four")], PAGES)
-    archives.write_archives(pages, str(tmp_path), min_revisit_bytes=4)
+    pages = [(1, "a", "abc"), (2, "b", "abc"), (3, "c", "four"), (4, "d", "four")]
+    archives.write_archives(table(spark, pages, PAGES), str(tmp_path), min_revisit_bytes=4)
     (tmp_path / "half-written.wacz").write_bytes(b"PK\x03\x04")
     index = archives.read_index(archives.list_archives(spark, str(tmp_path)))
     assert [row.url for row in index.where("mime = 'warc/revisit'").collect()] == ["c"]
