@@ -79,14 +79,16 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
         F.count_distinct("capture_id").alias("votes"), F.min("extent").alias("extent")
     )
     favourites = votes.groupBy(*_RULE).agg(_favourite("old"), _favourite("new"))
+    showing = finds.selectExpr("capture_id AS bad", "true AS found").distinct()
     lost = (
-        losses.join(finds.selectExpr("capture_id AS bad", "true AS found").distinct(), "bad", "left")
+        losses.join(showing, "bad", "left")
         .selectExpr("*", "explode_outer(if(found OR partly_intact, lost.field, NULL)) AS field")
         .groupBy(*_RULE)
         .count()
     )
     verdict = f"""
-        CASE WHEN new IS NULL THEN 'gone'
+        CASE WHEN field IS NULL THEN 'error_page'
+             WHEN new IS NULL THEN 'gone'
              WHEN new.votes >= greatest({_FEWEST_VOTES}, {_SMALLEST_SHARE} * count) THEN 'moved'
              ELSE 'unclear'
         END AS verdict"""

@@ -91,12 +91,13 @@ class Walk:
         return self._uncounted().unionByName(unread.where("gap IS NOT NULL"))
 
     def gap_ranges(self) -> DataFrame:
-        """The ``gaps`` with each stretch of unread pages as one row, from its first, of ``n_pages``.
+        """The ``gaps`` with each stretch of unread pages as its first page and ``n_pages``.
 
         A category opens a stretch and each page that was read interrupts it, so the work follows
         the captured pages and not the page count that a site claims.
         """
-        category, final_page = ["run_id", "start_ord", "start_url"], _final_page(self.include_last_page)
+        category = ["run_id", "start_ord", "start_url"]
+        final_page = _final_page(self.include_last_page)
         read = self._captured(F.col("page_no") <= final_page).where("hrefs IS NOT NULL")
         owed = self.last_pages.frame.withColumn("final", final_page).where("final >= 1")
         following = F.lead("page_no").over(Window.partitionBy(*category).orderBy("page_no"))
@@ -170,7 +171,7 @@ class Walk:
         )
 
     def _captured(self, wanted_pages: Column) -> DataFrame:
-        """Some captured index pages with their category. An absurd page count costs nothing here."""
+        """Some captured index pages with their category. An absurd page count costs nothing."""
         captured = self.pages.drop("last_page").withColumns(urls.index_page_parts())
         (last_pages, small), category = self.last_pages, ["run_id", "start_url"]
         placed = lookup_join(captured, last_pages, category, small=small, row_id=["page_no"])

@@ -11,9 +11,10 @@ MAGNITUDES = {"K": 10**3, "THOUSAND": 10**3, "M": 10**6, "MILLION": 10**6, "BILL
 
 # Full-width and Arabic-Indic digits, and the spaces that do not break a line.
 _OTHER_DIGITS = "０１２３４５６７８９٠١٢٣٤٥٦٧٨٩"
-_OTHER_SPACES = "  "
+_OTHER_SPACES = "\N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}"
 
-_QUOTE = r"\A([0-9]++(?:[.,][0-9]++| [0-9]{3}(?![0-9]))*+) ?(\p{L}*+)(?: ?([-–]|TO) ?[A-Z ]{0,4}\d)?"
+# A number, the word after it, and the sign of a range if another number follows.
+_QUOTE = r"\A(\d++(?:[.,]\d++| \d{3}(?!\d))*+) ?(\p{L}*+)(?: ?([-–]|TO) ?[A-Z ]{0,4}\d)?"
 # A decimal mark has one or two digits after it, and is not the mark that groups the thousands.
 _NUMBER = r"\A([0-9]{1,3}([., ])[0-9]{3}(?:\2[0-9]{3})*+|[0-9]++)(?:(?!\2)[.,]([0-9]{1,2}))?\z"
 # Words that make the number before them something else, or scale it in a way that is not known.
@@ -60,11 +61,12 @@ def recovered_prices(fragments: DataFrame) -> DataFrame:
              ELSE 'glued_digits'
         END""")
     # As a filter, this test would be pushed down and repeat all the patterns of both readings.
-    if_misread = F.explode(F.expr("if(price <> recovered_price, array(fault), NULL)")).alias("fault")
+    if_misread = F.explode(F.expr("if(price <> recovered_price, array(fault), NULL)"))
     return (
         with_written_amount(pages, "recovered_price")
         .withColumns(price_by_category("price_text")._asdict())
         .withColumn("price", Price(F.col("amount"), F.col("period")).or_on_request().amount)
         .withColumn("fault", fault)
-        .select("fragment_id", "url", "currency", "price", "recovered_price", if_misread)
+        .withColumn("fault", if_misread)
+        .select("fragment_id", "url", "currency", "price", "recovered_price", "fault")
     )

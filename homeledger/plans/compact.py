@@ -31,7 +31,8 @@ def compact_page_store(spark: SparkSession, crawl: CrawlPaths, new_store_path: s
     reason = F.when(in_runs(calendar.unfinished), "unfinished").otherwise(F.col("kept_as"))
     ledger = materialize(fetches.join(uses, "capture_id", "left").withColumn("kept_as", reason))
 
-    run_ids, pages = calendar.finished + calendar.unfinished, PartitionedTable(spark, new_store_path)
+    run_ids = calendar.finished + calendar.unfinished
+    pages = PartitionedTable(spark, new_store_path)
     losses = ledger.groupBy("run_id").agg(
         F.expr("count_if(kept_as IS NULL) AS n_captures"),
         F.expr("coalesce(sum(html_bytes) FILTER (WHERE kept_as IS NULL), 0) AS html_bytes"),

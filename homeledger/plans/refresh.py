@@ -53,7 +53,7 @@ def refresh_sheet(
     """Merge one run into the published sheet, for teams that keep the master as a spreadsheet.
 
     Until a sheet has been published, the one at ``seed_path`` stands in. The store gets the
-    rejects, the rows and cells that the new sheet leaves out, or the reason for leaving it as it is.
+    rejects, the rows and cells that the new sheet leaves out, or why the sheet stays as it is.
     """
     sheet = SheetTable(spark, sheet_path)
     source = sheet_path if sheet.current() else seed_path

@@ -79,7 +79,8 @@ class Scraper:
         if due or not stored:
             fetches = self.captures.where(in_runs(due) & is_regular_attempt())
             texts = detail_texts(fetches, once_per=FETCH_KEY)
-            table.replace(texts.withColumnRenamed("capture_id", "fragment_id"), due, sources=sources)
+            fragments = texts.withColumnRenamed("capture_id", "fragment_id")
+            table.replace(fragments, due, sources=sources)
         return table.read(run_ids)
 
     def records(self, walk: Walk, run_ids: list[int], category: str | None = None) -> DataFrame:

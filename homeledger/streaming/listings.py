@@ -51,7 +51,8 @@ class _WaitingRoom:
         records.write.mode("append").partitionBy("run_id").parquet(self._records)
 
     def run_ids(self) -> list[int]:
-        parked, released = (Location(self._spark, p).names() for p in (self._records, self._released))
+        parked = Location(self._spark, self._records).names()
+        released = Location(self._spark, self._released).names()
         folders = {name for name in parked if name.startswith("run_id=")}.difference(released)
         return [int(name.removeprefix("run_id=")) for name in folders]
 

@@ -40,7 +40,9 @@ COLUMNS = {
     "run_gaps": "run_id start_ord page_no url gap".split(),
     "last_page_losses": [*CARD_KEY, "url"],
     "resume_crawl": "run_id kind url next_attempt".split(),
-    "page_layouts": "run_id layout n_pages share example_capture_id first_run_id has_required".split(),
+    "page_layouts": (
+        "run_id layout n_pages share example_capture_id first_run_id has_required".split()
+    ),
     "ingest_captures": "run_id status n_captures n_urls html_bytes n_late".split(),
     "compact_page_store": "capture_id run_id url kept_as html_bytes".split(),
     "import_sheet": ["row_no", *MASTER_TYPES, "bad_cells"],

@@ -52,7 +52,8 @@ def test_the_sketch_queries_agree_with_exact_counts_and_ranks(spark, folders):
     counted = market.approx_distinct_codes(spark, folders["sample"]).collect()
     assert sorted(row[:2] for row in counted) == sorted(codes)
     for place, run_id, *counts in counted:
-        so_far = set().union(*(own for (p, run), own in codes.items() if p == place and run <= run_id))
+        earlier = [own for (other, run), own in codes.items() if other == place and run <= run_id]
+        so_far = set().union(*earlier)
         assert counts == pytest.approx([len(codes[place, run_id]), len(so_far)], rel=0.05)
 
     finished = {row["run_id"] for row in read_rows(folders["sample"], "crawl_runs")}

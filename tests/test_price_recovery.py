@@ -9,7 +9,7 @@ AMOUNTS = {
     "25 years lease USD 250,000": 250_000,
     "USD 1.5 million": 1_500_000,
     "EUR 22,500 | usd 123.000,99": 123_000,
-    "Price in USD: USD147 000 / month": 147_000,
+    "Price in USD: USD147\N{NARROW NO-BREAK SPACE}000 / month": 147_000,
     "USD 1 430 000 26 years": 1_430_000,
     "from USD 46,3K.": 46_300,
     "USD 188000 monthly": 188_000,

@@ -92,7 +92,7 @@ def test_each_alert_is_written_once_across_a_stop(spark, folders, tmp_path, step
         (listings.stream_price_alerts, "stream_price_drop_alerts"),
     ],
 )
-def test_records_count_once_their_run_is_announced_however_late(spark, folders, tmp_path, job, query):
+def test_records_count_however_late_their_run_is_announced(spark, folders, tmp_path, job, query):
     records, manifest = Inbox(tmp_path, "listings"), Inbox(tmp_path / "runs", "crawl_runs")
     records.deliver(read_rows(folders["odd"], "listings"))
     announcements = read_rows(folders["odd"], "crawl_runs")
