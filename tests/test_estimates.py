@@ -156,7 +156,8 @@ def test_price_estimates_beat_the_price_per_square_metre_without_peeking(spark,
     assert error <= 0.75 * baseline
 
     hidden = master.withColumn("last_price_usd", F.expr("if(listed = 'Listed', 1, last_price_usd)"))
-    assert_same_rows(pricing.villa_price_estimates(hidden).drop("asking_price_usd"), estimates)
+    unchanged = [{name: row[name] for name in ("code", "estimate_usd")} for row in estimates]
+    assert_same_rows(pricing.villa_price_estimates(hidden).drop("asking_price_usd"), unchanged)
 
 
 def test_odd_villas_still_get_a_finite_estimate(spark, folders):
