@@ -138,7 +138,8 @@ def training_passages(prose: Sequence[str], count: int, seed: int = 0) -> list[t
             elif random.random() < 0.6:
                 text += fill(random.choice(_LOOK_ALIKES))
             else:
-                text += random.choice(["", "", "by "]) + heading()
+                # A sentence of one word looks like a form of address.
+                text += fill(random.choice(["", "by ", "<A><a:4>. "])) + heading()
             text += random.choice(["", "", "", ".", ",", random.choice(string.punctuation) * 2])
             text += random.choice("     \n") + some_words()
         return text, spans
