@@ -16,7 +16,7 @@ from homeledger.operators.bloom import BloomFilter
 from homeledger.operators.joins import lookup_join
 from homeledger.operators.pages import detail_texts, read_pages
 from homeledger.operators.records import check_pairs
-from homeledger.schemas import struct
+from homeledger.schemas import PAGE_TEXTS, struct
 from homeledger.sources.scratch import materialize
 
 _SLOTS = struct(slots=ArrayType(struct(selector=StringType(), items=ArrayType(StringType()))))
@@ -61,10 +61,30 @@ def repair_extraction_rules(links: DataFrame, captures: DataFrame) -> DataFrame:
     run than the last one that parsed. Pages that show nothing of their listing take no part; they
     are counted in a row without a field, whose verdict is ``error_page``.
     """
-    losses = materialize(_losses(_judged_pages(links, captures)))
+    pages = captures.where("currency = 'IDR'")
+    adverts = links.where("category IS NOT NULL").select("run_id", "url", "category").distinct()
+    texts = materialize(detail_texts(pages))
+    return _repairs(lookup_join(texts, adverts, ["run_id", "url"], row_id=["capture_id"]), pages)
+
+
+def repair_relaunched_sites(pages: DataFrame) -> DataFrame:
+    """As ``repair_extraction_rules``, for detail pages that were kept without their index pages.
+
+    A page has ``run_id``, ``url``, ``html`` and the ``start_url`` that gives its category. Rows of
+    one run and address count once. Failed fetches and sites without a category take no part.
+    """
+    added = {"capture_id": F.xxhash64("run_id", "url"), "category": urls.category()}
+    routed = pages.withColumns(added).where("category IS NOT NULL")
+    texts = read_pages(routed, ["run_id", "url", "category"], markup.detail_texts, PAGE_TEXTS)
+    return _repairs(texts, routed)
+
+
+def _repairs(texts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The proposals, from the ``texts`` of all pages and the markup of those that lost a field."""
+    losses = materialize(_losses(_judged_pages(texts)))
     studied = losses.selectExpr("*", "stack(2, 'old', good, 'new', bad) AS (side, capture_id)")
-    pages = BloomFilter(studied.select("capture_id")).passed(captures.where("currency = 'IDR'"))
-    slotted = read_pages(pages, [], markup.text_slots, _SLOTS).join(studied, "capture_id")
+    likely = BloomFilter(studied.select("capture_id")).passed(pages)
+    slotted = read_pages(likely, [], markup.text_slots, _SLOTS).join(studied, "capture_id")
     readings = [
         F.when(F.col("field") == name, read(F.col("text")).cast("string"))
         for name, read in _READERS.items()
@@ -109,11 +129,9 @@ def _favourite(side: str) -> Column:
     return F.min_by(position, F.when(F.col("side") == side, best_first)).alias(side)
 
 
-def _judged_pages(links: DataFrame, captures: DataFrame) -> DataFrame:
-    """Each linked IDR page with the ``values`` that today's rules read, and whether it parsed."""
-    adverts = links.where("category IS NOT NULL").select("run_id", "url", "category").distinct()
-    texts = materialize(detail_texts(captures.where("currency = 'IDR'")))
-    pages = lookup_join(texts, adverts, ["run_id", "url"], row_id=["capture_id"]).withColumns(
+def _judged_pages(texts: DataFrame) -> DataFrame:
+    """Each page with the ``values`` that today's rules read, and whether it parsed."""
+    pages = texts.withColumns(
         {
             "price_text_usd": F.col("price_text"),
             "price_text_idr": F.col("price_text"),

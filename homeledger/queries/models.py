@@ -37,3 +37,8 @@ def repair_extraction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each field that a site's rejected pages have lost, where to read it instead."""
     links = listing_links(spark, data_dir)
     return rule_repair.repair_extraction_rules(links, load(spark, data_dir, "captures"))
+
+
+def repair_relaunched_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to read each lost field on sites whose detail pages were kept around a redesign."""
+    return rule_repair.repair_relaunched_sites(load(spark, data_dir, "relaunch_pages"))

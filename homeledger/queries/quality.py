@@ -76,3 +76,8 @@ def category_collapses(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real amount on each page whose price the field rules glue together or give up on."""
     return price_recovery.recovered_prices(load(spark, data_dir, "fragments"))
+
+
+def recovered_agent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real amount of each price that an agent wrote by hand and the field rules misread."""
+    return price_recovery.recovered_prices(load(spark, data_dir, "price_texts"))

@@ -93,4 +93,13 @@ TABLES = {
     "listing_master": MASTER,
     "sheet_rows": struct(row_no=_LONG, **dict.fromkeys(MASTER_COLUMNS, _TEXT)),
     "master_backups": struct(copied_at=_TIME, **MASTER_TYPES),
+    "relaunch_pages": struct(run_id=_LONG, start_url=_TEXT, url=_TEXT, html=_TEXT),
+    "price_texts": struct(
+        fragment_id=_LONG,
+        run_id=_LONG,
+        start_url=_TEXT,
+        url=_TEXT,
+        currency=_TEXT,
+        price_text=_TEXT,
+    ),
 }

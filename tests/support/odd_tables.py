@@ -88,6 +88,7 @@ def write(folder: Path, seed: int = 1) -> str:
         listing_master=master,
         sheet_rows=_sheet_rows(random, master[:90]),
         master_backups=_backups(random, master[:40]),
+        price_texts=_fragments(random),
     )
 
 

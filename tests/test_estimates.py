@@ -4,13 +4,16 @@ import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from statistics import median
+from urllib.parse import urlsplit
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from homeledger.functions import markup
 from homeledger.models import delisting, places, pricing, segments
-from homeledger.models.rule_repair import repair_extraction_rules
+from homeledger.models.rule_repair import repair_extraction_rules, repair_relaunched_sites
 from homeledger.operators import sketches
 from homeledger.operators.runs import Calendar
 from homeledger.plans.summaries import count_codes
@@ -273,3 +276,44 @@ def test_only_the_redesigned_site_gets_repairs_among_ordinary_failures(spark, fo
         ("homes1.example", "price", ".asking", 0),
         ("homes1.example", "type_of_sale", ".fact", 1),
     ]
+
+
+def test_relaunched_pages_count_once_and_need_a_category_and_a_body(spark, no_broadcast):
+    def visits(code: str, start_url: str) -> list[dict]:
+        before = site.detail_page(code, "USD 1,000")
+        bodies = [before, before.replace('class="code"', 'class="ref-no"'), None]
+        page = {"start_url": start_url, "url": site.address(code)}
+        return [page | {"run_id": run_id, "html": html} for run_id, html in enumerate(bodies)]
+
+    pages = [page for code in ("V1", "V2", "V3") for page in visits(code, site.SALE)]
+    pages += pages + visits("V4", "https://homes.example/news")
+    repairs = repair_relaunched_sites(frame(spark, "relaunch_pages", pages).repartition(5))
+    proposed = repairs.select("field", "verdict", "new_selector", "n_lost", "n_recovered")
+    assert proposed.collect() == [("code", "moved", ".ref-no", 3, 3)]
+
+
+def test_repairs_recover_codes_and_titles_of_held_out_addresses(spark, folders):
+    def read(html: str, rule) -> str | None:
+        slots = {slot["selector"]: slot["items"] for slot in markup.text_slots(html)["slots"]}
+        try:
+            return slots[rule.new_selector][rule.new_item].strip().split("\n")[rule.new_line]
+        except LookupError:
+            return None
+
+    known = load(spark, folders["large"], "relaunch_pages").where("crc32(url) % 3 > 0")
+    moved = repair_relaunched_sites(known).where("verdict = 'moved'").collect()
+    rules = {(rule.host, rule.field): rule for rule in moved}
+    bodies = defaultdict(dict)
+    for page in read_rows(folders["large"], "relaunch_pages"):
+        if page["html"] and crc32(page["url"].encode()) % 3 == 0:
+            bodies[page["url"]][page["run_id"]] = page["html"]
+    recovered = []
+    for url, by_run in bodies.items():
+        first, last = by_run[min(by_run)], by_run[max(by_run)]
+        before, now = markup.detail_texts(first), markup.detail_texts(last)
+        for field in ("code", "title"):
+            rule = rules.get((urlsplit(url).hostname, field))
+            if rule and before[field] and now[field] is None:
+                recovered.append(read(last, rule) == before[field])
+    assert len(recovered) >= 50
+    assert sum(recovered) >= 0.8 * len(recovered)
