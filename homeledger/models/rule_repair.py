@@ -5,7 +5,7 @@ address's fields are and where they sat, and its rejected pages show where those
 Every place where a value turns up gets one vote per address, and the site's favourite wins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -98,6 +98,9 @@ def _repairs(texts: DataFrame, pages: DataFrame) -> DataFrame:
     votes = finds.groupBy(*_RULE, "side", *_POSITION).agg(
         F.count_distinct("capture_id").alias("votes"), F.min("extent").alias("extent")
     )
+    both_sides = Window.partitionBy(*_RULE, *_POSITION)
+    votes_now = F.sum(F.expr("if(side = 'new', votes, 0)")).over(both_sides)
+    votes = votes.withColumn("votes_now", votes_now)
     favourites = votes.groupBy(*_RULE).agg(_favourite("old"), _favourite("new"))
     showing = finds.selectExpr("capture_id AS bad", "true AS found").distinct()
     lost = (
@@ -122,9 +125,11 @@ def _favourite(side: str) -> Column:
     """The position with the most votes, and of equals the one that is least likely to break.
 
     Child nodes come last, since mere indentation shifts them. Then the tightest element wins.
+    Of equal old positions, though, the one that has stopped working is named first.
     """
     counts_nodes = F.col("selector").endswith("> node")
-    best_first = F.struct(-F.col("votes"), counts_nodes, "extent", F.length("selector"), *_POSITION)
+    fragility = [counts_nodes, "extent", F.length("selector")]
+    best_first = F.struct(-F.col("votes"), "votes_now", *fragility, *_POSITION)
     position = F.struct(*_POSITION, "votes")
     return F.min_by(position, F.when(F.col("side") == side, best_first)).alias(side)
 

@@ -292,6 +292,18 @@ def test_relaunched_pages_count_once_and_need_a_category_and_a_body(spark, no_br
     assert proposed.collect() == [("code", "moved", ".ref-no", 3, 3)]
 
 
+def test_the_old_position_names_the_class_that_was_renamed(spark):
+    pages = []
+    for code in ("V1", "V2", "V3"):
+        before = site.detail_page(code, "USD 1,000")
+        bodies = [before, before.replace("property-description-row", "specification")]
+        page = {"start_url": site.SALE, "url": site.address(code)}
+        pages += [page | {"run_id": run_id, "html": html} for run_id, html in enumerate(bodies)]
+    repairs = repair_relaunched_sites(frame(spark, "relaunch_pages", pages))
+    moves = repairs.select("verdict", "old_selector", "new_selector").collect()
+    assert moves == [("moved", ".property-description-row p", ".flexbox p")] * 3
+
+
 def test_repairs_recover_codes_and_titles_of_held_out_addresses(spark, folders):
     def read(html: str, rule) -> str | None:
         slots = {slot["selector"]: slot["items"] for slot in markup.text_slots(html)["slots"]}
