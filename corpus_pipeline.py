@@ -1,7 +1,8 @@
 """From raw documents to token ids that are fit for training.
 
 Each stage takes the documents that the stage before it kept. All but the last return the columns
-that they were given.
+that they were given, whatever those are named. Only ``doc_id`` and ``text`` are required, texts of
+any length are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,31 +13,50 @@ from homeledger.llm.queries import training_labels, word_vocabulary
 from homeledger.llm.tables import load
 from homeledger.sources.scratch import materialize
 
+# The columns that stay beside the token ids, where the documents have them.
+_DESCRIPTION = ["doc_id", "lang", "source"]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranking rejects."""
+    """Drop what the quality ranking rejects, and rows without an id.
+
+    A null text is ranked like an empty one. Repeated rows and tied documents share their verdict,
+    and without two different labels no document is rejected.
+    """
     return quality.drop_low_quality(docs, training_labels(spark, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Repeated rows become one and rows without an id go. Null and empty texts are nobody's copies.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, and rows without an id.
+
+    Null and empty texts are clean, and rows with one id share their verdict.
+    """
     return decontamination.decontaminate(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count the characters again."""
+    """Replace personal data by marks, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays, also a repeated one or one without an id. A null text stays null.
+    """
     masked = pii.redact(docs, pii.train_model(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
-    return bpe.encode(docs, word_vocabulary(), keep=["doc_id", "lang", "source"])
+    """Replace each text by its token ids. Every row stays, and a null or empty text has none."""
+    keep = [name for name in _DESCRIPTION if name in docs.columns]
+    return bpe.encode(docs, word_vocabulary(), keep)
 
 
 STAGES = [
