@@ -7,7 +7,8 @@ from random import Random
 import pytest
 
 from homeledger.functions import fields
-from homeledger.functions.prices import PRICE_RULES, leading_amount
+from homeledger.functions.prices import PRICE_RULES
+from homeledger.operators.price_recovery import with_written_amount
 from homeledger.operators.sheet import as_cells
 from tests.support import by_hand
 from tests.support.frames import frame, rows_of
@@ -71,7 +72,9 @@ def test_prices(spark, index, category):
 
 def test_the_leading_amount_is_read_as_a_person_would(spark):
     texts = ["IDR 1.250.000", "approx. USD 1,250,000.50", "1250000 / 25 years", "１,２５０,０００", "ask"]
-    amounts = apply(spark, "price_text", texts, leading_amount("price_text"))
+    rows = [{"price_text": text, "currency": "IDR" if "IDR" in text else "USD"} for text in texts]
+    read = with_written_amount(frame(spark, "price_texts", rows), "amount")
+    amounts = read.select("amount").collect()
     assert amounts == [(1_250_000,)] * 4 + [(None,)]
 
 
