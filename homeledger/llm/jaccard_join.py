@@ -42,6 +42,7 @@ _TOO_ALIKE = 0.9
 # The chance that the one-bit sketches hide a pair that is exactly at the threshold.
 _SCREEN_LOSS = 1e-7
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
+_VARIANT = "xxhash64(text) AS variant"
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,10 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of each class, that with the smallest id, with all its columns."""
+    """One row of each class, that with the smallest id, with all its columns.
+
+    Of several rows with that id, one with the text that was compared stays, always the same one.
+    """
     named = docs.where("doc_id IS NOT NULL")
     later = duplicate_classes(docs, settings).where("doc_id <> class_id")
     repeated = named.groupBy("doc_id").count().where("count > 1")
@@ -133,14 +137,21 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
         .agg(F.bool_and("stays").alias("stays"))
     )
     staying = special.where("stays").select("doc_id")
-    once = BloomFilter(staying).passed(named).join(staying, "doc_id", "left_semi")
-    return without_keys(named, special.drop("stays")).unionByName(once.dropDuplicates(["doc_id"]))
+    rivals = BloomFilter(staying).passed(named).join(staying, "doc_id", "left_semi")
+    return without_keys(named, special.drop("stays")).unionByName(_compared_rows(rivals))
+
+
+def _compared_rows(docs: DataFrame) -> DataFrame:
+    """Per id, the whole row whose text counts. Its other columns decide between equal texts."""
+    rows = docs.selectExpr("doc_id", _VARIANT, "struct(*) AS whole")
+    order = ["variant", F.expr("xxhash64(string(whole))")]
+    return first_per_key(rows, ["doc_id"], order, ["whole"]).select("whole.*")
 
 
 def _texts(docs: DataFrame, key: str) -> DataFrame:
     """The texts by id. Where one id has several, that with the smallest ``variant`` counts."""
     named = docs.where("doc_id IS NOT NULL")
-    return named.selectExpr(f"bigint(doc_id) AS {key}", "xxhash64(text) AS variant", "text")
+    return named.selectExpr(f"bigint(doc_id) AS {key}", _VARIANT, "text")
 
 
 def _distinct_sets(docs: DataFrame, ngram: int) -> tuple[DataFrame, DataFrame]:

@@ -62,6 +62,13 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [-5, 1, 3, 7, 9, 10, 11, 12, 13, 14]
 
 
+def test_of_several_texts_of_one_id_the_compared_one_stays(spark):
+    shared = [(id_, prose(id_, 30)) for id_ in range(20)]
+    twofold = [(100 + id_, text) for id_, own in shared for text in (own, prose(-1 - id_, 30))]
+    kept = drop_near_duplicates(documents(spark, shared + twofold)).collect()
+    assert len({row.text for row in kept}) == len(kept) > len(shared)
+
+
 def test_deeper_paths_need_more_runs():
     recall_of = JoinSettings().recall_of
     assert recall_of([1]) == pytest.approx(0.8, abs=1e-6)
