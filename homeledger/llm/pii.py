@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from homeledger.llm.arrays import as_texts
 from homeledger.llm.pii_examples import training_passages
 from homeledger.llm.span_model import Span, SpanModel
-from homeledger.llm.tasks import bounded_sample, map_column
+from homeledger.llm.tasks import bounded_sample, map_column, quoted
 
 RULE_KINDS = ["email", "ip", "card", "phone"]
 
@@ -82,7 +82,7 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         return [pc.if_else(column.is_valid(), masked, None)]
 
     masked = map_column(docs, "text", compute, "text string", docs.columns)
-    return masked.select(*[f"`{name}`" for name in docs.columns])
+    return masked.select(*map(quoted, docs.columns))
 
 
 def rule_spans(text: str) -> Iterator[Span]:

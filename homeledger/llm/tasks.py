@@ -18,6 +18,11 @@ _ROWS_PER_BATCH = 5_000
 _DRAWS = 1 << 52
 
 
+def quoted(name: str) -> str:
+    """A column's name as ``select`` takes it, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def map_column(
     frame: DataFrame,
     column: str,
@@ -33,7 +38,7 @@ def map_column(
     """
     new = StructType.fromDDL(added)
     kept = [name for name in keep if name.lower() not in new.names]
-    source = frame.select(*[f"`{name}`" for name in [*kept, column]])
+    source = frame.select(*map(quoted, [*kept, column]))
     source = source.toDF(*[f"_{index}" for index in range(len(kept) + 1)])
     schema = StructType(source.schema.fields[:-1] + new.fields)
 

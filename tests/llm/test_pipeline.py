@@ -27,7 +27,7 @@ def test_a_stage_keeps_the_rows_that_it_promises(spark, tmp_path, name):
         labels=[(None, 0), (3, None), (4, 1), (4, 1)],
         benchmark=[(None, None), (1, ""), *[(2, " ".join(ITEM))] * 2],
     )
-    docs = documents(spark, DOCUMENTS)
+    docs = documents(spark, DOCUMENTS).selectExpr("*", "map(1, 2) AS `a.b`", "1 AS `c``d`")
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
     assert rows((row.doc_id,) for row in kept.collect()) == rows((id_,) for id_ in KEPT[name])
     if name == "tokens":
