@@ -17,15 +17,18 @@ from homeledger.llm import (
     licenses,
     pii,
     quality,
+    sentence_pieces,
     substring_dedup,
     url_filter,
     web_archives,
 )
+from homeledger.llm.piece_model import PieceModel
 from homeledger.llm.tables import load
 from homeledger.sources.scratch import scratch_folder
 from homeledger.sources.tables import literal_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 URL_RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -50,6 +53,12 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary(os.path.join(folder, VOCABULARY_FILE))
 
 
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The production SentencePiece model, by default from the same folder."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return PieceModel.read(os.path.join(folder, PIECE_MODEL_FILE))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it shares 13 words with a benchmark item, give or take two."""
     docs, benchmark = (load(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -129,3 +138,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licences that it states and what they allow."""
     return licenses.scan_licenses(load(spark, data_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of SentencePiece ids and digests of them and of their text."""
+    docs = load(spark, data_dir, "documents")
+    return sentence_pieces.encode(docs, piece_model(), add_end=True, with_decoded=True).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
