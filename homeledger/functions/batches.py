@@ -1,6 +1,6 @@
 """Steps on the Arrow batches of one task. Sent by value, so it imports nothing of this package."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 
@@ -17,22 +17,24 @@ def first_captures(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
 
 
 def replace_html(
-    batches: Iterator[pa.RecordBatch], reader: Callable[[str], dict], texts: pa.StructType
+    batches: Iterator[pa.RecordBatch],
+    reader: Callable[..., dict],
+    texts: pa.StructType,
+    arguments: Sequence[str] = (),
 ) -> Iterator[pa.RecordBatch]:
     """Replace the column ``html`` by the columns ``texts``, which ``reader`` cuts from it.
 
-    A page whose texts would not fit into a row gets nulls, and so rejects its listing.
+    After the page, ``reader`` is given the row's values in the columns ``arguments``.
     """
     for batch in batches:
         kept = batch.drop_columns("html")
         names = kept.schema.names + [text.name for text in texts]
+        further = [kept[name].to_pylist() for name in arguments]
+        pages = zip(batch["html"].cast(pa.large_binary()), *further)
         found, size = [], 0
-        for done, page in enumerate(batch["html"].cast(pa.large_binary()), 1):
-            try:
-                # A page that was cut off may end in the middle of a character.
-                found.append(reader(page.as_py().decode(errors="replace")))
-            except OverflowError:
-                found.append({})
+        for done, (page, *values) in enumerate(pages, 1):
+            # A page that was cut off may end in the middle of a character.
+            found.append(reader(page.as_py().decode(errors="replace"), *values))
             size += _characters(found[-1])
             if size >= _BATCH_CHARACTERS or done == len(batch):
                 columns = kept[done - len(found) : done].columns + pa.array(found, texts).flatten()

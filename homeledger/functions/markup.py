@@ -6,8 +6,16 @@ to the executors by value and therefore imports nothing from this package.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from html import unescape
+from itertools import accumulate, islice
+from typing import NamedTuple
+
+# Raise this when a reader comes to give other texts for the same page. Stored ones are then stale.
+READER_VERSION = 1
 
 _REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+(?:>|\Z)"""
 _MARKUP = re.compile(
@@ -31,10 +39,16 @@ _CHILDLESS = frozenset(
 )
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
-# Nested matches repeat each other's text, so a small page can ask for any amount of it. A page may
-# yield this many characters and elements, and this many more for each of its own characters.
-_FREE_OUTPUT = 16_000_000
-_OUTPUT_PER_CHARACTER = 16
+# Nested matches repeat each other's text, so a small page can ask for terabytes. A list fits into a
+# row if it is no more than this many characters longer than its page, with the room an item takes.
+LIST_LIMIT = 64_000_000
+_ITEM_SIZE = 16
+# The field rules look at the first few items of a list, and search it for short ones.
+_LEADING_ITEMS = 16
+_SHORT_ITEM = 64
+
+# Where a text starts and ends in the content of its page.
+_Span = tuple[int, int]
 
 # Pages of a site repeat the same short tags, so each is read once.
 _known_tags: dict[str, tuple] = {}
@@ -72,18 +86,49 @@ def _read_text(raw: str) -> str:
     return "\n" if "\n" in text else " "
 
 
+class _Texts(NamedTuple):
+    """A list of texts that is not built yet: ``stretches`` of ``spans``, which may overlap.
+
+    ``before[i]`` is the size of the spans before the one at ``i``.
+    """
+
+    content: str
+    spans: list[_Span]
+    before: list[int]
+    stretches: list[range]
+
+    def size(self) -> int:
+        return sum(self.before[own.stop] - self.before[own.start] for own in self.stretches)
+
+    def items(self) -> Iterator[str]:
+        for stretch in self.stretches:
+            for start, end in self.spans[stretch.start : stretch.stop]:
+                yield self.content[start:end]
+
+    def abridged(self) -> list[str]:
+        """The leading items and each short one, which tell the field rules all that they ask."""
+        short, done = {}, 0
+        for stretch in self.stretches:
+            for start, end in self.spans[max(stretch.start, done) : stretch.stop]:
+                if end - start <= _SHORT_ITEM:
+                    short[self.content[start:end]] = None
+            done = max(done, stretch.stop)
+        leading = list(islice(self.items(), _LEADING_ITEMS))
+        return leading + [text for text in short if text not in leading]
+
+
 class _Page:
-    """A page's tags and the texts between them. An element is the index of its opening tag.
+    """A page's tags and its ``content``, the text between them. An element is its tag's index.
 
-    ``texts[i]`` comes just before tag ``i``, and element ``i`` ends at tag ``ends[i]``. An
-    unclosed element ends with its parent, and an end tag that closes nothing is ignored. Asking for
-    more than a row can hold raises ``OverflowError``; no text is ever cut short.
+    ``before[i]`` characters of content come before tag ``i``, and element ``i`` ends at tag
+    ``ends[i]``. So sizes and containment are known without building a text. An unclosed element
+    ends with its parent, and an end tag that closes nothing is ignored.
     """
 
     def __init__(self, html: str):
-        self._allowance = _FREE_OUTPUT + _OUTPUT_PER_CHARACTER * len(html)
         self._pieces = _MARKUP.split(html)
-        self.texts = [raw and _read_text(raw) for raw in self._pieces[::2]]
+        self._nodes = [raw and _read_text(raw) for raw in self._pieces[::2]]
+        self.content, self.before = "".join(self._nodes), list(accumulate(map(len, self._nodes)))
         self.tags = [_known_tags.get(tag) or _read_tag(tag) for tag in self._pieces[1::2]]
         self.ends = ends = [len(self.tags)] * len(self.tags)
         self.classes = classes = defaultdict(list)
@@ -106,98 +151,125 @@ class _Page:
     def attribute(self, element: int, name: str) -> str | None:
         return self.tags[element][2].get(name)
 
-    def has_class(self, element: int, token: str) -> bool:
-        return token in self.tags[element][3]
-
-    def with_class(self, token: str) -> list[int]:
-        return self.classes.get(token, [])
+    def with_class(self, token: str, second: str | None = None) -> list[int]:
+        elements = self.classes.get(token, [])
+        return [i for i in elements if second in self.tags[i][3]] if second else elements
 
     def with_id(self, value: str) -> int | None:
         return next((i for i, tag in enumerate(self.tags) if tag[2].get("id") == value), None)
 
-    def inside(self, parent: int, name: str | None = None) -> list[int]:
-        """The elements within ``parent``, or only those called ``name``."""
-        tags = self.tags
-        self._spend(self.ends[parent] - parent)
-        return [
-            index
-            for index in range(parent + 1, self.ends[parent])
-            if (name is None or tags[index][1] == name) and tags[index][0] != _CLOSES
-        ]
+    def named(self, name: str) -> list[int]:
+        return [i for i, tag in enumerate(self.tags) if tag[1] == name and tag[0] != _CLOSES]
+
+    def mentioning(self, word: str, elements: list[int]) -> list[int]:
+        """Those of ``elements`` whose markup, their own tag included, contains ``word``."""
+        found = [number for number, piece in enumerate(self._pieces) if word in piece]
+        return [i for i in elements if _between(found, 2 * i, 2 * self.ends[i] + 1)]
+
+    def within(self, parent: int, elements: list[int]) -> range:
+        """The places of those sorted ``elements`` that lie in ``parent``."""
+        return _between(elements, parent, self.ends[parent])
+
+    def spans(self, elements: list[int]) -> list[_Span]:
+        return [(self.before[element], self.before[self.ends[element]]) for element in elements]
+
+    def child_spans(self, parents: list[int]) -> Iterator[_Span]:
+        """The span of each direct child node, text nodes and comments included."""
+        before = self.before
+        for parent in parents:
+            index, end = parent + 1, self.ends[parent]
+            while index <= end:
+                if before[index - 1] < before[index]:
+                    yield before[index - 1], before[index]
+                if index == end:
+                    break
+                if self.tags[index][0] != _CLOSES:
+                    yield before[index], before[self.ends[index]]
+                index = self.ends[index] + 1
+
+    def stripped(self, spans: Iterable[_Span]) -> Iterator[_Span]:
+        """The spans without their outer white space."""
+        content = self.content
+        for start, end in spans:
+            if start < end and (content[start].isspace() or content[end - 1].isspace()):
+                starts, ends = self._visible
+                first, last = bisect_left(starts, start), bisect_right(ends, end) - 1
+                start, end = (starts[first], ends[last]) if first <= last else (start, start)
+            yield start, end
 
     def text(self, element: int) -> str:
-        return self._join(self.texts[element + 1 : self.ends[element] + 1])
-
-    def source(self, element: int) -> str:
-        return self._join(self._pieces[2 * element + 1 : 2 * self.ends[element] + 1])
-
-    def child_texts(self, parent: int) -> list[str]:
-        """The text of each direct child node, text nodes and comments included."""
-        found, index, end = [], parent + 1, self.ends[parent]
-        self._spend(end - parent)
-        while index <= end:
-            if self.texts[index]:
-                found.append(self.texts[index])
-            if index == end:
-                break
-            if self.tags[index][0] != _CLOSES:
-                found.append(self.text(index))
-            index = self.ends[index] + 1
-        return found
-
-    def _join(self, pieces: list[str]) -> str:
-        text = "".join(pieces)
-        self._spend(len(pieces) + len(text))
-        return text
+        return self.content[self.before[element] : self.before[self.ends[element]]].strip()
+
+    def texts(self, spans: Iterable[_Span], stretches: list[range] | None = None) -> _Texts:
+        spans = list(spans)
+        before = [0, *accumulate(end - start + _ITEM_SIZE for start, end in spans)]
+        stretches = [range(len(spans))] if stretches is None else stretches
+        return _Texts(self.content, spans, before, stretches)
 
-    def _spend(self, amount: int) -> None:
-        self._allowance -= amount
-        if self._allowance < 0:
-            raise OverflowError("The texts of this page do not fit into a row")
+    @cached_property
+    def _visible(self) -> tuple[list[int], list[int]]:
+        """Where each text node that is not blank starts and ends, without its outer white space."""
+        nodes = [(text, end) for text, end in zip(self._nodes, self.before) if text.strip()]
+        starts = [end - len(text.lstrip()) for text, end in nodes]
+        return starts, [end - len(text) + len(text.rstrip()) for text, end in nodes]
+
+
+def _between(numbers: list[int], low: int, high: int) -> range:
+    """The places of those sorted ``numbers`` that are above ``low`` and below ``high``."""
+    first = bisect_right(numbers, low)
+    return range(first, bisect_left(numbers, high, first))
 
 
 def detail_texts(html: str) -> dict:
-    """The texts of a listing's page that the field rules read."""
+    """The texts of a listing's page that the field rules read.
+
+    A list that cannot fit into a row is abridged and named in ``oversized``. All else stays whole.
+    """
     page = _Page(html)
 
     def first(token: str) -> str | None:
-        return next((page.text(element).strip() for element in page.with_class(token)), None)
-
-    return {
-        "title": first("name"),
-        "code": first("code"),
-        "price_text": first("regular-price"),
-        "facts": [page.text(fact).strip() for fact in page.with_class("colswidth20")],
-        "desc_items": [
-            page.text(item).strip()
-            for row in page.with_class("property-description-row")
-            if page.has_class(row, "flexbox")
-            for item in page.inside(row, "p")
-        ],
-        "room_nodes": [
-            text.strip() for box in page.with_class("available") for text in page.child_texts(box)
-        ],
-        "facilities": [
-            page.text(item)
-            for box in page.with_class("flexbox-wrap")
-            for item in page.inside(box, "p")
-            if "available" in page.source(item)
-        ],
+        return next(map(page.text, page.with_class(token)), None)
+
+    paragraphs = page.named("p")
+    offered = page.mentioning("available", paragraphs)
+    rows = page.with_class("property-description-row", "flexbox")
+    lists = {
+        "facts": page.texts(page.stripped(page.spans(page.with_class("colswidth20")))),
+        "desc_items": page.texts(
+            page.stripped(page.spans(paragraphs)), [page.within(row, paragraphs) for row in rows]
+        ),
+        "room_nodes": page.texts(page.stripped(page.child_spans(page.with_class("available")))),
+        "facilities": page.texts(
+            page.spans(offered),
+            [page.within(box, offered) for box in page.with_class("flexbox-wrap")],
+        ),
     }
+    found = {"title": first("name"), "code": first("code"), "price_text": first("regular-price")}
+    for name, texts in lists.items():
+        if texts.size() <= LIST_LIMIT + len(html):
+            found[name] = list(texts.items())
+        else:
+            found[name] = texts.abridged()
+            found.setdefault("oversized", []).append(name)
+    return found
 
 
 def index_texts(html: str) -> dict:
-    """The label before "Next" in the pagination, and each card's link or None if it has none."""
+    """The label before "Next" in the pagination, and each card's link or None if it has none.
+
+    Links that cannot fit into a row make the page unreadable, which shows as a gap in its run.
+    """
     page, label, hrefs = _Page(html), None, None
     if (pagination := page.with_id("pagination")) is not None:
-        items = [i for i in page.inside(pagination, "li") if page.has_class(i, "page-item")]
-        label = page.text(items[-2]).strip() if len(items) > 1 else None
+        items = [item for item in page.with_class("page-item") if page.tags[item][1] == "li"]
+        own = page.within(pagination, items)
+        label = page.text(items[own[-2]]) if len(own) > 1 else None
     if (results := page.with_id("box")) is not None:
-        hrefs = [
-            next((page.attribute(link, "href") for link in page.inside(card, "a")), None)
-            for card in page.with_class("property-item")
-            if page.has_class(card, "box") and results < card < page.ends[results]
-        ]
+        cards, links = page.with_class("property-item", "box"), page.named("a")
+        inside = (page.within(cards[card], links) for card in page.within(results, cards))
+        hrefs = [page.attribute(links[own[0]], "href") if own else None for own in inside]
+        if sum(map(len, filter(None, hrefs))) > LIST_LIMIT + len(html):
+            hrefs = None
     return {"last_page_label": label, "hrefs": hrefs}
 
 
@@ -207,10 +279,21 @@ def class_tokens(html: str) -> dict:
 
 
 def text_slots(html: str) -> dict:
-    """Every list of texts that a field rule could read, with the selector that gives it."""
+    """Every list of texts that a field rule could read, with the selector that gives it.
+
+    Where they cannot all fit into one row, the longest are None.
+    """
     page, slots = _Page(html), {}
+    paragraphs = page.named("p")
+    all_paragraphs = page.texts(page.spans(paragraphs))
     for token, elements in page.classes.items():
-        slots[f".{token}"] = [page.text(element) for element in elements]
-        slots[f".{token} p"] = [page.text(p) for box in elements for p in page.inside(box, "p")]
-        slots[f".{token} > node"] = [text for box in elements for text in page.child_texts(box)]
-    return {"slots": [{"selector": selector, "items": items} for selector, items in slots.items()]}
+        inside = [page.within(box, paragraphs) for box in elements]
+        slots[f".{token}"] = page.texts(page.spans(elements))
+        slots[f".{token} p"] = all_paragraphs._replace(stretches=inside)
+        slots[f".{token} > node"] = page.texts(page.child_spans(elements))
+    found, room = [], LIST_LIMIT + len(html)
+    for size, selector in sorted((texts.size(), selector) for selector, texts in slots.items()):
+        room -= size
+        items = list(slots[selector].items()) if room >= 0 else None
+        found.append({"selector": selector, "items": items})
+    return {"slots": found}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeledger.functions import urls
 from homeledger.operators.bloom import BloomFilter
 from homeledger.operators.joins import lookup_join
-from homeledger.operators.pages import index_pages, is_regular_attempt
+from homeledger.operators.pages import index_pages, index_texts, is_regular_attempt
 from homeledger.operators.runs import in_runs
 from homeledger.schemas import CARD_KEY, CURRENCIES, LAST_ATTEMPT
 from homeledger.sources.scratch import Staged, materialize, stage
@@ -25,7 +25,8 @@ def route_categories(start_urls: DataFrame) -> DataFrame:
 
 def start_pages(start_urls: DataFrame, captures: DataFrame) -> DataFrame:
     """``index_pages`` of the start URLs alone, for jobs that need only the page counts."""
-    return index_pages(BloomFilter(start_urls.selectExpr("start_url AS url")).passed(captures))
+    likely = BloomFilter(start_urls.selectExpr("start_url AS url")).passed(captures)
+    return index_pages(index_texts(likely))
 
 
 def last_page_numbers(start_urls: DataFrame, pages: DataFrame, run_ids: list[int]) -> DataFrame:
@@ -72,7 +73,7 @@ class Walk:
         run_ids: list[int],
         include_last_page: bool = False,
     ) -> "Walk":
-        pages = materialize(index_pages(captures.where(in_runs(run_ids))))
+        pages = materialize(index_pages(index_texts(captures.where(in_runs(run_ids)))))
         return cls(pages, stage(last_page_numbers(start_urls, pages, run_ids)), include_last_page)
 
     def links(self) -> DataFrame:

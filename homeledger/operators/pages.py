@@ -23,6 +23,7 @@ FETCH_KEY = ["run_id", "url", "currency", "attempt"]
 FETCH_COLUMNS = [*FETCH_KEY, "final_url"]
 
 _INDEX_TEXTS = struct(last_page_label=StringType(), hrefs=ArrayType(StringType()))
+_DETAIL_TEXTS = StructType([*PAGE_TEXTS, *struct(oversized=ArrayType(StringType()))])
 _CLASS_TOKENS = struct(class_tokens=ArrayType(StringType()))
 
 
@@ -34,19 +35,21 @@ def is_regular_attempt() -> Column:
 def read_pages(
     captures: DataFrame,
     columns: Sequence[str],
-    reader: Callable[[str], dict],
+    reader: Callable[..., dict],
     texts: StructType,
     once_per: Sequence[str] = ("capture_id",),
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
     """``capture_id``, ``columns`` and the ``texts`` that ``reader`` cuts from each captured page.
 
     Of the captures in one Arrow batch that agree in ``once_per``, only the first is read and
     returned. Repeats that are further apart remain, for the caller's grouping to remove.
+    ``arguments`` are those of the columns that ``reader`` needs beside the page.
     """
     pages = captures.where("html IS NOT NULL").select("capture_id", *columns, "html")
     keys, row_type = list(once_per), to_arrow_type(texts)
     return pages.mapInArrow(
-        lambda rows: replace_html(first_captures(rows, keys), reader, row_type),
+        lambda rows: replace_html(first_captures(rows, keys), reader, row_type, arguments),
         StructType(pages.schema.fields[:-1] + texts.fields),
     )
 
@@ -67,25 +70,53 @@ def each_once(captures: DataFrame, unwanted: DataFrame) -> DataFrame:
     return doubtful.failed(captures).unionByName(settled)
 
 
-def detail_texts(captures: DataFrame, once_per: Sequence[str] = ("capture_id",)) -> DataFrame:
-    """The raw texts of the detail pages; a capture that was stored twice may come twice."""
+def detail_texts(captures: DataFrame) -> DataFrame:
+    """The raw texts of the detail pages; a capture that was stored twice may come twice.
+
+    ``oversized`` names the lists that cannot fit into a row. They hold just what the rules read.
+    """
     pages = captures.where(F.col("currency").isin(CURRENCIES))
-    return read_pages(pages, FETCH_COLUMNS, markup.detail_texts, PAGE_TEXTS, once_per)
+    return read_pages(pages, FETCH_COLUMNS, markup.detail_texts, _DETAIL_TEXTS)
+
+
+def scraped_texts(captures: DataFrame, source: str) -> DataFrame:
+    """All that a scrape needs of index and detail pages, from one pass over the captures.
+
+    A fetch that was repeated counts once, but only within one value of the column ``source``.
+    """
+
+    def read(html: str, currency: str | None) -> dict:
+        return markup.index_texts(html) if currency is None else markup.detail_texts(html)
+
+    wanted = F.isnull("currency") | (F.col("currency").isin(CURRENCIES) & is_regular_attempt())
+    columns, texts = [*FETCH_COLUMNS, source], StructType([*_INDEX_TEXTS, *_DETAIL_TEXTS])
+    pages = captures.where(wanted)
+    return read_pages(pages, columns, read, texts, [*FETCH_KEY, source], arguments=["currency"])
 
 
 def extract_fragments(captures: DataFrame) -> DataFrame:
-    """The raw texts of the detail pages, once per capture. Works on a batch or a stream."""
-    return detail_texts(captures).dropDuplicates(["capture_id"])
+    """The raw texts of the detail pages, once per capture. Works on a batch or a stream.
+
+    A list is whole, or null if it cannot fit into a row. It is never null for another reason.
+    """
+    lists = [text.name for text in PAGE_TEXTS if isinstance(text.dataType, ArrayType)]
+    whole = {own: F.expr(f"if(array_contains(oversized, '{own}'), NULL, {own})") for own in lists}
+    fragments = detail_texts(captures).withColumns(whole).drop("oversized")
+    return fragments.dropDuplicates(["capture_id"])
 
 
-def index_pages(captures: DataFrame) -> DataFrame:
-    """Per run and address, the ``last_page`` and the cards' ``hrefs`` that the page shows.
+def index_texts(captures: DataFrame) -> DataFrame:
+    """The page count as written and the cards' links, for each capture of an index page."""
+    pages = captures.where("currency IS NULL")
+    return read_pages(pages, ["run_id", "url", "attempt"], markup.index_texts, _INDEX_TEXTS)
+
+
+def index_pages(texts: DataFrame) -> DataFrame:
+    """Per run and address, the ``last_page`` and the cards' ``hrefs`` among its ``index_texts``.
 
     Each comes from the earliest capture in which it is readable, so a retry mends a failed fetch.
     ``last_page_from`` and ``hrefs_from`` name those captures.
     """
-    pages = captures.where("currency IS NULL")
-    texts = read_pages(pages, ["run_id", "url", "attempt"], markup.index_texts, _INDEX_TEXTS)
     earliest = [
         F.min_by(value, F.when(F.isnotnull(name), F.struct("attempt", "capture_id"))).alias(alias)
         for name in ("last_page", "hrefs")

@@ -95,13 +95,45 @@ def test_broken_bytes_and_endless_entities_do_not_fail_the_job(spark):
     assert (row.title, row.code) == ("\ufffdcaf\ufffd", "caf\ufffd")
 
 
-def test_a_page_of_nested_matches_is_rejected_and_its_neighbours_are_whole(spark):
+def test_only_a_list_that_cannot_fit_is_null_and_all_else_is_whole(spark):
     nested = '<div class="flexbox-wrap"><p class="available">text'
-    pages = ["<b class=name>" + "x" * 9_000_000, nested * 4_000, f"<b class=name>y</b>{nested * 2}"]
+    pages = ["<b class=name>" + "x" * 9_000_000, f"<b class=name>xy</b>{nested * 4_000}"]
+    pages.append(f"<b class=name>y</b>{nested * 2}")
     rows = [{"capture_id": n, "currency": "USD", "html": html} for n, html in enumerate(pages)]
     found = extract_fragments(frame(spark, "captures", rows).coalesce(1)).orderBy("capture_id")
-    assert found.select(F.length("title"), "facilities").collect() == [
-        (9_000_000, []),
-        (None, None),
-        (1, ["texttext", "text", "text"]),
+    assert found.select(F.length("title"), "facts", "facilities").collect() == [
+        (9_000_000, [], []),
+        (2, [], None),
+        (1, [], ["texttext", "text", "text"]),
     ]
+
+
+@pytest.mark.parametrize("count", [1_500, 100_000])
+def test_markup_that_adds_nothing_to_the_texts_costs_no_room(count):
+    page = site.detail_page("VS001", "USD 1")
+    padded = page + '<div class="flexbox-wrap">' + "<p>some plain text" * count
+    assert detail_texts(padded) == detail_texts(page)
+
+
+def test_white_space_that_is_stripped_costs_no_room():
+    assert detail_texts("<i class=colswidth20>&nbsp;&nbsp;" * 50_000)["facts"] == [""] * 50_000
+
+
+def test_a_list_far_longer_than_its_page_is_whole_as_long_as_it_fits():
+    found = detail_texts('<div class="flexbox-wrap">' + "<p>some plain text" * 2_000 + "available")
+    assert found["facilities"] == ["some plain text" * n + "available" for n in range(2_000, 0, -1)]
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(PIECES), min_size=20, max_size=90).map("".join))
+def test_an_abridged_list_keeps_its_first_items_and_its_short_ones(html):
+    whole = detail_texts(html)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("homeledger.functions.markup.LIST_LIMIT", -len(html))
+        abridged = detail_texts(html)
+    filled = [name for name, texts in whole.items() if isinstance(texts, list) and texts]
+    assert abridged.get("oversized", []) == filled
+    for name in filled:
+        assert abridged[name][:16] == whole[name][:16]
+        short = {text for text in whole[name] if len(text) < 30}
+        assert short <= set(abridged[name]) <= set(whole[name])
