@@ -1,13 +1,9 @@
 """The master as a spreadsheet: CSV files with the published headers."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from homeledger.operators.numbering import number_rows
 from homeledger.schemas import FIRST_SHEET_ROW, HEADERS, TABLES
-from homeledger.session import shuffle_partitions
+from homeledger.sources.csv_rows import read_csv_rows
 from homeledger.sources.files import Location
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import literal_table, read_table
@@ -20,7 +16,6 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
 
 class SheetTable(VersionedTable):
@@ -36,38 +31,36 @@ class SheetTable(VersionedTable):
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The numbered cells of a published sheet, of CSV files, or of a ``.parquet`` cell table."""
     if path.rstrip("/").endswith(".parquet"):
-        _require_columns(spark.read.parquet(path), TABLES["sheet_rows"].names, path)
+        _require_columns(spark.read.parquet(path).columns, TABLES["sheet_rows"].names, path)
         return read_table(spark, "sheet_rows", path)
-    published = SheetTable(spark, path)
-    if not Location(spark, path).is_file() and published.current():
-        return published.read()
-    return read_csv_sheet(spark, path)
+    published = published_sheet(spark, path)
+    return published.read() if published else read_csv_sheet(spark, path)
+
+
+def published_sheet(spark: SparkSession, path: str) -> SheetTable | None:
+    """The sheet that a job has published at ``path``, if that is what is there."""
+    sheet = SheetTable(spark, path)
+    return sheet if not Location(spark, path).is_file() and sheet.current() else None
 
 
 def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Cells found by their headers, in any column order, and numbered as a spreadsheet does.
 
-    A blank cell is the empty string, quoted or not, and line breaks in a cell stay as they are.
+    A blank or missing cell is the empty string, quoted or not, and line breaks in a cell stay as
+    they are. A large file is read by many tasks.
     """
-    header = spark.read.text(path, lineSep="\n").where("value NOT IN ('', '\\r')").first()
-    if header is None:
+    headers, rows = read_csv_rows(spark, path)
+    if rows is None:
         return literal_table(spark, [], TABLES["sheet_rows"])
-    # Left to detect the line ending itself, the reader would also rewrite it inside cells.
-    line_end = re.search(r"\r\n?|\n", f"{header.value}\n")[0]
-    rows = spark.read.csv(path, lineSep=line_end, **_READ_OPTIONS)
-    _require_columns(rows, list(HEADERS.values()), path)
-    # A file with line breaks in cells is read by one task, so the ids follow its rows.
-    cells = rows.select(
-        *[F.col(f"`{header}`").alias(name) for name, header in HEADERS.items()],
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    spread = materialize(cells.fillna("").repartition(shuffle_partitions(spark), "place"))
-    numbered = number_rows(spread, ["file", "place"], FIRST_SHEET_ROW)
-    return numbered.drop("file", "place")
-
-
-def _require_columns(sheet: DataFrame, names: list[str], path: str) -> None:
-    missing = [name for name in names if name not in sheet.columns]
+    _require_columns(headers, list(HEADERS.values()), path)
+    cells = [
+        f"coalesce(get(cells, {headers.index(header)}), '') AS {name}"
+        for name, header in HEADERS.items()
+    ]
+    return materialize(rows.selectExpr(f"number + {FIRST_SHEET_ROW} AS row_no", *cells))
+
+
+def _require_columns(present: list[str], names: list[str], path: str) -> None:
+    missing = [name for name in names if name not in present]
     if missing:
         raise ValueError(f"The sheet at {path} lacks the columns {', '.join(missing)}")
