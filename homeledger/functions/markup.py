@@ -13,6 +13,7 @@ from functools import cached_property
 from html import unescape
 from itertools import accumulate, islice
 from typing import NamedTuple
+from zlib import crc32
 
 # Raise this when a reader comes to give other texts for the same page. Stored ones are then stale.
 READER_VERSION = 1
@@ -46,6 +47,8 @@ _ITEM_SIZE = 16
 # The field rules look at the first few items of a list, and search it for short ones.
 _LEADING_ITEMS = 16
 _SHORT_ITEM = 64
+# An element with no more tags than this in it is read as one text, such as a title with emphasis.
+_INLINE_TAGS = 8
 
 # Where a text starts and ends in the content of its page.
 _Span = tuple[int, int]
@@ -297,3 +300,26 @@ def text_slots(html: str) -> dict:
         items = list(slots[selector].items()) if room >= 0 else None
         found.append({"selector": selector, "items": items})
     return {"slots": found}
+
+
+def text_blocks(html: str) -> dict:
+    """All texts of a page in order, each with checksums of the two elements around it.
+
+    ``tags`` stands for the names of those elements and ``classes`` for their class tokens.
+    """
+    page, blocks, done = _Page(html), [], 0
+    around = [(None, 0, 0)] * 2
+    for index, end in enumerate(page.before):
+        while around[-1][0] is not None and page.ends[around[-1][0]] < index:
+            around.pop()
+        (_, *outer), (element, *inner) = around[-2:]
+        if text := page.content[done:end].strip():
+            if element is not None and page.ends[element] - element - 1 <= _INLINE_TAGS:
+                text, end = page.text(element), page.before[page.ends[element]]
+            tags, classes = (f"{first:x}>{second:x}" for first, second in zip(outer, inner))
+            blocks.append({"tags": tags, "classes": classes, "text": text})
+        done = max(done, end)
+        if index < len(page.tags) and page.tags[index][0] == _OPENS:
+            _, name, _, tokens = page.tags[index]
+            around.append((index, crc32(name.encode()), crc32(" ".join(sorted(tokens)).encode())))
+    return {"blocks": blocks}

@@ -9,7 +9,6 @@ from homeledger.functions import urls
 from homeledger.operators.bloom import BloomFilter
 from homeledger.operators.joins import lookup_join
 from homeledger.operators.pages import index_pages, index_texts, is_regular_attempt
-from homeledger.operators.runs import in_runs
 from homeledger.schemas import CARD_KEY, CURRENCIES, LAST_ATTEMPT
 from homeledger.sources.scratch import Staged, materialize, stage
 
@@ -69,11 +68,12 @@ class Walk:
     def of(
         cls,
         start_urls: DataFrame,
-        captures: DataFrame,
+        texts: DataFrame,
         run_ids: list[int],
         include_last_page: bool = False,
     ) -> "Walk":
-        pages = materialize(index_pages(index_texts(captures.where(in_runs(run_ids)))))
+        """The walk of some runs, from the ``index_texts`` of their captures."""
+        pages = materialize(index_pages(texts))
         return cls(pages, stage(last_page_numbers(start_urls, pages, run_ids)), include_last_page)
 
     def links(self) -> DataFrame:

@@ -5,7 +5,9 @@ price it was first seen. Only a code's earliest and latest sighting matter, so a
 is merged with one aggregation and one join, with the same result as merging them one by one.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators.runs import Calendar, in_runs
@@ -46,11 +48,12 @@ def fold_by_code(stamped: DataFrame) -> DataFrame:
 
 def delist_absent(rows: DataFrame, latest_run_id: int | None) -> DataFrame:
     """Master rows, ``Unlisted`` unless ``run_id`` says that the latest run has seen them."""
-    listed = F.when(F.col("run_id") == latest_run_id, F.col("listed")).otherwise("Unlisted")
-    return rows.withColumn("listed", listed).select(MASTER_COLUMNS)
+    return rows.withColumn("listed", _listed_after(latest_run_id)).select(MASTER_COLUMNS)
 
 
-def match_codes(master: DataFrame, folded: DataFrame, how: str = "full") -> DataFrame:
+def match_codes(
+    master: DataFrame, folded: DataFrame, how: str = "full", keep: Sequence[str] = ()
+) -> DataFrame:
     """Join folded records to the master: one row per code, with ``run_id`` null if not seen.
 
     A code that was seen takes its whole row from the records, so an old value never shows through
@@ -63,7 +66,7 @@ def match_codes(master: DataFrame, folded: DataFrame, how: str = "full") -> Data
         else f"if(run_id IS NULL, known.{name}, {name}) AS {name}"
         for name in MASTER_COLUMNS
     ]
-    return folded.join(known, "code", how).selectExpr("run_id", *merged)
+    return folded.join(known, "code", how).selectExpr("run_id", *merged, *keep)
 
 
 def merge_runs(master: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
@@ -74,6 +77,29 @@ def merge_runs(master: DataFrame, records: DataFrame, calendar: Calendar) -> Dat
     return delist_absent(match_codes(master, folded), calendar.finished[-1])
 
 
+def merge_shelves(
+    live: DataFrame, unlisted: DataFrame, records: DataFrame, calendar: Calendar, buckets: int
+) -> DataFrame:
+    """As ``merge_runs`` on a master in two parts, but without the rows that cannot have changed.
+
+    ``unlisted`` holds the rows that earlier merges delisted, each with that merge's run as
+    ``shelved_by``. Only their codes and origins are read. The result's ``shelf`` is ``live`` for a
+    code of the latest run and ``unlisted`` for any other. A code that came back gets one more row,
+    on the shelf ``returned``, whose ``shelved_by`` names the row that it replaces.
+    """
+    latest = calendar.finished[-1]
+    folded = fold_by_code(stamp_records(records, calendar)).repartition(buckets, "code")
+    gone = unlisted.select("code", F.struct("shelved_by", *ORIGIN_COLUMNS).alias("gone"))
+    origins = {name: F.coalesce(f"gone.{name}", name) for name in ORIGIN_COLUMNS}
+    seen = folded.join(gone.hint("merge"), "code", "left").withColumns(origins)
+    places = f"""inline(slice(array(
+        struct(if(run_id = {latest}, 'live', 'unlisted') AS shelf, {latest}L AS shelved_by),
+        struct('returned' AS shelf, gone.shelved_by)
+    ), 1, if(gone IS NULL, 1, 2)))"""
+    merged = match_codes(live, seen, keep=["gone"]).withColumn("listed", _listed_after(latest))
+    return merged.selectExpr(*MASTER_COLUMNS, places)
+
+
 def carry_origins(master: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows that ``merge_runs`` would add or rewrite, for a look before publishing."""
     folded = fold_by_code(stamp_records(records, calendar))
@@ -85,3 +111,7 @@ def mark_delisted(master: DataFrame, records: DataFrame, calendar: Calendar) ->
     seen = records.where(in_runs(calendar.finished)).select("code").distinct()
     vanished = master.where(F.lit(bool(calendar.finished))).join(seen, "code", "left_anti")
     return vanished.withColumn("listed", F.lit("Unlisted")).select(MASTER_COLUMNS)
+
+
+def _listed_after(latest_run_id: int | None) -> Column:
+    return F.when(F.col("run_id") == latest_run_id, F.col("listed")).otherwise("Unlisted")

@@ -4,6 +4,7 @@ There is one run per crawl however large the crawl is, so the list of runs is th
 jobs hold outside the executors. Its length is checked all the same.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -67,6 +68,17 @@ class Calendar:
             [run_id for run_id, run_ts, _ in entries if run_ts is None],
         )
 
+    @classmethod
+    def announced(cls, crawl_runs: DataFrame) -> "Calendar":
+        """All runs that the manifest names. It is so short that one task reads it, in one job."""
+        runs = crawl_runs.coalesce(1).groupBy("run_id").agg(F.max("run_ts").alias("run_ts"))
+        return cls(dict(calendar_entries(runs.dropna())))
+
+    def among(self, run_ids: Collection[int]) -> "Calendar":
+        """The calendar of a table with these runs; those that this one lacks are unfinished."""
+        times = {run_id: self.times[run_id] for run_id in run_ids if run_id in self.times}
+        return Calendar(times, sorted(set(run_ids).difference(times)))
+
     @property
     def finished(self) -> list[int]:
         return sorted(self.times)

@@ -9,7 +9,8 @@ from homeledger.functions.values import local_time
 from homeledger.operators import backups
 from homeledger.schemas import MASTER_COLUMNS
 from homeledger.sources.files import Location
-from homeledger.sources.store import Store, read_master
+from homeledger.sources.master import read_master
+from homeledger.sources.store import Store
 from homeledger.sources.tables import read_table
 from homeledger.sources.versioned import PartitionedTable
 

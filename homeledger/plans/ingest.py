@@ -3,6 +3,9 @@
 The store is plain Parquet that only grows. ``shelf=pages`` holds the usable captures and
 ``shelf=quarantine`` the others; both have one folder per run. The other jobs take the store's path
 as their captures. Announce a run only after its last load, since a load shows file by file.
+
+Pages compress some thirty times, so an ordinary row group would hold gigabytes of HTML that only
+one task can read. Here a row group is bounded by its HTML before compression instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +18,8 @@ from homeledger.schemas import CURRENCIES, TABLES, struct
 from homeledger.sources.files import Location
 from homeledger.sources.tables import read_table
 
+ROW_GROUP_BYTES = 8 << 20
+
 _ADDED = struct(html_bytes=LongType(), status=StringType(), shelf=StringType())
 _STORED = StructType([*TABLES["captures"], *_ADDED])
 _LATE = "stored_at - fetched_at > INTERVAL 600 SECONDS"
@@ -37,10 +42,16 @@ def read_page_store(spark: SparkSession, page_store_path: str) -> DataFrame:
     return spark.read.schema(_STORED).parquet(page_store_path)
 
 
-def ingest_captures(spark: SparkSession, delivery_path: str, page_store_path: str) -> DataFrame:
+def ingest_captures(
+    spark: SparkSession,
+    delivery_path: str,
+    page_store_path: str,
+    row_group_bytes: int | None = None,
+) -> DataFrame:
     """Add the captures that the page store lacks, and summarise its rows of the delivered runs.
 
-    Loading a delivery again adds nothing, and completes a load that was interrupted.
+    Loading a delivery again adds nothing, and completes a load that was interrupted. A row group
+    takes about ``row_group_bytes`` of pages, by default 8 MiB.
     """
     delivery = read_table(spark, "captures", delivery_path)
     delivered_runs = in_runs(run_ids_of(delivery))
@@ -55,6 +66,7 @@ def ingest_captures(spark: SparkSession, delivery_path: str, page_store_path: st
         # Keeping index and detail pages apart lets a scan for one kind skip the other.
         .sortWithinPartitions("shelf", "run_id", "status")
         .write.mode("append")
+        .options(**_row_groups_of(row_group_bytes or ROW_GROUP_BYTES))
         .partitionBy("shelf", "run_id")
         .parquet(page_store_path)
     )
@@ -65,3 +77,19 @@ def ingest_captures(spark: SparkSession, delivery_path: str, page_store_path: st
         F.sum("html_bytes").alias("html_bytes"),
         F.count_if(F.expr(_LATE)).alias("n_late"),
     )
+
+
+def _row_groups_of(size: int) -> dict[str, object]:
+    """Parquet settings under which a row group is measured before its pages are compressed.
+
+    The writer counts what it has not compressed yet in full. So the HTML of a row group is kept in
+    one piece until the group is complete, and in no dictionary, which would hide repeated pages.
+    """
+    return {
+        "parquet.block.size": size,
+        "parquet.page.size": 2 * size,
+        "parquet.page.row.count.limit": 2**31 - 1,
+        "parquet.enable.dictionary#html": False,
+        "parquet.page.size.row.check.min": 1,
+        "parquet.page.size.row.check.max": 1,
+    }

@@ -5,15 +5,18 @@ Publishing is each job's last step and notes the run; a job that was stopped is
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeledger.operators.merge import merge_runs
 from homeledger.operators.runs import Calendar
 from homeledger.operators.sheet import as_cells, import_cells, import_problems, newest_first
 from homeledger.plans.scrape import CrawlPaths, Scraper
 from homeledger.schemas import MASTER, TABLES
-from homeledger.sources.scratch import materialize
-from homeledger.sources.sheets import SheetTable, read_sheet
-from homeledger.sources.store import Progress, Store
+from homeledger.session import side_by_side
+from homeledger.sources.master import Progress
+from homeledger.sources.scratch import materialize_with_totals
+from homeledger.sources.sheets import SheetTable, published_sheet, read_sheet
+from homeledger.sources.store import Store
 from homeledger.sources.tables import literal_table
 
 
@@ -31,14 +34,11 @@ def refresh_master(
     reported in the store, and the master stays as it is.
     """
     store = Store(spark, store_path)
-    previous = store.master.previous(seed_path)
     scraper = Scraper(spark, crawl, store, include_last_page)
     batch = _complete_batch(scraper, crawl, run_id, store.master.progress(), "refresh_master")
-    if batch is None:
-        return previous
-    records, run = batch
-    merged = merge_runs(previous, records, run)
-    return store.master.read(store.master.publish(merged, run_id=run.finished[0]))
+    if batch is not None:
+        store.master.merge(*batch, seed_path)
+    return store.master.previous(seed_path)
 
 
 def refresh_sheet(
@@ -53,19 +53,26 @@ def refresh_sheet(
     """Merge one run into the published sheet, for teams that keep the master as a spreadsheet.
 
     Until a sheet has been published, the one at ``seed_path`` stands in. The store gets the
-    rejects, the rows and cells that the new sheet leaves out, or why the sheet stays as it is.
+    rejects, the rows and cells that the new sheet leaves out, or why the sheet stays as it is. A
+    sheet that these jobs published or exported refuses a run that is older than itself.
     """
     sheet = SheetTable(spark, sheet_path)
     source = sheet_path if sheet.current() else seed_path
     cells = read_sheet(spark, source) if source else literal_table(spark, [], TABLES["sheet_rows"])
-    previous = materialize(import_cells(cells))
+    previous, totals = materialize_with_totals(import_cells(cells), seen=F.max("last_scrape_date"))
+    # The dates of a sheet that people keep are not trusted to hold a run back.
+    origin = published_sheet(spark, source) if source else None
+    progress = Progress(origin.last_run_id(), totals["seen"]) if origin else Progress()
     scraper = Scraper(spark, crawl, Store(spark, store_path), include_last_page)
-    batch = _complete_batch(scraper, crawl, run_id, Progress(sheet.last_run_id()), "refresh_sheet")
+    batch = _complete_batch(scraper, crawl, run_id, progress, "refresh_sheet")
     if batch is None:
         return as_cells(newest_first(previous))
     records, run = batch
-    scraper.store.whole("sheet_quarantine").publish(import_problems(cells, previous))
-    rows = as_cells(newest_first(merge_runs(previous, records, run)))
+    rows, _ = side_by_side(
+        spark,
+        lambda: as_cells(newest_first(merge_runs(previous, records, run))),
+        lambda: scraper.store.whole("sheet_quarantine").publish(import_problems(cells, previous)),
+    )
     sheet.publish(rows, run_id=run.finished[0])
     return rows
 

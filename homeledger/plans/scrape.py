@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from homeledger.functions.urls import CATEGORY_MARKS
 from homeledger.operators import records
 from homeledger.operators.frontier import Walk
-from homeledger.operators.pages import FETCH_KEY, detail_texts, is_regular_attempt
-from homeledger.operators.runs import Calendar, calendar_entries, in_runs, run_ids_of
+from homeledger.operators.pages import index_texts
+from homeledger.operators.runs import Calendar, in_runs, run_ids_of
 from homeledger.schemas import TABLES
+from homeledger.session import side_by_side
 from homeledger.sources.captures import read_captures
+from homeledger.sources.page_texts import Sources, sources_of
 from homeledger.sources.scratch import materialize
 from homeledger.sources.store import Store
 from homeledger.sources.tables import literal_table, read_table, table_path
@@ -42,7 +44,8 @@ class CrawlPaths(PagePaths):
 class Scraper:
     """Scrapes stored runs, and files in the store what went wrong on the way.
 
-    ``afresh`` reads the pages again even where the store has their texts.
+    Reading pages is the costly step. So their texts are kept in the store, and serve every category
+    and every later scrape. ``afresh`` reads the pages again all the same.
     """
 
     spark: SparkSession
@@ -56,59 +59,58 @@ class Scraper:
         """The pages that were stored when they were first needed."""
         return read_captures(self.spark, self.paths.captures)
 
+    @cached_property
+    def sources(self) -> Sources:
+        """The captured runs in order, and the files that hold each."""
+        return sources_of(self.captures)
+
     def calendar(self, crawl_runs_path: str) -> Calendar:
         """The captured runs, finished or not."""
-        # The manifest is listed before the pages, so a run that it names has all of them.
-        manifest = read_table(self.spark, "crawl_runs", crawl_runs_path)
-        return Calendar.of(self.captures, manifest)
+        # The manifest is read before the pages are listed, so a run that it names has all of them.
+        announced = Calendar.announced(read_table(self.spark, "crawl_runs", crawl_runs_path))
+        return announced.among(self.sources)
 
     def walk(self, run_ids: list[int]) -> Walk:
-        start_urls = read_table(self.spark, "start_urls", self.paths.start_urls)
-        return Walk.of(start_urls, self.captures, run_ids, self.include_last_page)
-
-    def fragments(self, run_ids: list[int]) -> DataFrame:
-        """The texts of the runs' detail pages.
-
-        Reading pages is the costly step. So a run's texts are kept in the store and serve every
-        category and every later scrape, for as long as the files that hold the run are unchanged.
-        """
-        table, sources = self.store.by_run("fragments"), self._sources(run_ids)
-        stored = {run: notes["sources"].get(run) for run, notes in table.notes().items()}
-        current = {run for run, source in sources.items() if stored.get(run) == source}
-        due = [run_id for run_id in run_ids if self.afresh or str(run_id) not in current]
-        if due or not stored:
-            fetches = self.captures.where(in_runs(due) & is_regular_attempt())
-            texts = detail_texts(fetches, once_per=FETCH_KEY)
-            fragments = texts.withColumnRenamed("capture_id", "fragment_id")
-            table.replace(fragments, due, sources=sources)
-        return table.read(run_ids)
-
-    def records(self, walk: Walk, run_ids: list[int], category: str | None = None) -> DataFrame:
+        """The runs' index pages alone, for jobs that need no detail page. Nothing is stored."""
+        return self._walk(index_texts(self.captures.where(in_runs(run_ids))), run_ids)
+
+    def records(self, run_ids: list[int], category: str | None = None) -> DataFrame:
         """Replace the runs' stored records and rejects, of one category or of all together."""
-        wanted = F.col("category") == category if category else F.isnotnull("category")
-        cards = materialize(walk.links().where(in_runs(run_ids) & wanted))
-        outcomes = records.card_outcomes(cards, self.fragments(run_ids))
-        return _file_outcomes(self.store, outcomes, run_ids, f"_{category}" if category else "")
+        return self._records(_cards(self._parse(run_ids), category), run_ids, category)
 
     def mergeable_records(self, run_ids: list[int]) -> tuple[DataFrame, dict[int, str]]:
         """The records of the runs that are fit to be merged, and why each of the others is not."""
-        walk, gaps = self.walk(run_ids), self.store.by_run("gaps")
-        gaps.replace(walk.gap_ranges(), run_ids)
+        walk, gaps = self._parse(run_ids), self.store.by_run("gaps")
+        cards, _ = side_by_side(
+            self.spark, lambda: _cards(walk), lambda: gaps.replace(walk.gap_ranges(), run_ids)
+        )
         unfit = dict.fromkeys(gaps.filled(run_ids), "gaps")
         complete = [run_id for run_id in run_ids if run_id not in unfit]
         if not complete:
             return literal_table(self.spark, [], TABLES["listings"]), unfit
-        batch = self.records(walk, complete)
+        batch = self._records(cards.where(in_runs(complete)), complete)
         empty = set(complete).difference(self.store.by_run("records").filled(complete))
         return batch, unfit | dict.fromkeys(sorted(empty), "no_records")
 
-    def _sources(self, run_ids: list[int]) -> dict[str, int]:
-        """Per run, a hash of the names, sizes and times of the files that hold its captures."""
-        about = self.captures.metadataColumn("_metadata")
-        file = F.xxhash64(about.file_path, about.file_size, about.file_modification_time)
-        files = self.captures.select("run_id", file.alias("file")).where(in_runs(run_ids))
-        combined = files.distinct().groupBy("run_id").agg(F.bit_xor("file"))
-        return {str(run_id): source for run_id, source in calendar_entries(combined)}
+    def _parse(self, run_ids: list[int]) -> Walk:
+        """Bring the runs' stored texts up to date, and walk those of their index pages."""
+        self.store.page_texts.parse(self.captures, self._sources(run_ids), self.afresh)
+        return self._walk(self.store.page_texts.read(self._sources(run_ids), "index"), run_ids)
+
+    def _walk(self, texts: DataFrame, run_ids: list[int]) -> Walk:
+        start_urls = read_table(self.spark, "start_urls", self.paths.start_urls)
+        return Walk.of(start_urls, texts, run_ids, self.include_last_page)
+
+    def _records(
+        self, cards: DataFrame, run_ids: list[int], category: str | None = None
+    ) -> DataFrame:
+        texts = self.store.page_texts.read(self._sources(run_ids), "detail")
+        fragments = texts.withColumnRenamed("capture_id", "fragment_id")
+        outcomes = records.card_outcomes(cards, fragments)
+        return _file_outcomes(self.store, outcomes, run_ids, f"_{category}" if category else "")
+
+    def _sources(self, run_ids: list[int]) -> Sources:
+        return {run_id: self.sources[run_id] for run_id in run_ids if run_id in self.sources}
 
 
 def scrape(
@@ -126,8 +128,7 @@ def scrape(
     if category not in (None, *CATEGORY_MARKS):
         raise ValueError(f"The category must be one of {', '.join(CATEGORY_MARKS)}")
     scraper = Scraper(spark, crawl, Store(spark, store_path), include_last_page)
-    run_ids = run_ids_of(scraper.captures) if run_id is None else [run_id]
-    return scraper.records(scraper.walk(run_ids), run_ids, category)
+    return scraper.records(list(scraper.sources) if run_id is None else [run_id], category)
 
 
 def reparse(
@@ -164,12 +165,20 @@ def resume_crawl(spark: SparkSession, crawl: CrawlPaths, store_path: str) -> Dat
     return work_list.read(stopped)
 
 
+def _cards(walk: Walk, category: str | None = None) -> DataFrame:
+    wanted = F.col("category") == category if category else F.isnotnull("category")
+    return materialize(walk.links().where(wanted))
+
+
 def _file_outcomes(
     store: Store, outcomes: DataFrame, run_ids: list[int], suffix: str = ""
 ) -> DataFrame:
     """Replace the runs' rejects and records, and return the records as stored."""
     outcomes = materialize(outcomes)
-    store.by_run(f"rejects{suffix}").replace(records.rejected_listings(outcomes), run_ids)
-    stored = store.by_run(f"records{suffix}")
-    stored.replace(records.listing_records(outcomes), run_ids)
+    rejects, stored = store.by_run(f"rejects{suffix}"), store.by_run(f"records{suffix}")
+    side_by_side(
+        store.spark,
+        lambda: rejects.replace(records.rejected_listings(outcomes), run_ids),
+        lambda: stored.replace(records.listing_records(outcomes), run_ids),
+    )
     return stored.read(run_ids)

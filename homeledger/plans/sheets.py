@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from homeledger.operators.sheet import as_cells, import_cells, import_problems, newest_first
 from homeledger.schemas import MASTER_COLUMNS
+from homeledger.sources.master import read_master
 from homeledger.sources.scratch import materialize
 from homeledger.sources.sheets import SheetTable, read_sheet
-from homeledger.sources.store import Store, read_master
+from homeledger.sources.store import Store
 
 
 def import_sheet(spark: SparkSession, sheet_path: str, store_path: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Jobs that start, update and replace the master from records that are already parsed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from homeledger.operators import backups
-from homeledger.operators.merge import merge_runs, stamp_records
+from homeledger.operators import backups, guard
+from homeledger.operators.crawl_quality import category_collapses
+from homeledger.operators.merge import stamp_records
 from homeledger.operators.numbering import number_rows
 from homeledger.operators.runs import Calendar
 from homeledger.schemas import CARD_KEY, CRAWL_ORDER, FIRST_SHEET_ROW, MASTER_COLUMNS
-from homeledger.sources.store import Store, require_master_columns
+from homeledger.sources.master import require_master_columns
+from homeledger.sources.store import Store
 from homeledger.sources.tables import read_table
 
 
@@ -58,6 +61,30 @@ def backfill_master(
     return _merge(Store(spark, store_path), seed_path, listings, calendar, runs, "backfill_master")
 
 
+def guarded_merge(
+    spark: SparkSession,
+    listings_path: str,
+    crawl_runs_path: str,
+    store_path: str,
+    seed_path: str | None = None,
+) -> DataFrame:
+    """Merge the runs that the master lacks, but let no collapsed category delist its listings.
+
+    A category has collapsed in a run if it gave under half as many records as in the run before.
+    The store's table ``collapses`` has each such run with both sizes. The new version also tells
+    how many of these runs spared each code, and which of them delisted it last.
+    """
+    listings, calendar = _read_runs(spark, listings_path, crawl_runs_path)
+    store = Store(spark, store_path)
+    due = due_runs(store, calendar, calendar.finished + calendar.unfinished, "guarded_merge")
+    report, previous = store.whole("collapses"), store.master.previous(seed_path)
+    collapses = report.read(report.publish(category_collapses(listings, calendar)))
+    merged = guard.guarded_merge(previous, listings, calendar, due, collapses)
+    if not due.finished:
+        return merged
+    return store.master.read(store.master.publish(merged, run_id=due.finished[-1]))
+
+
 def publish_master(spark: SparkSession, master_path: str, store_path: str) -> DataFrame:
     """Replace the store's master by a Parquet table, which must have all master columns."""
     table = spark.read.parquet(master_path)
@@ -67,10 +94,24 @@ def publish_master(spark: SparkSession, master_path: str, store_path: str) -> Da
 
 
 def master_versions(spark: SparkSession, store_path: str) -> DataFrame:
-    """Each published version of the master with its size and the codes it added and removed."""
+    """Each version of the master that is kept, with its size and the codes it added and removed."""
     master = Store(spark, store_path).master
-    latest = master.required_current().number
-    return backups.compare_versions([master.read(master.version(n + 1)) for n in range(latest)])
+    kept = range(master.expired_through() + 1, master.required_current().number + 1)
+    compared = backups.compare_versions([master.read(master.version(number)) for number in kept])
+    return compared.withColumn("version", F.col("version") + (kept.start - 1))
+
+
+def due_runs(store: Store, calendar: Calendar, runs: list[int], job: str) -> Calendar:
+    """Those of ``runs`` that the store's master can take next. The others are reported."""
+    progress = store.master.progress()
+
+    def obstacle(run_id: int) -> str | None:
+        if run_id not in calendar.times:
+            return "unfinished" if run_id in calendar.unfinished else "no_records"
+        return progress.obstacle(run_id, calendar.times[run_id])
+
+    store.report_skipped(job, [(run_id, obstacle(run_id)) for run_id in runs if obstacle(run_id)])
+    return calendar.only([run_id for run_id in runs if not obstacle(run_id)])
 
 
 def _read_runs(
@@ -88,17 +129,7 @@ def _merge(
     runs: list[int],
     job: str,
 ) -> DataFrame:
-    progress = store.master.progress()
-
-    def obstacle(run_id: int) -> str | None:
-        if run_id not in calendar.times:
-            return "unfinished" if run_id in calendar.unfinished else "no_records"
-        return progress.obstacle(run_id, calendar.times[run_id])
-
-    store.report_skipped(job, [(run_id, obstacle(run_id)) for run_id in runs if obstacle(run_id)])
-    due = [run_id for run_id in runs if not obstacle(run_id)]
-    previous = store.master.previous(seed_path)
-    if not due:
-        return previous
-    merged = merge_runs(previous, listings, calendar.only(due))
-    return store.master.read(store.master.publish(merged, run_id=max(due)))
+    due = due_runs(store, calendar, runs, job)
+    if due.finished:
+        store.master.merge(listings, due, seed_path)
+    return store.master.previous(seed_path)

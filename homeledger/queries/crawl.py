@@ -56,5 +56,5 @@ def extract_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _walk(spark: SparkSession, data_dir: str) -> Walk:
-    captures = load(spark, data_dir, "captures")
-    return Walk.of(load(spark, data_dir, "start_urls"), captures, run_ids_of(captures))
+    start_urls, captures = load(spark, data_dir, "start_urls"), load(spark, data_dir, "captures")
+    return Walk.of(start_urls, pages.index_texts(captures), run_ids_of(captures))

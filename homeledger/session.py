@@ -1,9 +1,10 @@
 """A Spark session set up for these jobs. The library also works in any other session."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -42,6 +43,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(setting))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, whose Spark jobs fill each other's idle cores."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """For the length of a block, apply those settings for which the session has made no choice."""

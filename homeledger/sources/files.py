@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether the path, taken as a pattern such as ``{a,b}/c``, names something that exists."""
+        return bool(self._files.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -30,6 +35,11 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self) -> datetime:
+        """When the file was last written, in UTC."""
+        seconds = self._files.getFileStatus(self._path).getModificationTime() / 1000
+        return datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None)
+
     def names(self) -> list[str]:
         """The entries of the folder; none if it is missing."""
         if not self.exists():
@@ -54,6 +64,10 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
+    def remove(self) -> None:
+        """Remove a folder that the caller has made itself in this application."""
+        self._files.delete(self._path, True)
+
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a folder of a new name in this one, which goes away when the application ends."""
         folder = self._path.suffix(f"/{prefix}-{uuid4().hex}")

@@ -5,7 +5,9 @@ import tempfile
 from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from homeledger.session import is_local
 from homeledger.sources.files import Location
@@ -69,14 +71,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame)[0]
 
 
+def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """As ``materialize``, with aggregates that the write works out on its way at no further job."""
+    watched, observation = observe(frame, totals)
+    return materialize(watched), observation.get
+
+
 def stage(frame: DataFrame) -> Staged:
     """Materialize ``frame`` and measure it, on disk and unpacked, against the broadcast limit."""
-    rows, path = _write_and_read(frame)
+    size = F.expr(f"sum({_size_in_memory(frame.schema)})")
+    watched, observation = observe(frame, {"unpacked": size})
+    rows, path = _write_and_read(watched)
     limit, on_disk = _broadcast_limit(rows.sparkSession), Location(rows.sparkSession, path).size()
-    if on_disk > limit:
-        return Staged(rows, False)
-    unpacked = rows.coalesce(1).selectExpr("sum(octet_length(string(struct(*))))").first()[0]
-    return Staged(rows, (unpacked or 0) <= limit * _USUAL_COMPRESSION)
+    unpacked = observation.get["unpacked"] or 0
+    return Staged(rows, on_disk <= limit and unpacked <= limit * _USUAL_COMPRESSION)
+
+
+def observe(frame: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """The frame to write, and where its named ``totals`` are to be had once that is done."""
+    observation, named = Observation(), [total.alias(name) for name, total in totals.items()]
+    return frame.observe(observation, *named), observation
 
 
 def pin_partitions(frame: DataFrame) -> DataFrame:
@@ -91,6 +105,21 @@ def _write_and_read(frame: DataFrame) -> tuple[DataFrame, str]:
     return frame.sparkSession.read.schema(frame.schema).parquet(path), path
 
 
+def _size_in_memory(kind: DataType, value: str = "") -> str:
+    """SQL for the bytes of a row, or of its ``value``: eight for each value and those of texts."""
+    if isinstance(kind, StructType):
+        prefix = f"{value}." if value else ""
+        names = [f"{prefix}`{name.replace('`', '``')}`" for name in kind.names]
+        return " + ".join(["8L", *map(_size_in_memory, [own.dataType for own in kind], names)])
+    if isinstance(kind, ArrayType):
+        item = _size_in_memory(kind.elementType, "_item")
+        return f"coalesce(aggregate({value}, 16L, (_size, _item) -> _size + {item}), 8)"
+    if isinstance(kind, MapType):
+        return _size_in_memory(StringType(), f"string({value})")
+    has_text = isinstance(kind, StringType | BinaryType)
+    return f"8 + coalesce(octet_length({value}), 0)" if has_text else "8"
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -2,82 +2,22 @@
 
 import logging
 from collections.abc import Iterable
-from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
-from homeledger.operators.grouping import first_per_key
-from homeledger.schemas import MASTER, MASTER_COLUMNS, MASTER_TYPES, struct
+from homeledger.schemas import struct
 from homeledger.sources.files import Location
-from homeledger.sources.tables import literal_table, read_table
-from homeledger.sources.versioned import PartitionedTable, Version, VersionedTable
+from homeledger.sources.master import MasterTable
+from homeledger.sources.page_texts import PageTexts
+from homeledger.sources.tables import literal_table
+from homeledger.sources.versioned import PartitionedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
 _SKIPPED_RUNS = struct(job=StringType(), run_id=LongType(), reason=StringType())
 
 
-def require_master_columns(frame: DataFrame) -> None:
-    """Raise unless ``frame`` has all master columns, each with its declared type."""
-    types = {column.name: column.dataType for column in frame.schema}
-    wrong = [name for name, kind in MASTER_TYPES.items() if types.get(name) != kind]
-    if wrong:
-        raise ValueError(f"Not a master table: missing or mistyped columns {', '.join(wrong)}")
-
-
-class Progress(NamedTuple):
-    """How far a master has got: the run that was merged last, or else its latest sighting."""
-
-    run_id: int | None = None
-    last_seen: datetime | None = None
-
-    def obstacle(self, run_id: int, run_ts: datetime) -> str | None:
-        """Why a run cannot be merged next, if it cannot."""
-        if self.run_id is not None and run_id <= self.run_id:
-            return "already_merged" if run_id == self.run_id else "superseded"
-        return "superseded" if self.last_seen and run_ts < self.last_seen else None
-
-
-class MasterTable(VersionedTable):
-    """The published master. A version made by a merge notes the run that it includes."""
-
-    def publish(self, frame: DataFrame, **notes) -> Version:
-        require_master_columns(frame)
-        return super().publish(frame, **notes)
-
-    def progress(self) -> Progress:
-        """A master that was restored, imported or published by hand names no run, but has dates."""
-        if (run_id := self.last_run_id()) is not None or not self.current():
-            return Progress(run_id)
-        return Progress(last_seen=self.read().selectExpr("max(last_scrape_date)").first()[0])
-
-    def previous(self, seed_path: str | None = None) -> DataFrame:
-        """What a merge starts from, one row per code: the current version, a seed or nothing."""
-        version = self.current()
-        if version is None and seed_path is None:
-            return literal_table(self.spark, [], MASTER)
-        if version is None:
-            return read_master(self.spark, seed_path)
-        master = self.read(version)
-        if "row_no" in master.columns:
-            # A first run is published card by card, so it may repeat codes.
-            master = first_per_key(master, ["code"], ["row_no"])
-        return master.select(MASTER_COLUMNS)
-
-
-def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """The master at ``path``, which is a published master or plain Parquet."""
-    table = MasterTable(spark, path)
-    if not Location(spark, path).is_file() and table.current():
-        return table.previous()
-    master = read_table(spark, "listing_master", path)
-    if not master.inputFiles():
-        raise FileNotFoundError(f"There is no master at {path}")
-    return master
-
-
 class Store:
     """The tables below one store path."""
 
@@ -85,6 +25,7 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.master = MasterTable(spark, f"{self.path}/master")
+        self.page_texts = PageTexts(spark, f"{self.path}/page_texts")
 
     def whole(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{name}")

@@ -1,4 +1,4 @@
-"""Tables that are replaced without anything being overwritten or deleted.
+"""Tables that are replaced without anything being overwritten.
 
 Spark's overwrite mode removes the old files before the new ones are complete, so a failure loses
 the table. Here each write goes to a new folder under ``data``, and a small numbered file under
@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homeledger.sources.files import Location
+from homeledger.sources.scratch import observe
 from homeledger.sources.tables import literal_table
 
 
@@ -31,7 +32,7 @@ class Version:
     notes: dict
 
 
-class _Versions(ABC):
+class Versions(ABC):
     """The finished writes under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,11 +66,14 @@ class _Versions(ABC):
     def read_or_empty(self, schema: StructType) -> DataFrame:
         return self.read() if self.current() else literal_table(self.spark, [], schema)
 
-    def _add(self, frame: DataFrame, notes: dict) -> Version:
+    def _add(self, frame: DataFrame, notes: dict, **totals: Column) -> Version:
+        """Write a version. Its notes also get the aggregates ``totals``, taken from the write."""
         previous = self.current()
         number = previous.number + 1 if previous else 1
         folder = f"data/{number:06d}-{uuid4().hex}"
+        frame, observation = observe(frame, totals) if totals else (frame, None)
         self._write(frame, f"{self.path}/{folder}")
+        notes = notes | (observation.get if totals else {})
         entry = {"folder": folder, "notes": notes, "schema": frame.schema.jsonValue()}
         self._marker(number).create(json.dumps(entry))
         return Version(number, f"{self.path}/{folder}", frame.schema, notes)
@@ -84,7 +88,7 @@ class _Versions(ABC):
         return self.spark.read.schema(version.schema).parquet(version.folder)
 
 
-class VersionedTable(_Versions):
+class VersionedTable(Versions):
     """A table that is replaced as a whole. Earlier versions stay readable."""
 
     def publish(self, frame: DataFrame, **notes) -> Version:
@@ -99,7 +103,7 @@ class VersionedTable(_Versions):
         return version.notes.get("run_id") if version else None
 
 
-class PartitionedTable(_Versions):
+class PartitionedTable(Versions):
     """A table that is replaced and read by run or by date."""
 
     def __init__(self, spark: SparkSession, path: str, column: str = "run_id"):
@@ -110,10 +114,10 @@ class PartitionedTable(_Versions):
         """Make ``frame`` the content of the partitions ``values``, even if it leaves one empty."""
         return self._add(frame, notes | {"partitions": [str(value) for value in values]})
 
-    def notes(self) -> dict[str, dict]:
-        """Per partition, the notes of the last write that replaced it."""
+    def last_writes(self) -> dict[str, int]:
+        """Per partition, the number of the last version that replaced it."""
         oldest_first = reversed(list(self.history()))
-        return {value: own.notes for own in oldest_first for value in own.notes["partitions"]}
+        return {value: own.number for own in oldest_first for value in own.notes["partitions"]}
 
     def read(self, values: Iterable | None = None) -> DataFrame:
         """All partitions, or only the files of those in ``values``."""
@@ -143,7 +147,7 @@ class PartitionedTable(_Versions):
         frame.withColumn("part", F.col(self.column)).write.partitionBy("part").parquet(folder)
 
 
-class KeyedTable(_Versions):
+class KeyedTable(Versions):
     """A table with one row per key, where an upsert usually writes only the changed rows.
 
     Readers fold the changes into the last full copy. After ``max_changes`` upserts the next one

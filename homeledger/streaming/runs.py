@@ -6,10 +6,10 @@ and only a whole run can say which listings have gone.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.operators.merge import merge_runs
-from homeledger.operators.runs import Calendar, calendar_entries, in_runs, run_ids_of
+from homeledger.operators.runs import Calendar, calendar_entries
 from homeledger.plans.scrape import CrawlPaths, Scraper
-from homeledger.sources.store import Progress, Store
+from homeledger.sources.master import Progress
+from homeledger.sources.store import Store
 from homeledger.sources.tables import stream_table
 from homeledger.streaming.drain import drain
 
@@ -26,6 +26,7 @@ def refresh_incremental(
     """Publish one master version per newly announced run, and report the runs that are skipped.
 
     Each version notes its run, so a batch that is repeated after a stop merges nothing twice.
+    A version shares with the one before it the unlisted rows that its run did not change.
     """
     store = Store(spark, store_path)
 
@@ -45,7 +46,7 @@ def _merge_announced(announcements: DataFrame, scraper: Scraper, seed_path: str
     calendar = Calendar({row.run_id: row.run_ts for row in arrivals})
     progress = master.progress()
     newer = [run for run, run_ts in calendar.times.items() if not progress.obstacle(run, run_ts)]
-    captured = run_ids_of(scraper.captures.where(in_runs(newer)))
+    captured = [run_id for run_id in scraper.sources if run_id in newer]
     records, unfit = scraper.mergeable_records(captured)
     unfit |= {run_id: "no_captures" for run_id in newer if run_id not in captured}
 
@@ -54,7 +55,6 @@ def _merge_announced(announcements: DataFrame, scraper: Scraper, seed_path: str
         if reason := progress.obstacle(run_id, run_ts) or unfit.get(run_id):
             skipped.append((run_id, reason))
             continue
-        merged = merge_runs(master.previous(seed_path), records, calendar.only([run_id]))
-        master.publish(merged, run_id=run_id)
+        master.merge(records, calendar.only([run_id]), seed_path)
         progress = Progress(run_id)
     scraper.store.report_skipped("refresh_incremental", skipped)

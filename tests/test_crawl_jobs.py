@@ -6,9 +6,10 @@ from datetime import date, datetime
 import pytest
 
 from homeledger.operators.frontier import page_frontier
-from homeledger.plans import archive, compact, ingest, refresh, scrape
+from homeledger.plans import archive, compact, ingest, refresh, scrape, sheets
+from homeledger.sources.master import MasterTable
 from homeledger.sources.sheets import SheetTable
-from homeledger.sources.store import MasterTable, Store
+from homeledger.sources.store import Store
 from homeledger.sources.tables import table_path
 from tests.support import site
 from tests.support.frames import assert_same_rows, physical_plan, read_rows, rows_of, write_file
@@ -72,9 +73,9 @@ def test_an_absurd_page_count_is_refused_with_ranges_of_missing_pages(spark, sto
 def test_pages_are_read_once_for_all_categories_but_again_for_a_rebuild(spark, store, tmp_path):
     crawl = Crawler().crawl(1, {"A": 1}).write(tmp_path)
     counts = [scrape.scrape(spark, crawl, store.path, kind).count() for kind in ("land", "sale")]
-    assert (counts, store.by_run("fragments").current().number) == ([0, 1], 1)
+    assert (counts, store.page_texts.current().number) == ([0, 1], 1)
     refresh.rebuild_master(spark, crawl, store.path)
-    assert store.by_run("fragments").current().number == 2
+    assert store.page_texts.current().number == 2
 
 
 def test_a_huge_category_gets_each_page_once(spark):
@@ -130,6 +131,35 @@ def test_a_sheet_is_carried_from_run_to_run_and_survives_a_run_with_gaps(spark,
     ]
 
 
+@pytest.mark.parametrize("as_seed", [False, True])
+def test_an_exported_sheet_refuses_an_older_run(spark, store, tmp_path, as_seed):
+    crawl, exported = Crawler().crawl(1, {"A": 100}).write(tmp_path), str(tmp_path / "exported")
+    row = site.record(2, "A", 90, last_scrape_date=site.run_time(2))
+    sheets.export_sheet(spark, write_file(tmp_path / "master", "listing_master", [row]), exported)
+    sheet, seed = (str(tmp_path / "new"), exported) if as_seed else (exported, None)
+    rows = refresh.refresh_sheet(spark, crawl, sheet, store.path, seed)
+    assert rows.select("last_price_usd", "listed").collect() == [("90", "Listed")]
+    assert store.skipped_runs().collect() == [("refresh_sheet", 1, "superseded")]
+
+
+def test_a_listing_stays_listed_whatever_else_its_page_holds(spark, store, tmp_path):
+    # Both paddings are broken on purpose. The second makes a list that no row could hold.
+    padding = {"A": "<p>some plain text" * 1_500, "B": '<b class="flexbox-wrap"><p>available' * 900}
+
+    def page(code: str, price: str) -> str:
+        return f'<div class="flexbox-wrap">{padding[code]}</div>{site.detail_page(code, price)}'
+
+    crawl = Crawler().crawl(1, {"A": 100, "B": 200}, page=page).write(tmp_path)
+    master = refresh.refresh_master(spark, crawl, store.path)
+    assert sorted(master.select("code", "listed", "pool").collect()) == [
+        ("A", "Listed", "yes"),
+        ("B", "Listed", "yes"),
+    ]
+    reported = store.page_texts.read().where("oversized IS NOT NULL").select("url", "oversized")
+    assert reported.collect() == [(address("B"), ["facilities"])] * 2
+    assert store.page_texts.current().notes["n_oversized"] == 2
+
+
 def test_a_rebuild_reports_the_runs_that_it_leaves_out(spark, store, tmp_path):
     crawler = Crawler().crawl(1, {"A": 1}).crawl(2, {"B": 2}, last_page=3).crawl(3, {})
     crawl = crawler.crawl(4, {"C": 3}, announced=False).write(tmp_path)

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from homeledger.plans.sheets import export_sheet, import_sheet
 from homeledger.schemas import HEADERS, MASTER_COLUMNS
+from homeledger.sources.csv_rows import read_csv_rows
 from homeledger.sources.files import Location
 from homeledger.sources.scratch import materialize, shared_folder, stage
 from homeledger.sources.sheets import SheetTable, read_sheet
 from homeledger.sources.store import Store
 from homeledger.sources.tables import table_path
 from homeledger.sources.versioned import KeyedTable, PartitionedTable, VersionedTable
-from tests.support.frames import assert_same_rows, frame, rows_of, settings, write_file
+from tests.support.frames import assert_same_rows, frame, jobs_run_by, rows_of, settings, write_file
 
 
 def write_csv(path: Path, rows: list[list[str]]) -> str:
@@ -83,6 +85,15 @@ def test_a_table_that_is_tiny_on_disk_is_measured_too(spark):
     assert not stage(copies).small
 
 
+def test_a_staged_table_is_measured_by_its_write_also_in_nested_values(spark):
+    nested = spark.range(0, 900, numPartitions=1).selectExpr(
+        "array(named_struct('a.b', array(repeat('x', 10000), NULL)), NULL) AS `c``d`", "map(1, 2)"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert (stage(nested.limit(800)).small, stage(nested).small) == (True, False)
+    assert jobs_run_by(spark, lambda: stage(nested)) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -159,6 +170,38 @@ def test_an_ordinary_csv_file_gives_back_the_cells_that_were_written(spark, tmp_
     assert sorted(cells.collect()) == [(row_no, *row) for row_no, row in enumerate(rows, 2)]
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n", "\r"])
+def test_a_csv_file_is_read_by_many_tasks_as_one_reader_would(spark, tmp_path, line_end):
+    random, path = Random(line_end), tmp_path / "rows.csv"
+    quoted = ["a", ",", '""', "\n", "\r\n", "\n\n", '\n"",""\n', "é", "\n1,2,3\n" * 90]
+    bare = ["", "b", '5" pipe', ' "c', '"d"e"']
+
+    def cell() -> str:
+        text = "".join(random.choices(quoted, k=random.randrange(4)))
+        return random.choice([f'"{text}"', random.choice(bare)])
+
+    lines = [",".join([cell(), cell(), cell()]) if number % 9 else "" for number in range(400)]
+    path.write_bytes(line_end.join(['x,"y""",z', *lines]).encode())
+    with path.open(newline="", encoding="utf-8") as file:
+        headers, *expected = filter(None, csv.reader(file))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "499"}):
+        assert spark.read.text(str(path)).select(F.spark_partition_id()).distinct().count() > 50
+        found_headers, rows = read_csv_rows(spark, str(path))
+    assert found_headers == headers
+    assert sorted(rows.collect()) == list(enumerate(expected))
+
+
+@pytest.mark.parametrize(
+    ("files", "problem"),
+    [(['a\n"open\nb\n'], "inside a quoted cell"), (["a,b\n1,2\n", "b,a\n"], "different headers")],
+)
+def test_csv_that_cannot_be_read_safely_is_refused(spark, tmp_path, files, problem):
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(text)
+    with pytest.raises(ValueError, match=problem):
+        read_csv_rows(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("rows", [[], [[]], [list(HEADERS.values())]])
 def test_an_empty_sheet_gives_an_empty_typed_master(spark, tmp_path, rows):
     imported = import_sheet(spark, write_csv(tmp_path / "sheet.csv", rows), str(tmp_path / "store"))
