@@ -110,18 +110,21 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Alert when a price has fallen a tenth from its peak since the last alert.
 
-    Runs must arrive whole. Their prices are kept by run, and count once the run is announced. If
-    that happens after a later run was judged, the alerts from there on are worked out again.
+    Prices are kept by run, and count once the run is announced. If that happens, or more of its
+    records arrive, after the run or a later one was judged, the alerts from there on are worked out
+    again. So they do not depend on how the records are divided into batches.
+
     The peaks are a table because a stateful operator would get all cards of a code in one task.
     """
     store = Store(spark, store_path)
     prices = store.by_run("prices")
 
     def receive(records: DataFrame, _batch_id: int) -> None:
-        arrived = run_ids_of(records)
-        if new := sorted(set(arrived).difference(prices.filled(arrived))):
-            cards = records.where(in_runs(new))
-            prices.replace(first_per_key(cards, ["run_id", "code"], CRAWL_ORDER, _PRICE), new)
+        if arrived := run_ids_of(records):
+            cards = records.select("run_id", "code", *CRAWL_ORDER, *_PRICE)
+            if begun := prices.filled(arrived):
+                cards = cards.unionByName(prices.read(begun))
+            prices.replace(first_per_key(cards, ["run_id", "code"], CRAWL_ORDER), arrived)
             _raise_alerts(store, _announced(spark, crawl_runs_path))
 
     records = stream_table(spark, "listings", listings_path, files_per_batch)
@@ -131,8 +134,7 @@ def stream_price_alerts(
 
 
 def _announced(spark: SparkSession, crawl_runs_path: str) -> Calendar:
-    manifest = read_table(spark, "crawl_runs", crawl_runs_path)
-    return Calendar.of(manifest, manifest)
+    return Calendar.announced(read_table(spark, "crawl_runs", crawl_runs_path))
 
 
 def _extremes(records: DataFrame) -> DataFrame:
@@ -145,20 +147,27 @@ def _extremes(records: DataFrame) -> DataFrame:
 
 
 def _raise_alerts(store: Store, calendar: Calendar) -> None:
-    """Judge the announced runs that follow the newest peaks which left none of them out.
+    """Judge the announced runs that follow the newest peaks which missed none of their prices.
 
     Alerts are replaced by run before the peaks are published, so a repeat raises none twice.
     """
     prices, peaks = store.by_run("prices"), store.whole("peak_prices")
     runs, done, start = prices.filled(calendar.finished), 0, literal_table(store.spark, [], _PEAKS)
+    writes = prices.last_writes()
+
+    def basis(last_run_id: int) -> dict:
+        """What peaks that are up to date through a run must have been worked out from."""
+        written = [writes[str(run_id)] for run_id in runs if run_id <= last_run_id]
+        return {"run_id": last_run_id, "n_runs": len(written), "prices": max(written, default=0)}
+
     for version in peaks.history():
-        if version.notes["n_runs"] == sum(run_id <= version.notes["run_id"] for run_id in runs):
+        if version.notes == basis(version.notes["run_id"]):
             done, start = version.notes["n_runs"], peaks.read(version)
             break
     if due := runs[done:]:
         traces = materialize(_trace(start, calendar.attach(prices.read(due))))
         store.by_run("price_alerts").replace(traces.select(F.inline("alerts")), due)
-        peaks.publish(traces.select(_PEAKS.names), run_id=due[-1], n_runs=len(runs))
+        peaks.publish(traces.select(_PEAKS.names), **basis(due[-1]))
 
 
 def _trace(peaks: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from homeledger.queries import sql
-from homeledger.sources.store import MasterTable, Store
+from homeledger.sources.master import MasterTable
+from homeledger.sources.store import Store
 from homeledger.sources.tables import table_path
 from homeledger.sources.versioned import KeyedTable, PartitionedTable, VersionedTable
 from homeledger.streaming import captures, listings, runs
@@ -85,6 +86,18 @@ def test_each_alert_is_written_once_across_a_stop(spark, folders, tmp_path, step
     assert_same_rows(alerts, expected_rows(folders["odd"], "stream_price_drop_alerts"))
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_alerts_do_not_depend_on_how_runs_are_batched(spark, folders, tmp_path, files_per_batch):
+    rows = read_rows(folders["odd"], "listings")
+    inbox, manifest = Inbox(tmp_path, "listings"), table_path(folders["odd"], "crawl_runs")
+    for early in (True, False):
+        part = [row for row in rows if (row["run_id"] < 4) == early]
+        inbox.deliver(part[::2], part[1::2])
+    paths = inbox.path, manifest, *inbox.outputs
+    alerts = listings.stream_price_alerts(spark, *paths, files_per_batch)
+    assert_same_rows(alerts, expected_rows(folders["odd"], "stream_price_drop_alerts"))
+
+
 @pytest.mark.parametrize(
     ("job", "query"),
     [
