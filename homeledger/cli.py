@@ -10,7 +10,18 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.plans import archive, compact, ingest, refresh, scrape, sheets, summaries, upkeep
+from homeledger.plans import (
+    archive,
+    compact,
+    ingest,
+    recovery,
+    refresh,
+    retention,
+    scrape,
+    sheets,
+    summaries,
+    upkeep,
+)
 from homeledger.queries.catalog import all_queries
 from homeledger.session import build_session
 from homeledger.streaming import captures, listings, runs
@@ -44,8 +55,13 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "bootstrap": upkeep.bootstrap_master,
     "update": upkeep.update_master,
     "backfill": upkeep.backfill_master,
+    "guarded-merge": upkeep.guarded_merge,
+    "merge-recovered-prices": recovery.merge_recovered_prices,
+    "agent-prices": recovery.agent_price_master,
+    "salvage": recovery.salvage_listings,
     "publish": upkeep.publish_master,
     "versions": upkeep.master_versions,
+    "expire": retention.expire_versions,
     "import-sheet": sheets.import_sheet,
     "export-sheet": sheets.export_sheet,
     "backup": archive.backup_master,
@@ -53,6 +69,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "restore": archive.restore_master,
     "history": summaries.write_history,
     "count-codes": summaries.count_codes,
+    "property-report": summaries.property_market_report,
     "stream-master": listings.stream_master,
     "stream-price-alerts": listings.stream_price_alerts,
     "stream-fragments": captures.stream_fragments,

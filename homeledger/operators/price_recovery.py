@@ -1,4 +1,7 @@
-"""Reading prices as a person would, to show which ones the field rules get wrong."""
+"""Reading prices as a person would, to report or replace those that the field rules get wrong."""
+
+import unicodedata
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,55 +10,112 @@ from homeledger.functions import urls
 from homeledger.functions.prices import Price, price_by_category
 from homeledger.schemas import CURRENCIES
 
-MAGNITUDES = {"K": 10**3, "THOUSAND": 10**3, "M": 10**6, "MILLION": 10**6, "BILLION": 10**9}
-
-# Full-width and Arabic-Indic digits, and the spaces that do not break a line.
-_OTHER_DIGITS = "０１２３４５６７８９٠١٢٣٤٥٦٧٨٩"
-_OTHER_SPACES = "\N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}"
+MAGNITUDES = {
+    **dict.fromkeys(["k", "thousand"], 10**3),
+    **dict.fromkeys(["m", "mio", "million"], 10**6),
+    "billion": 10**9,
+}
 
-# A number, the word after it, and the sign of a range if another number follows.
-_QUOTE = r"\A(\d++(?:[.,]\d++| \d{3}(?!\d))*+) ?(\p{L}*+)(?: ?([-–]|TO) ?[A-Z ]{0,4}\d)?"
+# A number, its magnitude, and what follows them.
+_QUOTE = (
+    r"(?s)\A(\d++(?:[.,]\d++| \d{3}(?!\d))*+)"
+    rf" *+(?:({'|'.join(MAGNITUDES)})(?![\p{{L}}\p{{N}}_]))?+ *+(.*)"
+)
 # A decimal mark has one or two digits after it, and is not the mark that groups the thousands.
 _NUMBER = r"\A([0-9]{1,3}([., ])[0-9]{3}(?:\2[0-9]{3})*+|[0-9]++)(?:(?!\2)[.,]([0-9]{1,2}))?\z"
-# Words that make the number before them something else, or scale it in a way that is not known.
-_NO_AMOUNT_BEFORE = ["TO", "YEAR", "YEARS", "B", "BN", "MIO", "RB", "RIBU", "JT", "JUTA", "MILIAR"]
+_RANGE = r"\A- *+\d"
+# Words that make the number before them something else, or scale it in a way that is not known,
+# and ranges that are worded in other ways.
+_DOUBTFUL = r"\A(?:(?:to|years?|bn?|rb|ribu|jt|juta|miliar)(?!\p{L})|[-–][a-z ]{0,5}\d)"
 
 
-def with_written_amount(prices: DataFrame, name: str) -> DataFrame:
-    """Add the whole amount that ``price_text`` quotes in the row's ``currency``, as ``name``.
+def with_written_amount(
+    prices: DataFrame,
+    name: str,
+    text: str = "price_text",
+    currency: str | None = None,
+    cautious: bool = False,
+) -> DataFrame:
+    """Add the amount that ``text`` quotes in a ``currency``, by default the row's, as ``name``.
 
-    It is the first number after that currency's mark, or else the number that opens the text.
-    Commas, dots or spaces may group it, and one of the ``MAGNITUDES`` may follow. A range, a badly
-    grouped or ambiguous number and one beyond 64 bits give null.
+    It is the first number after that currency's mark, or else the number that opens the text. Case
+    is ignored, and the digits and spaces of all scripts count. Commas, dots or spaces may group the
+    number, and one of the ``MAGNITUDES`` may follow. It is rounded exactly, half up. A range, a
+    badly grouped number and one beyond 64 bits give null.
+
+    ``cautious`` also gives null where people could disagree, as on ``1.250 million`` or ``5 juta``.
     """
-    plain = F.translate("price_text", _OTHER_DIGITS + _OTHER_SPACES, "0123456789" * 2 + "  ")
 
     def after(mark: str) -> Column:
-        return F.regexp_substr("_text", F.lit(f"(?<={mark} ?)[0-9].*"))
+        return F.regexp_substr("_text", F.lit(rf"(?s){mark.lower()} *+\d.*")).substr(4, 2**31 - 1)
 
-    marked = [F.when(F.col("currency") == mark, after(mark)) for mark in CURRENCIES]
-    parts = {"_number": 1, "_word": 2, "_range": 3}
+    by_row = [F.when(F.col("currency") == mark, after(mark)) for mark in CURRENCIES]
+    marked = after(currency) if currency else F.coalesce(*by_row)
+    parts = {"_number": 1, "_word": 2, "_rest": 3}
     whole, grouping, cents = (F.regexp_extract("_number", _NUMBER, group) for group in (1, 2, 3))
     scale = F.coalesce(*[F.when(F.col("_word") == word, n) for word, n in MAGNITUDES.items()])
     exact = F.concat(F.translate(whole, "., ", ""), F.lit("."), cents).try_cast("decimal(21, 2)")
-    amount = (exact * F.coalesce(scale, F.lit(1))).try_cast("bigint")
-    # "1.250 million" may be a million and a quarter or a thousand times that.
-    ambiguous = scale.isNotNull() & (grouping != "") & (cents == "")
-    unsure = ambiguous | (F.col("_range") != "") | F.col("_word").isin(_NO_AMOUNT_BEFORE)
+    amount = F.round(exact * F.coalesce(scale, F.lit(1))).try_cast("bigint")
+    readable = (whole != "") & ~F.col("_rest").rlike(_RANGE)
+    if cautious:
+        ambiguous = scale.isNotNull() & (grouping != "") & (cents == "")
+        readable &= ~ambiguous & ~F.col("_rest").rlike(_DOUBTFUL)
     return (
-        prices.withColumn("_text", F.upper(plain))
-        .withColumn("_quote", F.coalesce(*marked, F.ltrim("_text")))
+        prices.withColumn("_text", F.lower(F.translate(text, *_plain_forms())))
+        .withColumn("_quote", F.coalesce(F.ltrim(marked), "_text"))
         .withColumns({part: F.regexp_extract("_quote", _QUOTE, n) for part, n in parts.items()})
-        .select(*prices.columns, F.when((whole != "") & ~unsure, amount).alias(name))
+        .select(*prices.columns, F.when(readable, amount).alias(name))
     )
 
 
+def with_recovered_prices(records: DataFrame) -> DataFrame:
+    """Records whose prices are the written amounts, and whether that changed one, as ``recovered``.
+
+    A record must have its ``category``, ``price_text_usd`` and ``price_text_idr``. The category's
+    rule still gives the period, and without one no price. An unreadable text changes nothing.
+    """
+    settled, changed = {}, F.lit(False)
+    for currency in CURRENCIES:
+        written, text, price, period = (
+            f"{column}_{currency.lower()}"
+            for column in ("written", "price_text", "last_price", "payment_period")
+        )
+        records = with_written_amount(records, written, text, currency)
+        read = Price(F.col(written), price_by_category(text).period).or_on_request()
+        for column, value in zip((price, period), read):
+            settled[column] = F.when(F.isnull(written), F.col(column)).otherwise(value)
+        changed |= settled[price] != F.col(price)
+    return records.withColumns(settled | {"recovered": changed}).drop("written_usd", "written_idr")
+
+
+def agent_prices(price_texts: DataFrame) -> DataFrame:
+    """Per address and currency, the written amount of its first and its latest run, or else 0.
+
+    Within a run the lowest ``fragment_id`` counts. A currency without a text has null prices. Only
+    the four texts that are chosen for an address are read.
+    """
+    runs = {"original": F.col("run_id"), "last": F.bitwise_not("run_id")}
+    ends = [
+        F.min_by(F.struct(F.lit(end).alias("end"), "price_text"), F.struct(run, "fragment_id"))
+        for end, run in runs.items()
+    ]
+    chosen = price_texts.groupBy("url", "currency").agg(F.array(*ends).alias("ends"))
+    amounts = with_written_amount(chosen.select("url", "currency", F.inline("ends")), "amount")
+    prices = [
+        F.expr(f"max(coalesce(amount, 0)) FILTER (WHERE currency = '{mark}' AND end = '{end}')")
+        .alias(f"{end}_price_{mark.lower()}")
+        for mark in CURRENCIES
+        for end in runs
+    ]
+    return amounts.groupBy("url").agg(*prices)
+
+
 def recovered_prices(fragments: DataFrame) -> DataFrame:
     """The pages whose price the field rules misread, with the amount that is written there."""
     pages = fragments.withColumn("category", urls.category()).where("category IS NOT NULL")
     fault = F.expr(f"""
-        CASE WHEN price_text RLIKE '[{_OTHER_DIGITS}]' THEN 'wide_digits'
-             WHEN upper(price_text) RLIKE r'[0-9] ?({"|".join(MAGNITUDES)})\\b' THEN 'magnitude'
+        CASE WHEN price_text RLIKE r'[\\p{{Nd}}&&[^0-9]]' THEN 'wide_digits'
+             WHEN lower(price_text) RLIKE r'[0-9] ?({"|".join(MAGNITUDES)})\\b' THEN 'magnitude'
              WHEN amount IS NULL AND contains(price_text, '.') THEN 'dot'
              WHEN amount = recovered_price THEN 'no_period'
              ELSE 'glued_digits'
@@ -63,10 +123,18 @@ def recovered_prices(fragments: DataFrame) -> DataFrame:
     # As a filter, this test would be pushed down and repeat all the patterns of both readings.
     if_misread = F.explode(F.expr("if(price <> recovered_price, array(fault), NULL)"))
     return (
-        with_written_amount(pages, "recovered_price")
+        with_written_amount(pages, "recovered_price", cautious=True)
         .withColumns(price_by_category("price_text")._asdict())
         .withColumn("price", Price(F.col("amount"), F.col("period")).or_on_request().amount)
         .withColumn("fault", fault)
         .withColumn("fault", if_misread)
         .select("fragment_id", "url", "currency", "price", "recovered_price", "fault")
     )
+
+
+@cache
+def _plain_forms() -> tuple[str, str]:
+    """The decimal digits and spaces of all scripts, and the plain one for each."""
+    # Unicode has neither beyond its first two planes.
+    others = [c for c in map(chr, range(128, 0x20000)) if unicodedata.category(c) in ("Nd", "Zs")]
+    return "".join(others), "".join(str(unicodedata.decimal(char, " ")) for char in others)

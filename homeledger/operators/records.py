@@ -1,5 +1,7 @@
 """From cards and page fragments to typed listing records, and the reasons for missing ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,12 +103,15 @@ def complete_records(checked: DataFrame) -> DataFrame:
     return checked.withColumns(read | described).withColumns(settled)
 
 
-def card_outcomes(cards: DataFrame, fragments: DataFrame, with_fields: bool = True) -> DataFrame:
+def card_outcomes(
+    cards: DataFrame, fragments: DataFrame, with_fields: bool = True, texts: Sequence[str] = ()
+) -> DataFrame:
     """Every card with the earliest attempt that parses and the ``failures`` before it.
 
     ``attempt`` is null if none parses, and ``n_pairs`` is 0 if there was none to try. Each address
     is judged once per run and category, over at most 21 attempts, and only the verdict is joined
     to its cards. Without ``with_fields`` the record is left at its ``code`` and ``listed``.
+    ``texts`` are columns of the chosen pair to keep beside it.
     """
     adverts = cards.select(*_ADVERT_KEY).distinct()
     pairs = check_pairs(pair_currencies(fragments).join(adverts, ["run_id", "url"]))
@@ -114,12 +119,13 @@ def card_outcomes(cards: DataFrame, fragments: DataFrame, with_fields: bool = Tr
     if with_fields:
         pairs, kept = complete_records(pairs), [name for name in RECORD_FIELDS if name != "url"]
 
+    record = F.struct("attempt", "idr_fragment_id", *kept, *texts)
     passing = F.expr("if(reject_reason IS NULL, attempt, NULL)")
     failure = F.expr("if(reject_reason IS NULL, NULL, struct(attempt, reject_reason))")
     verdicts = (
         pairs.groupBy(*_ADVERT_KEY)
         .agg(
-            F.min_by(F.struct("attempt", "idr_fragment_id", *kept), passing).alias("chosen"),
+            F.min_by(record, passing).alias("chosen"),
             F.count("*").cast("int").alias("n_pairs"),
             F.collect_list(failure).alias("failures"),
         )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.operators import history, sketches
+from homeledger.operators import history, properties, sketches
 from homeledger.operators.runs import Calendar, run_ids_of
+from homeledger.sources.master import read_master
 from homeledger.sources.store import Store
 from homeledger.sources.tables import read_table
 
@@ -27,3 +28,16 @@ def count_codes(spark: SparkSession, listings_path: str, store_path: str) -> Dat
     table = Store(spark, store_path).by_run("code_sketches")
     table.replace(sketches.code_sketches(listings), run_ids_of(listings))
     return sketches.distinct_codes(table.read())
+
+
+def property_market_report(spark: SparkSession, master_path: str, store_path: str) -> DataFrame:
+    """Report supply and asking prices with each property counted once.
+
+    The store gets the table ``properties``, from each code to its property, and ``offers``. That
+    has a master's columns, so the other market reports can read it in place of the master.
+    """
+    master, store = read_master(spark, master_path), Store(spark, store_path)
+    codes, offers = store.whole("properties"), store.whole("offers")
+    codes.publish(properties.property_codes(master))
+    offers.publish(properties.offers(master, codes.read()))
+    return properties.market_report(offers.read())

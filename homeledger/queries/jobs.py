@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators import backups
-from homeledger.plans import archive, compact, ingest, refresh, scrape, sheets, upkeep
+from homeledger.plans import (
+    archive,
+    compact,
+    ingest,
+    recovery,
+    refresh,
+    retention,
+    scrape,
+    sheets,
+    summaries,
+    upkeep,
+)
 from homeledger.plans.scrape import CrawlPaths
 from homeledger.queries.inputs import run_paths
 from homeledger.sources.scratch import scratch_folder
@@ -88,6 +99,39 @@ def backfill_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.backfill_master(spark, *run_paths(data_dir), store, seed)
 
 
+def guarded_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master after all finished runs, without the delistings of categories that collapsed."""
+    store, seed = scratch_folder(spark, "store"), table_path(data_dir, "listing_master")
+    return upkeep.guarded_merge(spark, *run_paths(data_dir), store, seed)
+
+
+def merge_recovered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master after merging the kept fragments, with the prices that a person would read."""
+    *tables, seed = (
+        table_path(data_dir, name)
+        for name in ("links", "fragments", "crawl_runs", "listing_master")
+    )
+    return recovery.merge_recovered_prices(spark, *tables, scratch_folder(spark, "store"), seed)
+
+
+def agent_price_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original and last prices of the adverts whose amounts are written by hand."""
+    texts = table_path(data_dir, "price_texts")
+    return recovery.agent_price_master(spark, texts, scratch_folder(spark, "store"))
+
+
+def salvage_relaunched_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings on the pages of redesigned sites, read by what their own pages teach."""
+    pages = table_path(data_dir, "relaunch_pages")
+    return recovery.salvage_listings(spark, pages, scratch_folder(spark, "store"))
+
+
+def property_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply and asking prices, with each property counted once however many codes it has."""
+    master = table_path(data_dir, "listing_master")
+    return summaries.property_market_report(spark, master, scratch_folder(spark, "store"))
+
+
 def import_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spreadsheet as a typed master, with each row's number of unreadable cells."""
     cells = table_path(data_dir, "sheet_rows")
@@ -102,14 +146,18 @@ def export_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that a store holds after publishing each backup and then the master."""
-    store = Store(spark, scratch_folder(spark, "store"))
-    copies = load(spark, data_dir, "master_backups")
-    for copied_at in backups.copy_times(copies):
-        store.master.publish(backups.copy_made_at(copies, copied_at))
+    store = _store_of_copies(spark, data_dir)
     upkeep.publish_master(spark, table_path(data_dir, "listing_master"), store.path)
     return upkeep.master_versions(spark, store.path)
 
 
+def expire_versions(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 5, 15)
+) -> DataFrame:
+    """Each backup as a published version, after those replaced by the cutoff have expired."""
+    return retention.expire(_store_of_copies(spark, data_dir), cutoff)
+
+
 def backup_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the earlier copies and of the master, dated by the latest run."""
     folder = scratch_folder(spark, "archive")
@@ -129,6 +177,14 @@ def restore_master(
     return archive.restore_master(spark, copies, scratch_folder(spark, "store"), as_of)
 
 
+def _store_of_copies(spark: SparkSession, data_dir: str) -> Store:
+    store = Store(spark, scratch_folder(spark, "store"))
+    copies = load(spark, data_dir, "master_backups")
+    for copied_at in backups.copy_times(copies):
+        store.master.publish(backups.copy_made_at(copies, copied_at), copied_at)
+    return store
+
+
 def _scrape(spark: SparkSession, data_dir: str, category: str | None) -> DataFrame:
     crawl = CrawlPaths.in_folder(data_dir)
     return scrape.scrape(spark, crawl, scratch_folder(spark, "store"), category)

@@ -1,5 +1,5 @@
 -- Each page's price under the rules of each category.
-SELECT fragment_id, currency, price_text, digits, category, {{category}} AS fetched_as,
+SELECT fragment_id, currency, price_text, digits, period, category, {{category}} AS fetched_as,
        regexp_replace(digits, '[^0-9]', '', 'g') AS joined,
        if(contains(digits, '.') OR period IS NULL, NULL, TRY_CAST(joined AS BIGINT)) AS amount,
        coalesce(amount, 0) AS price,

@@ -1,33 +1,18 @@
 WITH prices AS (
     {{page_prices}}
 ),
-quotes AS (
-    SELECT fragment_id, url,
-           upper(translate(price_text, '０１２３４５６７８９٠١٢٣٤٥٦٧٨٩' || chr(160) || chr(8239),
-                           '01234567890123456789  ')) AS plain,
-           CASE currency WHEN 'USD' THEN regexp_extract(plain, 'USD ?(\d.*)', 1)
-                         WHEN 'IDR' THEN regexp_extract(plain, 'IDR ?(\d.*)', 1) END AS marked,
-           regexp_extract(coalesce(nullif(marked, ''), ltrim(plain)),
-                          '^(\d+(?:[.,]\d+| \d{3}\b)*) ?(\pL*)( ?(?:[-–]|TO) ?[A-Z ]{0,4}\d)?',
-                          ['number', 'word', 'upto']) AS q
-    FROM fragments
-),
+texts AS (FROM fragments),
 numbers AS (
-    SELECT fragment_id, url, plain,
-           CASE WHEN q.word IN ('K', 'THOUSAND') THEN 1000 WHEN q.word IN ('M', 'MILLION') THEN 1000000
-                WHEN q.word = 'BILLION' THEN 1000000000 ELSE 1 END AS scale,
-           regexp_extract(q.number, '[.,](\d\d?)$', 1) AS cents,
-           regexp_replace(q.number, '\D', '', 'g') || repeat('0', 2 - length(cents)) AS hundredths,
-           TRY((hundredths::HUGEINT * scale // 100)::BIGINT) AS recovered_price
-    FROM quotes
-    WHERE q.upto = ''
-      AND q.word NOT IN ('TO', 'YEAR', 'YEARS', 'B', 'BN', 'MIO', 'RB', 'RIBU', 'JT', 'JUTA', 'MILIAR')
-      AND (q.number SIMILAR TO '\d+([.,]\d\d?)?' OR (scale = 1 OR cents <> '') AND q.number SIMILAR TO
-           '\d{1,3}((,\d{3})+(\.\d\d?)?|(\.\d{3})+(,\d\d?)?|( \d{3})+([.,]\d\d?)?)')
+    SELECT fragment_id, url, plain, written AS recovered_price
+    FROM (
+        {{written_amounts}}
+    ) JOIN texts USING (fragment_id)
+    WHERE NOT regexp_matches(rest, '^((to|years?|bn?|rb|ribu|jt|juta|miliar)(\PL|$)|[-–][a-z ]{0,5}\d)')
+      AND (scale = 1 OR cents <> '' OR number SIMILAR TO '\d+')
 )
 SELECT fragment_id, url, currency, price, recovered_price,
        CASE WHEN regexp_matches(price_text, '[０-９٠-٩]') THEN 'wide_digits'
-            WHEN regexp_matches(plain, '\d ?(K|THOUSAND|M|MILLION|BILLION)\b') THEN 'magnitude'
+            WHEN regexp_matches(plain, '\d ?(k|thousand|m|mio|million|billion)\b') THEN 'magnitude'
             WHEN contains(digits, '.') THEN 'dot'
             WHEN TRY_CAST(joined AS BIGINT) = recovered_price THEN 'no_period'
             ELSE 'glued_digits' END AS fault

@@ -1,6 +1,11 @@
 """Prices as a person reads them, against amounts written by hand."""
 
-from homeledger.operators.price_recovery import recovered_prices, with_written_amount
+from homeledger.operators.price_recovery import (
+    agent_prices,
+    recovered_prices,
+    with_recovered_prices,
+    with_written_amount,
+)
 from tests.support.frames import frame
 from tests.support.site import SALE
 
@@ -8,14 +13,15 @@ AMOUNTS = {
     "USD 1 250 000": 1_250_000,
     "25 years lease USD 250,000": 250_000,
     "USD 1.5 million": 1_500_000,
-    "EUR 22,500 | usd 123.000,99": 123_000,
+    "EUR 22,500 | usd 123.000,99": 123_001,
     "Price in USD: USD147\N{NARROW NO-BREAK SPACE}000 / month": 147_000,
     "USD 1 430 000 26 years": 1_430_000,
     "from USD 46,3K.": 46_300,
     "USD 188000 monthly": 188_000,
     "USD ３４７,０００\nUSD 27,000 deposit": 347_000,
     "٢٥٠٠٠٠ / are": 250_000,
-    "USD 9,223,372,036,854,775,807.5": 2**63 - 1,
+    "USD 9,223,372,036,854,775,807.49": 2**63 - 1,
+    "USD 9,223,372,036,854,775,807.5": None,
     **dict.fromkeys(["USD 11 - 177,000", "USD 1 to 2 million", "USD 1,25,000", "USD 1.250.50"]),
     **dict.fromkeys(["USD 1.250 million", "USD 99999999999 billion", "USD 5 juta", "IDR 5,000"]),
     **dict.fromkeys(["USD on request, call 13", "25 years lease", "", None]),
@@ -29,7 +35,7 @@ def pages(spark, texts):
 
 
 def test_an_amount_is_what_a_person_reads_or_there_is_no_claim(spark):
-    read = with_written_amount(pages(spark, AMOUNTS), "amount")
+    read = with_written_amount(pages(spark, AMOUNTS), "amount", cautious=True)
     assert dict(read.select("price_text", "amount").collect()) == AMOUNTS
 
 
@@ -39,3 +45,48 @@ def test_only_misread_prices_are_reported(spark):
         (25_250_000, 250_000, "glued_digits"),
         (0, 1_500_000, "magnitude"),
     ]
+
+
+def test_without_caution_only_ranges_and_malformed_numbers_are_unreadable(spark):
+    amounts = {
+        "USD 1,250.50": 1_251,
+        "usd\N{IDEOGRAPHIC SPACE} २.५  Mio": 2_500_000,
+        "USD 𝟐𝟓k": 25_000,
+        "USD 1.250 million": 1_250_000_000,
+        "USD 250 m2": 250,
+        "USD 1 2345": 1,
+        "25 years lease": 25,
+        **dict.fromkeys(["USD 5k-6k", "USD 5  - 6", "USD 1,250,5", " 7", "USD " + "9" * 60]),
+    }
+    read = with_written_amount(pages(spark, amounts), "amount")
+    assert dict(read.select("price_text", "amount").collect()) == amounts
+
+
+def test_a_recovered_amount_still_needs_the_period_of_its_category(spark):
+    records = spark.sql("""
+        VALUES ('sale', 'USD 3.500.000', 0L, 'on request'), ('rent', 'USD 2.000', 0L, 'on request'),
+               ('land', 'USD 5k / are', 5L, ' are'), ('sale', 'call 12 - 13', 1213L, 'one time')
+        AS t(category, price_text_usd, last_price_usd, payment_period_usd)
+    """).selectExpr(
+        "*", "'' AS price_text_idr", "0L AS last_price_idr", "'on request' AS payment_period_idr"
+    )
+    found = with_recovered_prices(records)
+    assert found.select("last_price_usd", "payment_period_usd", "recovered").collect() == [
+        (3_500_000, "one time", True),
+        (0, "on request", False),
+        (5_000, " are", True),
+        (1_213, "one time", False),
+    ]
+
+
+def test_an_agents_prices_come_from_the_first_text_of_the_first_and_last_run(spark):
+    texts = [(2, "USD 3k"), (1, None), (2, "USD 4k"), (1, "USD 5k")]
+    rows = [
+        {"fragment_id": n, "run_id": run_id, "url": "a", "currency": "USD", "price_text": text}
+        for n, (run_id, text) in enumerate(texts)
+    ]
+    rows.append(rows[0] | {"url": "b", "currency": "usd"})
+    assert sorted(agent_prices(frame(spark, "price_texts", rows)).collect()) == [
+        ("a", 0, 3_000, None, None),
+        ("b", None, None, None, None),
+    ]

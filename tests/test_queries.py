@@ -19,7 +19,8 @@ WORKED_BY_HAND = [name for name in QUERIES if hasattr(Expected, name)]
 # On the odd tables, these also take the path that they take when no side of a join is small.
 JOINING = """attach_details canonical_locations code_conflicts compact_page_store comparable_villas
     duplicate_listing_groups duplicate_listing_pairs false_delistings last_page_losses page_layouts
-    listing_records price_outliers property_identities redirect_chains refresh_master""".split()
+    listing_records price_outliers property_identities redirect_chains refresh_master
+    guarded_merge""".split()
 
 expected_for = cache(Expected)
 
