@@ -1,7 +1,7 @@
 """Hard negatives for contrastive training, found exactly through an inverted multi-index.
 
 Neighbouring cells of the index form a *shard*. A query is sent only to the shards that have a cell
-whose bounds meet its window of scores. A *tile* is a bounded piece of a shard with a bounded block
+whose bounds meet its windows of scores. A *tile* is a bounded piece of a shard with a bounded block
 of its queries, and is searched by one task. On clustered vectors most shards and cells are never
 visited. Where the vectors have no structure nothing can be ruled out, and all of them are scored.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homeledger.llm.arrays import as_lists, offsets_of
-from homeledger.llm.multi_index import Cells, Codebook, Vectors, halves_of
+from homeledger.llm.multi_index import Cells, Codebook, Vectors, Windows, halves_of
 from homeledger.llm.tasks import bounded_sample, map_column, map_groups
 from homeledger.operators.grouping import top_per_key
 from homeledger.sources.scratch import materialize
@@ -36,7 +36,8 @@ _ROWS_PER_CELL = 32
 _BOUNDS_AT_ONCE = 1 << 21
 # No product of two vectors reaches this, since no vector's squared length may.
 _SCORE_LIMIT = 1 << 56
-_QUERY = ["id", "label", "vector", "positive_id", "floor", "ceiling"]
+# An anchor travels once with all its windows: each a ``positive_id``, ``floor`` and ``ceiling``.
+_QUERY = ["id", "label", "vector", "windows"]
 
 
 def mine_hard_negatives(
@@ -72,14 +73,15 @@ def mine_hard_negatives(
         return literal_table(embeddings.sparkSession, [], StructType.fromDDL(TRIPLETS))
     anchors = index.members.withColumn("vec_id", F.col("id")).where(is_anchor)
     anchors = anchors.selectExpr("id", "label", "vector", "shard")
-    unbounded = anchors.selectExpr(
-        "*", "id AS positive_id", f"-{_SCORE_LIMIT} AS floor", f"{_SCORE_LIMIT} AS ceiling"
-    )
+
+    def above(floor: str) -> Column:
+        ends = f"coalesce({floor}, -{_SCORE_LIMIT}) AS floor, {_SCORE_LIMIT} AS ceiling"
+        return F.expr(f"array(struct(id AS positive_id, {ends})) AS windows")
 
     # What an anchor finds in its own shard is a floor that rules out other shards.
-    nearby = index.search(unbounded, n_positives, same_label=True)
+    nearby = index.search(anchors.select("*", above("NULL")), n_positives, same_label=True)
     floors = nearby.where(F.col("rank") == n_positives).select("id", "score")
-    floored = unbounded.join(floors, "id", "left").withColumn("floor", F.coalesce("score", "floor"))
+    floored = anchors.join(floors, "id", "left").select("*", above("score"))
     positives = index.search(index.routed(floored), n_positives, same_label=True)
 
     least, most = window_percent
@@ -90,8 +92,10 @@ def mine_hard_negatives(
         f"bigint(ceil(CAST(score AS decimal(20)) * {least} / 100)) AS floor",
         f"bigint(floor(CAST(score AS decimal(20)) * {most} / 100)) AS ceiling",
     )
-    windows = materialize(windows.where("floor <= ceiling").join(anchors, "id"))
-    negatives = index.search(index.routed(windows), n_negatives, same_label=False)
+    windows = materialize(windows.where("floor <= ceiling"))
+    listed = F.collect_list(F.struct("positive_id", "floor", "ceiling")).alias("windows")
+    asking = anchors.join(windows.groupBy("id").agg(listed), "id")
+    negatives = index.search(index.routed(asking), n_negatives, same_label=False)
     return negatives.join(windows, ["id", "positive_id"]).selectExpr(
         "id AS anchor_id",
         "positive_id",
@@ -182,7 +186,8 @@ class _Index:
         before = offsets_of(cells["rows"].to_numpy())
         _, starts, shard = np.unique(2 * before[:-1] // tile_rows, True, True)
         pieces = [ceil((b - a) / tile_rows) for a, b in pairwise([*before[starts], before[-1]])]
-        shards = literal_table(spark, enumerate(pieces), StructType.fromDDL("shard int, pieces int"))
+        schema = StructType.fromDDL("shard int, pieces int")
+        shards = literal_table(spark, enumerate(pieces), schema)
         places = cells.select(cell).append_column("shard", pa.array(shard, pa.int32()))
         members = coded.join(F.broadcast(spark.createDataFrame(places)), cell)
         directory = _Directory([*map(Codebook.reaching, books, codes, distances)], codes, starts)
@@ -195,8 +200,8 @@ class _Index:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in (b[at : at + step] for b in batches for at in range(0, len(b), step)):
-                window = some["floor"].to_numpy(), some["ceiling"].to_numpy()
-                wanted = directory.shards(_matrix(some["vector"], width), *window)
+                reach = np.array([(low.min(), high.max()) for low, high in _windows(some)])
+                wanted = directory.shards(_matrix(some["vector"], width), *reach.T)
                 yield some.append_column("shards", wanted)
 
         schema = StructType(queries.schema.fields + StructType.fromDDL("shards array<int>").fields)
@@ -213,7 +218,7 @@ class _Index:
             *_QUERY,
             "shard",
             "explode(sequence(0, pieces - 1)) AS piece",
-            "pmod(hash(id, positive_id), blocks) AS block",
+            "pmod(hash(id), blocks) AS block",
         )
         stored = self.members.join(grid, "shard").selectExpr(
             *["id", "label", "vector", "first", "second", "shard"],
@@ -235,20 +240,27 @@ def _search_tile(
     tile: pa.RecordBatch, books: list[Codebook], width: int, count: int, same_label: bool
 ) -> pa.RecordBatch:
     tile = tile.append_column("label_no", tile["label"].dictionary_encode().indices)
-    stored, asked = tile.filter(tile["floor"].is_null()), tile.filter(tile["floor"].is_valid())
+    stored, asked = tile.filter(tile["windows"].is_null()), tile.filter(tile["windows"].is_valid())
     members, queries = (
         Vectors(rows["id"].to_numpy(), rows["label_no"].to_numpy(), _matrix(rows["vector"], width))
         for rows in (stored, asked)
     )
     cells = Cells(members, [stored["first"].to_numpy(), stored["second"].to_numpy()], books)
-    window = asked["floor"].to_pylist(), asked["ceiling"].to_pylist()
-    hits = [np.stack(hit) for hit in cells.search(queries, *window, count, same_label)]
-    found, scores = np.concatenate([np.empty((2, 0), np.int64), *hits], axis=1)
+    hits = [np.stack(hit) for hit in cells.search(queries, _windows(asked), count, same_label)]
+    window, found, scores = np.concatenate([np.empty((3, 0), np.int64), *hits], axis=1)
     askers = np.repeat(np.arange(len(hits)), np.array([hit.shape[1] for hit in hits], int))
-    columns = [*asked.select(["id", "positive_id"]).take(askers).columns, found, scores]
+    earlier = offsets_of(asked["windows"].value_lengths().to_numpy())[askers]
+    positives = asked["windows"].flatten().field("positive_id").take(earlier + window)
+    columns = [queries.ids[askers], positives, found, scores]
     return pa.record_batch(columns, ["id", "positive_id", "found", "score"])
 
 
+def _windows(queries: pa.RecordBatch) -> list[Windows]:
+    flat, lengths = queries["windows"].flatten(), queries["windows"].value_lengths().to_numpy()
+    floors, ceilings = flat.field("floor").to_numpy(), flat.field("ceiling").to_numpy()
+    return [(floors[a:b], ceilings[a:b]) for a, b in pairwise(offsets_of(lengths))]
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of integers as rows, filled up with zeros."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -5,19 +5,24 @@ within ``|query half| * radius`` of its codeword, so two sums bound all scores o
 Babenko and Lempitsky, "The Inverted Multi-Index" (2012), for the cells and the order of visits.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from itertools import islice, takewhile
 
 import numpy as np
 
-from homeledger.llm.arrays import offsets_of, ranges
+from homeledger.llm.arrays import offsets_of, owners, ranges
 
 _FIT_PASSES = 8
+# Cells are scored in batches, each this many times as large as the one before.
+_BATCH_GROWTH = 8
 # Bounds are computed in floating point, so they are widened by far more than its error.
 _SLACK = 1e-9
 
+# The floors and the ceilings of the ranges of scores that one query asks for.
+Windows = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Codebook:
@@ -115,19 +120,20 @@ class Cells:
         self._starts = offsets_of(np.bincount(cells, minlength=rows * self._columns))
 
     def search(
-        self, queries: Vectors, floors: list[int], ceilings: list[int], count: int, same_label: bool
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per query, the ids and scores of its ``count`` best other rows from floor to ceiling.
+        self, queries: Vectors, windows: Iterable[Windows], count: int, same_label: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per query, the ``count`` best other rows of each window: its number, the id, the score.
 
-        Cells are visited by falling upper bound, in batches of doubling size. The result is
-        certain once that bound is below the floor, which rises to the last of ``count`` results. A
-        cell whose lower bound is above the ceiling is passed over.
+        One walk by falling upper bound serves all windows of a query. A window is certified once
+        that bound is below its floor, which rises to the last of ``count`` results. A cell whose
+        lower bound is above all ceilings is passed over.
         """
         bounds = [book.bounds(half) for book, half in zip(self.books, halves_of(queries.values))]
         (low_first, high_first), (low_second, high_second) = bounds
-        for query, (floor, ceiling) in enumerate(zip(floors, ceilings)):
+        for query, (floors, ceilings) in enumerate(windows):
             visits = multi_sequence(high_first[query].tolist(), high_second[query].tolist())
-            ids, scores, batch = np.empty(0, np.int64), np.empty(0, np.int64), 1
+            floor, ceiling, batch = int(floors.min()), int(ceilings.max()), _BATCH_GROWTH
+            ids = scores = firsts = sizes = np.empty(0, np.int64)
             while due := [*takewhile(lambda visit: visit[0] >= floor, islice(visits, batch))]:
                 _, first, second = map(np.array, zip(*due))
                 possible = low_first[query, first] + low_second[query, second] <= ceiling
@@ -137,10 +143,15 @@ class Cells:
                 ids = np.append(ids, self._members.ids[rows])
                 scores = np.append(scores, self._members.values[rows] @ queries.values[query])
                 fit = (floor <= scores) & (scores <= ceiling) & (ids != queries.ids[query])
-                best = np.flatnonzero(fit)[np.lexsort((ids[fit], -scores[fit]))[:count]]
-                ids, scores, batch = ids[best], scores[best], 2 * batch
-                floor = int(scores[-1]) if len(best) == count else floor
-            yield ids, scores
+                best_first = np.flatnonzero(fit)[np.lexsort((ids[fit], -scores[fit]))]
+                ids, scores, batch = ids[best_first], scores[best_first], batch * _BATCH_GROWTH
+
+                firsts = np.searchsorted(-scores, -ceilings)
+                sizes = np.minimum(np.searchsorted(-scores, -floors, "right") - firsts, count)
+                full = sizes == count
+                floor = int(min([*floors[~full], *scores[firsts[full] + count - 1]]))
+            found = ranges(firsts, sizes)
+            yield owners(sizes), ids[found], scores[found]
 
     def _rows(self, cells: np.ndarray) -> np.ndarray:
         return ranges(self._starts[cells], self._starts[cells + 1] - self._starts[cells])

@@ -1,3 +1,5 @@
+"""The multi-index search against scoring every row for every anchor."""
+
 from math import floor, inf, nan
 
 import numpy as np
@@ -101,7 +103,8 @@ def test_a_search_on_clustered_vectors_stops_early():
     codes = [book.nearest(half) for book, half in zip(books, halves_of(values))]
     cells = Cells(Vectors(ids, labels, values), codes, books)
     queries = Vectors(ids[:20], labels[:20], values[:20])
-    for query, (found, _) in enumerate(cells.search(queries, [-(2**40)] * 20, [2**40] * 20, 5, True)):
+    unbounded = [(np.array([-(2**40)]), np.array([2**40]))] * 20
+    for query, (_, found, _) in enumerate(cells.search(queries, unbounded, 5, True)):
         ranked = np.lexsort((ids, -values @ values[query]))
         assert found.tolist() == ranked[ranked != query][:5].tolist()
     assert cells.n_scored < 0.2 * 20 * 6000
