@@ -3,21 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most 2**20 words of 64 bits, whatever it holds, so it can always be broadcast.
-_WORD_BITS = 20
+# The filter has 2**20 to 2**23 words of 64 bits, whatever it holds, so it can always be broadcast.
+_WORD_BITS = range(20, 24)
+_KEYS_PER_WORD = 4
 _BITS_PER_KEY = 3
 
 
 class BloomFilter:
     """The rows of ``keys`` as a blocked Bloom filter, made and tested by plain Spark expressions.
 
-    It never fails one of its keys. It passes about one other key in a hundred when it holds five
-    million, and more beyond that, so an exact join has to follow.
+    It never fails one of its keys, and passes about one other key in a hundred while it holds no
+    more than it was sized for: four million, or ``expected`` keys up to thirty million. Beyond that
+    it passes more, so an exact join has to follow.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, expected: int = 0):
         self._fields = keys.schema.fields
-        word, bits = _address(F.xxhash64(*keys.columns))
+        roomy = (bits for bits in _WORD_BITS if expected <= _KEYS_PER_WORD << bits)
+        self._word_bits = next(roomy, _WORD_BITS[-1])
+        word, bits = _address(F.xxhash64(*keys.columns), self._word_bits)
         self._words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
 
     def passed(self, frame: DataFrame) -> DataFrame:
@@ -30,7 +34,7 @@ class BloomFilter:
 
     def _test(self, frame: DataFrame, how: str) -> DataFrame:
         key = [F.col(field.name).cast(field.dataType) for field in self._fields]
-        word, bits = _address(F.xxhash64(*key))
+        word, bits = _address(F.xxhash64(*key), self._word_bits)
         found = (word == self._words["_word"]) & (bits.bitwiseAND(self._words["_bits"]) == bits)
         return frame.join(F.broadcast(self._words), found, how)
 
@@ -42,10 +46,10 @@ def without_keys(frame: DataFrame, keys: DataFrame) -> DataFrame:
     return unwanted.failed(frame).unionByName(spared)
 
 
-def _address(key_hash: Column) -> tuple[Column, Column]:
+def _address(key_hash: Column, word_bits: int) -> tuple[Column, Column]:
     """A key's word, from the high bits of its hash, and its bits there, from the low ones."""
     bits = F.lit(0).cast("bigint")
     for index in range(_BITS_PER_KEY):
         place = F.shiftright(key_hash, 6 * index).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    return F.shiftrightunsigned(key_hash, 64 - _WORD_BITS), bits
+    return F.shiftrightunsigned(key_hash, 64 - word_bits), bits
