@@ -2,8 +2,10 @@
 
 A spaced seed is a hash of the tokens under the ones of a mask, so it ignores the others (Ma, Tromp
 and Li, "PatternHunter", 2002). The masks are chosen so that wherever the replaced tokens are in a
-window, some mask fits between them. Equal seeds align a document with a benchmark item, and the
-tokens around them are then compared one by one. Everything here is a Spark expression.
+window, some mask fits between them. Only the windows around a seed that both sides have are looked
+at again. They are verified without being paired: each is hashed with every choice of places left
+out, and two windows overlap exactly if one of these *patterns* is equal. So a table of zeros or a
+prompt that all items share costs no more than other text. Everything here is a Spark expression.
 """
 
 from dataclasses import dataclass
@@ -14,10 +16,19 @@ from pyspark.sql import functions as F
 
 from homeledger.operators.bloom import BloomFilter, without_keys
 from homeledger.operators.joins import lookup_join
-from homeledger.sources.scratch import materialize, stage
+from homeledger.session import shuffle_partitions
+from homeledger.sources.scratch import materialize, materialize_with_totals, stage
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 _ALIGNMENT = ["doc_id", "item_id", "shift"]
+_LONGEST_STRETCH = """aggregate(
+    spans,
+    struct(0 AS start, 0 AS end, 0 AS longest),
+    (run, span) -> struct(
+        if(span.start > run.end, span.start, run.start) AS start,
+        greatest(run.end, span.end) AS end,
+        greatest(run.longest, run.end - run.start) AS longest),
+    run -> greatest(run.longest, run.end - run.start))"""
 
 
 def _read_places(mask: str) -> list[int]:
@@ -28,8 +39,8 @@ def _read_places(mask: str) -> list[int]:
 class OverlapRule:
     """``window`` aligned tokens overlap if at most ``substitutions`` of them differ.
 
-    An item shorter than the window must occur whole and unchanged, and one shorter than every mask
-    is too common to count. Masks that could miss an overlap are refused.
+    An item shorter than the window must occur whole and unchanged, however short it is; leave an
+    item such as "yes" out of the benchmark. Masks that could miss an overlap are refused.
     """
 
     window: int = 13
@@ -44,10 +55,14 @@ class OverlapRule:
             for mask in self.masks
             for start in range(self.window - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
+        for changed in self.choices():
             if not any(read.isdisjoint(changed) for read in placements):
                 raise ValueError(f"No mask fits between substitutions at {changed}")
 
+    def choices(self) -> list[tuple[int, ...]]:
+        """Every choice of places at which a window may differ."""
+        return list(combinations(range(self.window), self.substitutions))
+
     @property
     def lead(self) -> int:
         """How far a window can start before the seed that finds it."""
@@ -61,15 +76,21 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapR
     columns are ignored. Tokens are the lower-cased runs of letters and digits of a whole text; a
     null or empty text has none. The result has both ids, ``doc_start`` and ``item_start`` in tokens
     from 0, ``n_tokens``, and the ``fewest_substitutions`` of any window in the passage. Repeated
-    rows count once, and a null id is an id like any other.
+    rows count once, a null id is an id like any other, and an empty table gives an empty one.
+
+    This lists every alignment, and repetitive texts have many. The other two functions do not.
     """
-    items, small = stage(_with_context(_seeds(benchmark, "item_id", rule), rule).distinct())
-    # Nearly all seeds of the corpus end here, in the task that read their document.
-    likely = BloomFilter(items.select("seed")).passed(_seeds(docs, "doc_id", rule))
-    probes = materialize(_with_context(likely, rule).drop("length"))
-    targets = items.withColumnsRenamed({"at": "item_at", "context": "item_context"})
-    hits = lookup_join(probes, targets, ["seed"], small=small, row_id=["doc_id", "at"])
-    return _passages(_verified_windows(hits, rule))
+    ours, theirs = _windows_around_hits(docs, benchmark, rule)
+    targets = _patterns(theirs, rule).toDF("item_window", "item_tokens", "pattern")
+    differing = "size(array_except(tokens, item_tokens)) AS changes"
+    verified = lookup_join(_patterns(ours, rule), targets, ["pattern"], row_id=["window"])
+    pairs = verified.selectExpr("window", "item_window", differing).distinct()
+    items = theirs.selectExpr("window AS item_window", "item_id", "start AS item_start").distinct()
+    places = ours.select("doc_id", "start", "width", "window").distinct()
+    aligned = lookup_join(
+        places, pairs.join(items, "item_window"), ["window"], row_id=["doc_id", "start"]
+    ).withColumn("shift", F.expr("start - item_start"))
+    return _passages(aligned.select(*_ALIGNMENT, "width", "start", "changes"))
 
 
 def contamination(
@@ -77,21 +98,36 @@ def contamination(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and ``longest_overlap``.
 
-    Rows with one id share a verdict. Against an empty benchmark everything is clean.
+    That is the longest stretch of its tokens that overlapping windows cover. Rows with one id share
+    a verdict. Against an empty benchmark everything is clean, and no rows give no rows.
     """
-    found = (
-        overlaps(docs, benchmark, rule)
+    ours, theirs = _windows_around_hits(docs, benchmark, rule)
+    # The items that have one pattern form a *group*, and a document names groups instead of items.
+    held = _patterns(theirs, rule, "item_id")
+    holders = materialize(held.select("pattern", "item_id").distinct())
+    group = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("item_id")).alias("name"))
+    groups, small = stage(holders.groupBy("pattern").agg(group.alias("group")))
+    patterns = _patterns(ours, rule)
+    matched = lookup_join(patterns, groups, ["pattern"], small=small, row_id=["window"])
+    verified = matched.groupBy("window").agg(F.collect_set("group").alias("groups"))
+
+    every_group = F.sort_array(F.array_distinct(F.flatten(F.collect_set("groups"))), asc=False)
+    spans = F.sort_array(F.collect_set(F.expr("struct(start, start + width AS end)")))
+    found, small = stage(
+        lookup_join(ours.drop("tokens"), verified, ["window"], row_id=["doc_id", "start"])
+        .groupBy("doc_id", "text_hash")
+        .agg(spans.alias("spans"), every_group.alias("groups"))
         .groupBy("doc_id")
-        .agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
-            F.max("n_tokens").alias("longest_overlap"),
-        )
+        .agg(F.max(F.expr(_LONGEST_STRETCH)).alias("longest"), every_group.alias("groups"))
     )
-    return lookup_join(docs.select("doc_id"), found, ["doc_id"], "left", row_id=[]).selectExpr(
+    counts = _count_items(found.select("groups").distinct(), groups, holders)
+    counted = lookup_join(found, counts, ["groups"], "left", small, row_id=["doc_id"])
+    verdicts = lookup_join(docs.select("doc_id"), counted, ["doc_id"], "left", small, row_id=[])
+    return verdicts.selectExpr(
         "doc_id",
-        "n_items IS NOT NULL AS contaminated",
-        "coalesce(n_items, 0) AS n_items",
-        "coalesce(longest_overlap, 0) AS longest_overlap",
+        "groups IS NOT NULL AS contaminated",
+        "coalesce(groups[0].size, 0) + coalesce(further, 0) AS n_items",
+        "coalesce(longest, 0) AS longest_overlap",
     )
 
 
@@ -99,52 +135,110 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows of ``docs`` that have an id and no overlap, with all their columns."""
-    leaked = materialize(overlaps(docs, benchmark, rule).select("doc_id").distinct())
-    return without_keys(docs.where("doc_id IS NOT NULL"), leaked)
+    ours, theirs = _windows_around_hits(docs, benchmark, rule)
+    targets = _patterns(theirs, rule).select("pattern").distinct()
+    matched = lookup_join(_patterns(ours, rule), targets, ["pattern"], row_id=["window"])
+    places, verified = ours.select("doc_id", "window"), matched.select("window").distinct()
+    leaked = lookup_join(places, verified, ["window"], row_id=["doc_id"]).select("doc_id")
+    return without_keys(docs.where("doc_id IS NOT NULL"), materialize(leaked.distinct()))
+
 
+def _windows_around_hits(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of the documents and of the items that hold a seed which the other side has."""
+    short = F.collect_set(F.expr(f"if(size(tokens) < {rule.window}, size(tokens), NULL)"))
+    items, totals = materialize_with_totals(
+        _tokens(benchmark, "item_id"), short=short, tokens=F.sum(F.size("tokens"))
+    )
+    widths = sorted({*totals["short"], rule.window} - {0})
+    # An item that is shorter than every mask is a seed as a whole.
+    wholes = [width for width in widths if width < min(map(len, rule.masks))]
+    targets = _seeds(items, rule, wholes, whole_texts=True)
+    wanted = BloomFilter(targets.select("seed"), (totals["tokens"] or 0) * len(rule.masks))
+    # Nearly all seeds of the corpus end here, in the task that read their document.
+    probes = _with_context(wanted.passed(_seeds(_tokens(docs, "doc_id"), rule, wholes)), rule)
+    hit = _with_context(BloomFilter(probes.select("seed")).passed(targets), rule)
+    theirs = _windows(hit, widths, rule).where(f"width = least(length, {rule.window})")
+    return _windows(probes, widths, rule), theirs
 
-def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """One ``seed`` per mask and token position ``at``, beside the text's hashed ``tokens``."""
+
+def _tokens(texts: DataFrame, key: str) -> DataFrame:
     words = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
     tokens = F.transform(words, lambda word: F.xxhash64(word)).alias("tokens")
+    return texts.select(key, F.xxhash64("text").alias("text_hash"), tokens)
+
+
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, wholes: list[int], whole_texts: bool = False
+) -> DataFrame:
+    """One ``seed`` per token position ``at`` and mask, and per run of a length in ``wholes``."""
     seeds = []
-    for number, mask in enumerate(rule.masks):
+    for number, mask in enumerate([*rule.masks, *("1" * width for width in wholes)]):
         read = ", ".join(f"get(tokens, at + {place})" for place in _read_places(mask))
-        seeds.append(f"if(at + {len(mask)} <= size(tokens), xxhash64({number}, {read}), NULL)")
+        fits = f"at + {len(mask)} <= size(tokens)"
+        if whole_texts and number >= len(rule.masks):
+            fits += f" AND size(tokens) = {len(mask)}"
+        seeds.append(f"if({fits}, xxhash64({number}, {read}), NULL)")
     return (
-        texts.select(key, tokens)
-        .selectExpr("*", "posexplode(tokens) AS (at, token)")
-        .selectExpr(key, "tokens", "at", f"explode(array({', '.join(seeds)})) AS seed")
+        texts.selectExpr("*", "posexplode(tokens) AS (at, token)")
+        .selectExpr(*texts.columns, "at", f"explode(array({', '.join(seeds)})) AS seed")
         .where("seed IS NOT NULL")
     )
 
 
 def _with_context(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Keep the tokens of all windows around a seed, so that no text has to be fetched again."""
+    """Store the tokens of all windows around a seed, so that no text has to be fetched again."""
     around = ", ".join(f"get(tokens, at + {step})" for step in range(-rule.lead, rule.window))
     described = seeds.selectExpr("*", "size(tokens) AS length", f"array({around}) AS context")
-    return described.drop("tokens")
+    return materialize(described.drop("tokens"))
 
 
-def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The windows around each hit that overlap. One that leaves either text sums to null."""
+def _windows(seeds: DataFrame, widths: list[int], rule: OverlapRule) -> DataFrame:
+    """The ``start``, ``width``, ``tokens`` and hash of each ``window`` that may hold a seed."""
     return (
-        hits.selectExpr(
-            "doc_id",
-            "item_id",
-            "at",
-            "at - item_at AS shift",
-            f"least(length, {rule.window}) AS width",
-            "zip_with(context, item_context, (ours, theirs) -> int(ours <> theirs)) AS differs",
-        )
-        .selectExpr("*", f"explode(sequence(0, {rule.lead})) AS skipped")
-        .selectExpr(
-            *_ALIGNMENT,
-            "width",
-            f"at - {rule.lead} + skipped AS start",
-            "aggregate(slice(differs, skipped + 1, width), 0, (sum, one) -> sum + one) AS changes",
-        )
-        .where(f"changes <= if(width < {rule.window}, 0, {rule.substitutions})")
+        seeds.withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("skipped", F.explode(F.lit(list(range(rule.lead + 1)))))
+        .where("context[skipped] IS NOT NULL AND context[skipped + width - 1] IS NOT NULL")
+        .withColumn("tokens", F.expr("slice(context, skipped + 1, width)"))
+        .selectExpr("*", f"at - {rule.lead} + skipped AS start", "xxhash64(tokens) AS window")
+        .drop("seed", "at", "context", "skipped")
+    )
+
+
+def _patterns(windows: DataFrame, rule: OverlapRule, *keep: str) -> DataFrame:
+    """Each distinct window with its ``tokens``, now hashed with their places, and each ``pattern``.
+
+    A pattern is the exclusive or of the tokens that are not left out. A short window has just one.
+    """
+    choices = [f"array({', '.join(map(str, out))})" for out in rule.choices()]
+    kept = " ^ ".join(["whole", *(f"tokens[out[{n}]]" for n in range(rule.substitutions))])
+    full = f"size(tokens) = {rule.window}"
+    distinct = windows.select("window", "tokens", *keep).distinct()
+    return (
+        distinct.repartition(shuffle_partitions(windows.sparkSession), "window", *keep)
+        .withColumn("tokens", F.expr("transform(tokens, (token, place) -> xxhash64(place, token))"))
+        .withColumn("whole", F.expr("aggregate(tokens, 0L, (so_far, token) -> so_far ^ token)"))
+        .selectExpr("*", f"posexplode(array({', '.join(choices)})) AS (choice, out)")
+        .where(f"{full} OR choice = 0")
+        .selectExpr("window", "tokens", f"if({full}, {kept}, window) AS pattern", *keep)
+    )
+
+
+def _count_items(lists: DataFrame, groups: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per list of ``groups``, the ``further`` items beside its first and largest, if there are any.
+
+    The members of that one are never listed, since it may well hold the whole benchmark.
+    """
+    one_each = groups.groupBy("group").agg(F.min("pattern").alias("pattern"))
+    members = holders.join(one_each, "pattern").select("group", F.struct("item_id").alias("item"))
+    others = "explode(slice(groups, 2, size(groups))) AS group"
+    return (
+        lists.selectExpr("groups", "groups[0] AS largest", others)
+        .join(members, "group")
+        .join(members.toDF("largest", "item"), ["largest", "item"], "left_anti")
+        .groupBy("groups")
+        .agg(F.count_distinct("item").alias("further"))
     )
 
 

@@ -1,6 +1,7 @@
 """Spaced seeds against sliding every benchmark item along every document."""
 
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -16,7 +17,8 @@ DOCS = [
     (3, edited(LONG, range(20, 36))),
     (4, LONG[25:37]),
     (5, [*prose(3, 9), *SHORT]),
-    (6, [*edited(SHORT, [7]), *TINY, *prose(4, 20)]),
+    (6, [*edited(SHORT, [7]), *edited(TINY, [3]), *LONG[:4], *prose(4, 20)]),
+    (11, TINY),
     (7, None),
     (8, ""),
     *[(9, WINDOW)] * 2,
@@ -38,7 +40,7 @@ def slide(text: list[str] | str | None, item: list[str]) -> set[tuple[int, int]]
     places = [at for at in range(len(words) - width + 1) if set(words[at : at + 3]) & set(item)]
     return {
         (at + step, start + step)
-        for at in places * (width >= 7)
+        for at in places
         for start in range(len(item) - width + 1)
         if sum(a != b for a, b in zip(words[at : at + width], item[start:])) <= allowed
         for step in range(width)
@@ -54,7 +56,7 @@ def test_overlaps_are_those_of_brute_force(spark, benchmark, no_broadcast):
     ]
     expected = {(d, i, *at) for d, text in DOCS for i, item in ITEMS for at in slide(text, item)}
     assert rows(covered) == rows(expected)
-    assert {row.doc_id for row in found} == {1, 2, 3, 5, 9, 10, None}
+    assert {row.doc_id for row in found} == {1, 2, 3, 5, 9, 10, 11, None}
     assert [row.n_tokens for row in found if (row.doc_id, row.item_id) == (1, 2)] == [60]
 
 
@@ -71,6 +73,21 @@ def test_clean_documents_stay_with_all_their_columns(spark, benchmark):
     assert rows(decontaminate(docs, benchmark)) == rows(docs.where("doc_id IN (4, 6, 7, 8)"))
 
 
+def test_zeros_and_a_shared_prompt_are_counted_without_being_paired(spark):
+    prompt, closing = prose("prompt", 30), prose("closing", 13)
+    items = [(n, [*prompt, *prose(("item", n), 15)]) for n in range(1_000)]
+    items += [(n, [*prose(("other", n), 5), *closing]) for n in range(990, 1_020)]
+    items.append((None, ["0"] * 1_000))
+    docs = [(n, [*prompt, *(f"{word}2" for word in prose(n, 15))]) for n in range(2_000)]
+    docs += [(-1, ["0"] * 20_000), (-2, [*items[7][1], *prose(1, 9), *closing, *["0"] * 13])]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    started = time.perf_counter()
+    verdicts = rows(contamination(documents(spark, docs), benchmark))
+    assert time.perf_counter() - started < 120
+    expected = [(n, True, 1_000, 32) for n in range(2_000)]
+    assert verdicts == rows([*expected, (-1, True, 1, 20_000), (-2, True, 1_021, 45)])
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask fits"):
         OverlapRule(masks=("1111111",))
