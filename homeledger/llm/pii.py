@@ -6,7 +6,7 @@ addresses, secrets, local phone numbers and card numbers with a wrong check digi
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm.arrays import as_texts
-from homeledger.llm.pii_examples import training_passages
+from homeledger.llm.pii_examples import LEXICON, training_passages
 from homeledger.llm.span_model import Span, SpanModel
 from homeledger.llm.tasks import bounded_sample, map_column, quoted
 
@@ -27,20 +27,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-# Whatever the model can find has a digit, an @, two capitalised words or a form of address.
-_SIGN_OF_ENTITY = re.compile(
-    r"[0-9@A-ZÀ-Þ](?:(?<=[0-9@])[0-9]*+|[a-zß-ÿ]++ [A-ZÀ-Þ][a-zß-ÿ]|(?<=[MD])(?:rs?|s)\. )"
-)
-# The model reads this many characters on each side of such a sign.
-_REACH = 100
-
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, by_rule: boolean>>"
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()}
 )
 
 
-def train_model(docs: DataFrame, sample_size: int = 500, n_examples: int = 2_400) -> SpanModel:
+def train_model(docs: DataFrame, sample_size: int = 500, n_examples: int = 4_800) -> SpanModel:
     """Fit the span model to made-up personal data set into the prose of ``docs``.
 
     Twelve words are taken from each of at most ``sample_size`` documents. Given passages that
@@ -50,7 +43,7 @@ def train_model(docs: DataFrame, sample_size: int = 500, n_examples: int = 2_400
     sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", sample_size)
     chosen = sample.select(F.array_min(F.transform(stretches, _by_hash))["stretch"]).collect()
     prose = sorted(stretch for (stretch,) in chosen if stretch and stretch.split())
-    return SpanModel.fit(training_passages(prose, n_examples))
+    return SpanModel.fit(training_passages(prose, n_examples), LEXICON)
 
 
 def find_personal_data(
@@ -61,7 +54,8 @@ def find_personal_data(
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and ``by_rule``. Spans
     are ordered by start and then as in ``RULE_KINDS``; those of different rules may overlap, and
     the model's are left out where one of a rule covers them. A null or empty text has none. Rows
-    are independent, so repeated rows, null ids and empty tables pass through.
+    are independent, so repeated rows, null ids and empty tables pass through. A kept column that is
+    named ``spans`` gives way to the result.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -114,36 +108,20 @@ def _passes_luhn(digits: list[str]) -> bool:
 
 
 def _find(texts: list[str], model: SpanModel) -> list[list[tuple]]:
-    stretches = [(row, *place) for row, text in enumerate(texts) for place in _stretches(text)]
-    passages = [texts[row][start:end] for row, start, end in stretches]
-    guessed = {row: [] for row, _, _ in stretches}
-    for (row, origin, _), spans in zip(stretches, model.predict(passages)):
-        guessed[row] += [(kind, origin + start, origin + end, False) for kind, start, end in spans]
-
-    found = [[] for _ in texts]
-    # A rule needs a digit or an @, so a text without a stretch has no match.
-    for row, guesses in guessed.items():
-        ruled, ruled_to = [(*span, True) for span in rule_spans(texts[row])], 0
-        for span in sorted(ruled + guesses, key=lambda span: span[1]):
-            _, _, end, by_rule = span
-            if by_rule or end > ruled_to:
-                found[row].append(span)
-            if by_rule:
-                ruled_to = max(ruled_to, end)
-        found[row].sort(key=lambda span: (span[1], [*RULE_KINDS, span[0]].index(span[0])))
-    return found
-
-
-def _stretches(text: str) -> list[list[int]]:
-    """The parts of a text around all its signs of an entity, joined where they meet."""
-    stretches = []
-    for sign in _SIGN_OF_ENTITY.finditer(text):
-        start, end = max(sign.start() - _REACH, 0), sign.end() + _REACH
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = end
-        else:
-            stretches.append([start, end])
-    return stretches
+    return [*map(_combined, map(rule_spans, texts), model.predict(texts))]
+
+
+def _combined(ruled: Iterable[Span], guessed: Iterable[Span]) -> list[tuple]:
+    """The spans of the rules, and those of the model that they do not cover."""
+    spans = [(*span, True) for span in ruled] + [(*span, False) for span in guessed]
+    kept, ruled_to = [], 0
+    for span in sorted(spans, key=lambda span: span[1]):
+        _, _, end, by_rule = span
+        if by_rule or end > ruled_to:
+            kept.append(span)
+        if by_rule:
+            ruled_to = max(ruled_to, end)
+    return sorted(kept, key=lambda span: (span[1], [*RULE_KINDS, span[0]].index(span[0])))
 
 
 def _mask(text: str, spans: list[tuple]) -> str:

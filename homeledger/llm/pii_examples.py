@@ -22,9 +22,18 @@ _CHOICES = {
     "n": [str(number) for number in range(1, 31)],
     "byte": [str(number) for number in [*range(10)] * 8 + [*range(256)]],
     "year": [str(year) for year in range(1950, 2030)],
-    "given": """Aisha Anna Carlos Chen David Elena Emma Fatima Hans James Jane Jean John José Laura
-                Made Maria Marie Michael Mohammed Olga Peter Priya Sarah Wayan Yuki""".split(),
-    "street": "Street Avenue Road Lane Drive Boulevard St Ave Rd".split(),
+    # Given names that are common in various languages.
+    "given": """Adam Ahmed Aisha Alexander Ali Alice Ana Andrea Andrew Angela Anna Anne Antonio
+                Barbara Ben Brian Carlos Carmen Catherine Charles Chen Christine Christopher Claire
+                Daniel David Diego Dmitri Elena Elizabeth Emily Emma Eric Eva Fatima Francesco Frank
+                George Giulia Hannah Hans Helen Henry Hiroshi Ibrahim Isabel Ivan Jack James Jan
+                Jane Jean Jennifer Jessica John José Joseph Juan Julia Karen Kevin Klaus Laura Linda
+                Lisa Lucas Luis Made Marco Maria Marie Mark Martin Mary Matthew Michael Miguel
+                Mohammed Natalia Nicolas Olga Oliver Omar Patricia Paul Pedro Peter Pierre Priya
+                Rachel Rahul Richard Robert Sarah Simon Sofia Sophie Stefan Steven Susan Thomas
+                Wayan Wei William Yuki""".split(),
+    "street": "Street Avenue Road Lane Drive Boulevard Way Court Place St Ave Rd".split(),
+    "body": "Foundation University Company Group Institute Station Park Museum Council".split(),
     "domain": "com org net de fr es io co.uk".split(),
 }
 # Per kind, the forms of its values and the words that may lead up to one.
@@ -70,10 +79,15 @@ _ENTITIES = {
         ["", "at ", "Address: "],
     ),
 }
-# Values that only these words give away, and values that need none.
+_TITLES = ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. "]
+_DEEDS = [" said", " says", " told", " wrote", " asked", " met", " lives", " died"]
+# Values that only the words before them, or after a bar, give away, and values that need none.
 _FURTHER_FORMS = [
-    ("name", ["<A><a:5> <A><a:6>"], ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Dear ", "my name is "]),
-    ("name", ["<A><a:6>"], ["Mr. ", "Mrs. ", "Ms. ", "Dr. "]),
+    ("name", ["<A><a:5> <A><a:6>"], [*_TITLES, "Dear ", "my name is "]),
+    ("name", ["<A><a:5> <A><a:6>", "<A><a:4> <A><a:11>"], ["I am ", "Regards, ", "Name: ", "met "]),
+    ("name", ["<A><a:5> <A><a:6>|" + deed for deed in _DEEDS], [""]),
+    ("name", ["<A><a:6>"], _TITLES),
+    *[("name", [f"<given> <A><a:{length}>"], [""]) for length in (4, 6, 10)],
     ("secret", ["AKIA<KEY:16>", "ghp_<key:36>", "sk-<key:32>"], [""]),
 ]
 _LOOK_ALIKES = [
@@ -84,6 +98,10 @@ _LOOK_ALIKES = [
     "<n>/<n>/<year>",
     "<n> <A><a:4> <year>",
     "<year>-<year>",
+    "<year> <A><a:3> <A><a:7> <A><a:9>",
+    "Copyright <year> <A><a:5> <A><a:6> <body>",
+    "the <A><a:5> <body>",
+    "<n> <A><a:4> <A><a:6>",
     "<n>:<9:2>",
     "version <9>.<n>.<9>",
     "<A><a:5> <A><a:6>, Version <9>.<9>.",
@@ -103,6 +121,13 @@ _LOOK_ALIKES = [
     "(<n>) <n>, <n>, <9:3>",
     "@<a:6>",
 ]
+# The words that can stand for one another, each with its class.
+_WORD_CLASSES = {name: _CHOICES[name] for name in ("given", "street", "body")}
+LEXICON = {
+    word.strip(". ").lower(): f"<{name}>"
+    for name, words in (_WORD_CLASSES | {"title": _TITLES, "deed": _DEEDS}).items()
+    for word in words
+}
 _PLAIN_PROSE = "the team met again and, after a long talk, left. We said that it was for the best"
 _PLACEHOLDER = re.compile(r"<(\w+)(?::(\d+))?>")
 
@@ -125,21 +150,22 @@ def training_passages(prose: Sequence[str], count: int, seed: int = 0) -> list[t
 
     def heading() -> str:
         words = [*some_words().title().split(), fill("<A><a:4>")]
-        return " ".join(random.choices(words, k=random.choice([2, 2, 3, 5])))
+        return " ".join(random.choices(words, k=random.choice([1, 2, 2, 3, 5])))
 
     def passage() -> tuple[str, list[Span]]:
         text, spans = some_words(), []
         for _ in range(2):
             if random.random() < 0.5:
                 kind, values, leads = random.choice(forms)
-                lead, value = random.choice(leads), fill(random.choice(values))
+                lead = random.choice(leads)
+                value, _, trail = fill(random.choice(values)).partition("|")
                 spans.append(Span(kind, len(text + lead), len(text + lead + value)))
-                text += lead + value + '"' * lead.endswith('"')
+                text += lead + value + trail + '"' * lead.endswith('"')
             elif random.random() < 0.6:
                 text += fill(random.choice(_LOOK_ALIKES))
             else:
                 # A sentence of one word looks like a form of address.
-                text += fill(random.choice(["", "by ", "<A><a:4>. "])) + heading()
+                text += fill(random.choice(["", "by ", "<A><a:4>. ", "<a:4>.\n"])) + heading()
             text += random.choice(["", "", "", ".", ",", random.choice(string.punctuation) * 2])
             text += random.choice("     \n") + some_words()
         return text, spans

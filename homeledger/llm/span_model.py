@@ -10,13 +10,14 @@ import re
 import string
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched, pairwise
+from itertools import accumulate, batched, chain, pairwise
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
 from homeledger.llm.arrays import GOLDEN, mix
 
@@ -29,11 +30,13 @@ _GAP = "\n" * _CONTEXT
 _LOWER, _TITLE, _UPPER, _MIXED_CASE, _DIGITS, _CODE, _BREAK, _OTHER = range(8)
 _CLASS_OF_SIGN = {sign: 8 + index for index, sign in enumerate(string.punctuation)} | {"\n": _BREAK}
 # A candidate starts with a word, "+" or "(", ends with a word, and holds one of these classes.
+# Plain lower-case words cannot be at its ends, unless they are joined to others or beside an @.
 _CUES = np.uint64(sum(1 << own for own in (_TITLE, _DIGITS, _CODE, _CLASS_OF_SIGN["@"])))
+_AT = np.uint64(1 << _CLASS_OF_SIGN["@"])
 _OPENING_SIGNS = [_CLASS_OF_SIGN["+"], _CLASS_OF_SIGN["("]]
 
 _FEATURE_BITS = 18
-_STARTS_PER_STEP = 5_000
+_STARTS_PER_STEP = 10_000
 _EXAMPLES_PER_STEP = 48
 _LEARNING_RATE = 0.5
 
@@ -46,28 +49,37 @@ class Span(NamedTuple):
     end: int
 
 
+Example = tuple[str, list[Span]]
+
+
 class _Tokens:
     """The tokens of some passages, laid end to end with line breaks between them."""
 
-    def __init__(self, passages: Sequence[str]):
+    def __init__(self, passages: Sequence[str], lexicon: Mapping[str, str]):
         pieces = _TOKEN.split(_GAP.join(["", *passages, ""]))
         lengths = (len(passage) + _CONTEXT for passage in passages)
         self.origins = np.fromiter(accumulate(lengths, initial=_CONTEXT), np.int64)
         edges = np.cumsum(np.fromiter(map(len, pieces), np.int64))
         self.starts, self.ends = edges[:-1:2], edges[1::2]
-        numbers = {}
-        uses = [numbers.setdefault(token, len(numbers)) for token in pieces[1::2]]
-        described = np.array([_describe(token) for token in numbers], np.uint64)[uses]
+        words = pa.array(pieces[1::2], pa.string()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        values = chain.from_iterable(_describe(token, lexicon) for token in distinct)
+        described = np.fromiter(values, np.uint64).reshape(-1, 4)[words.indices.to_numpy()]
         self.word, self.own_class, size, self.digits = described.T
         touching = np.append(False, self.starts[1:] == self.ends[:-1])
         touching[1:] &= self.own_class[:-1] != _BREAK
         self.form = self.own_class * 2 + touching
         self.shape = self.form * 64 + size
 
+        at_sign, cluster = self.own_class == _CLASS_OF_SIGN["@"], np.cumsum(~touching)
+        striking = at_sign | ((self.own_class > _LOWER) & (self.own_class < _BREAK))
+        self._may_close = np.bincount(cluster, striking)[cluster] > 0
+        self._may_open = self._may_close | np.roll(at_sign, -1)
+        self._may_open &= (self.own_class < _BREAK) | np.isin(self.own_class, _OPENING_SIGNS)
+
     def candidates(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first token, last token and features of each segment that starts in a range."""
-        classes = self.own_class[start:stop]
-        first = start + np.flatnonzero((classes < _BREAK) | np.isin(classes, _OPENING_SIGNS))
+        first = start + np.flatnonzero(self._may_open[start:stop])
         whole, found = np.zeros((4, len(first)), np.uint64), []
         for extra in range(LONGEST_ENTITY):
             unbroken = self.own_class[first + extra] != _BREAK
@@ -77,6 +89,7 @@ class _Tokens:
             classes = classes | np.uint64(1) << self.own_class[last]
             whole = np.stack([shapes, forms, classes, digits + self.digits[last]])
             fit = (self.own_class[last] < _BREAK) & (classes & _CUES > 0)
+            fit &= self._may_close[last] | (classes & _AT > 0)
             found.append((first[fit], last[fit], whole[:, fit]))
         first, last, whole = (np.concatenate(parts, axis=-1) for parts in zip(*found))
         return first, last, self._features(first, last, *whole)
@@ -103,6 +116,7 @@ class _Tokens:
             (word[first - 3], own_class[first - 1], classes & _CUES),
             (own_class[first - 1], form[first]),
             (own_class[first - 2], form[first - 1], form[first]),
+            (word[last + 1], classes & _CUES),
             (closing, form[last + 1]),
             (closing, form[last + 1], form[last + 2]),
         ]
@@ -119,22 +133,27 @@ class SpanModel:
     """Weights per hashed feature and kind, and ``transitions`` between entities that touch.
 
     ``rows`` leads from a feature to its row of ``weights``; unseen features share a row of zeros.
-    A token outside any entity scores 0, and so does the step to or from it.
+    A token outside any entity scores 0, and so does the step to or from it. ``lexicon`` gives
+    lower-case words a class, such as given names, whose members then share their weights.
     """
 
     kinds: tuple[str, ...]
     rows: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    lexicon: Mapping[str, str]
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[str, list[Span]]], epochs: int = 4) -> "SpanModel":
+    def fit(
+        cls, examples: Sequence[Example], lexicon: Mapping[str, str] | None = None, epochs: int = 4
+    ) -> "SpanModel":
         """Maximise the likelihood of short annotated passages, by AdaGrad.
 
         A span that is no candidate segment cannot be learned and counts as ordinary text.
         """
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-        steps = [_Lattice(step, kinds) for step in batched(examples, _EXAMPLES_PER_STEP)]
+        lexicon = dict(lexicon or {})
+        steps = [_Lattice(step, kinds, lexicon) for step in batched(examples, _EXAMPLES_PER_STEP)]
         weights = np.zeros((1 << _FEATURE_BITS, len(kinds)), np.float32)
         transitions = np.zeros((len(kinds), len(kinds)))
         weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
@@ -146,11 +165,11 @@ class SpanModel:
             transitions += _LEARNING_RATE * by_transition / np.sqrt(transition_squares)
         telling = np.abs(weights).max(axis=1, initial=0) > 0.01
         rows = (np.cumsum(telling) * telling).astype(np.min_scalar_type(telling.sum()))
-        return cls(kinds, rows, np.insert(weights[telling], 0, 0, axis=0), transitions)
+        return cls(kinds, rows, np.insert(weights[telling], 0, 0, axis=0), transitions, lexicon)
 
     def predict(self, passages: Sequence[str]) -> list[list[Span]]:
         """The spans of each passage's best segmentation."""
-        tokens, segments = _Tokens(passages), []
+        tokens, segments = _Tokens(passages, self.lexicon), []
         # A segment below this is worse than leaving its tokens outside, whatever its neighbours.
         floor = -2 * self.transitions.max(initial=0)
         for start in range(0, len(tokens.starts), _STARTS_PER_STEP):
@@ -190,8 +209,8 @@ def best_segments(segments: list[tuple], transitions: np.ndarray) -> list[tuple]
 class _Lattice:
     """All segmentations of a few annotated passages, and the right one of each."""
 
-    def __init__(self, examples: Sequence[tuple[str, list[Span]]], kinds: tuple[str, ...]):
-        tokens = _Tokens([text for text, _ in examples])
+    def __init__(self, examples: Sequence[Example], kinds: tuple, lexicon: Mapping[str, str]):
+        tokens = _Tokens([text for text, _ in examples], lexicon)
         first, last, features = tokens.candidates(0, len(tokens.starts))
         self.seen, self._features = np.unique(features, return_inverse=True)
         openings = np.searchsorted(tokens.starts, tokens.origins)
@@ -246,16 +265,18 @@ class _Lattice:
         return by_feature, self._right_transitions - expected[:-1, :-1]
 
 
-def _describe(token: str) -> tuple[int, int, int, int]:
+def _describe(token: str, lexicon: Mapping[str, str]) -> tuple[int, int, int, int]:
     """A token's hashed word, its class, its rough length and its number of digits."""
     digits = 0
-    if token.isalpha():
-        cases = [(_TITLE, str.istitle), (_UPPER, str.isupper), (_LOWER, str.islower)]
-        own_class = next((case for case, fits in cases if fits(token)), _MIXED_CASE)
+    if token.isalpha() and token.islower():
+        own_class = _LOWER
+    elif token.isalpha():
+        own_class = _TITLE if token.istitle() else _UPPER if token.isupper() else _MIXED_CASE
     elif token.isalnum():
         digits = sum(map(str.isdigit, token))
         own_class = _DIGITS if digits == len(token) else _CODE
     else:
         own_class = _CLASS_OF_SIGN.get(token, _OTHER)
     size = min(len(token), 24) if own_class == _DIGITS else min(len(token) // 10, 2)
-    return crc32(token.lower().encode()), own_class, size, digits
+    word = token.lower()
+    return crc32(lexicon.get(word, word).encode()), own_class, size, digits

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from homeledger.llm import pii
 from homeledger.llm.pii_examples import training_passages
-from homeledger.llm.span_model import SpanModel, best_segments
+from homeledger.llm.span_model import Span, SpanModel, best_segments
 from tests.llm.support import documents, prose, rows
 
 PATTERNS = {
@@ -26,6 +26,33 @@ PATTERNS = {
 }
 PIECES = [*"a_@.+- (é0", "1.2.", "255", "256", "4111 1111", "00000000", "x@y.z", "+49 30"]
 
+# Written by hand, with each span as {kind|text}.
+ANNOTATED = [
+    "Hello, my name is {name|Łukasz Żurawski} and I would like a refund.",
+    "Dear {name|Иван Петров}, thank you for your order.",
+    "my name is {name|Anna  Schmidt}",
+    "{name|Tobiah Quennell} met {name|Angela Marbeck} in the spring.",
+    "The report was checked by {name|Susan Oyelaran} before it went out.",
+    "We asked Prof. {name|Winterbottom} about the results.",
+    "It was late, {name|Nkechi Adeyemi} said, and the shop had closed.",
+    "Please forward this to {name|Miguel Santoro} or {name|Wei Zhang}.",
+    "Yesterday {name|Ragnhild Solbakken} resigned.",
+    "Send the parcel to {address|742 Evergreen Avenue} before Friday.",
+    "She moved from {address|9 Mill Lane} to {address|1600 North Harbor Drive}.",
+    "Our office is at {address|Hauptstraße 12}.",
+    "You can reach the desk on {phone|555-014-2231} or {phone|(555) 017-9902}.",
+    "His number is {ssn|078-05-1120}, which should not be in this file.",
+    "I paid with {card|4111 1111 1111 1112} last week.",
+    "export password={secret|k3J9x0Qm2Lp8Zr5Tt7Vw1Yb4Nc6D}",
+    "mail me: {email|someone @ example.org}",
+    "Copyright 2007 Free Software Foundation",
+    "The United Nations opened an office in New York in 1952.",
+    "See Chapter 12 Advanced Topics for the details.",
+    "The train leaves Victoria Station at 18:45 on 3 March 2021.",
+    "Version 2.14.1 fixed 37 bugs, and sales rose to $1,250.00.",
+    "Machine Learning is taught at Northfield University.",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark) -> SpanModel:
@@ -83,6 +110,28 @@ def test_held_out_spans_get_their_boundaries_and_kinds(model):
     assert right >= 0.95 * sum(map(len, predicted))
 
 
+def test_precision_and_recall_on_passages_written_by_hand(model):
+    right = guessed = marked = 0
+    for passage in ANNOTATED:
+        text, spans = "", set()
+        for plain, kind, value in re.findall(r"([^{]*)(?:\{(\w+)\|(.*?)\})?", passage):
+            text += plain + value
+            spans |= {Span(kind, len(text) - len(value), len(text))} if kind else set()
+        (found,) = model.predict([text])
+        right += len(spans.intersection(found))
+        guessed, marked = guessed + len(found), marked + len(spans)
+    assert right >= 0.85 * guessed
+    assert right >= 0.8 * marked
+
+
+def test_the_model_reads_every_token_of_a_text(spark, model):
+    filler = " ".join(prose(3, 300))
+    texts = [f"{filler} Dear Иван Петров, {filler}", f'{filler} token = "9{"aB" * 76}" {filler}']
+    found = pii.find_personal_data(documents(spark, enumerate(texts)), model).collect()
+    assert [[span[:3] for span in row.spans] for row in found] == model.predict(texts)
+    assert [span.end - span.start for row in found for span in row.spans] == [11, 153]
+
+
 def test_personal_data_is_masked_and_clean_text_stays(spark, model):
     long = " ".join(prose(7, 200_000))
     masked = {
