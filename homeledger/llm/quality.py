@@ -4,22 +4,27 @@ In the model of Bradley and Terry (1952) each document has a strength, and the c
 preferred to another is the logistic function of the difference. Strength is linear in features of
 the whole text, so the loss is a logistic loss on feature differences. That fixes an order but no
 zero, and the documents below a quantile of the corpus's strengths are the ones rejected.
+
+The features are a few measures of form, and how often the text uses each hashed word and each
+hashed run of three bytes. Labels seldom cover plain gibberish, so a fit document is also preferred
+to copies of fit documents whose letters were scrambled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from math import log
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.llm.arrays import distinct, owners, sums
+from homeledger.llm.arrays import as_bytes, distinct, mix, owners, pack, ranges, sums, unpack
 from homeledger.llm.tasks import bounded_sample, map_column
 from homeledger.llm.words import Words, window_hashes, window_starts
-from homeledger.models.ridge import linear
 from homeledger.operators.bloom import without_keys
-from homeledger.sources.scratch import materialize
+from homeledger.operators.grouping import first_per_key
+from homeledger.sources.scratch import materialize, materialize_with_totals
 
 # Each lies between 0 and 1, and most are shares of a text's words.
 FEATURES = [
@@ -53,49 +58,94 @@ _KIND_OF_BYTE = np.array(
     np.uint8,
 )
 
+# Words are hashed to this many features, and so are runs of three bytes.
+_BUCKET_BITS = 8
+_N_FEATURES = len(FEATURES) + (2 << _BUCKET_BITS)
+# On fewer labelled documents than this, so many features would mostly fit noise and are damped.
+_LABELS_FOR_HASHES = 256
+
 _PENALTY = 1e-4
 _PAIRS_PER_DOCUMENT = 5
+# One fit document in this many also takes part as a scrambled copy.
+_SCRAMBLED_EVERY = 2
 # Strengths are counted in steps this fine. Features and penalty bound them, and so the steps.
 _STEPS_PER_UNIT = 256
+# The share of unfit labels may be this many standard errors from that of unfit documents.
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """The learned weight of each feature."""
+    """The learned weight of each feature, and the strength at which the labels turn to fit."""
 
-    weights: dict[str, float]
+    weights: np.ndarray
+    border: float = -np.inf
 
     @classmethod
-    def fit(cls, better: np.ndarray, worse: np.ndarray) -> "Ranker":
-        """Newton's method on the features of preference pairs. Without pairs all weights are 0."""
-        gaps, weights = better - worse, np.zeros(len(FEATURES))
-        penalty, step = _PENALTY * max(len(gaps), 1), np.inf
-        while np.abs(step).max() > 1e-8:
-            upset = (1 - np.tanh(gaps @ weights / 2)) / 2
-            curvature = (gaps.T * upset * (1 - upset)) @ gaps + penalty * np.eye(len(weights))
-            step = np.linalg.solve(curvature, gaps.T @ upset - penalty * weights)
-            weights += step / max(np.abs(step).max(), 1)
-        return cls(dict(zip(FEATURES, weights.round(6).tolist())))
+    def fit(cls, features: np.ndarray, better: np.ndarray, worse: np.ndarray) -> "Ranker":
+        """Newton's method on pairs of rows of ``features``. Without pairs all weights are 0."""
+        weights, penalty = np.zeros(features.shape[1]), _PENALTY * max(len(better), 1)
+
+        def gaps(direction: np.ndarray) -> np.ndarray:
+            strengths = features @ direction
+            return strengths[better] - strengths[worse]
+
+        def pulled(by_pair: np.ndarray) -> np.ndarray:
+            up, down = (np.bincount(side, by_pair, len(features)) for side in (better, worse))
+            return (up - down) @ features
+
+        while True:
+            upset = (1 - np.tanh(gaps(weights) / 2)) / 2
+            gradient, doubt = pulled(upset) - penalty * weights, upset * (1 - upset)
+            if np.abs(gradient).max() < 1e-4 * penalty:
+                return cls(weights.round(6))
+            step = _solve(lambda way: pulled(doubt * gaps(way)) + penalty * way, gradient)
+            weights += step / max(np.abs(gaps(step)).max() / 4, 1)
 
     @classmethod
-    def from_grades(cls, graded: DataFrame, sample_size: int) -> "Ranker":
+    def from_grades(cls, docs: DataFrame, grades: DataFrame, sample_size: int) -> "Ranker":
         """Fit to random pairs of at most ``sample_size`` documents; the higher ``grade`` wins."""
-        sample = bounded_sample(graded, "doc_id", sample_size).toArrow().sort_by("grade")
-        grades = sample["grade"].to_numpy()
-        features = np.column_stack([sample[name].to_numpy() for name in FEATURES])
-        n_worse = np.searchsorted(grades, grades)
-        better = np.repeat(np.flatnonzero(n_worse), _PAIRS_PER_DOCUMENT)
-        worse = (np.random.default_rng(0).random(len(better)) * n_worse[better]).astype(int)
-        return cls.fit(features[better], features[worse])
 
-    def strength(self) -> Column:
-        return linear(self.weights)
+        def describe(texts: pa.Array) -> list[pa.Array]:
+            sizes = np.full(len(texts), _N_FEATURES)
+            both = _features(texts), _features(_scrambled(texts))
+            return [pack(rows.astype(np.float16).ravel(), sizes) for rows in both]
+
+        chosen = F.broadcast(bounded_sample(grades, "doc_id", sample_size))
+        texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+        added = "own binary, scrambled binary"
+        described = map_column(texts, "text", describe, added, ["doc_id", "grade"])
+        sample = first_per_key(described, ["doc_id"], ["own", "scrambled"]).toArrow()
+        sample = sample.sort_by([("grade", "ascending"), ("doc_id", "ascending")])
+        own, scrambled = (
+            unpack(sample[name], np.float16)[0].reshape(-1, _N_FEATURES)
+            for name in ("own", "scrambled")
+        )
+
+        ranks, random = sample["grade"].to_numpy(), np.random.default_rng(0)
+        n_worse = np.searchsorted(ranks, ranks)
+        fit = np.flatnonzero(n_worse)
+        noise, better = scrambled[fit[::_SCRAMBLED_EVERY]], np.repeat(fit, _PAIRS_PER_DOCUMENT)
+        worse = (random.random(len(better)) * n_worse[better]).astype(int)
+        damping, scales = min(len(own) / _LABELS_FOR_HASHES, 1) ** 2, np.ones(_N_FEATURES)
+        scales[len(FEATURES) :] = damping
+        # Only the hashed features can tell a scrambled copy, so those pairs are damped as well.
+        intact = random.permutation(better)[: int(damping * len(better) / 2)]
+        garbled = len(own) + (random.random(len(intact)) * len(noise)).astype(int)
+        features = np.concatenate([own, noise]) * scales
+        weights = cls.fit(features, np.r_[better, intact], np.r_[worse, garbled]).weights
+        return cls(weights * scales, _border(features[: len(own)] @ weights, ranks > 0))
+
+    def strengths(self, texts: pa.Array) -> list[np.ndarray]:
+        # Unlike a matrix product, this gives equal texts equal sums wherever they stand.
+        return [(_features(texts) * self.weights).sum(axis=1)]
 
 
 def text_features(docs: DataFrame) -> DataFrame:
     """Per row, ``doc_id`` and the ``FEATURES`` of its whole text. Without words all are 0."""
     added = ", ".join(f"{name} double" for name in FEATURES)
-    return map_column(docs, "text", _measure, added, ["doc_id"])
+    named = slice(len(FEATURES))
+    return map_column(docs, "text", lambda texts: _features(texts).T[named], added, ["doc_id"])
 
 
 def score_documents(
@@ -108,21 +158,32 @@ def score_documents(
 
     ``labels`` has ``doc_id`` and ``quality``, where higher is better and 0 is unfit. The weights
     are fitted on at most ``sample_size`` labelled documents. The threshold is the quantile
-    ``reject_share`` of all strengths, by default the share that ranks among the unfit labels. It
-    scores ``PASS_MARK``, and documents that tie across it are all accepted.
+    ``reject_share`` of all strengths. By default that is the share of unfit labels. Few labels
+    leave it uncertain, so within its sampling error it follows where they turn from unfit to fit.
+    The threshold scores ``PASS_MARK``, and documents that tie across it are all accepted.
 
     Only the text enters a score, and a null text scores like an empty one. Null labels and null
     ids teach nothing, and of several labels of one document the lowest counts. Without two
-    different labels everything is accepted. Other columns are ignored.
+    different labels everything is accepted. Other columns are ignored, and no rows give no rows.
     """
-    grades = labels.groupBy("doc_id").agg(F.min("quality").alias("grade"))
-    measured = materialize(text_features(docs).join(grades, "doc_id", "left"))
-    ranker = Ranker.from_grades(measured.where("grade IS NOT NULL"), sample_size)
-    ranked = measured.select("doc_id", "grade", ranker.strength().alias("strength"))
-    lead = F.col("strength") - _threshold(ranked, reject_share)
-    score = 1 / (1 + F.exp(-lead - log(PASS_MARK / (1 - PASS_MARK))))
-    scored = ranked.select("doc_id", "strength", score.alias("score"))
-    return scored.withColumn("accepted", F.col("score") >= PASS_MARK)
+    grades = labels.groupBy("doc_id").agg(F.min("quality").alias("grade")).dropna()
+    grades, counts = materialize_with_totals(
+        grades.join(docs.select("doc_id").distinct(), "doc_id"),
+        labelled=F.count("*"),
+        unfit=F.count_if(F.col("grade") <= 0),
+    )
+    ranker = Ranker.from_grades(docs, grades, sample_size)
+    ranked = materialize(map_column(docs, "text", ranker.strengths, "strength double", ["doc_id"]))
+    leeway, labelled = 0.0, max(counts["labelled"], 1)
+    if reject_share is None:
+        reject_share = counts["unfit"] / labelled
+        leeway = _STANDARD_ERRORS * sqrt(reject_share * (1 - reject_share) / labelled)
+    threshold = -1.0
+    if ranker.weights.any():
+        low, high = _quantiles(ranked, [max(reject_share - leeway, 0), reject_share + leeway])
+        threshold = float(np.clip(ranker.border, low, high))
+    score = 1 / (1 + F.exp(threshold - F.col("strength") - log(PASS_MARK / (1 - PASS_MARK))))
+    return ranked.withColumn("score", score).withColumn("accepted", F.col("score") >= PASS_MARK)
 
 
 def drop_low_quality(
@@ -134,32 +195,67 @@ def drop_low_quality(
     return without_keys(docs.where("doc_id IS NOT NULL"), rejected)
 
 
-def _threshold(ranked: DataFrame, reject_share: float | None) -> float:
-    """The strength halfway between the documents on the two sides of the quantile."""
-    histogram = (
-        ranked.groupBy(F.round(F.col("strength") * _STEPS_PER_UNIT).alias("step"))
-        .agg(F.count("*"), F.expr("count_if(grade <= 0)"), F.expr("count_if(grade > 0)"))
-        .toArrow()
-        .sort_by("step")
-    )
-    if not len(histogram):
-        return 0.0
-    steps, documents, unfit, fit = (column.to_numpy() for column in histogram.columns)
-    levels = steps / _STEPS_PER_UNIT
-    cuts = np.concatenate([[levels[0] - 1], (levels[:-1] + levels[1:]) / 2, [levels[-1] + 1]])
-    shares_below = np.concatenate([[0], np.cumsum(documents)]) / documents.sum()
-    if reject_share is None:
-        errors = np.concatenate([[0], np.cumsum(fit - unfit)])
-        best = np.flatnonzero(errors == errors.min())
-        # Of the cuts that fit the labels equally well, the middle one leaves most room.
-        middle = best[np.abs(cuts[best] - (cuts[best[0]] + cuts[best[-1]]) / 2).argmin()]
-        reject_share = shares_below[middle] if unfit.any() and fit.any() else 0.0
-    return float(cuts[np.searchsorted(shares_below, reject_share, side="right") - 1])
+def _quantiles(ranked: DataFrame, shares: list[float]) -> np.ndarray:
+    """Per share, the strength halfway between the documents on the two sides of that quantile."""
+    step = F.round(F.col("strength") * _STEPS_PER_UNIT).alias("step")
+    histogram = ranked.groupBy(step).count().toArrow().sort_by("step")
+    steps, documents = (column.to_numpy() for column in histogram.columns)
+    below = np.r_[0, np.cumsum(documents)] / documents.sum()
+    return _cuts(steps / _STEPS_PER_UNIT)[np.searchsorted(below, shares, "right") - 1]
 
 
-def _measure(texts: pa.Array) -> list[np.ndarray]:
+def _border(strengths: np.ndarray, fit: np.ndarray) -> float:
+    """The cut with the fewest labels on the wrong side."""
+    if fit.all() or not fit.any():
+        return -np.inf
+    order = np.argsort(strengths)
+    errors = np.r_[0, np.cumsum(np.where(fit[order], 1, -1))]
+    return float(_cuts(strengths[order])[errors.argmin()])
+
+
+def _cuts(levels: np.ndarray) -> np.ndarray:
+    return np.r_[levels[0] - 1, (levels[:-1] + levels[1:]) / 2, levels[-1] + 1]
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Roughly the vector whose ``product`` is ``target``, by conjugate gradients."""
+    found, rest, direction = np.zeros_like(target), target, target
+    while rest @ rest > 1e-3 * (target @ target):
+        moved, before = product(direction), rest @ rest
+        length = before / (direction @ moved)
+        found, rest = found + length * direction, rest - length * moved
+        direction = rest + (rest @ rest) / before * direction
+    return found
+
+
+def _scrambled(texts: pa.Array) -> pa.Array:
+    """The texts with each letter from a to z replaced by one that depends on it and its place."""
+    data, offsets = as_bytes(texts)
+    draws = mix(ranges(0, np.diff(offsets)).view(np.uint64) << 8 | data)
+    letters = (ord("a") + draws % 26).astype(np.uint8)
+    return pack(np.where(_KIND_OF_BYTE[data] == _LOWER, letters, data), np.diff(offsets))
+
+
+def _features(texts: pa.Array) -> np.ndarray:
+    """A row per text: the ``FEATURES``, then the shares of hashed words and runs of three bytes."""
     words = Words.of(texts)
-    counts, text, hashes = words.counts, owners(words.counts), words.hashes()
+    hashes, data, sizes = words.hashes(), words.data.astype(np.uint32), np.diff(words.text_offsets)
+    runs = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(0x9E3779B1)
+    by_run = _shares(runs[window_starts(sizes, 3)] >> 32 - _BUCKET_BITS, np.maximum(sizes - 2, 0))
+    by_word = _shares(mix(hashes) >> 64 - _BUCKET_BITS, words.counts)
+    # A text has far fewer words than runs, so their shares are noisier and count for less.
+    return np.column_stack([*_measure(words, hashes), by_word / 4, by_run])
+
+
+def _shares(buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per text, the root of each bucket's share. The root keeps frequent ones from ruling."""
+    cells = np.repeat(np.arange(len(counts)) << _BUCKET_BITS, counts) + buckets.astype(np.int64)
+    tally = np.bincount(cells, minlength=len(counts) << _BUCKET_BITS).reshape(-1, 1 << _BUCKET_BITS)
+    return np.sqrt(tally / np.maximum(counts, 1)[:, None])
+
+
+def _measure(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
+    counts, text = words.counts, owners(words.counts)
     # The kinds of bytes in each word and in the white space after it, within its own text.
     edges = distinct(np.concatenate([words.starts, words.text_offsets]))
     kinds = np.bitwise_or.reduceat(np.append(_KIND_OF_BYTE[words.data], np.uint8(0)), edges)

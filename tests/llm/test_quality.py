@@ -1,9 +1,13 @@
 """The pairwise ranking, on held-out documents."""
 
+from random import Random
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 
 from homeledger.llm.quality import FEATURES, Ranker, score_documents, text_features
+from homeledger.llm.tables import load
 from tests.llm.support import documents, prose, table
 
 LABELS = "doc_id bigint, quality int"
@@ -19,9 +23,28 @@ def made_up_text(id_: int) -> list[str]:
 def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     random = np.random.default_rng(0)
     truth, (a, b) = random.normal(size=len(FEATURES)), random.random((2, 40_000, len(FEATURES)))
-    a_wins = (random.random(len(a)) < 1 / (1 + np.exp((b - a) @ truth)))[:, None]
-    ranker = Ranker.fit(np.where(a_wins, a, b), np.where(a_wins, b, a))
-    assert list(ranker.weights.values()) == pytest.approx(truth, abs=0.1)
+    a_wins, pairs = random.random(len(a)) < 1 / (1 + np.exp((b - a) @ truth)), np.arange(len(a))
+    ranker = Ranker.fit(np.vstack([a, b]), pairs + len(a) * ~a_wins, pairs + len(a) * a_wins)
+    assert ranker.weights == pytest.approx(truth, abs=0.1)
+
+
+def test_the_fit_on_all_pairs_is_that_of_plain_gradient_descent():
+    features = np.random.default_rng(1).random((12, 3))
+    better, worse = np.array([(a, b) for a in range(12) for b in range(12) if a % 3 > b % 3]).T
+    gaps, weights = features[better] - features[worse], np.zeros(3)
+    for _ in range(5_000):
+        weights += gaps.T @ (1 / (1 + np.exp(gaps @ weights))) / len(gaps) - 1e-4 * weights
+    assert Ranker.fit(features, better, worse).weights == pytest.approx(weights, abs=1e-3)
+
+
+def test_random_letters_are_rejected_although_no_label_shows_any(spark, folders):
+    # The gibberish is made up, with the lengths and full stops of prose.
+    random, docs = Random(0), load(spark, folders["sample"], "documents").select("doc_id", "text")
+    words = ["".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(300)]
+    sentences = [f"{word}." if place % 12 == 11 else word for place, word in enumerate(words)]
+    noise = documents(spark, [(-1, words), (-2, sentences)]).select(docs.columns)
+    scores = score_documents(docs.union(noise), load(spark, folders["sample"], "labels"))
+    assert [row.accepted for row in scores.where("doc_id < 0").collect()] == [False, False]
 
 
 def test_unlabelled_documents_are_judged_by_their_whole_text(spark):
