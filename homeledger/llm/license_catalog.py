@@ -1,10 +1,12 @@
 """The licence sentences that the scan knows, and the order in which each licence has them.
 
-Patterns are matched against sentences in lower case with single spaces for all punctuation, so
+Patterns must match a whole sentence, in lower case and with single spaces for all punctuation, so
 ``Apache-2.0`` reads ``apache 2 0``. Their wording is that of the public licence texts, and licences
 are named by their SPDX identifiers where they have one.
 """
 
+import re
+from hashlib import sha256
 from typing import NamedTuple
 
 
@@ -15,64 +17,183 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# From the freest terms to the strictest.
-USAGES = ["public_domain", "permissive", "copyleft", "restricted"]
+class Passage(NamedTuple):
+    """Hundreds of sentences that count as one, if their normalised words have this ``digest``."""
+
+    opening: str
+    length: int
+    digest: str
+
+    @classmethod
+    def of(cls, text: str) -> "Passage":
+        plain = re.sub(r"\bhttps?://\S*", "", text.lower()).replace("licenc", "licens")
+        words = re.findall(r"[^\W_]+", re.sub(r"(?<=[0-9])\+", " or later ", plain))
+        whole = " ".join(words)
+        return cls(" ".join(words[:7]), len(whole), sha256(whole.encode()).hexdigest()[:16])
+
+
+# From the freest terms to the strictest. Terms that are not understood may be anything.
+USAGES = ["public_domain", "permissive", "copyleft", "unknown", "restricted"]
+
+# A slot for a name takes no word with which a condition could be slipped in.
+_RESTRICTING = (
+    r"not?|non\w*|never|nothing|only|except|unless|must|may|shall|cannot|prohibit\w*|forbid\w*"
+)
+_WORD = rf"(?!(?:{_RESTRICTING}|commercial\w*|use|under)\b)[^ ]+"
+_NAME = f"{_WORD}(?: {_WORD}){{0,15}}"
+_COPYRIGHT = f"copyright (?:c|[0-9]{{4}}|yyyy)(?: {_NAME})?"
 
 SENTENCES = {
-    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy"
-    " .{0,400}subject to the following conditions$",
-    "mit_notice": "^the above copyright notice and this permission notice .{0,40}shall be included"
-    " in all copies or substantial portions of the software$",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software"
-    " for any purpose with or without fee is hereby granted"
-    " provided that .{0,80}appear in all copies$",
+    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of"
+    " this software and associated documentation files the software to deal in the software"
+    " without restriction including without limitation the rights to use copy modify merge publish"
+    " distribute sublicense and or sell copies of the software and to permit persons to whom the"
+    " software is furnished to do so subject to the following conditions",
+    "mit_notice": "the above copyright notice and this permission notice"
+    " (?:including the next paragraph )?shall be included in all copies or substantial portions of"
+    " the software",
+    "mit_as_is": "the software is provided as is without warranty of any kind express or implied"
+    " including but not limited to the warranties of merchantability fitness for a particular"
+    " purpose and non ?infringement",
+    "mit_liability": f"in no event shall {_NAME} be liable for any claim damages or other"
+    " liability whether in an action of contract tort or otherwise arising from out of or in"
+    " connection with the software or the use or other dealings in the software",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any"
+    " purpose with or without fee is hereby granted provided that the above copyright notice and"
+    " this permission notice appear in all copies",
+    "isc_as_is": f"the software is provided as is and {_NAME} disclaims? all warranties with"
+    " regard to this software including all implied warranties of merchantability and fitness",
+    "isc_liability": f"in no event shall {_NAME} be liable for any special direct indirect or"
+    " consequential damages or any damages whatsoever resulting from loss of use data or profits"
+    " whether in an action of contract negligence or other tortious action arising out of or in"
+    " connection with the use or performance of this software",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification"
-    " are permitted provided that the following conditions are met$",
-    "bsd_source": "redistributions of source code must retain the above copyright notice",
-    "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
-    "bsd_advertising": "all advertising materials mentioning features or use of this software must",
-    "bsd_credit": "this product includes software developed by",
-    "bsd_endorsement": "be used to endorse or promote products derived from this software without",
-    "zlib_grant": "permission is granted to anyone to use this software for any purpose including",
-    "zlib_origin": "the origin of this software must not be misrepresented",
-    "zlib_credit": "if you use this software in a product an acknowledge?ment in the product",
-    "zlib_altered": "altered source versions must be plainly marked as such",
+    " are permitted provided that the following conditions are met",
+    "bsd_source": "redistributions of source code must retain the above copyright notice this list"
+    " of conditions and the following disclaimer",
+    "bsd_binary": "redistributions in binary form must reproduce the above copyright notice this"
+    " list of conditions and the following disclaimer in the documentation and or other materials"
+    " provided with the distribution",
+    "bsd_advertising": "all advertising materials mentioning features or use of this software must"
+    " display the following acknowledge?ment",
+    "bsd_credit": f"this product includes software developed by {_NAME}",
+    "bsd_endorsement": f"(?:neither the names? of {_NAME} may|the names? of {_NAME} may not) be"
+    " used to endorse or promote products derived from this software without specific prior"
+    " written permission",
+    "bsd_as_is": f"this software is provided by {_NAME} as is and any express(?:ed)? or implied"
+    " warranties including but not limited to the implied warranties of merchantability and"
+    " fitness for a particular purpose are disclaimed",
+    "bsd_liability": f"in no event shall {_NAME} be liable for any direct indirect incidental"
+    " special exemplary or consequential damages including but not limited to procurement of"
+    " substitute goods or services loss of use data or profits or business interruption however"
+    " caused and on any theory of liability whether in contract strict liability or tort including"
+    " negligence or otherwise arising in any way out of the use of this software even if advised"
+    " of the possibility of such damage",
+    "zlib_as_is": "this software is provided as is without any express or implied warranty",
+    "zlib_liability": f"in no event will {_NAME} be held liable for any damages arising from the"
+    " use of this software",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose including"
+    " commercial applications and to alter it and redistribute it freely subject to the following"
+    " restrictions",
+    "zlib_origin": "the origin of this software must not be misrepresented you must not claim that"
+    " you wrote the original software",
+    "zlib_credit": "if you use this software in a product an acknowledge?ment in the product"
+    " documentation would be appreciated but is not required",
+    "zlib_altered": "altered source versions must be plainly marked as such and must not be"
+    " misrepresented as being the original software",
     "zlib_notice": "this notice may not be removed or altered from any source distribution",
-    "unlicense_release": "is free and unencumbered software released into the public domain",
-    "unlicense_grant": "anyone is free to copy modify publish use compile sell or distribute",
+    "unlicense_release": "this is free and unencumbered software released into the public domain",
+    "unlicense_grant": "anyone is free to copy modify publish use compile sell or distribute this"
+    " software either in source code form or as a compiled binary for any purpose commercial or"
+    " non commercial and by any means",
+    "unlicense_dedication": "in jurisdictions that recognize copyright laws the author or authors"
+    " of this software dedicate any and all copyright interest in the software to the public"
+    " domain",
+    "unlicense_benefit": "we make this dedication for the benefit of the public at large and to"
+    " the detriment of our heirs and successors",
+    "unlicense_intent": "we intend this dedication to be an overt act of relinquishment in"
+    " perpetuity of all present and future rights to this software under copyright law",
     "apache_copy": "you may obtain a copy of the license at",
-    "apache_as_is": "unless required by applicable law or agreed to in writing software",
-    "apache_details": "see the license for the specific language governing permissions",
-    "gnu_free": "is free software$",
-    "gnu_no_warranty": "distributed in the hope that it will be useful but without any warranty",
-    "gnu_details": "see the gnu .{0,10}general public license for more details",
-    "gnu_copy": "you should have received a copy of the gnu .{0,10}general public license",
-    "mpl_copy": "if a copy of the mpl was not distributed with this file",
-    "as_is": "software is provided .{0,80}as is",
-    "no_liability": "^in no event (?:shall|will) .{0,100}liable for any",
-    "all_rights_reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés"
-    "|todos los derechos reservados",
-    "copyright": "^copyright (?:c |[0-9]{4})",
+    "apache_as_is": "(?:you may obtain a copy of the license at )?unless required by applicable"
+    " law or agreed to in writing software distributed under the license is distributed on an as"
+    " is basis without warranties or conditions of any kind either express or implied",
+    "apache_details": "see the license for the specific language governing permissions and"
+    " limitations under the license",
+    "gnu_free": f"{_NAME} is free software",
+    "gnu_no_warranty": f"{_NAME} is distributed in the hope that it will be useful but without any"
+    " warranty(?: without even the implied warranty of merchantability or fitness for a particular"
+    " purpose)?",
+    "gnu_details": "see the gnu (?:affero |lesser |library )?general public license for more"
+    " details",
+    "gnu_copy": "you should have received a copy of the gnu (?:affero |lesser |library )?general"
+    f" public license along with {_NAME}(?: if not write to {_NAME})?",
+    "mpl_copy": "if a copy of the mpl was not distributed with this file you can obtain one at",
+    "all_rights_reserved": f"(?:{_COPYRIGHT} )?(?:all rights reserved|alle rechte vorbehalten"
+    "|tous droits réservés|todos los derechos reservados)",
+    "copyright": _COPYRIGHT,
 }
 
-# A sentence that puts a work under a licence, one that denies it, and the names it may then give.
-GRANT = (
-    r"\b(?:(?:licensed|released|distributed|published|available|provided) under"
-    r"|(?:under|subject to) the terms of|governed by|^spdx license identifier|^license)\b"
-)
-DENIAL = r"\b(?:not|never|no longer|isn t) (?:\w+ )?(?:licensed|released|distributed|available)\b"
+# The long licences, each as ``Passage.of`` its published text.
+PASSAGES = {
+    "text:Apache-2.0": Passage(
+        "apache license version 2 0 january 2004", 8_837, "bce3807bc210c587"
+    ),
+    "apache_appendix": Passage(
+        "appendix how to apply the apache license", 513, "5632e3d7e64b7ad9"
+    ),
+    "text:CC0-1.0": Passage(
+        "creative commons legal code cc0 1 0", 6_692, "96bdc7f63190fb4b"
+    ),
+    "text:GPL-2.0-only": Passage(
+        "gnu general public license version 2 june", 17_200, "0bfb659bf7eeb992"
+    ),
+    "text:GPL-3.0-only": Passage(
+        "gnu general public license version 3 29", 33_388, "efe21aeffc44c38f"
+    ),
+    "text:LGPL-2.1-only": Passage(
+        "gnu lesser general public license version 2", 25_300, "a9cc8dda4023821e"
+    ),
+    "text:LGPL-3.0-only": Passage(
+        "gnu lesser general public license version 3", 7_150, "6054c6b7ad96b463"
+    ),
+    "text:MPL-2.0": Passage(
+        "mozilla public license version 2 0 1", 14_316, "583cbd5b31273976"
+    ),
+}
 
-# Words without which a text, or one of its sentences, says nothing about its licence.
-TEXT_CUES = [
-    *("licen", "copyright", "reserv", "réserv", "vorbehalten", "permission", "redistribut"),
-    *("public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl", " under "),
-]
-SENTENCE_CUE = (
-    "licen|copyright|reserv|réserv|vorbehalten|permission|distribut|public domain|software"
-    "|warrant|liable|creative commons|altered source"
+# The sentences that put a work under licences, with @ for each name that ``NOTICES`` knows. Each
+# must hold a word of ``NOTICE_WORDS``. An SPDX exception only adds to what is allowed.
+_ONE = (
+    "(?:the |an? )?(?:gnu )?@(?: (?:international|unported|universal|public|licenses?|@)){0,4}"
+    f"(?: with (?:{_WORD} ){{1,2}}(?:exception(?: [0-9] [0-9])?|note))?"
 )
+_LIST = f"(?:either )?{_ONE}(?: (?:or|and|and or) {_ONE}){{0,20}}(?: at your option)?"
+NOTICE = "|".join(
+    [
+        f"(?:{_NAME} (?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|available"
+        f"|provided) under (?:the terms of )?{_LIST}",
+        f"{_NAME} (?:is|are) (?:subject to the terms of|governed by) {_LIST}",
+        f"(?:{_NAME} is free software )?you can redistribute it and or modify it under the terms of"
+        f" {_LIST}",
+        "licensed under the @ the license you may not use this file except in compliance with the"
+        " license",
+        f"(?:spdx license identifier|license) {_LIST}",
+        "(?:the )?@ license(?: @)?",
+    ]
+)
+NOTICE_WORDS = ["under ", "licens"]
+
 # A sentence with one of these is about licensing even if it is none of the known ones.
-LEGAL_WORDS = r"\b(?:licens\w+|copyright\w*|redistribut\w+|public domain|creative commons)\b"
+LEGAL_WORDS = [
+    *("licens", "copyright", "redistribut", "public domain", "creative commons", "rights reserved"),
+    *("permission is", "commercial use", "noncommercial", "non commercial"),
+]
+# A sentence with a word of each kind is a further condition, if it stands beside a licence.
+CONDITION_WORDS = [
+    r"us(?:e|ed|ing|age)|sell|sold|(?:re)?sale|cop(?:y|ied|ying)|distribut\w+|modif\w+|train\w*"
+    r"|commercial\w*|purposes?|profit",
+    _RESTRICTING,
+]
 
 
 def _gnu_names() -> list[tuple[str, str, str]]:
@@ -81,15 +202,16 @@ def _gnu_names() -> list[tuple[str, str, str]]:
         "LGPL": ("(?:lesser|library) ", ["2.1", "2.0", "3.0"]),
         "GPL": ("", ["2.0", "3.0"]),
     }
-    names = []
+    published, names = "(?: as published by the free software foundation)?", []
     for family, (adjective, versions) in families.items():
-        name = f"(?:{adjective}general public license|{family.lower()})"
+        name = f"(?:{adjective}general public license|{family.lower()}){published}"
         for version in versions:
             number = version.replace(".0", "(?: 0)?").replace(".", " ")
-            numbered = f"{name}(?: [a-z ]{{0,60}}?version | ?v ?| ){number}"
-            later = f"{numbered}[a-z ]{{0,20}} or (?:at your option )?(?:any )?later"
+            numbered = f"{name}(?: (?:either )?version | ?v ?| ){number}(?: of the license)?"
+            later = f"{numbered} or (?:at your option )?(?:any )?later(?: version)?"
             names.append((f"{family}-{version}-or-later", "copyleft", later))
-            names.append((f"{family}-{version}-only", "copyleft", numbered))
+            only = f"{numbered}(?: only)?{published}"
+            names.append((f"{family}-{version}-only", "copyleft", only))
         names.append((family, "copyleft", name))
     return names
 
@@ -121,7 +243,7 @@ _NAMED = [
     ("BSD", "permissive", "bsd"),
     ("MPL-2.0", "copyleft", "(?:mozilla public license|mpl) (?:version |v ?)?2(?: 0)?"),
     ("Unlicense", "public_domain", "unlicense"),
-    ("CC0-1.0", "public_domain", "cc0|creative commons zero"),
+    ("CC0-1.0", "public_domain", "(?:cc0|creative commons zero)(?: 1 0)?"),
     *_gnu_names(),
     *_creative_commons_names(),
 ]
@@ -132,7 +254,9 @@ RESERVED = "All-Rights-Reserved"
 USAGE_OF = {name: usage for name, usage, _ in _NAMED} | {RESERVED: "restricted"}
 
 _BSD = "bsd_grant bsd_source bsd_binary"
-_DISCLAIMER = "as_is no_liability?"
+_BSD_END = "bsd_as_is bsd_liability?"
+_ZLIB = "zlib_grant zlib_origin zlib_credit? zlib_altered zlib_notice"
+_DEDICATION = "unlicense_grant? unlicense_dedication? unlicense_benefit? unlicense_intent?"
 # What follows the notice in the standard file header of a family of licences.
 _HEADERS = {
     "GPL": "gnu_no_warranty? gnu_details? gnu_copy?",
@@ -148,13 +272,15 @@ def _notice_rule(name: str) -> Rule:
 
 # Where several rules fit at one sentence, the first wins and uses up its sentences.
 RULES = [
-    Rule("BSD-4-Clause", f"{_BSD} bsd_advertising bsd_credit? bsd_endorsement {_DISCLAIMER}"),
-    Rule("BSD-3-Clause", f"{_BSD} bsd_endorsement {_DISCLAIMER}"),
-    Rule("BSD-2-Clause", f"{_BSD} {_DISCLAIMER}"),
-    Rule("MIT", f"mit_grant mit_notice {_DISCLAIMER}"),
-    Rule("ISC", f"isc_grant {_DISCLAIMER}"),
-    Rule("Zlib", f"{_DISCLAIMER} zlib_grant zlib_origin zlib_credit? zlib_altered zlib_notice"),
-    Rule("Unlicense", "unlicense_release unlicense_grant?"),
+    Rule("BSD-4-Clause", f"{_BSD} bsd_advertising bsd_credit? bsd_endorsement {_BSD_END}"),
+    Rule("BSD-3-Clause", f"{_BSD} bsd_endorsement {_BSD_END}"),
+    Rule("BSD-2-Clause", f"{_BSD} {_BSD_END}"),
+    Rule("MIT", "mit_grant mit_notice mit_as_is mit_liability?"),
+    Rule("ISC", "isc_grant isc_as_is isc_liability?"),
+    Rule("Zlib", f"zlib_as_is zlib_liability? {_ZLIB}"),
+    Rule("Unlicense", f"unlicense_release {_DEDICATION} mit_as_is? mit_liability?"),
+    Rule("Apache-2.0", "text:Apache-2.0 apache_appendix"),
+    *[Rule(name.removeprefix("text:"), name) for name in PASSAGES if name.startswith("text:")],
     *[_notice_rule(name) for name, _, _ in _NAMED],
     Rule(RESERVED, "all_rights_reserved"),
 ]

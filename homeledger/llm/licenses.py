@@ -9,80 +9,125 @@ expressions on single rows, without a shuffle.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm import license_catalog as catalog
-from homeledger.llm.license_catalog import Rule
+from homeledger.llm.license_catalog import Passage, Rule
 
-# Licences are wrapped over lines, so a line break ends a sentence only before a typical opening.
-_OPENING = r"(?:Copyright|Licen[cs]ed|Released|Permission|This)\b|SPDX|Licen[cs]e:|Redistribution"
+# Licences are wrapped in any way, so a single line break counts as a space. A notice often follows
+# something without a full stop, though, so these openings also begin a sentence.
+_OPENING = (
+    r"Copyright\W|(?:Licen[cs]ed|Released)\W+under|Permission\W+(?:is|to)\b|Redistributions?\s"
+    r"|This\s|All\W+[Rr]ights|Alle\W+Rechte|Tous\W+droits|Todos\W+los"
+)
 _SENTENCE_END = "|".join(
     [
-        r"[.!?](?<!\b[vV]\.)[\x22')]?\s",
-        r":(?<![Ii]dentifier:|^Licen[cs]e:|\sLicen[cs]e:)\s",
-        rf"\n[^\p{{L}}\p{{N}}\n]*+(?:\n|(?={_OPENING}))",
+        r"[.!?:](?<!\b(?:[vV]|Inc|Ltd|Corp)\.)[\x22')]?\s",
+        r"\n[^\p{L}\p{N}\n]*+\n",
+        rf"\s(?=[ACLPRT])(?={_OPENING})(?<!(?i:not|never|longer)\W{{1,20}})",
     ]
 )
-_ADDRESS_OR_PUNCTUATION = r"(?:\bhttps?://\S*+|[^\p{L}\p{N}]++)++"
-# A sentence that is not about licensing, and one that is but is not known.
-_PROSE, _UNKNOWN = "prose", "unknown"
+# A licence field ends with its line, unless an operator of its expression carries it over.
+_FIELD = (
+    r"(SPDX-License-Identifier|Licen[cs]e(?<=(?:\A|\n)[^\p{L}\n]{0,20}Licen[cs]e)):\s*+"
+    r"((?:[^\n]++|\n(?=[^\p{L}\n]*+(?:AND|OR|WITH)\b)|(?<=AND|OR|WITH)\n)*+)"
+)
+_ADDRESS_OR_PUNCTUATION = r"(?! [a-gi-z])(?:\bhttps?://[^\s|]*+|[^\p{L}\p{N}|]++)++"
+# A sentence that is not about licensing, one that may be, and one that is but is not known.
+_PROSE, _CONDITION, _UNKNOWN = "prose", "condition", "unknown"
+_NEARBY = f"(?:<{_PROSE}>){{0,2}}"
+_UNEXPLAINED = (
+    f"<(?!(?:{_PROSE}|{_CONDITION}|copyright|rule)>)"
+    f"|<rule>{_NEARBY}<{_CONDITION}>|<{_CONDITION}>(?={_NEARBY}(?:<copyright>)?<rule>)"
+)
 
 
 def scan_licenses(
-    docs: DataFrame, rules: Sequence[Rule] = tuple(catalog.RULES), key: str = "doc_id"
+    docs: DataFrame,
+    rules: Sequence[Rule] = tuple(catalog.RULES),
+    key: str = "doc_id",
+    passages: Mapping[str, Passage] = catalog.PASSAGES,
 ) -> DataFrame:
     """Per row: ``key``, its sorted ``licenses``, ``usage``, ``sentences`` and ``n_unexplained``.
 
-    ``usage`` is the strictest of what the licences allow, else ``unknown`` if licence sentences fit
-    no rule, else ``unstated``, as for a null or empty ``text``. ``sentences`` are the identifiers
-    of the licence sentences anywhere in the text, in order. Rows are independent, so repeated rows,
-    null keys and empty tables pass through. Other columns are ignored.
+    Every sentence of a whole text is looked at. ``sentences`` are the identifiers of those about
+    licensing, in order. One that fits no rule is unexplained, as is a condition beside a licence.
+    ``usage`` is the strictest of what the licences allow, and at best ``unknown`` with anything
+    unexplained. With neither it is ``unstated``, as for a null or empty ``text``. Rows are
+    independent, so repeated rows, null keys and empty tables pass through. Other columns are
+    ignored.
     """
     sequences = [(rule.license, _sequence_pattern(rule)) for rule in rules]
-    leftover = F.regexp_replace("sequence", _any_of(sequences), "")
-    unexplained = F.regexp_count(leftover, F.lit(f"<(?!{_PROSE}>|copyright>)"))
+    leftover = F.regexp_replace("sequence", _any_of(sequences), "<rule>")
     granted = F.array_remove("found", catalog.RESERVED)
-    mentions = " OR ".join(f"contains(lowered, '{cue}')" for cue in catalog.TEXT_CUES)
+    worded = r"filter(split(stream, '[|]'), s -> s RLIKE r'\p{L}{2}')"
+    listed = F.expr(f"'<' || array_join(array_append(ids, '{_PROSE}'), '><') || '>'")
+    # No rule reaches across prose, so a long stretch of it need not be searched.
+    sequence = F.regexp_replace(listed, f"(?:<{_PROSE}>){{4,}}+", f"<{_PROSE}>" * 3)
     return (
-        docs.select(F.col(key).alias("id"), "text", F.lower("text").alias("lowered"))
-        .select("id", _sentences(F.expr(f"if({mentions}, text, '')")).alias("normalised"))
-        .selectExpr("id", f"flatten(transform(normalised, s -> {_identifiers('s')})) AS ids")
-        .selectExpr("*", "array_join(transform(ids, own -> '<' || own || '>'), '') AS sequence")
+        docs.select(F.col(key).alias("id"), _normalised(F.col("text")).alias("stream"))
+        .withColumn("stream", _with_passages_named("stream", passages))
+        .selectExpr("id", f"flatten(transform({worded}, s -> {_identifiers('s')})) AS ids")
+        .withColumn("sequence", sequence)
         .select(
             "id",
             F.array_sort(F.array_distinct(F.expr(_matches("sequence", sequences)))).alias("found"),
-            F.array_remove("ids", _PROSE).alias("sentences"),
-            unexplained.alias("n_unexplained"),
+            F.array_remove(F.array_remove("ids", _PROSE), _CONDITION).alias("sentences"),
+            F.regexp_count(leftover, F.lit(_UNEXPLAINED)).alias("n_unexplained"),
         )
         .withColumn("licenses", F.when(F.size(granted) > 0, granted).otherwise(F.col("found")))
         .select(F.col("id").alias(key), "licenses", _usage(), "sentences", "n_unexplained")
     )
 
 
-def _sentences(text: Column) -> Column:
-    """The sentences that have a word, without case, punctuation, addresses or British spelling."""
+def _normalised(text: Column) -> Column:
+    """The sentences between bars, without case, punctuation, addresses or British spelling."""
+    fielded = F.regexp_replace(F.coalesce(text, F.lit("")), f"(?=[SL]){_FIELD}", "|$1 $2|")
+    lowered = F.lower(F.regexp_replace(fielded, rf"(?=[.!?:\s])(?:{_SENTENCE_END})", "|"))
+    versioned = F.regexp_replace(lowered, r"\+(?<=[0-9]\+)", " or later ")
+    words = F.regexp_replace(versioned, f"(?![a-gi-z]){_ADDRESS_OR_PUNCTUATION}", " ")
+    sentences = F.trim(F.regexp_replace(words, r" ?\|[| ]*+", "|"))
+    return F.replace(sentences, F.lit("licenc"), F.lit("licens"))
 
-    def normalise(sentence: Column) -> Column:
-        words = F.trim(F.regexp_replace(F.lower(sentence), _ADDRESS_OR_PUNCTUATION, " "))
-        return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
-    normalised = F.transform(F.split(text, _SENTENCE_END), normalise)
-    return F.filter(normalised, lambda sentence: sentence.rlike(r"\p{L}{2}"))
+def _with_passages_named(stream: str, passages: Mapping[str, Passage]) -> Column:
+    """Replace each known passage by a sentence of ``#`` and its name, which no text can forge."""
+    extents = "|".join(
+        f"{own.opening.replace(' ', '[ |]')}.{{{own.length - len(own.opening)}}}"
+        for own in passages.values()
+    )
+    initials = "".join(own.opening[0] for own in passages.values())
+    names = " ".join(f"WHEN '{own.digest}' THEN '|#{name}|'" for name, own in passages.items())
+    return F.expr(f"""aggregate(
+        array_distinct(regexp_extract_all({stream}, r'(?=[{initials}])(?:{extents})', 0)),
+        {stream},
+        (so_far, passage) -> replace(so_far, passage,
+            CASE left(sha2(translate(passage, '|', ' '), 256), 16) {names} ELSE passage END))""")
 
 
 def _identifiers(sentence: str) -> str:
     """SQL for a sentence's identifiers. Only a notice that names several licences has several."""
+
+    def holds(words: Sequence[str]) -> str:
+        return " OR ".join(f"contains({sentence}, '{word}')" for word in words)
+
     names = [(notice, rf"\b(?:{pattern})\b") for notice, pattern in catalog.NOTICES.items()]
-    cued = f"{sentence} RLIKE r'{catalog.SENTENCE_CUE}'"
-    grants = f"{sentence} RLIKE r'{catalog.GRANT}' AND {sentence} NOT RLIKE r'{catalog.DENIAL}'"
-    known = f"if({cued}, {_first_fit(sentence, catalog.SENTENCES.items())}, NULL)"
-    notices = f"if({grants}, {_matches(sentence, names)}, array())"
-    fallback = f"if({sentence} RLIKE r'{catalog.LEGAL_WORDS}', '{_UNKNOWN}', '{_PROSE}')"
-    readings = f"array({notices}, array_compact(array({known})), array({fallback}))"
-    return f"filter({readings}, reading -> size(reading) > 0)[0]"
+    slotted = f"regexp_replace({sentence}, r'{_any_of(names)}', '@')"
+    known = [(name, f"^(?:{pattern})$") for name, pattern in catalog.SENTENCES.items()]
+    conditional = [rf"' ' || {sentence} RLIKE r' (?:{own})\b'" for own in catalog.CONDITION_WORDS]
+    return f"""CASE
+        WHEN startswith({sentence}, '#') THEN array(substr({sentence}, 2))
+        WHEN {sentence} RLIKE r'^(?:{_any_of(catalog.SENTENCES.items())})$'
+            THEN array({_first_fit(sentence, known)})
+        WHEN ({holds(catalog.NOTICE_WORDS)}) AND {slotted} RLIKE r'^(?:{catalog.NOTICE})$'
+            THEN {_matches(sentence, names)}
+        WHEN {holds(catalog.LEGAL_WORDS)} THEN array('{_UNKNOWN}')
+        WHEN {" AND ".join(conditional)} THEN array('{_CONDITION}')
+        ELSE array('{_PROSE}')
+    END"""
 
 
 def _sequence_pattern(rule: Rule) -> str:
@@ -111,9 +156,13 @@ def _matches(text: str, named_patterns: list[tuple[str, str]]) -> str:
 
 
 def _usage() -> Column:
-    verdict = F.expr("if(n_unexplained > 0 OR size(licenses) > 0, 'unknown', 'unstated')")
+    def listed(*usages: str) -> str:
+        names = ", ".join(f"'{name}'" for name, own in catalog.USAGE_OF.items() if own in usages)
+        return f"array({names})"
+
+    unknown = f"n_unexplained > 0 OR size(array_except(licenses, {listed(*catalog.USAGES)})) > 0"
+    verdict = F.lit("unstated")
     for usage in catalog.USAGES:
-        names = ", ".join(f"'{name}'" for name, own in catalog.USAGE_OF.items() if own == usage)
-        applies = F.expr(f"arrays_overlap(licenses, array({names}))")
-        verdict = F.when(applies, usage).otherwise(verdict)
+        applies = unknown if usage == _UNKNOWN else f"arrays_overlap(licenses, {listed(usage)})"
+        verdict = F.when(F.expr(applies), usage).otherwise(verdict)
     return verdict.alias("usage")

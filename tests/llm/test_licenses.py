@@ -1,34 +1,51 @@
 """Licence texts and notices, also altered ones, against verdicts written by hand."""
 
+import re
 import textwrap
+from pathlib import Path
+from random import Random
 
+import pytest
+
+from homeledger.llm.license_catalog import PASSAGES, RULES, Passage
 from homeledger.llm.licenses import scan_licenses
 from tests.llm.support import documents, prose
 from tests.support.frames import physical_plan
 
-MIT = """Copyright (c) 2020 A. Nobody. All rights reserved.
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction,
-subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or
-substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM."""
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:\n\n"""
+MIT_NOTICE = """The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.\n\n"""
+MIT_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. """
+MIT_LIABILITY = """IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.\n"""
+MIT_TERMS = MIT_GRANT + MIT_NOTICE + MIT_AS_IS + MIT_LIABILITY
+MIT = f"Copyright (c) 2020 A. Nobody. All rights reserved.\n\n{MIT_TERMS}"
 GRANT = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:\n"""
-SOURCE = "1. Redistributions of source code must retain the above copyright notice.\n"
-BINARY = "2. Redistributions in binary form must reproduce the above copyright notice.\n"
+SOURCE = """1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer.\n"""
+BINARY = """2. Redistributions in binary form must reproduce the above copyright notice, this list
+of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution.\n"""
 ENDORSE = """3. Neither the name of the holder nor those of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.\n"""
-AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".'
+AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.\n"""
 LESSER_GPL = """This library is free software: you can redistribute it and/or modify it under the
 terms of the GNU Lesser General Public License as published by the Free Software Foundation, either
 version 2.1 of the License, or (at your option) any later version. This library is distributed in
 the hope that it will be useful, but WITHOUT ANY WARRANTY."""
 MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."
+UNLICENSE = "This is free and unencumbered software released into the public\ndomain."
+LATER = "GPL-2.0-or-later"
 
 CASES = [
     (MIT, ["MIT"], "permissive"),
@@ -45,6 +62,15 @@ CASES = [
     ("Tous droits réservés.", None, "restricted"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Sie kam mit dem Zug. The software works under load. We reserved a table.", [], "unstated"),
+    (f"{GRANT}{SOURCE[:-2]} and must not be used commercially. {BINARY}{AS_IS}", [], "unknown"),
+    ("Copyright 2020 Acme. All rights reserved. It is governed by MIT rules.", None, "restricted"),
+    (f"{MIT_TERMS}It must not be sold or used for profit.", ["MIT"], "unknown"),
+    ("SPDX-License-Identifier: MIT AND BUSL-1.1", [], "unknown"),
+    ("# SPDX-License-Identifier: (MIT\n# AND BUSL-1.1)", [], "unknown"),
+    ("SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note\nint a", [LATER], "copyleft"),
+    ("Released under\nMIT.", ["MIT"], "permissive"),
+    (UNLICENSE, ["Unlicense"], "public_domain"),
+    ("You must not use the lift.", [], "unstated"),
     *[(text, [], "unstated") for text in (None, "", " ".join(prose(2, 50)))],
 ]
 
@@ -55,6 +81,77 @@ def test_licences_are_recognised_by_their_sentences_in_order(spark):
     reserved = ["All-Rights-Reserved"]
     expected = [(reserved if names is None else names, usage) for _, names, usage in CASES]
     assert [(row.licenses, row.usage) for row in found] == expected + expected[:1]
-    assert found[4].sentences == "bsd_grant bsd_source bsd_binary bsd_endorsement as_is".split()
+    assert found[4].sentences == "bsd_grant bsd_source bsd_binary bsd_endorsement bsd_as_is".split()
     assert [row.n_unexplained for row in found[:7]] == [0, 0, 4, 0, 0, 4, 0]
     assert "Exchange" not in physical_plan(scanned)
+
+
+def verdicts(spark, texts: list[str]) -> list[tuple]:
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    return [(row.licenses, row.usage) for row in sorted(scanned.collect())]
+
+
+def test_wrapping_a_text_anew_never_changes_its_verdict(spark):
+    texts = [text for text, _, _ in CASES if text and len(text) < 5_000 and "SPDX" not in text]
+    wrapped = [textwrap.fill(text, width) for width in (25, 60, 5_000) for text in texts]
+    found = verdicts(spark, texts + wrapped)
+    assert found == found[: len(texts)] * 4
+
+
+def test_long_licences_get_their_own_names_unless_a_word_is_changed(spark):
+    names = {"Apache-2.0": "permissive", "CC0-1.0": "public_domain", "MPL-2.0": "copyleft"}
+    names |= dict.fromkeys(["GPL-3.0-only", "LGPL-3.0-only"], "copyleft")
+    files = [Path("/usr/share/common-licenses", name.removesuffix(".0-only")) for name in names]
+    if not all(map(Path.exists, files)):
+        pytest.skip("This system has no copies of the common licences")
+    texts = [file.read_text() for file in files]
+    assert Passage.of(texts[3]) == PASSAGES["text:GPL-3.0-only"]
+    altered = [" may not ".join(text.rsplit(" may ", 1)) for text in texts]
+    found = verdicts(spark, [*texts, *(" ".join(text.split()) for text in texts), *altered])
+    assert found[:10] == [([name], usage) for name, usage in names.items()] * 2
+    assert [usage for _, usage in found[10:]] == ["unknown"] * 5
+
+
+def match_by_hand(ids: list[str]) -> tuple[list[str], int]:
+    """The licences whose rules fit a list of identifiers, and how many of these are left over."""
+    found, left, at = set(), 0, 0
+    while at < len(ids):
+        for rule in RULES:
+            end = at
+            for step in rule.sentences.split():
+                if ids[end : end + 1] == [step.rstrip("?")]:
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                found.add(rule.license)
+                at = end
+                break
+        else:
+            left, at = left + (ids[at] != "prose"), at + 1
+    return sorted(found), left
+
+
+def test_randomly_altered_licences_are_judged_as_by_a_plain_matcher(spark):
+    bsd = dict(grant=GRANT, source=SOURCE, binary=BINARY, endorsement=ENDORSE, as_is=AS_IS)
+    mit = dict(grant=MIT_GRANT, notice=MIT_NOTICE, as_is=MIT_AS_IS, liability=MIT_LIABILITY)
+    known = [(f"bsd_{name}", text) for name, text in bsd.items()]
+    known += [(f"mit_{name}", text) for name, text in mit.items()]
+    random, texts, expected = Random(5), [], []
+    for _ in range(300):
+        own = list(known)
+        for _ in range(random.randrange(4)):
+            at = random.randrange(len(own))
+            clause = re.sub(r"(?=[.:]\s*\Z)", ", but never on Sundays", own[at][1])
+            changes = [[], [random.choice(known)], [("unknown", clause)], [("prose", "Oh well. ")]]
+            if own[at][0] != "prose":
+                own[at : at + random.randrange(2)] = random.choice(changes)
+        texts.append("".join(text for _, text in own))
+        legal = re.compile("licens|copyright|redistribut", re.IGNORECASE)
+        ids = [name if name != "unknown" or legal.search(text) else "prose" for name, text in own]
+        expected.append(match_by_hand(ids))
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    for row, (names, left) in zip(found, expected, strict=True):
+        assert row.licenses == names
+        assert row.n_unexplained >= left
+        assert (row.usage == "unknown") == (row.n_unexplained > 0)
