@@ -43,12 +43,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date if there is such a column.
+    """Replace personal data by marks, and bring ``n_chars`` up to date if it is a count.
 
     Every row stays, also a repeated one or one without an id. A null text stays null.
     """
     masked = pii.redact(docs, pii.train_model(docs))
-    if "n_chars" not in docs.columns:
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
