@@ -23,7 +23,8 @@ TABLES = {
 }
 # Names that the operators use for columns of their own.
 CLASHING = """id node root size seed at tokens chunk shard variant spans score grade sha1 payload
-              original host rule verdict count token_ids fingerprint ids _0 _word _salt""".split()
+              original host rule verdict count token_ids fingerprint ids _0 _word _salt
+              n_chars""".split()
 
 
 def prose(seed: object, length: int) -> list[str]:

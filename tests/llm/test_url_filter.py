@@ -1,10 +1,11 @@
 """Rules and aliases, on addresses that are made up for the tests."""
 
 from itertools import pairwise
+from random import Random
 
 from homeledger.llm.queries import URL_RULES
 from homeledger.llm.url_filter import RULES, declared_aliases, judge_urls
-from tests.llm.support import rows, table
+from tests.llm.support import classes_of, rows, table
 
 BAD, TRUSTED = "http://example.com/en/bad", "http://www.example.com/en/ok"
 ALIASES = "url string, target string"
@@ -60,3 +61,19 @@ def test_pages_declare_aliases_in_canonical_links_and_refreshes(spark):
     pages = [("http://a.org/p/q", html) for html in [*declared, *silent]] + [(None, decoy)]
     found = declared_aliases(table(spark, pages, "url string, html string"))
     assert rows(found) == rows(("http://a.org/p/q", target) for target in declared.values())
+
+
+def test_verdicts_on_random_pages_are_those_of_plain_components(spark):
+    random, hosts = Random(4), ["example.com/en", "www.example.com/en", *["free.org"] * 10]
+    urls = [f"http://{random.choice(hosts)}/{number}" for number in range(400)]
+    tags = ['<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">']
+    links = [(url, random.choice(urls), t) for url in urls for t in tags if random.random() < 0.3]
+    html = [(url, url, "".join(t.format(b) for a, b, t in links if a == url)) for url in urls]
+    pages = table(spark, html, "id string, url string, html string")
+    found = judge_urls(pages, table(spark, URL_RULES, RULES), declared_aliases(pages), "id")
+
+    classes = classes_of(urls, links)
+    tainted = {classes[url][0] for url in urls if "//example.com" in url}
+    blocked = {url for url in urls if classes[url][0] in tainted and "//www." not in url}
+    assert 100 < len(blocked) < 350
+    assert {row.id for row in found.collect() if row.verdict == "block"} == blocked
