@@ -100,7 +100,9 @@ class Ranker:
             if np.abs(gradient).max() < 1e-4 * penalty:
                 return cls(weights.round(6))
             step = _solve(lambda way: pulled(doubt * gaps(way)) + penalty * way, gradient)
-            weights += step / max(np.abs(gaps(step)).max() / 4, 1)
+            # A step that is shortened like this always lowers a logistic loss.
+            reach = np.abs(gaps(step)).max() + 1e-12
+            weights += step * np.log1p(reach) / reach
 
     @classmethod
     def from_grades(cls, docs: DataFrame, grades: DataFrame, sample_size: int) -> "Ranker":
