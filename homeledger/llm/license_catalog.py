@@ -41,6 +41,7 @@ _RESTRICTING = (
 )
 _WORD = rf"(?!(?:{_RESTRICTING}|commercial\w*|use|under)\b)[^ ]+"
 _NAME = f"{_WORD}(?: {_WORD}){{0,15}}"
+_WORK = f"(?=(?:[^ ]++ ){{1,3}}is ){_NAME}"
 _COPYRIGHT = f"copyright (?:c|[0-9]{{4}}|yyyy)(?: {_NAME})?"
 
 SENTENCES = {
@@ -119,8 +120,8 @@ SENTENCES = {
     " is basis without warranties or conditions of any kind either express or implied",
     "apache_details": "see the license for the specific language governing permissions and"
     " limitations under the license",
-    "gnu_free": f"{_NAME} is free software",
-    "gnu_no_warranty": f"{_NAME} is distributed in the hope that it will be useful but without any"
+    "gnu_free": f"{_WORK} is free software",
+    "gnu_no_warranty": f"{_WORK} is distributed in the hope that it will be useful but without any"
     " warranty(?: without even the implied warranty of merchantability or fitness for a particular"
     " purpose)?",
     "gnu_details": "see the gnu (?:affero |lesser |library )?general public license for more"

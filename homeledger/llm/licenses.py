@@ -23,19 +23,16 @@ _OPENING = (
     r"Copyright\W|(?:Licen[cs]ed|Released)\W+under|Permission\W+(?:is|to)\b|Redistributions?\s"
     r"|This\s|All\W+[Rr]ights|Alle\W+Rechte|Tous\W+droits|Todos\W+los"
 )
-_SENTENCE_END = "|".join(
-    [
-        r"[.!?:](?<!\b(?:[vV]|Inc|Ltd|Corp)\.)[\x22')]?\s",
-        r"\n[^\p{L}\p{N}\n]*+\n",
-        rf"\s(?=[ACLPRT])(?={_OPENING})(?<!(?i:not|never|longer)\W{{1,20}})",
-    ]
+_BEFORE_OPENING = rf"[ \t\n](?=[A-Z])(?={_OPENING})(?<!(?i:not|never|longer)\W{{1,20}})"
+# This starts with a single class of characters, which the search passes over fastest.
+_SENTENCE_END = (
+    r"[.!?:\n](?:(?<=\n)[^\p{L}\p{N}\n]*+\n|(?<!\n|\b(?:[vV]|Inc|Ltd|Corp)\.)[\x22')]?\s)"
 )
 # A licence field ends with its line, unless an operator of its expression carries it over.
 _FIELD = (
     r"(SPDX-License-Identifier|Licen[cs]e(?<=(?:\A|\n)[^\p{L}\n]{0,20}Licen[cs]e)):\s*+"
     r"((?:[^\n]++|\n(?=[^\p{L}\n]*+(?:AND|OR|WITH)\b)|(?<=AND|OR|WITH)\n)*+)"
 )
-_ADDRESS_OR_PUNCTUATION = r"(?! [a-gi-z])(?:\bhttps?://[^\s|]*+|[^\p{L}\p{N}|]++)++"
 # A sentence that is not about licensing, one that may be, and one that is but is not known.
 _PROSE, _CONDITION, _UNKNOWN = "prose", "condition", "unknown"
 _NEARBY = f"(?:<{_PROSE}>){{0,2}}"
@@ -85,12 +82,17 @@ def scan_licenses(
 
 def _normalised(text: Column) -> Column:
     """The sentences between bars, without case, punctuation, addresses or British spelling."""
-    fielded = F.regexp_replace(F.coalesce(text, F.lit("")), f"(?=[SL]){_FIELD}", "|$1 $2|")
-    lowered = F.lower(F.regexp_replace(fielded, rf"(?=[.!?:\s])(?:{_SENTENCE_END})", "|"))
-    versioned = F.regexp_replace(lowered, r"\+(?<=[0-9]\+)", " or later ")
-    words = F.regexp_replace(versioned, f"(?![a-gi-z]){_ADDRESS_OR_PUNCTUATION}", " ")
-    sentences = F.trim(F.regexp_replace(words, r" ?\|[| ]*+", "|"))
-    return F.replace(sentences, F.lit("licenc"), F.lit("licens"))
+    fielded = F.when(text.contains("Licen"), F.regexp_replace(text, _FIELD, "|$1 $2|"))
+    opened = F.regexp_replace(F.coalesce(fielded, text, F.lit("")), _BEFORE_OPENING, " |")
+    stream = F.lower(F.regexp_replace(opened, _SENTENCE_END, "|"))
+    for pattern, replacement in [
+        (r"http(?<=\bhttp)s?://[^\s|]*+", ""),
+        (r"\+(?<=[0-9]\+)", " or later "),
+        (r"[^a-z |](?<![\p{L}\p{N}])", " "),
+        (r"[ |](?:(?<=(\|))[ |]*+| *+(\|)[ |]*+|( )++)", "$1$2$3"),
+    ]:
+        stream = F.regexp_replace(stream, pattern, replacement)
+    return F.replace(F.trim(stream), F.lit("licenc"), F.lit("licens"))
 
 
 def _with_passages_named(stream: str, passages: Mapping[str, Passage]) -> Column:
@@ -99,10 +101,10 @@ def _with_passages_named(stream: str, passages: Mapping[str, Passage]) -> Column
         f"{own.opening.replace(' ', '[ |]')}.{{{own.length - len(own.opening)}}}"
         for own in passages.values()
     )
-    initials = "".join(own.opening[0] for own in passages.values())
+    likely = _holds_any(stream, sorted({own.opening.split()[0] for own in passages.values()}))
     names = " ".join(f"WHEN '{own.digest}' THEN '|#{name}|'" for name, own in passages.items())
     return F.expr(f"""aggregate(
-        array_distinct(regexp_extract_all({stream}, r'(?=[{initials}])(?:{extents})', 0)),
+        if({likely}, array_distinct(regexp_extract_all({stream}, r'{extents}', 0)), array()),
         {stream},
         (so_far, passage) -> replace(so_far, passage,
             CASE left(sha2(translate(passage, '|', ' '), 256), 16) {names} ELSE passage END))""")
@@ -110,26 +112,28 @@ def _with_passages_named(stream: str, passages: Mapping[str, Passage]) -> Column
 
 def _identifiers(sentence: str) -> str:
     """SQL for a sentence's identifiers. Only a notice that names several licences has several."""
-
-    def holds(words: Sequence[str]) -> str:
-        return " OR ".join(f"contains({sentence}, '{word}')" for word in words)
-
     names = [(notice, rf"\b(?:{pattern})\b") for notice, pattern in catalog.NOTICES.items()]
     slotted = f"regexp_replace({sentence}, r'{_any_of(names)}', '@')"
     known = [(name, f"^(?:{pattern})$") for name, pattern in catalog.SENTENCES.items()]
     conditional = [rf"' ' || {sentence} RLIKE r' (?:{own})\b'" for own in catalog.CONDITION_WORDS]
+    # Within a lambda, RLIKE would decode the long pattern of all sentences anew for each one.
     return f"""CASE
         WHEN startswith({sentence}, '#') THEN array(substr({sentence}, 2))
-        WHEN {sentence} RLIKE r'^(?:{_any_of(catalog.SENTENCES.items())})$'
+        WHEN regexp_instr({sentence}, r'^(?:{_any_of(catalog.SENTENCES.items())})$') > 0
             THEN array({_first_fit(sentence, known)})
-        WHEN ({holds(catalog.NOTICE_WORDS)}) AND {slotted} RLIKE r'^(?:{catalog.NOTICE})$'
+        WHEN ({_holds_any(sentence, catalog.NOTICE_WORDS)})
+            AND {slotted} RLIKE r'^(?:{catalog.NOTICE})$'
             THEN {_matches(sentence, names)}
-        WHEN {holds(catalog.LEGAL_WORDS)} THEN array('{_UNKNOWN}')
+        WHEN {_holds_any(sentence, catalog.LEGAL_WORDS)} THEN array('{_UNKNOWN}')
         WHEN {" AND ".join(conditional)} THEN array('{_CONDITION}')
         ELSE array('{_PROSE}')
     END"""
 
 
+def _holds_any(text: str, words: Iterable[str]) -> str:
+    return " OR ".join(f"contains({text}, '{word}')" for word in words)
+
+
 def _sequence_pattern(rule: Rule) -> str:
     steps = [
         f"(?:<(?:{'|'.join(map(re.escape, step.rstrip('?').split('|')))})>)" + "?" * ("?" in step)
