@@ -40,8 +40,8 @@ def encode(
 
     ``with_decoded`` adds the text that those ids decode to as ``decoded``. A null or empty text
     has only the begin and end ids that were asked for. Texts and words of any length are encoded
-    whole, and of pairs with equal scores the leftmost merges first. Repeated rows and null ids stay,
-    an empty table gives an empty one, and a kept column gives way to a result column of its name.
+    whole, and of pairs with equal scores the leftmost merges first. Repeated rows and null ids
+    stay, an empty table gives an empty one, and a kept column gives way to a result of its name.
     """
     begin, end = [model.begin_id] * add_begin, [model.end_id] * add_end
     if None in begin + end:
@@ -60,7 +60,7 @@ def decode(tokens: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id"
     """The ``keep`` columns of every row, with the ``text`` of its ``token_ids``.
 
     A null list is empty, and null ids and control ids give nothing. A byte piece that completes no
-    character gives U+FFFD. An id outside the vocabulary is an error. Rows are kept as in ``encode``.
+    character gives U+FFFD. An id outside the vocabulary is an error. Rows stay as in ``encode``.
     """
 
     def compute(lists: pa.Array) -> list:

@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = CHUNK_B
     and those within one document too, and a repeated row is a copy like any other. A removed word
     takes the white space after it along. Beside ``doc_id``, which may be null, the result has
     ``n_words``, ``n_removed`` and the ``repeats`` in words from 0, end exclusive. A null text
-    becomes empty, and other columns are ignored.
+    becomes empty, and one of any length is read whole. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     if window < 1:
         raise ValueError("The window must hold at least one word")

@@ -76,7 +76,8 @@ def judge_urls(
 
     A row without a rule is blocked if an alias is, and ``alias_of`` is the first such address.
     Otherwise it is allowed, as is a null address or one without a host, which has no aliases.
-    Repeated rows and null keys pass through, and other columns are ignored.
+    Repeated rows and null keys pass through, and other columns are ignored. Addresses may have any
+    length, and an empty table gives an empty one.
     """
     links = materialize(aliases.select("url", "target").dropna())
     mentioned = pages.select("url").union(links.selectExpr("explode(array(url, target))"))
