@@ -111,7 +111,7 @@ def embedding_classes(
     precision, is at least ``threshold``. A component is named by its smallest id. A null label,
     and a vector that is null, empty, zero or not finite throughout, links with nothing; nor do
     vectors of different lengths. Rows without an id are left out, rows with one id count as one of
-    them, and other columns are ignored.
+    them, and other columns are ignored. An empty table gives an empty one.
 
     The index is fitted on at most ``sample_size`` vectors, and every vector is indexed and searched
     for. It has the root of their number as lists, but at most one per 32 vectors of that sample.

@@ -88,7 +88,7 @@ def duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     end at ASCII white space. A text shorter than an n-gram is one n-gram, and a null or empty one
     links with nothing. Every link is verified on the whole texts, and the threshold itself counts.
     Rows without an id are left out, rows with one id are one document with one of their texts,
-    and columns other than ``doc_id`` and ``text`` are ignored.
+    and columns other than ``doc_id`` and ``text`` are ignored. An empty table gives an empty one.
     """
     signatures, sets = _distinct_sets(docs, settings.ngram)
     most_bits = settings.most_differing_bits()
