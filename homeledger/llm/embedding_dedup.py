@@ -56,6 +56,9 @@ class ProductIndex:
         points = points[:_TRAINING_ROWS]
         residuals = _subspaces(points - centroids[_nearest(points, centroids)])
         index = cls(centroids, np.stack([_kmeans(part, _CODES, random) for part in residuals]), 0.0)
+        if recall >= 1:
+            # A neighbour in another list lies beyond that list's border, so the border is nearer.
+            return replace(index, reach=sqrt(2 - 2 * threshold) + _SLACK)
 
         # Each trial turns a point to the threshold, in a direction in which the data varies.
         trials, start, end = points[random.integers(len(points), size=(3, _TRAINING_ROWS))]
@@ -115,7 +118,8 @@ def embedding_classes(
 
     The index is fitted on at most ``sample_size`` vectors, and every vector is indexed and searched
     for. It has the root of their number as lists, but at most one per 32 vectors of that sample.
-    ``recall`` is aimed at for pairs at the threshold; closer pairs are found more surely.
+    ``recall`` is aimed at for pairs at the threshold; closer pairs are found more surely. With
+    ``recall=1`` the search is exact, since it probes every list that could hold a neighbour.
     """
     usable = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
                 AND forall(embedding, x -> abs(x) < double('inf'))"""

@@ -49,3 +49,19 @@ def test_odd_vectors_link_with_nothing_and_chains_are_followed(spark):
     expected = {id_: linked.get(id_, (0, id_)) for id_, _, _ in vectors if id_ is not None}
     found = embedding_classes(table(spark, vectors, COLUMNS))
     assert rows(found) == rows((id_, n, root, id_ == root) for id_, (n, root) in expected.items())
+
+
+def test_full_recall_equals_brute_force_on_clustered_vectors(spark):
+    random = np.random.default_rng(9)
+    centres = random.normal(size=(40, 32))[random.integers(40, size=3_000)]
+    points = turned(centres, random.uniform(0.98, 0.995, len(centres)), random).astype(np.float32)
+    unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    expected = classes_of(range(3_000), np.argwhere(np.triu(unit @ unit.T >= 0.98, 1)).tolist())
+    vectors = table(spark, [(id_, row, 0) for id_, row in enumerate(points.tolist())], COLUMNS)
+    found = embedding_classes(vectors, recall=1).collect()
+    assert {row.vec_id: (row.component_id, row.n_links) for row in found} == expected
+
+
+def test_a_cosine_exactly_at_the_threshold_is_a_link(spark):
+    vectors = table(spark, [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0] * 4, 0)], COLUMNS)
+    assert rows(embedding_classes(vectors, 0.5, recall=1)) == [(1, 1, 1, True), (2, 1, 1, False)]
