@@ -34,11 +34,15 @@ from homeledger.llm.arrays import (
     unpack,
 )
 from homeledger.llm.words import Words, window_hashes, window_starts
+from homeledger.operators.bloom import BloomFilter
 from homeledger.session import shuffle_partitions
+from homeledger.sources.scratch import materialize
 
 CHUNK_BYTES = 4 << 20
 # A shard gets the hashes of this many chunks' worth of text.
 _CHUNKS_PER_SHARD = 4
+# A group of equal rows is cut into pieces of which this many fill a chunk.
+_PIECES_PER_CHUNK = 16
 # What a row weighs beside its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -60,13 +64,17 @@ def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = CHUNK_B
     if window < 1:
         raise ValueError("The window must hold at least one word")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    size = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
+    rows, size = _split_equal_rows(texts, chunk_bytes // _PIECES_PER_CHUNK)
     partitions = shuffle_partitions(docs.sparkSession)
-    n_chunks = max(ceil((size or 0) / chunk_bytes), partitions)
+    n_chunks = max(ceil(size / chunk_bytes), partitions)
     search = _Search(window, max(n_chunks // _CHUNKS_PER_SHARD, partitions))
 
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)))
-    chunks = dealt.repartition(partitions, "chunk").groupBy("chunk")
+    chunks = (
+        rows.selectExpr("doc_id", "text", "copies", f"pmod(draw, {n_chunks}) AS chunk")
+        .repartition(partitions, "chunk")
+        .withColumn("copies", F.expr("explode(sequence(1, copies))"))
+        .groupBy("chunk")
+    )
     probes = chunks.applyInArrow(lambda chunk: search.probe(chunk), f"{_PARCEL}, blocks binary")
     hits = probes.groupBy("shard").applyInArrow(_look_up, _PARCEL)
     extensions = chunks.cogroup(hits.groupBy("chunk")).applyInArrow(
@@ -78,6 +86,33 @@ def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = CHUNK_B
     )
 
 
+def _split_equal_rows(texts: DataFrame, piece_bytes: int) -> tuple[DataFrame, int]:
+    """Rows with a ``draw`` that picks their chunk and the ``copies`` that they stand for.
+
+    Equal rows would all draw one chunk, so a large group of them is counted and cut into pieces
+    that each draw their own. The weight of all rows comes with them.
+    """
+    weight = f"(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)"
+    rows = texts.selectExpr("doc_id", "text", "xxhash64(doc_id, text) AS draw", "1L AS copies")
+    groups = rows.groupBy("draw").agg(
+        F.expr(f"sum({weight}) AS size"),
+        F.expr(f"count(*) > 1 AND sum({weight}) > {piece_bytes} AS crowded"),
+    )
+    size, any_crowded = groups.selectExpr("coalesce(sum(size), 0)", "any(crowded)").first()
+    if not any_crowded:
+        return rows, size
+    crowded = BloomFilter(materialize(groups.where("crowded").select("draw")))
+    pieces = (
+        crowded.passed(rows)
+        .groupBy("doc_id", "text", "draw")
+        .count()
+        .withColumn("most", F.expr(f"greatest({piece_bytes} DIV {weight}, 1)"))
+        .withColumn("first", F.expr("explode(sequence(0, count - 1, most))"))
+        .selectExpr("doc_id", "text", "xxhash64(draw, first)", "least(most, count - first)")
+    )
+    return crowded.failed(rows).union(pieces), size
+
+
 @dataclass(frozen=True)
 class _Search:
     """The three passes over one chunk of texts."""

@@ -5,6 +5,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from homeledger.llm.substring_dedup import remove_repeats
 from tests.llm.support import documents, prose, rows
@@ -54,3 +55,11 @@ def test_repeats_are_maximal_and_the_texts_are_shuffled_once(spark):
     cleaned = remove_repeats(docs, window=3)
     assert rows(cleaned) == [(1, "x\ny z ", 11, 8, [(2, 7), (8, 11)]), (2, "", 5, 5, [(0, 5)])]
     assert physical_plan(cleaned).count("ReusedExchange") == 2
+
+
+def test_many_equal_rows_are_spread_over_the_tasks(spark):
+    docs = documents(spark, [*[(None, prose("copied", 40))] * 8_001, (1, prose("own", 40))])
+    cleaned = remove_repeats(docs, chunk_bytes=100_000)
+    found = cleaned.select("n_removed", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.n_removed for row in found) == {40: 8_001, 0: 1}
+    assert max(Counter(row.task for row in found).values()) < 4_000
