@@ -138,9 +138,15 @@ class Ranker:
         weights = cls.fit(features, np.r_[better, intact], np.r_[worse, garbled]).weights
         return cls(weights * scales, _border(features[: len(own)] @ weights, ranks > 0))
 
-    def strengths(self, texts: pa.Array) -> list[np.ndarray]:
-        # Unlike a matrix product, this gives equal texts equal sums wherever they stand.
-        return [(_features(texts) * self.weights).sum(axis=1)]
+    def strengths(self, docs: DataFrame) -> DataFrame:
+        """Per row, ``doc_id`` and the ``strength`` of its text. Tasks get the weights alone."""
+        weights = self.weights
+
+        def weigh(texts: pa.Array) -> list[np.ndarray]:
+            # Unlike a matrix product, this gives equal texts equal sums wherever they stand.
+            return [(_features(texts) * weights).sum(axis=1)]
+
+        return map_column(docs, "text", weigh, "strength double", ["doc_id"])
 
 
 def text_features(docs: DataFrame) -> DataFrame:
@@ -175,7 +181,7 @@ def score_documents(
         unfit=F.count_if(F.col("grade") <= 0),
     )
     ranker = Ranker.from_grades(docs, grades, sample_size)
-    ranked = materialize(map_column(docs, "text", ranker.strengths, "strength double", ["doc_id"]))
+    ranked = materialize(ranker.strengths(docs))
     leeway, labelled = 0.0, max(counts["labelled"], 1)
     if reject_share is None:
         reject_share = counts["unfit"] / labelled
