@@ -2,32 +2,37 @@
 
 Each text is cut into blocks of half a window, so every window holds one whole block. Only those
 blocks are indexed, and the index is probed with the words at every position. A block that is found
-somewhere else is an anchor. Each hit of an anchor is extended to a full window in every way that
-its text allows, and an extension that equals another is a repeat. Repeats that overlap chain up to
-the maximal repeated passages. Hits are never paired, so the work stays linear however many
-documents share a passage.
+somewhere else is an anchor. Its occurrences then meet in one task, each with its place and its
+*context*, the words around it. There they are extended to the left and to the right, word by word
+and all at once: a group of occurrences splits where their next words differ. Those that stay
+together for a whole window are repeats, which chain up to the maximal repeated passages.
+
+Hashes only bring occurrences together, and the words themselves decide, so the result is exact.
+Occurrences are never paired, so the work stays linear however many documents share a passage. A
+window with several anchors is extended from one of them, the same in every text. An anchor with
+too many occurrences for one task is spread over many, by the windows around it.
 
 The texts are dealt into chunks of bounded size once, and all three passes read that one shuffle. A
-chunk sends each shard of the index a single parcel of packed hashes, with no hash more than twice.
-Extensions are compared by 64 bits plus the bits that chose their shard, which makes a false repeat
-about a one in ten million event per chunk.
+place is a chunk and the number of a word in it, which stands for a document and an offset.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homeledger.llm.arrays import (
+    GOLDEN,
     as_lists,
     distinct,
     is_among,
     mix,
     offsets_of,
-    owners,
     pack,
     ranges,
     sums,
@@ -39,14 +44,21 @@ from homeledger.session import shuffle_partitions
 from homeledger.sources.scratch import materialize
 
 CHUNK_BYTES = 4 << 20
-# A shard gets the hashes of this many chunks' worth of text.
+# A shard of the index gets the hashes of this many chunks' worth of text.
 _CHUNKS_PER_SHARD = 4
+_CHUNKS_PER_TASK = 16
 # A group of equal rows is cut into pieces of which this many fill a chunk.
 _PIECES_PER_CHUNK = 16
 # What a row weighs beside its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
-
-_PARCEL = "shard bigint, chunk bigint, hashes binary"
+# What a short word and its space weigh, to judge how many contexts fill a chunk.
+_WORD_BYTES = 4
+_LOW_HALF, _NO_ANCHOR = np.uint64(2**32 - 1), np.uint64(2**64 - 1)
+
+_PROBES = "shard bigint, chunk bigint, blocks binary, probes binary, again binary"
+_HITS = "shard bigint, chunk bigint, crowded binary, anchors binary"
+_REPEAT = "chunk bigint, start bigint, end bigint"
+_CONTEXT = f"{_REPEAT}, meeting bigint, lead bigint, words binary"
 _RESULT = """doc_id bigint, text string, n_words bigint, n_removed bigint,
              repeats array<struct<start: bigint, end: bigint>>"""
 
@@ -67,22 +79,27 @@ def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = CHUNK_B
     rows, size = _split_equal_rows(texts, chunk_bytes // _PIECES_PER_CHUNK)
     partitions = shuffle_partitions(docs.sparkSession)
     n_chunks = max(ceil(size / chunk_bytes), partitions)
-    search = _Search(window, max(n_chunks // _CHUNKS_PER_SHARD, partitions))
+    tasks = max(ceil(n_chunks / _CHUNKS_PER_TASK), partitions)
+    shards = max(n_chunks // _CHUNKS_PER_SHARD, partitions)
+    search = _Search(window, shards, n_chunks, max(chunk_bytes // (window * _WORD_BYTES), 1))
+
+    def dealt(frame: DataFrame, key: str) -> GroupedData:
+        return frame.repartition(tasks, key).groupBy(key)
 
     chunks = (
-        rows.selectExpr("doc_id", "text", "copies", f"pmod(draw, {n_chunks}) AS chunk")
-        .repartition(partitions, "chunk")
+        rows.selectExpr("*", f"pmod(draw, {n_chunks}) AS chunk")
+        .repartition(tasks, "chunk")
         .withColumn("copies", F.expr("explode(sequence(1, copies))"))
         .groupBy("chunk")
     )
-    probes = chunks.applyInArrow(lambda chunk: search.probe(chunk), f"{_PARCEL}, blocks binary")
-    hits = probes.groupBy("shard").applyInArrow(_look_up, _PARCEL)
-    extensions = chunks.cogroup(hits.groupBy("chunk")).applyInArrow(
-        lambda chunk, parcels: search.extend(chunk, parcels), _PARCEL
+    probes = chunks.applyInArrow(lambda chunk: search.probe(chunk), _PROBES)
+    hits = dealt(probes, "shard").applyInArrow(lambda parcels: search.look_up(parcels), _HITS)
+    contexts = chunks.cogroup(dealt(hits, "chunk")).applyInArrow(
+        lambda chunk, own: search.contexts(chunk, own), _CONTEXT
     )
-    repeats = extensions.groupBy("shard").applyInArrow(_compare_extensions, _PARCEL)
-    return chunks.cogroup(repeats.groupBy("chunk")).applyInArrow(
-        lambda chunk, parcels: search.cut(chunk, parcels), _RESULT
+    repeats = dealt(contexts, "meeting").applyInArrow(lambda met: search.extend(met), _REPEAT)
+    return chunks.cogroup(dealt(repeats, "chunk")).applyInArrow(
+        lambda chunk, own: _cut(chunk, own), _RESULT
     )
 
 
@@ -115,113 +132,193 @@ def _split_equal_rows(texts: DataFrame, piece_bytes: int) -> tuple[DataFrame, in
 
 @dataclass(frozen=True)
 class _Search:
-    """The three passes over one chunk of texts."""
+    """The steps from a chunk of texts to its repeats.
+
+    The index has ``shards`` parts, and the contexts go to ``meetings`` groups. An anchor with more
+    than ``most_hits`` occurrences is crowded.
+    """
 
     window: int
     shards: int
+    meetings: int
+    most_hits: int
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
+    @property
+    def reach(self) -> int:
+        """By how many words a block must be extended, on both sides together."""
+        return self.window - self.block
+
     def probe(self, chunk: pa.Table) -> pa.Table:
-        """For each shard, the chunk's fixed ``blocks`` and the ``hashes`` at all its positions."""
+        """One parcel per shard, with the chunk's fixed ``blocks`` and its rolling ``probes``.
+
+        Each is sent once. ``again`` has the probes that occur further times, with that number.
+        """
         words, rolling = self._read(chunk)
         per_text = words.counts // self.block
         fixed = np.repeat(words.offsets[:-1], per_text) + self.block * ranges(0, per_text)
         blocks = distinct(self._address(rolling[fixed]))
-        probes = np.sort(self._address(rolling[window_starts(words.counts, self.block)]))
-        probes = probes[_first_two(probes)]
-        parcels = _parcels(chunk, probes >> 32, probes.astype(np.uint32))
-        shards = parcels["shard"].to_numpy().astype(np.uint64)
-        per_shard = np.diff(np.searchsorted(blocks >> 32, shards), append=len(blocks))
-        return parcels.append_column("blocks", pack(blocks.astype(np.uint32), per_shard))
-
-    def extend(self, chunk: pa.Table, hits: pa.Table) -> pa.Table:
-        """For each shard, the hashes of the windows that reach left and right from a hit."""
-        words, rolling = self._read(chunk)
-        hashes, counts = unpack(hits["hashes"], np.uint32)
-        anchors = np.repeat(hits["shard"].to_numpy().astype(np.uint64), counts) << 32 | hashes
-        hits_before = offsets_of(is_among(self._address(rolling), anchors))
-        starts = window_starts(words.counts, self.window)
-        starts = starts[hits_before[starts + self.window - self.block + 1] > hits_before[starts]]
-        hashes = self._extensions(rolling, starts)
-        shards = mix(hashes ^ rolling[starts]) % self.shards
-        order = np.lexsort((hashes, shards))
-        order = order[_first_two(hashes[order])]
-        return _parcels(chunk, shards[order], hashes[order])
-
-    def cut(self, chunk: pa.Table, repeats: pa.Table) -> pa.Table:
-        """The chunk's rows of the result, given the extensions that proved to be repeats."""
-        words, rolling = self._read(chunk)
-        starts = window_starts(words.counts, self.window)
-        repeated, _ = unpack(repeats["hashes"], np.uint64)
-        starts = starts[is_among(self._extensions(rolling, starts), repeated)]
-        text = owners(words.counts)[starts]
-        opens = (np.diff(starts, prepend=0) > self.window) | (np.diff(text, prepend=-1) > 0)
-        first, end, text = starts[opens], starts[np.roll(opens, -1)] + self.window, text[opens]
-
-        per_text = np.bincount(text, minlength=len(chunk))
-        spans = [first - words.offsets[text], end - words.offsets[text]]
+        everywhere = self._address(rolling[window_starts(words.counts, self.block)])
+        probes, times = np.unique(everywhere, return_counts=True)
+        again = (times - 1).view(np.uint64) << 32 | probes & _LOW_HALF
+        shards = distinct(probes >> 32)
+
+        def by_shard(addresses: np.ndarray, values: np.ndarray) -> pa.Array:
+            firsts = np.searchsorted(addresses >> 32, shards)
+            return pack(values, np.diff(firsts, append=len(values)))
+
         return pa.table(
             {
-                "doc_id": chunk["doc_id"],
-                "text": _without(words, first, end, text),
-                "n_words": words.counts,
-                "n_removed": sums(end - first, offsets_of(per_text)),
-                "repeats": as_lists(pa.StructArray.from_arrays(spans, ["start", "end"]), per_text),
+                "shard": shards.view(np.int64),
+                "chunk": pa.repeat(chunk["chunk"][0], len(shards)),
+                "blocks": by_shard(blocks, blocks.astype(np.uint32)),
+                "probes": by_shard(probes, probes.astype(np.uint32)),
+                "again": by_shard(probes[times > 1], again[times > 1]),
             }
         )
 
+    def look_up(self, parcels: pa.Table) -> pa.Table:
+        """Tell each chunk which probes hit an indexed block, unless only the block found itself."""
+        index, _ = unpack(parcels["blocks"], np.uint32)
+        probes, lengths = unpack(parcels["probes"], np.uint32)
+        again, _ = unpack(parcels["again"], np.uint64)
+        blocks, hits = np.unique(probes[is_among(probes, index)], return_counts=True)
+        again = again[is_among(again.astype(np.uint32), blocks)]
+        np.add.at(hits, np.searchsorted(blocks, again & _LOW_HALF), (again >> 32).view(np.int64))
+
+        answer = {"shard": parcels["shard"], "chunk": parcels["chunk"]}
+        for name, more_than in (("crowded", self.most_hits), ("anchors", 1)):
+            found = is_among(probes, blocks[hits > more_than])
+            counts = sums(found, offsets_of(lengths))
+            answer[name] = pack(probes[found], counts)
+        return pa.table(answer).filter(counts > 0)
+
+    def contexts(self, chunk: pa.Table, hits: pa.Table) -> pa.Table:
+        """The ``words`` from ``start`` to ``end`` around each hit, which follows ``lead`` of them.
+
+        Contexts that are equal within the chunk are repeats as a whole. They are reported as such,
+        in rows without words, and only the first goes to the meeting.
+        """
+        words, rolling = self._read(_in_order(chunk))
+        anchors, crowded = (self._addresses(hits, name) for name in ("anchors", "crowded"))
+        starts, anchor = self._anchored(words, rolling, is_among(self._address(rolling), anchors))
+        alone = is_among(self._address(rolling[anchor]), crowded)
+        opens = alone | (np.diff(anchor, prepend=-1) != 0)
+        start, end = starts[opens], starts[np.roll(opens, -1)] + self.window
+        anchor, alone = anchor[opens], alone[opens]
+        whole_window = mix(rolling[start]) * GOLDEN + rolling[start + self.reach]
+        meeting = mix(np.where(alone, whole_window, rolling[anchor])) % self.meetings
+
+        data, seen = words.data.tobytes(), {}
+        spans = zip(words.starts[start].tolist(), words.ends[end - 1].tolist())
+        numbers = np.array([seen.setdefault(data[a:b], len(seen)) for a, b in spans], np.int64)
+        _, first, times = np.unique(numbers, return_index=True, return_counts=True)
+        sent = {
+            "start": start[first],
+            "end": end[first],
+            "meeting": meeting[first].view(np.int64),
+            "lead": (anchor - start)[first],
+            "words": pa.array(list(seen), pa.binary()),
+        }
+        start, end = start[times[numbers] > 1], end[times[numbers] > 1]
+        _, start, end = _chain(words.text_of(start), start, end)
+        own = chunk["chunk"][0]
+        settled = {"start": start, "end": end, "meeting": pa.repeat(own, len(start))}
+        rows = pa.concat_tables([pa.table(sent), pa.table(settled)], promote_options="default")
+        return rows.add_column(0, "chunk", pa.repeat(own, len(rows)))
+
+    def extend(self, met: pa.Table) -> pa.Table:
+        """The stretches of a window or more in which a context agrees with another at its hit."""
+        settled = met.filter(met["words"].is_null()).select(["chunk", "start", "end"])
+        contexts = met.filter(met["words"].is_valid())
+        if not len(contexts):
+            return settled
+        words, lead = Words.of(contexts["words"]), contexts["lead"].to_numpy()
+        numbers, anchor = words.numbers(), words.offsets[:-1] + lead
+        # Past its ends a context goes on with a word of its own, and so leaves its group.
+        beyond = len(numbers) + np.arange(len(contexts))
+
+        def step(groups: np.ndarray, distance: int) -> np.ndarray:
+            at = anchor + distance
+            inside = (words.offsets[:-1] <= at) & (at < words.offsets[1:])
+            return _split_groups(groups, np.where(inside, numbers.take(at, mode="clip"), beyond))
+
+        same_block = reduce(step, range(self.block), np.zeros(len(contexts), np.int64))
+        leftwards = list(accumulate(range(-1, -self.reach - 1, -1), step, initial=same_block))
+        rightwards = accumulate(range(self.block, self.window), step, initial=same_block)
+        same_window = map(_split_groups, reversed(leftwards), rightwards)
+        repeated = np.column_stack([np.bincount(groups)[groups] > 1 for groups in same_window])
+
+        row, shift = np.nonzero(repeated)
+        start = (contexts["start"].to_numpy() + lead - self.reach)[row] + shift
+        row, start, end = _chain(row, start, start + self.window)
+        found = pa.table([contexts["chunk"].take(row), start, end], schema=settled.schema)
+        return pa.concat_tables([found, settled])
+
+    def _anchored(
+        self, words: Words, rolling: np.ndarray, is_hit: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of the windows that hold a hit, and of each its hit with the least hash."""
+        ranked = rolling << 32 | np.arange(len(rolling), dtype=np.uint64)
+        least, covered = np.where(is_hit, ranked, _NO_ANCHOR), 1
+        while covered <= self.reach:
+            step = min(covered, self.reach + 1 - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        starts = window_starts(words.counts, self.window)
+        starts = starts[least[starts] != _NO_ANCHOR]
+        return starts, (least[starts] & _LOW_HALF).view(np.int64)
+
     def _read(self, chunk: pa.Table) -> tuple[Words, np.ndarray]:
         words = Words.of(chunk["text"])
         return words, window_hashes(words.hashes(), self.block)
 
     def _address(self, hashes: np.ndarray) -> np.ndarray:
         """A shard in the high half and a short hash in the low. A false hit extends to nothing."""
-        return (hashes >> 32) * self.shards & 0xFFFFFFFF00000000 | hashes & 0xFFFFFFFF
-
-    def _extensions(self, rolling: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A window is covered by the block lengths at its two ends."""
-        return mix(rolling[starts]) + rolling[starts + self.window - self.block]
-
-
-def _look_up(parcels: pa.Table) -> pa.Table:
-    """Answer with the probes that found an indexed block, unless only the block found itself."""
-    index, _ = unpack(parcels["blocks"], np.uint32)
-    probes, counts = unpack(parcels["hashes"], np.uint32)
-    return _answer(parcels, probes, counts, probes[is_among(probes, index)])
-
-
-def _compare_extensions(parcels: pa.Table) -> pa.Table:
-    """Answer with the extensions that equal another."""
-    hashes, counts = unpack(parcels["hashes"], np.uint64)
-    return _answer(parcels, hashes, counts, hashes)
+        return (hashes >> 32) * self.shards & ~_LOW_HALF | hashes & _LOW_HALF
+
+    @staticmethod
+    def _addresses(hits: pa.Table, column: str) -> np.ndarray:
+        hashes, counts = unpack(hits[column], np.uint32)
+        return np.repeat(hits["shard"].to_numpy().astype(np.uint64), counts) << 32 | hashes
+
+
+def _cut(chunk: pa.Table, repeats: pa.Table) -> pa.Table:
+    """The chunk's rows of the result, given the repeats that the extensions found in it."""
+    chunk, repeats = _in_order(chunk), repeats.sort_by("start")
+    words = Words.of(chunk["text"])
+    start, end = repeats["start"].to_numpy(), np.maximum.accumulate(repeats["end"].to_numpy())
+    text, start, end = _chain(words.text_of(start), start, end)
+
+    per_text = np.bincount(text, minlength=len(chunk))
+    spans = [start - words.offsets[text], end - words.offsets[text]]
+    return pa.table(
+        {
+            "doc_id": chunk["doc_id"],
+            "text": _without(words, start, end, text),
+            "n_words": words.counts,
+            "n_removed": sums(end - start, offsets_of(per_text)),
+            "repeats": as_lists(pa.StructArray.from_arrays(spans, ["start", "end"]), per_text),
+        }
+    )
 
 
-def _answer(parcels: pa.Table, sent: np.ndarray, counts: np.ndarray, found: np.ndarray) -> pa.Table:
-    """Return to each chunk those of its hashes that are in ``found`` more than once."""
-    found = np.sort(found)
-    repeated = is_among(sent, found[1:][found[1:] == found[:-1]])
-    counts = sums(repeated, offsets_of(counts))
-    senders = parcels.select(["shard", "chunk"])
-    return senders.append_column("hashes", pack(sent[repeated], counts)).filter(counts > 0)
+def _in_order(chunk: pa.Table) -> pa.Table:
+    """A shuffle delivers rows in any order, but a place must mean one word in every pass."""
+    return chunk.sort_by([("draw", "ascending"), ("text", "ascending")])
 
 
-def _first_two(ordered: np.ndarray) -> np.ndarray:
-    """The first two of each run of equal values, which is enough to show that they repeat."""
-    kept = np.ones(len(ordered), bool)
-    kept[2:] = ordered[2:] != ordered[:-2]
-    return kept
+def _chain(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join each owner's stretches that touch. Their starts and their ends must both ascend."""
+    opens = (start > np.roll(end, 1)) | (np.diff(owner, prepend=-1) != 0)
+    return owner[opens], start[opens], end[np.roll(opens, -1)]
 
 
-def _parcels(chunk: pa.Table, shards: np.ndarray, hashes: np.ndarray) -> pa.Table:
-    """One row per shard, from hashes that are sorted by shard."""
-    shards = shards.view(np.int64)
-    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-    sender = np.full(len(firsts), chunk["chunk"][0].as_py(), np.int64)
-    packed = pack(hashes, np.diff(firsts, append=len(hashes)))
-    return pa.table({"shard": shards[firsts], "chunk": sender, "hashes": packed})
+def _split_groups(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """New group numbers, which are equal where both the old one and the value are."""
+    return pa.array(groups << 32 | values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _without(words: Words, first: np.ndarray, end: np.ndarray, text: np.ndarray) -> pa.Array:

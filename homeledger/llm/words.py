@@ -36,6 +36,18 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The text that each of these words lies in."""
+        return np.searchsorted(self.offsets, words, side="right") - 1
+
+    def numbers(self) -> np.ndarray:
+        """One number per word. Unlike their hashes, those of different words are never equal."""
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+        return words.dictionary_encode().indices.to_numpy()
+
     def hashes(self) -> np.ndarray:
         """One hash per word, taken over eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

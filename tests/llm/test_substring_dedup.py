@@ -4,10 +4,13 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from homeledger.llm.substring_dedup import remove_repeats
+from homeledger.llm.substring_dedup import _cut, _Search, remove_repeats
+from homeledger.llm.words import Words
 from tests.llm.support import documents, prose, rows
 from tests.support.frames import physical_plan
 
@@ -43,7 +46,7 @@ def test_passages_at_every_offset_and_odd_rows(spark):
     assert_brute_force_agrees(spark, [*enumerate(texts), *twice, (None, common)], 35)
 
 
-@pytest.mark.parametrize("window", [1, 8])
+@pytest.mark.parametrize("window", [1, 2, 8])
 def test_texts_of_few_different_words(spark, window):
     random = Random(window)
     docs = [(id_, random.choices("abc", k=random.randrange(60))) for id_ in range(80)]
@@ -63,3 +66,45 @@ def test_many_equal_rows_are_spread_over_the_tasks(spark):
     found = cleaned.select("n_removed", F.spark_partition_id().alias("task")).collect()
     assert Counter(row.n_removed for row in found) == {40: 8_001, 0: 1}
     assert max(Counter(row.task for row in found).values()) < 4_000
+
+
+def chunk_of(texts: list[list[str]]) -> pa.Table:
+    ids = np.arange(len(texts))
+    joined = [" ".join(text) for text in texts]
+    return pa.table({"doc_id": ids, "text": joined, "draw": ids, "chunk": 0 * ids})
+
+
+def test_words_decide_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
+    shared = prose("shared", 37)
+    chunk = chunk_of([prose(1, 9) + shared, shared + prose(2, 30), shared[:34] + prose(3, 40)])
+    search = _Search(window=35, shards=1, meetings=1, most_hits=1_000)
+    contexts = search.contexts(chunk, search.look_up(search.probe(chunk)))
+    reordered = chunk.take([2, 0, 1])
+    assert _cut(reordered, search.extend(contexts))["n_removed"].to_pylist() == [37, 37, 0]
+
+
+def test_nothing_is_removed_without_a_hit_in_the_index():
+    chunk = chunk_of([prose("copied", 50)] * 2)
+    search = _Search(window=35, shards=1, meetings=1, most_hits=1_000)
+    hits = search.look_up(search.probe(chunk))
+    for given, removed in ((hits, 50), (hits[:0], 0)):
+        repeats = search.extend(search.contexts(chunk, given))
+        assert _cut(chunk, repeats)["n_removed"].to_pylist() == [removed] * 2
+
+
+def test_a_crowded_anchor_with_different_contexts_is_spread_over_the_meetings():
+    notice = prose("notice", 18)
+    chunk = chunk_of([prose(n, 18) + notice + prose(-1 - n, 18) for n in range(300)])
+    search = _Search(window=35, shards=1, meetings=20, most_hits=100)
+    contexts = search.contexts(chunk, search.look_up(search.probe(chunk)))
+    assert np.bincount(contexts["meeting"]).max() < len(contexts) / 10
+    assert not len(search.extend(contexts))
+
+
+@pytest.mark.parametrize("window", [6, 13])
+def test_texts_pieced_together_from_few_phrases(spark, window):
+    random = Random(window)
+    phrases = [prose(n, random.randint(1, window)) for n in range(25)]
+    pieces = (random.choices(phrases, [30] + [1] * 24, k=random.randrange(14)) for _ in range(500))
+    assert_brute_force_agrees(spark, [*enumerate(sum(own, []) for own in pieces)], window)
