@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm.tasks import gathered
-from homeledger.operators.graphs import component_roots
 from homeledger.operators.joins import lookup_join
-from homeledger.sources.scratch import Staged, materialize
+from homeledger.sources.scratch import Staged, materialize, materialize_with_totals, stage
 
 TILE_SUMMARY = "node bigint, links bigint, root bigint"
 EDGES_PER_TASK = 500_000
@@ -38,18 +37,27 @@ def summarize_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) ->
 def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Staged:
     """From stored edges ``(a, b)`` to ``(node, root)`` for all but each component's smallest node.
 
-    Each task first contracts its own edges to stars, which saves the joins most of their rounds.
+    Each task contracts a bounded share of the edges to stars. A node that got different roots from
+    different tasks links those roots, and that smaller graph is contracted in turn, until the tasks
+    agree. The final roots are then handed back down. Loops and edges with a null end are ignored.
     """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, edges_per_task):
-            nodes = pa.concat_arrays(batch.columns).unique().sort()
-            ends = [pc.index_in(end, nodes).to_numpy() for end in batch.columns]
-            yield pa.record_batch({"a": nodes, "b": nodes.take(_roots(len(nodes), *ends))})
-
-    proper = edges.select("a", "b").where("a <> b")
-    tasks = max(ceil(edges.count() / edges_per_task), 1)
-    return component_roots(proper.coalesce(tasks).mapInArrow(contract, proper.schema))
+    levels, count = [], edges.count()
+    while count or not levels:
+        stars = _contract(edges, ceil(count / edges_per_task), 2 * edges_per_task, len(levels))
+        # A node has one root per share that it is in, so even a hub's set is small.
+        rooted = stars.groupBy("node").agg(F.collect_set("root").alias("roots"))
+        rooted, totals = materialize_with_totals(rooted, links=F.sum(F.size("roots") - 1))
+        levels.append(rooted.selectExpr("node", "array_min(roots) AS root"))
+        edges = rooted.selectExpr("array_min(roots) AS a", "roots")
+        edges, count = edges.selectExpr("a", "explode(roots) AS b"), totals["links"]
+
+    found = stage(levels.pop().where("node <> root"))
+    for level in reversed(levels):
+        above = found.frame.selectExpr("node AS root", "root AS top")
+        joined = lookup_join(level, above, ["root"], "left", found.small, row_id=["node"])
+        raised = joined.selectExpr("node", "coalesce(top, root) AS root")
+        found = stage(raised.where("node <> root"))
+    return found
 
 
 def classes(items: DataFrame, originals: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -80,6 +88,27 @@ def classes(items: DataFrame, originals: DataFrame, summaries: DataFrame) -> Dat
     )
 
 
+def _contract(edges: DataFrame, tasks: int, edges_at_once: int, seed: int) -> DataFrame:
+    """Per share of the edges, each ``node`` in it with the smallest ``root`` that it reaches there.
+
+    An edge goes with the end that draws the lower lot, so neighbouring edges often meet and a chain
+    loses about a third of its length or more. Dealing by ranges of both ends splits a hub's edges.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, edges_at_once):
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            ends = [pc.index_in(end, nodes).to_numpy() for end in batch.columns]
+            yield pa.record_batch({"node": nodes, "root": nodes.take(_roots(len(nodes), *ends))})
+
+    a_wins = f"xxhash64({seed}, a) < xxhash64({seed}, b)"
+    turned = edges.where("a <> b").selectExpr(
+        f"if({a_wins}, a, b) AS node", f"if({a_wins}, b, a) AS root"
+    )
+    shares = turned.distinct().repartitionByRange(max(tasks, 1), "node", "root")
+    return shares.sortWithinPartitions("node").mapInArrow(contract, turned.schema)
+
+
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each number below ``size``, the smallest that the edges connect it to."""
     roots = np.arange(size)
