@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm import linkage
-from homeledger.llm.arrays import as_texts, distinct, mix, offsets_of, pack, ranges, sums
+from homeledger.llm.arrays import as_texts, distinct, mix, offsets_of, owners, pack, ranges, sums
 from homeledger.llm.linkage import summarize_tile
 from homeledger.llm.tasks import map_column, map_groups
 from homeledger.llm.words import Words, window_hashes, window_starts
@@ -341,20 +341,43 @@ def _shared_counts(
     values: pa.Array, lengths: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
     """How many values each pair of sets shares. The pairs come sorted by their ``left`` set."""
-    shared = np.zeros(len(left), np.int64)
     if not len(left) or not len(values):
-        return shared
-    numbered, offsets = values.dictionary_encode(), offsets_of(lengths)
-    numbers, marked = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), bool)
+        return np.zeros(len(left), np.int64)
+    numbered = values.dictionary_encode()
+    numbers, lengths, lacking, in_core = _departures(numbered.indices.to_numpy(), lengths)
+    shared, offsets = in_core - lacking[left] - lacking[right], offsets_of(lengths)
+    marked = np.zeros(len(numbered.dictionary), bool)
     for start, stop in pairwise([*np.flatnonzero(np.diff(left, prepend=-1)), len(left)]):
         own, others = numbers[offsets[left[start]] : offsets[left[start] + 1]], right[start:stop]
-        marked[own] = True
-        found = marked[numbers[ranges(offsets[others], lengths[others])]]
-        shared[start:stop] = sums(found, offsets_of(lengths[others]))
-        marked[own] = False
+        if len(own):
+            marked[own] = True
+            found = marked[numbers[ranges(offsets[others], lengths[others])]]
+            shared[start:stop] += sums(found, offsets_of(lengths[others]))
+            marked[own] = False
     return shared
 
 
+def _departures(
+    numbers: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Each set as its departures from the *core*, the values that most sets have.
+
+    Near copies depart in few values however long they are. Two sets share the core, less what each
+    lacks of it, plus their common departures; those that only one set makes are left out. Gives the
+    departures, their number per set, how much of the core each set lacks, and the core's size.
+    """
+    holders, owner = np.bincount(numbers), owners(lengths)
+    is_core = 2 * holders > len(lengths)
+    core, inside = np.flatnonzero(is_core), is_core[numbers]
+    lacks = np.ones((len(lengths), len(core)), bool)
+    lacks[owner[inside], (np.cumsum(is_core) - 1)[numbers[inside]]] = False
+    lacker, lacked = np.nonzero(lacks & (len(lengths) - holders[core] > 1))
+    added = ~inside & (holders[numbers] > 1)
+    owner, departed = np.append(lacker, owner[added]), np.append(core[lacked], numbers[added])
+    per_set = np.bincount(owner, minlength=len(lengths))
+    return departed[np.argsort(owner, kind="stable")], per_set, lacks.sum(axis=1), len(core)
+
+
 def _binomial(chance: float) -> np.ndarray:
     """The chance of each number of successes among the places of a sketch."""
     counts = range(_PLACES + 1)

@@ -3,10 +3,15 @@
 from itertools import combinations, pairwise
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from homeledger.llm.jaccard_join import (
     JoinSettings,
+    _shared_counts,
     drop_near_duplicates,
     duplicate_classes,
     similar_pairs,
@@ -82,3 +87,11 @@ def test_components_that_no_single_task_sees_whole(spark):
     roots = components(table(spark, edges, "a bigint, b bigint"), edges_per_task=20).frame
     expected = classes_of(nodes, edges).items()
     assert rows(roots) == rows((node, root) for node, (root, _) in expected if node != root)
+
+
+@given(st.lists(st.sets(st.integers(0, 11)), min_size=2, max_size=9))
+def test_counting_by_departures_from_the_core_gives_the_true_overlaps(sets):
+    values = pa.array([value for own in sets for value in own], pa.int64())
+    left, right = np.triu_indices(len(sets), 1)
+    shared = _shared_counts(values, np.array(list(map(len, sets))), left, right)
+    assert shared.tolist() == [len(sets[a] & sets[b]) for a, b in zip(left, right)]
