@@ -8,6 +8,8 @@ Independent runs are added until the depths that they reached guarantee the want
 
 Equal sets take part once. A pair that meets in many leaves belongs to the first of them, so each
 link is verified and counted once without a table of pairs. Texts are fetched only for verifying.
+Where only the classes are wanted, pairs that are known to be connected are not compared, so a large
+group of near copies costs time in proportion to its size.
 """
 
 from dataclasses import dataclass
@@ -29,7 +31,7 @@ from homeledger.llm.words import Words, window_hashes, window_starts
 from homeledger.operators.bloom import BloomFilter, without_keys
 from homeledger.operators.grouping import first_per_key
 from homeledger.operators.joins import lookup_join
-from homeledger.sources.scratch import materialize, stage
+from homeledger.sources.scratch import Staged, materialize, stage
 
 _PLACES = 128
 _PERMUTATIONS = mix(np.arange(1, _PLACES + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | 1
@@ -91,15 +93,27 @@ def duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     and columns other than ``doc_id`` and ``text`` are ignored. An empty table gives an empty one.
     """
     signatures, sets = _distinct_sets(docs, settings.ngram)
-    most_bits = settings.most_differing_bits()
+    seats = _seated(_leaves(sets, settings), leaders="blocks")
+    found = linkage.classes(signatures, sets, _summaries(docs, sets, seats, settings))
+    return found.selectExpr("id AS doc_id", "root AS class_id", "n_links")
 
-    def summarize(tile: pa.RecordBatch) -> pa.RecordBatch:
-        left, right, _ = _links(tile, settings, most_bits)
-        return summarize_tile(tile, left, right)
 
-    summaries = map_groups(_suspects(docs, sets, settings), "tile", summarize, linkage.TILE_SUMMARY)
+def class_members(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` of ``duplicate_classes``, without counting the links.
+
+    Each leaf is first compared with only one of its blocks, which connects most of a group of near
+    copies. Those that stay outside the leaf's largest class are then compared with all the others.
+    """
+    signatures, sets = _distinct_sets(docs, settings.ngram)
+    seats = materialize(_seated(_leaves(sets, settings).distinct(), leaders="1"))
+    summaries = _summaries(docs, sets, seats, settings)
+    waiting = seats.where("own > 0")
+    if not waiting.isEmpty():
+        summaries = materialize(summaries)
+        roots = linkage.components(summaries.selectExpr("node AS a", "root AS b"))
+        summaries = summaries.union(_summaries(docs, sets, _strays_first(waiting, roots), settings))
     found = linkage.classes(signatures, sets, summaries)
-    return found.selectExpr("id AS doc_id", "root AS class_id", "n_links")
+    return found.selectExpr("id AS doc_id", "root AS class_id")
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -116,7 +130,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
         return pa.record_batch({"doc_a": first, "doc_b": second, "similarity": similarity})
 
     schema = "doc_a bigint, doc_b bigint, similarity double"
-    links = map_groups(_suspects(docs, sets, settings), "tile", list_links, schema)
+    seats = _seated(_leaves(sets, settings), leaders="blocks")
+    links = map_groups(_suspects(docs, sets, seats, settings), "tile", list_links, schema)
     copied = sets.where("copies > 1").select("fingerprint", "node")
     copies = lookup_join(signatures, copied, ["fingerprint"], row_id=["id"])
     return links.union(copies.where("id > node").selectExpr("node", "id", "1D"))
@@ -128,7 +143,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     Of several rows with that id, one with the text that was compared stays, always the same one.
     """
     named = docs.where("doc_id IS NOT NULL")
-    later = duplicate_classes(docs, settings).where("doc_id <> class_id")
+    later = class_members(docs, settings).where("doc_id <> class_id")
     repeated = named.groupBy("doc_id").count().where("count > 1")
     special = materialize(
         later.selectExpr("doc_id", "false AS stays")
@@ -166,14 +181,30 @@ def _distinct_sets(docs: DataFrame, ngram: int) -> tuple[DataFrame, DataFrame]:
     return signatures.select("id", "fingerprint"), materialize(sets)
 
 
-def _suspects(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _summaries(
+    docs: DataFrame, sets: DataFrame, seats: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """What each tile of the seated leaves reports of its links."""
+    most_bits = settings.most_differing_bits()
+
+    def summarize(tile: pa.RecordBatch) -> pa.RecordBatch:
+        left, right, _ = _links(tile, settings, most_bits)
+        return summarize_tile(tile, left, right)
+
+    suspects = _suspects(docs, sets, seats, settings)
+    return map_groups(suspects, "tile", summarize, linkage.TILE_SUMMARY)
+
+
+def _suspects(
+    docs: DataFrame, sets: DataFrame, seats: DataFrame, settings: JoinSettings
+) -> DataFrame:
     """Per tile, the sets whose sketch is close to that of another there, with their text."""
     threshold, most_bits = settings.threshold, settings.most_differing_bits()
 
     def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
         return tile.take(distinct(np.concatenate(_candidates(tile, threshold, most_bits))))
 
-    tiles = _tiles(sets, _leaves(sets, settings))
+    tiles = _tiles(sets, seats)
     suspects = materialize(map_groups(tiles, "tile", screen, tiles.schema))
     texts = BloomFilter(suspects.select("node")).passed(_texts(docs, "node"))
     return suspects.join(first_per_key(texts, ["node"], ["variant"], ["text"]), "node")
@@ -258,23 +289,56 @@ def _mean_similarity() -> Column:
     return F.expr(f"aggregate(array({leanings}), 0D, (sum, p) -> sum + pow(2 * p - 1, 2)) / 64")
 
 
-def _tiles(sets: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Each leaf as one tile per pair of its blocks, with each member's ``earlier`` leaves."""
-    its_leaves = F.sort_array(F.collect_set(F.struct("bucket", "blocks"))).alias("leaves")
+def _seated(leaves: DataFrame, leaders: str) -> DataFrame:
+    """Each member's ``own`` block. The first ``leaders`` blocks are compared with all blocks."""
+    return leaves.selectExpr("*", "pmod(xxhash64(node), blocks) AS own", f"{leaders} AS leaders")
+
+
+def _strays_first(seats: DataFrame, roots: Staged) -> DataFrame:
+    """The leaves seated anew, with the members outside their largest class in the leading blocks.
+
+    A leaf that is one class already has no such block and is left out.
+    """
+    rooted = materialize(
+        lookup_join(seats, roots.frame, ["node"], "left", roots.small, row_id=[]).selectExpr(
+            "node", "bucket", "blocks", "coalesce(root, node) AS root"
+        )
+    )
+    divided = (
+        rooted.groupBy("bucket", "blocks", "root")
+        .count()
+        .groupBy("bucket", "blocks")
+        .agg(
+            F.expr("max_by(root, (count, root)) AS largest"),
+            F.expr("ceil(blocks * (sum(count) - max(count)) / sum(count)) AS leaders"),
+            F.expr("ceil(blocks * max(count) / sum(count)) AS followers"),
+        )
+        .where("leaders > 0")
+    )
+    own = """if(root = largest, leaders + pmod(xxhash64(node, 1), followers),
+                pmod(xxhash64(node, 1), leaders))"""
+    return lookup_join(rooted, divided, ["bucket", "blocks"], row_id=["node"]).selectExpr(
+        "node", "bucket", "leaders + followers AS blocks", f"{own} AS own", "leaders"
+    )
+
+
+def _tiles(sets: DataFrame, seats: DataFrame) -> DataFrame:
+    """One tile per leading block of a leaf and any block, with each member's ``earlier`` leaves."""
+    its_leaves = F.collect_set(F.struct("bucket", "blocks", "own", "leaders"))
     return (
-        leaves.groupBy("node")
-        .agg(its_leaves)
+        seats.groupBy("node")
+        .agg(F.sort_array(its_leaves).alias("leaves"))
         .join(sets, "node")
         .selectExpr("*", "posexplode(leaves) AS (turn, leaf)")
-        .withColumn("own", F.expr("pmod(xxhash64(node), leaf.blocks)"))
-        .withColumn("other", F.explode(F.expr("sequence(0, leaf.blocks - 1)")))
+        .select("*", "leaf.*")
+        .withColumn("other", F.expr("explode(sequence(0, if(own < leaders, blocks, leaders) - 1))"))
         .selectExpr(
             "node",
             "copies",
             "size",
             "low_bits",
             "high_bits",
-            "xxhash64(leaf, least(own, other), greatest(own, other)) AS tile",
+            "xxhash64(bucket, blocks, least(own, other), greatest(own, other)) AS tile",
             f"if(own = other, {_BOTH_SIDES}, if(own < other, {_LEFT}, {_RIGHT})) AS side",
             "slice(leaves.bucket, 1, turn) AS earlier",
         )

@@ -9,9 +9,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from homeledger.llm import jaccard_join
 from homeledger.llm.jaccard_join import (
     JoinSettings,
     _shared_counts,
+    class_members,
     drop_near_duplicates,
     duplicate_classes,
     similar_pairs,
@@ -54,6 +56,32 @@ def test_classes_and_link_counts_with_crowded_buckets_and_odd_rows(spark, no_bro
     assert rows(found) == rows((id_, *own) for id_, own in expected.items())
 
 
+def test_classes_alone_keep_the_links_between_strays_of_a_crowded_leaf(spark):
+    random, template = Random(5), prose("template", 200)
+    near_copies = [edited(template, [random.randrange(200)], f"w{n}") for n in range(150)]
+    # Each of these is too far from the crowd, and similar only to its twin.
+    strays = [edited(template, range(10 + n, 200, 38), f"s{n}") for n in range(25)]
+    docs = odd_documents() + [*enumerate(near_copies + strays + [own[1:] for own in strays], 100)]
+    found = class_members(documents(spark, docs), JoinSettings(small_bucket=20))
+    expected = classes_of({id_ for id_, _ in docs} - {None}, all_links(docs))
+    assert rows(found) == rows((id_, root) for id_, (root, _) in expected.items())
+    assert expected[275] == (250, 1)
+
+
+def test_classes_alone_need_tiles_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    made, tiles, template = [], jaccard_join._tiles, prose("template", 200)
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *own: made.append(tiles(*own)) or made[-1])
+
+    def tiled_rows(size: int) -> int:
+        made.clear()
+        docs = documents(spark, [(n, edited(template, [n % 200], f"w{n}")) for n in range(size)])
+        assert {row.class_id for row in class_members(docs, settings).collect()} == {0}
+        return sum(frame.count() for frame in made)
+
+    settings = JoinSettings(small_bucket=25)
+    assert tiled_rows(800) < 2.3 * tiled_rows(400)
+
+
 def test_pairs_carry_their_exact_similarity(spark):
     found = rows(similar_pairs(documents(spark, odd_documents())))
     assert found == rows(all_links(odd_documents()))
