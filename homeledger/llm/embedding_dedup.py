@@ -6,6 +6,9 @@ with one byte per subspace. A vector probes the lists whose border is near and a
 to each member from lookup tables. Every member knows its coding error, so that step loses no
 neighbour. The members that may be near enough are then judged by their exact cosine.
 
+The lists have two levels: a list's centre is a coarse centroid plus one of the shifts that all
+centroids share. So an index of bounded size, fitted on a bounded sample, can have millions of them.
+
 A vector probes only its own list and later ones, so each pair is met at most once. A crowded list
 is searched in tiles of bounded size, and equal vectors take part once.
 """
@@ -40,9 +43,10 @@ _LIST_KEY = ["label", "dimension", "list"]
 
 @dataclass(frozen=True)
 class ProductIndex:
-    """The ``centroids`` of the lists, a codebook per subspace, and the ``reach`` of a probe."""
+    """A list per centroid and shift, a codebook per subspace, and the ``reach`` of a probe."""
 
     centroids: np.ndarray
+    shifts: np.ndarray
     codebooks: np.ndarray
     reach: float
 
@@ -52,10 +56,15 @@ class ProductIndex:
         random = np.random.default_rng(0)
         width = _SUBSPACE * ceil(np.median(sample.value_lengths()) / _SUBSPACE)
         points = _unit_rows(sample, width).astype(np.float32)
-        centroids = _kmeans(points, lists, random)
-        points = points[:_TRAINING_ROWS]
-        residuals = _subspaces(points - centroids[_nearest(points, centroids)])
-        index = cls(centroids, np.stack([_kmeans(part, _CODES, random) for part in residuals]), 0.0)
+        per_level = ceil(len(points) / _SAMPLE_PER_LIST)
+        n_shifts = min(ceil(lists / per_level), per_level)
+        centroids = _kmeans(points, min(ceil(lists / n_shifts), per_level), random)
+        residuals = points - centroids[_nearest(points, centroids)]
+        shifts = _kmeans(residuals, n_shifts, random)
+        points, residuals = points[:_TRAINING_ROWS], residuals[:_TRAINING_ROWS]
+        residuals = _subspaces(residuals - shifts[_nearest(residuals, shifts)])
+        codebooks = np.stack([_kmeans(part, _CODES, random) for part in residuals])
+        index = cls(centroids, shifts, codebooks, 0.0)
         if recall >= 1:
             # A neighbour in another list lies beyond that list's border, so the border is nearer.
             return replace(index, reach=sqrt(2 - 2 * threshold) + _SLACK)
@@ -66,21 +75,24 @@ class ProductIndex:
         aside -= trials * (aside * trials).sum(axis=1, keepdims=True)
         aside /= np.linalg.norm(aside, axis=1, keepdims=True)
         neighbours = threshold * trials + sqrt(1 - threshold**2) * aside
-        _, borders = index._locate(trials)
-        needed = borders[np.arange(len(trials)), _nearest(neighbours, centroids)]
+        needed = np.zeros(len(trials))
+        for centres in (centroids, shifts):
+            theirs = _nearest(neighbours, centres)
+            _, borders = _locate(trials, centres)
+            needed = np.maximum(needed, borders[np.arange(len(trials)), theirs])
+            trials, neighbours = trials - centres[theirs], neighbours - centres[theirs]
         return replace(index, reach=float(np.quantile(needed, recall, method="higher")) + _SLACK)
 
     def encode(self, vectors: pa.Array) -> list:
         """Per vector: its list, the lists that it probes, its codes and their error."""
         points = _unit_rows(vectors, self.centroids.shape[1]).astype(np.float32)
-        home, borders = self._locate(points)
-        probed = (borders <= self.reach) & (np.arange(len(self.centroids)) >= home[:, None])
-        residuals = _subspaces(points - self.centroids[home])
+        home, asker, probed = self._probes(points)
+        residuals = _subspaces(points - self._centres(home))
         codes = np.stack([_nearest(*pair) for pair in zip(residuals, self.codebooks)])
         decoded = np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return [
             home,
-            as_lists(np.nonzero(probed)[1], probed.sum(axis=1)),
+            as_lists(probed, np.bincount(asker, minlength=len(points))),
             pack(codes.T.astype(np.uint8).ravel(), np.full(len(points), len(codes))),
             np.sqrt(np.square(residuals - decoded).sum(axis=(0, 2))),
         ]
@@ -88,17 +100,31 @@ class ProductIndex:
     def coded_distances(self, queries: pa.Array, list_no: int, codes: np.ndarray) -> np.ndarray:
         """From each exact query to each coded member of one list, by table lookups."""
         points = _unit_rows(queries, self.centroids.shape[1]).astype(np.float32)
-        residuals = _subspaces(points - self.centroids[list_no])
+        residuals = _subspaces(points - self._centres(list_no))
         tables = map(_squared_distances, residuals, self.codebooks)
         columns = codes.reshape(-1, len(self.codebooks)).T
         return np.sqrt(sum(table[:, column] for table, column in zip(tables, columns)))
 
-    def _locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's list, and its distance to the plane between that list and each other."""
-        squares = _squared_distances(points, self.centroids)
-        home = squares.argmin(axis=1)
-        apart = np.sqrt(_squared_distances(self.centroids[home], self.centroids))
-        return home, (squares - squares.min(axis=1, keepdims=True)) / (2 * apart + _SLACK)
+    def _centres(self, lists: np.ndarray | int) -> np.ndarray:
+        centroid, shift = np.divmod(lists, len(self.shifts))
+        return self.centroids[centroid] + self.shifts[shift]
+
+    def _probes(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each point's list, and the pairs of a point and a list within reach from its own on."""
+        nearest, borders = _locate(points, self.centroids)
+        from_own_on = np.arange(len(self.centroids)) >= nearest[:, None]
+        visits = np.argwhere((borders <= self.reach) & from_own_on)
+        steps = 1 + len(visits) * max(self.shifts.shape) // _CELLS_PER_STEP
+        home, probes = np.zeros(len(points), np.int64), []
+        for point, centroid in np.array_split(visits.T, steps, axis=1):
+            shift, borders = _locate(points[point] - self.centroids[centroid], self.shifts)
+            first_list, at_home = centroid * len(self.shifts), centroid == nearest[point]
+            home[point[at_home]] = (first_list + shift)[at_home]
+            visit, shift = np.nonzero(borders <= self.reach)
+            probes.append([point[visit], first_list[visit] + shift])
+        asker, probed = np.concatenate(probes, axis=1)
+        later = probed >= home[asker]
+        return home, asker[later], probed[later]
 
 
 def embedding_classes(
@@ -117,7 +143,7 @@ def embedding_classes(
     them, and other columns are ignored. An empty table gives an empty one.
 
     The index is fitted on at most ``sample_size`` vectors, and every vector is indexed and searched
-    for. It has the root of their number as lists, but at most one per 32 vectors of that sample.
+    for. It has about the root of their number as lists; the default sample allows four million.
     ``recall`` is aimed at for pairs at the threshold; closer pairs are found more surely. With
     ``recall=1`` the search is exact, since it probes every list that could hold a neighbour.
     """
@@ -133,7 +159,7 @@ def embedding_classes(
 
     summaries = points.selectExpr("node", "copies AS links", "node AS root").limit(0)
     if total := points.count():
-        lists = max(min(round(sqrt(total)), sample_size // _SAMPLE_PER_LIST), 1)
+        lists = round(sqrt(total))
         wanted = min(max(lists * _SAMPLE_PER_LIST, _TRAINING_ROWS), sample_size)
         sample = bounded_sample(points, "node", wanted).select("embedding").toArrow()
         index = ProductIndex.fit(sample["embedding"].combine_chunks(), lists, threshold, recall)
@@ -149,8 +175,8 @@ def embedding_classes(
 def _tiles(points: DataFrame, index: ProductIndex, block_rows: int) -> DataFrame:
     """Each list as one tile per block of its members and block of the vectors that probe it."""
     added = "home bigint, lists array<bigint>, codes binary, error float"
-    lists, width = index.centroids.shape
-    slice_size = _CELLS_PER_STEP // max(lists, width) * width
+    lists, width = len(index.centroids) * len(index.shifts), index.centroids.shape[1]
+    slice_size = ceil(_CELLS_PER_STEP / max(lists, width)) * width
     kept = ["node", "copies", "label", "embedding"]
     coded = materialize(map_column(points, "embedding", index.encode, added, kept, slice_size))
     visits = coded.selectExpr("*", "size(embedding) AS dimension", "explode(lists) AS list")
@@ -229,6 +255,14 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
+def _locate(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's centre, and its distance to the plane between that centre and each other."""
+    squares = _squared_distances(points, centres)
+    home = squares.argmin(axis=1)
+    apart = np.sqrt(_squared_distances(centres[home], centres))
+    return home, (squares - squares.min(axis=1, keepdims=True)) / (2 * apart + _SLACK)
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     steps = np.array_split(points, 1 + len(points) * len(centres) // _CELLS_PER_STEP)
     return np.concatenate([_squared_distances(step, centres).argmin(axis=1) for step in steps])

@@ -1,8 +1,10 @@
 """The quantised search against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from homeledger.llm.embedding_dedup import embedding_classes
+from homeledger.llm.embedding_dedup import ProductIndex, embedding_classes
 from tests.llm.support import classes_of, rows, table
 
 COLUMNS = "vec_id bigint, embedding array<float>, label int"
@@ -51,17 +53,32 @@ def test_odd_vectors_link_with_nothing_and_chains_are_followed(spark):
     assert rows(found) == rows((id_, n, root, id_ == root) for id_, (n, root) in expected.items())
 
 
-def test_full_recall_equals_brute_force_on_clustered_vectors(spark):
+@pytest.mark.parametrize("sample_size", [65_536, 256])
+def test_full_recall_equals_brute_force_on_clustered_vectors(spark, sample_size):
     random = np.random.default_rng(9)
     centres = random.normal(size=(40, 32))[random.integers(40, size=3_000)]
     points = turned(centres, random.uniform(0.98, 0.995, len(centres)), random).astype(np.float32)
     unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     expected = classes_of(range(3_000), np.argwhere(np.triu(unit @ unit.T >= 0.98, 1)).tolist())
     vectors = table(spark, [(id_, row, 0) for id_, row in enumerate(points.tolist())], COLUMNS)
-    found = embedding_classes(vectors, recall=1).collect()
+    found = embedding_classes(vectors, recall=1, sample_size=sample_size).collect()
     assert {row.vec_id: (row.component_id, row.n_links) for row in found} == expected
 
 
 def test_a_cosine_exactly_at_the_threshold_is_a_link(spark):
     vectors = table(spark, [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0] * 4, 0)], COLUMNS)
     assert rows(embedding_classes(vectors, 0.5, recall=1)) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
+def test_the_lists_outgrow_what_one_level_of_the_sample_allows_and_keep_the_recall():
+    random = np.random.default_rng(2)
+    points = random.normal(size=(4_000, 16))
+    partners = turned(points, np.full(len(points), 0.98), random)
+    index = ProductIndex.fit(pa.array(points[:1_024].tolist()), 900, 0.98, 0.999)
+    (home, probed, *_), (their_home, they_probed, *_) = (
+        index.encode(pa.array(side.tolist())) for side in (points, partners)
+    )
+    assert len(index.centroids) <= 32 and len(set(home)) > 700
+    pairs = zip(home, probed.to_pylist(), their_home, they_probed.to_pylist())
+    assert np.mean([b in from_a or a in from_b for a, from_a, b, from_b in pairs]) >= 0.99
+    assert np.mean(probed.value_lengths()) < 900 / 10
