@@ -91,8 +91,9 @@ def rebuild_master(
     unfinished = dict.fromkeys(calendar.unfinished, "unfinished")
     store.report_skipped("rebuild_master", (unfit | unfinished).items())
     used = [run_id for run_id in calendar.finished if run_id not in unfit]
-    master = merge_runs(literal_table(spark, [], MASTER), records, calendar.only(used))
-    return store.master.read(store.master.publish(master, run_id=used[-1])) if used else master
+    if not used:
+        return literal_table(spark, [], MASTER)
+    return store.master.read(store.master.rebuild(records, calendar.only(used)))
 
 
 def _complete_batch(

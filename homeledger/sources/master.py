@@ -72,7 +72,7 @@ class MasterTable(VersionedTable):
         """Publish the master after the calendar's runs, writing only the rows that may change.
 
         There are as many buckets as shuffle partitions. All rows are written once more if that
-        setting has changed, or if the master was not made by a merge.
+        setting has changed, or if the master was not made by a merge or a rebuild.
         """
         current, buckets = self.current(), shuffle_partitions(self.spark)
         same_buckets = current is not None and current.notes.get("buckets") == buckets
@@ -82,8 +82,12 @@ class MasterTable(VersionedTable):
         else:
             live, shared = self.previous(seed_path).repartition(buckets, "code"), []
             unlisted = literal_table(self.spark, [], _SHELVED)
-        changed = merge_shelves(live, unlisted, records, calendar, buckets)
-        return self.publish(changed, run_id=calendar.finished[-1], buckets=buckets, shares=shared)
+        return self._shelve(live, unlisted, records, calendar, shared)
+
+    def rebuild(self, records: DataFrame, calendar: Calendar) -> Version:
+        """Publish a master of the calendar's runs alone, on shelves that later merges can share."""
+        nothing = literal_table(self.spark, [], _SHELVED)
+        return self._shelve(nothing, nothing, records, calendar, [])
 
     def progress(self) -> Progress:
         """A master that was restored, imported or published by hand names no run, but has dates."""
@@ -145,6 +149,18 @@ class MasterTable(VersionedTable):
             if folder in unneeded:
                 Location(self.spark, folder).remove()
 
+    def _shelve(
+        self,
+        live: DataFrame,
+        unlisted: DataFrame,
+        records: DataFrame,
+        calendar: Calendar,
+        shared: list[str],
+    ) -> Version:
+        buckets = shuffle_partitions(self.spark)
+        changed = merge_shelves(live, unlisted, records, calendar, buckets)
+        return self.publish(changed, run_id=calendar.finished[-1], buckets=buckets, shares=shared)
+
     def _expiry_marker(self, through: int) -> Location:
         return Location(self.spark, f"{self.path}/expired/{through:06d}.json")
 

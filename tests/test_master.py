@@ -72,6 +72,16 @@ def test_a_run_rewrites_no_unlisted_row_and_shuffles_only_its_own_records(store,
     assert store.spark.catalog.listTables() == []
 
 
+def test_a_rebuild_forgets_the_old_shelves_and_the_next_merge_shares_its_own(spark, store):
+    merge(store, 1, "XY")
+    merge(store, 2, "X")
+    records = frame(spark, "listings", [*(record(1, code, 1) for code in "ABC"), record(2, "A", 2)])
+    store.master.rebuild(records, Calendar({1: run_time(1), 2: run_time(2)}))
+    assert merge(store, 3, "AC") == {"live": ["A", "C"], "returned": ["C"]}
+    found = store.master.read().select("code", "original_price_usd", "listed")
+    assert sorted(found.collect()) == [("A", 1, "Listed"), ("B", 1, "Unlisted"), ("C", 1, "Listed")]
+
+
 def test_every_version_equals_the_plain_merge_across_gathering_and_new_buckets(
     spark, store, tmp_path, monkeypatch
 ):
