@@ -4,6 +4,9 @@ Neighbouring cells of the index form a *shard*. A query is sent only to the shar
 whose bounds meet its windows of scores. A *tile* is a bounded piece of a shard with a bounded block
 of its queries, and is searched by one task. On clustered vectors most shards and cells are never
 visited. Where the vectors have no structure nothing can be ruled out, and all of them are scored.
+
+Copies tie for every anchor, and ties go by id. So only the first few copies of a labelled vector
+can ever be found, and a large group of them costs time in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -20,7 +23,9 @@ from pyspark.sql.types import StructType
 from homeledger.llm.arrays import as_lists, offsets_of
 from homeledger.llm.multi_index import Cells, Codebook, Vectors, Windows, halves_of
 from homeledger.llm.tasks import bounded_sample, map_column, map_groups
+from homeledger.operators.bloom import BloomFilter
 from homeledger.operators.grouping import top_per_key
+from homeledger.operators.joins import lookup_join
 from homeledger.sources.scratch import materialize
 from homeledger.sources.tables import literal_table
 
@@ -68,7 +73,9 @@ def mine_hard_negatives(
     cover all of them. So that, ``max_codewords`` and ``tile_rows`` never change the result.
     """
     rows = materialize(_quantized(embeddings, scale))
-    index = _Index.of(rows, sample_size, max_codewords, tile_rows)
+    # One of the first copies may be the anchor itself.
+    depth = max(n_positives + 1, n_negatives)
+    index = _Index.of(rows, depth, sample_size, max_codewords, tile_rows)
     if index is None:
         return literal_table(embeddings.sparkSession, [], StructType.fromDDL(TRIPLETS))
     anchors = index.members.withColumn("vec_id", F.col("id")).where(is_anchor)
@@ -114,6 +121,17 @@ def _quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     return rows.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
 
 
+def _with_contenders(rows: DataFrame, depth: int) -> DataFrame:
+    """Each row is a ``contender`` unless ``depth`` rows with its label and vector come first."""
+    key = ["label", "vector"]
+    hashed = rows.withColumn("fingerprint", F.xxhash64(*key))
+    crowded = hashed.groupBy("fingerprint").count().where(F.col("count") > depth).drop("count")
+    leading = top_per_key(BloomFilter(crowded).passed(hashed), key, ["id"], depth, "rank")
+    lasts = leading.where(F.col("rank") == depth).selectExpr(*key, "id AS last_id")
+    marked = lookup_join(rows, lasts, key, "left", row_id=["id"])
+    return marked.selectExpr(*rows.columns, "coalesce(id <= last_id, true) AS contender")
+
+
 @dataclass(frozen=True)
 class _Directory:
     """The filled cells in order, by their two codes, and the cell at which each shard starts.
@@ -147,8 +165,8 @@ class _Index:
     tile_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, sample_size: int, max_codewords: int, tile_rows: int):
-        """Index the stored ``rows``; None if there are none."""
+    def of(cls, rows: DataFrame, depth: int, sample_size: int, max_codewords: int, tile_rows: int):
+        """Index the stored ``rows`` for searches of up to ``depth`` results; None without rows."""
         count, width, largest, squared = rows.selectExpr(
             "count(*)",
             "greatest(max(size(vector)), 2)",
@@ -170,14 +188,15 @@ class _Index:
 
         narrow = F.col("vector").cast("array<smallint>" if largest < 1 << 15 else "array<int>")
         added = "first int, second int, first_distance double, second_distance double"
-        coded = map_column(rows.withColumn("vector", narrow), "vector", assign, added, rows.columns)
+        marked = _with_contenders(rows.withColumn("vector", narrow), depth)
+        coded = map_column(marked, "vector", assign, added, marked.columns)
         return cls._sharded(materialize(coded), books, width, tile_rows)
 
     @classmethod
     def _sharded(cls, coded: DataFrame, books: list[Codebook], width: int, tile_rows: int):
         spark, cell = coded.sparkSession, ["first", "second"]
         reaches = [F.max(f"{half}_distance").alias(f"{half}_distance") for half in cell]
-        cells = coded.groupBy(cell).agg(F.count("*").alias("rows"), *reaches).toArrow()
+        cells = coded.groupBy(cell).agg(F.count_if("contender").alias("rows"), *reaches).toArrow()
         cells = cells.sort_by([(half, "ascending") for half in cell])
         codes = [cells[half].to_numpy() for half in cell]
         distances = [cells[f"{half}_distance"].to_numpy() for half in cell]
@@ -185,7 +204,8 @@ class _Index:
         # Aiming at half a tile leaves room for the cell that runs over.
         before = offsets_of(cells["rows"].to_numpy())
         _, starts, shard = np.unique(2 * before[:-1] // tile_rows, True, True)
-        pieces = [ceil((b - a) / tile_rows) for a, b in pairwise([*before[starts], before[-1]])]
+        sizes = np.diff([*before[starts], before[-1]])
+        pieces = [max(ceil(size / tile_rows), 1) for size in sizes]
         schema = StructType.fromDDL("shard int, pieces int")
         shards = literal_table(spark, enumerate(pieces), schema)
         places = cells.select(cell).append_column("shard", pa.array(shard, pa.int32()))
@@ -220,7 +240,8 @@ class _Index:
             "explode(sequence(0, pieces - 1)) AS piece",
             "pmod(hash(id), blocks) AS block",
         )
-        stored = self.members.join(grid, "shard").selectExpr(
+        contenders = self.members.where("contender")
+        stored = contenders.join(grid, "shard").selectExpr(
             *["id", "label", "vector", "first", "second", "shard"],
             "pmod(hash(id), pieces) AS piece",
             "explode(sequence(0, blocks - 1)) AS block",

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from homeledger.llm import hard_negatives
 from homeledger.llm.hard_negatives import mine_hard_negatives
 from homeledger.llm.multi_index import Cells, Codebook, Vectors, halves_of, multi_sequence
 from tests.llm.support import rows, table
@@ -59,6 +60,21 @@ def test_ties_and_a_vector_that_a_third_of_the_rows_share(spark, no_broadcast):
     assert mined(spark, embeddings, 5, tile_rows=32) == by_brute_force(embeddings, 5)
 
 
+def test_the_work_on_a_group_of_copies_grows_with_its_size_and_not_its_square(spark, monkeypatch):
+    tiled, map_groups = [], hard_negatives.map_groups
+
+    def counted(tiles, *arguments):
+        tiled[-1] += tiles.count()
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(hard_negatives, "map_groups", counted)
+    for size in (600, 1200):
+        tiled.append(0)
+        copies = [(id_, [0.5, -0.25], id_ % 2) for id_ in range(size)]
+        assert mined(spark, copies, 5, tile_rows=32) == by_brute_force(copies, 5)
+    assert tiled[1] <= 2.1 * tiled[0]
+
+
 def test_odd_rows(spark):
     usable = [
         (0, [1.0, 0.0, 0.0], 1),
