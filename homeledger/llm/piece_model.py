@@ -1,5 +1,6 @@
 """The tables of a SentencePiece BPE model, read from its ``.model`` file."""
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _UNKNOWN_SURFACE, _BEGIN, _END = 44, 46, 47
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _BPE = 2
 
 
@@ -28,12 +29,14 @@ class PieceModel:
 
     A pair of ids has the key ``left * size + right``. ``pair_keys`` is sorted, and ``pair_pieces``
     says what each pair merges into. ``inner_pairs`` has the characters that meet inside a piece.
+    ``user_ids`` has the user-defined pieces, such as the marks of chat turns, the longest first.
     """
 
     size: int
     dummy_prefix: bool
     begin_id: int | None
     end_id: int | None
+    user_ids: dict[str, int]
     character_ids: np.ndarray
     byte_ids: np.ndarray
     ranks: np.ndarray
@@ -77,24 +80,39 @@ class PieceModel:
         scores = [struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces]
         unknown = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
         surfaces = [_surface(text, kind, unknown) for text, kind in zip(texts, kinds.tolist())]
+        is_text = np.isin(kinds, [_NORMAL, _USER_DEFINED])
         return cls(
             size=size,
             dummy_prefix=bool(specs[_NORMALIZER].get(_DUMMY_PREFIX, True)),
             begin_id=controls.get(trainer.get(_BEGIN, b"<s>").decode()),
             end_id=controls.get(trainer.get(_END, b"</s>").decode()),
+            user_ids=dict(sorted(of_kind(_USER_DEFINED).items(), key=lambda own: -len(own[0]))),
             character_ids=character_ids,
             byte_ids=np.array([raw_bytes[f"<0x{value:02X}>"] for value in range(256)], np.int32),
             ranks=np.unique(-np.array([*scores, -np.inf]), return_inverse=True)[1],
-            widths=np.where(kinds == _NORMAL, [len(text) for text in texts], 1),
+            widths=np.where(is_text, [len(text) for text in texts], 1),
             pair_keys=np.array([key for key, _ in merges], np.int64),
             pair_pieces=np.array([id_ for _, id_ in merges], np.int32),
             inner_pairs=np.array([normal[a] * size + normal[b] for a, b in meeting], np.int64),
             is_control=kinds == _CONTROL,
-            opens_word=(kinds == _NORMAL) & [text.startswith(SPACE_MARK) for text in texts],
+            opens_word=is_text & [text.startswith(SPACE_MARK) for text in texts],
             surfaces=np.frombuffer(b"".join(surfaces), np.uint8),
             surface_offsets=offsets_of([len(surface) for surface in surfaces]),
         )
 
+    def user_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where user-defined pieces start in the joined texts, and their ids.
+
+        Of two that overlap the left one counts, and of two that start together the longer.
+        """
+        found = []
+        if self.user_ids:
+            pattern = re.compile("|".join(map(re.escape, self.user_ids)))
+            for offset, text in zip(offsets_of([len(text) for text in texts]).tolist(), texts):
+                found += [(offset + m.start(), self.user_ids[m[0]]) for m in pattern.finditer(text)]
+        starts, ids = np.array(found, np.int64).reshape(-1, 2).T
+        return starts, ids
+
     def keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.astype(np.int64) * self.size + right
 
@@ -115,7 +133,7 @@ def _require_supported(specs: dict[int, dict], kinds: np.ndarray) -> None:
         "rewrites decoded text": specs[_DENORMALIZER].get(_CHARACTER_MAP),
         "squeezes spaces": normalizer.get(_SQUEEZE_SPACES, True),
         "does not mark spaces": not normalizer.get(_ESCAPE_SPACES, True),
-        "has user-defined or unused pieces": set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
+        "has unused pieces": _UNUSED in kinds,
     }
     if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
         raise ValueError(f"The model is not supported: it {' and '.join(found)}")
@@ -125,7 +143,7 @@ def _surface(text: str, kind: int, unknown: bytes) -> bytes:
     """The bytes that a piece decodes to."""
     if kind == _BYTE:
         return bytes.fromhex(text[3:5])
-    if kind == _NORMAL:
+    if kind in (_NORMAL, _USER_DEFINED):
         return text.replace(SPACE_MARK, " ").encode()
     return unknown if kind == _UNKNOWN else b""
 

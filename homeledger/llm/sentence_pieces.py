@@ -93,17 +93,23 @@ def _encode_texts(model: PieceModel, texts: pa.Array) -> _Lists:
 
 
 def _symbols(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A piece per character, or per byte of one that the model lacks, and each text's offset."""
+    """A piece per character, or per byte of one that the model lacks, and each text's offset.
+
+    A user-defined piece is one symbol from the start. It is part of no pair, so it never merges.
+    """
     prefix = " " if model.dummy_prefix else ""
     raw = texts.cast(pa.large_binary()).to_pylist()
     marked = [(prefix + _readable(text)).replace(" ", SPACE_MARK) if text else "" for text in raw]
     joined = "".join(marked)
     ids = model.character_ids.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
+    starts, whole = model.user_pieces(marked)
+    ids[starts], swallowed = whole, ranges(starts + 1, model.widths[whole] - 1)
 
     data = np.frombuffer(joined.encode(), np.uint8)
     byte_offsets = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     lacking = ids == model.size
     widths = np.where(lacking, np.diff(byte_offsets), 1)
+    lacking[swallowed], widths[swallowed] = False, 0
     symbols = np.repeat(ids, widths)
     spelled = data[ranges(byte_offsets[:-1][lacking], widths[lacking])]
     symbols[symbols == model.size] = model.byte_ids[spelled]

@@ -58,6 +58,16 @@ def with_normalizer_flag(path: str, folder, field: int, value: bool) -> str:
     return str(changed)
 
 
+def with_pieces(path: str, folder, texts: list[str], kind: int) -> str:
+    """A copy of the model file with further short pieces of one kind."""
+    pieces = [bytes([1 << 3 | 2, len(raw), *raw, 3 << 3, kind]) for raw in map(str.encode, texts)]
+    changed = folder / "extended.model"
+    with open(path, "rb") as original:
+        added = b"".join(bytes([1 << 3 | 2, len(piece), *piece]) for piece in pieces)
+        changed.write_bytes(original.read() + added)
+    return str(changed)
+
+
 @pytest.mark.parametrize("begin, end", [(False, False), (False, True), (True, True)])
 def test_odd_texts_get_the_ids_of_the_library(spark, model, library, begin, end):
     assert_same_as_library(spark, model, library, ODD_TEXTS, begin, end)
@@ -127,6 +137,20 @@ def test_a_model_without_the_dummy_prefix(spark, path, tmp_path):
     assert_same_as_library(spark, PieceModel.read(changed), library, ODD_TEXTS)
 
 
+def test_user_defined_pieces_stay_whole_as_in_the_library(spark, path, tmp_path):
+    # Marks of chat turns, made up for the test.
+    marks = ["<turn>", "<turn>user", "user<", "▁[tool]", "\n\n", ".*?"]
+    marks += ["\U0010fffd", "e\U0010fffdr"]
+    changed = with_pieces(path, tmp_path, marks, kind=4)
+    model, library = PieceModel.read(changed), SentencePieceProcessor(model_file=changed)
+    random, parts = Random(4), [*marks, "[tool]", "<tu", "rn>", "the", "us", "er", *" \ner"]
+    texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(3000)]
+    texts += [*ODD_TEXTS, "a" * 700 + "<turn>" + "a" * 700]
+    assert_same_as_library(spark, model, library, texts, end=True)
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused(path, tmp_path):
     with pytest.raises(ValueError, match="squeezes spaces"):
         PieceModel.read(with_normalizer_flag(path, tmp_path, 4, True))
+    with pytest.raises(ValueError, match="unused pieces"):
+        PieceModel.read(with_pieces(path, tmp_path, ["thethe"], kind=5))
