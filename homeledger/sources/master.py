@@ -178,7 +178,10 @@ class MasterTable(VersionedTable):
 
         def shelf(name: str, among: list[str]) -> DataFrame:
             pattern = f"{self.path}/data/{{{','.join(among)}}}/shelf={name}"
-            return read_buckets(self.spark, pattern, _SHELVED, "code", version.notes["buckets"])
+            rows = read_buckets(self.spark, pattern, _SHELVED, "code", version.notes["buckets"])
+            # Spark 4.1 plans a union of bare scans as bucketed, yet runs it with all partitions of
+            # both. Behind a filter, which every row passes, it really unites bucket with bucket.
+            return rows.where("shelved_by IS NOT NULL")
 
         returned = shelf("returned", folders).selectExpr("code AS back", "shelved_by AS replaces")
         # With the code as its only key, this join stays within the buckets.

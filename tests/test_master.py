@@ -72,6 +72,17 @@ def test_a_run_rewrites_no_unlisted_row_and_shuffles_only_its_own_records(store,
     assert store.spark.catalog.listTables() == []
 
 
+def test_a_master_of_two_shelves_can_be_joined_and_grouped_by_code(spark, store, no_broadcast):
+    merge(store, 1, "ABCD")
+    merge(store, 2, "AB")
+    first, second = (store.master.read(store.master.version(number)) for number in (1, 2))
+    wanted = spark.createDataFrame([("A",), ("D",), ("Z",)], "code string")
+    found = second.join(wanted, "code", "full").select("code", "listed").collect()
+    assert dict(found) == dict(zip("ABCDZ", ["Listed", "Listed", "Unlisted", "Unlisted", None]))
+    both = first.union(second).groupBy("code").count()
+    assert sorted(both.collect()) == [(code, 2) for code in "ABCD"]
+
+
 def test_a_rebuild_forgets_the_old_shelves_and_the_next_merge_shares_its_own(spark, store):
     merge(store, 1, "XY")
     merge(store, 2, "X")
