@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.operators.joins import lookup_join
-from homeledger.operators.merge import merge_runs
+from homeledger.operators.merge import Remarks
 from homeledger.operators.runs import Calendar
-from homeledger.schemas import MASTER_COLUMNS
 
 
-def guarded_merge(
+def absence_fates(
     master: DataFrame, listings: DataFrame, calendar: Calendar, due: Calendar, collapses: DataFrame
-) -> DataFrame:
-    """``merge_runs`` of the runs ``due``, sparing a listed code while its category has collapsed.
+) -> Remarks:
+    """Remarks on a merge of the runs ``due`` that spare a code while its category has collapsed.
 
     ``due`` is the end of ``calendar``. The runs before it are merged already, and only tell to
     which ``start_ord`` a code belongs: that of its latest sighting. ``collapses`` has ``run_id``
@@ -25,10 +24,11 @@ def guarded_merge(
     """
     n_runs, n_merged = len(calendar.finished), len(calendar.finished) - len(due.finished)
     # The master's row stands in for a sighting in the last run that it includes.
+    listed = master.where("listed = 'Listed'")
     states = (
         calendar.sightings(listings, "start_ord", "listed")
         .selectExpr("code", "run_no", "false AS in_master", "listed", "start_ord")
-        .union(master.selectExpr("code", str(n_merged - 1), "true", "listed", "NULL"))
+        .union(listed.selectExpr("code", str(n_merged - 1), "true", "listed", "NULL"))
     )
     by_code = Window.partitionBy("code").orderBy("run_no", "in_master")
     absences = states.withColumns(
@@ -45,21 +45,13 @@ def guarded_merge(
         .withColumn("spared", F.expr("least(coalesce(streak, 0), missed)"))
         .groupBy("code")
         .agg(
-            F.sum("spared").alias("n_spared"),
+            F.sum("spared").cast("int").alias("n_spared"),
             F.max(F.when(F.expr("spared < missed"), first_unspared)).alias("delisted_run_id"),
             F.expr(f"bool_or(run_no + spared = {n_runs - 1} AND spared = missed) AS still_spared"),
         )
     )
-    return (
-        merge_runs(master, listings, due)
-        .join(fates, "code", "left")
-        .withColumn("listed", F.expr("if(still_spared, 'Listed', listed)"))
-        .selectExpr(
-            *MASTER_COLUMNS,
-            "int(coalesce(n_spared, 0)) AS n_spared",
-            "bigint(delisted_run_id) AS delisted_run_id",
-        )
-    )
+    fates = fates.withColumn("delisted_run_id", F.col("delisted_run_id").cast("bigint"))
+    return Remarks(fates, {"n_spared": 0, "delisted_run_id": None}, spared="still_spared")
 
 
 def _streaks(collapses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ is merged with one aggregation and one join, with the same result as merging the
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,24 @@ _AS_ORIGIN = [
 ]
 
 
+class Remarks(NamedTuple):
+    """What a job adds to one merge, in ``rows``: one each for some sighted or listed codes.
+
+    ``defaults`` names the columns to publish beside the master's, each with its value for all other
+    codes. A code whose row meets the condition ``spared`` stays ``Listed`` without being seen.
+    """
+
+    rows: DataFrame
+    defaults: dict[str, int | bool | str | None]
+    spared: str = "false"
+
+    def attach(self, master: DataFrame) -> DataFrame:
+        """A whole merged master with these remarks."""
+        joined = _spare(master.join(self.rows, "code", "left"), self.spared)
+        filled = [F.coalesce(name, F.lit(own)).alias(name) for name, own in self.defaults.items()]
+        return joined.select(*MASTER_COLUMNS, *filled)
+
+
 def stamp_records(records: DataFrame, calendar: Calendar) -> DataFrame:
     """The records of the calendar's runs, each as the master row it would be on its own."""
     return stamp(calendar.attach(records.where(in_runs(calendar.finished))))
@@ -78,26 +97,38 @@ def merge_runs(master: DataFrame, records: DataFrame, calendar: Calendar) -> Dat
 
 
 def merge_shelves(
-    live: DataFrame, unlisted: DataFrame, records: DataFrame, calendar: Calendar, buckets: int
+    live: DataFrame,
+    unlisted: DataFrame,
+    records: DataFrame,
+    calendar: Calendar,
+    buckets: int,
+    remarks: Remarks | None = None,
 ) -> DataFrame:
     """As ``merge_runs`` on a master in two parts, but without the rows that cannot have changed.
 
     ``unlisted`` holds the rows that earlier merges delisted, each with that merge's run as
     ``shelved_by``. Only their codes and origins are read. The result's ``shelf`` is ``live`` for a
-    code of the latest run and ``unlisted`` for any other. A code that came back gets one more row,
-    on the shelf ``returned``, whose ``shelved_by`` names the row that it replaces.
+    code that is in the latest run or spared, and ``unlisted`` for any other. A code that came back
+    gets one more row, on the shelf ``returned``, whose ``shelved_by`` names the row it replaces.
     """
-    latest = calendar.finished[-1]
-    folded = fold_by_code(stamp_records(records, calendar)).repartition(buckets, "code")
+    latest, further, spared = calendar.finished[-1], [], "false"
+    folded = fold_by_code(stamp_records(records, calendar))
+    if remarks:
+        # Joined on this side, the remarks leave the master's rows in their buckets.
+        folded = folded.join(remarks.rows, "code", "full")
+        further, spared = list(remarks.defaults), remarks.spared
+    folded = folded.withColumn("spared", F.expr(spared)).repartition(buckets, "code")
     gone = unlisted.select("code", F.struct("shelved_by", *ORIGIN_COLUMNS).alias("gone"))
     origins = {name: F.coalesce(f"gone.{name}", name) for name in ORIGIN_COLUMNS}
     seen = folded.join(gone.hint("merge"), "code", "left").withColumns(origins)
+    shelf = f"if(run_id = {latest} OR spared, 'live', 'unlisted')"
     places = f"""inline(slice(array(
-        struct(if(run_id = {latest}, 'live', 'unlisted') AS shelf, {latest}L AS shelved_by),
+        struct({shelf} AS shelf, {latest}L AS shelved_by),
         struct('returned' AS shelf, gone.shelved_by)
     ), 1, if(gone IS NULL, 1, 2)))"""
-    merged = match_codes(live, seen, keep=["gone"]).withColumn("listed", _listed_after(latest))
-    return merged.selectExpr(*MASTER_COLUMNS, places)
+    matched = match_codes(live, seen, keep=["gone", "spared", *further])
+    merged = _spare(matched.withColumn("listed", _listed_after(latest)), "spared")
+    return merged.selectExpr(*MASTER_COLUMNS, *further, places)
 
 
 def carry_origins(master: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
@@ -115,3 +146,7 @@ def mark_delisted(master: DataFrame, records: DataFrame, calendar: Calendar) ->
 
 def _listed_after(latest_run_id: int | None) -> Column:
     return F.when(F.col("run_id") == latest_run_id, F.col("listed")).otherwise("Unlisted")
+
+
+def _spare(rows: DataFrame, condition: str) -> DataFrame:
+    return rows.withColumn("listed", F.expr(f"if({condition}, 'Listed', listed)"))

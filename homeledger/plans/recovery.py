@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from homeledger.models.salvage import salvaged_listings
 from homeledger.operators.grouping import first_per_key
-from homeledger.operators.merge import merge_runs
+from homeledger.operators.merge import Remarks
 from homeledger.operators.price_recovery import agent_prices, with_recovered_prices
 from homeledger.operators.records import card_outcomes, cards_of
 from homeledger.operators.runs import Calendar, in_runs, run_ids_of
 from homeledger.plans.upkeep import due_runs
-from homeledger.schemas import CRAWL_ORDER, MASTER_COLUMNS, RECORD_FIELDS
+from homeledger.schemas import CRAWL_ORDER, RECORD_FIELDS
 from homeledger.sources.scratch import materialize, materialize_with_totals
 from homeledger.sources.store import Store
 from homeledger.sources.tables import read_table
@@ -46,14 +46,11 @@ def merge_recovered_prices(
     store, calendar = Store(spark, store_path), announced.among(totals["runs"])
     due = due_runs(store, calendar, calendar.finished, "merge_recovered_prices")
     by_code = sightings.where(in_runs(due.finished)).groupBy("code")
-    merged = (
-        merge_runs(store.master.previous(seed_path), sightings, due)
-        .join(by_code.agg(F.max_by("recovered", "run_id").alias("recovered")), "code", "left")
-        .selectExpr(*MASTER_COLUMNS, "coalesce(recovered, false) AS recovered")
-    )
+    latest = by_code.agg(F.max_by("recovered", "run_id").alias("recovered"))
+    remarks = Remarks(latest, {"recovered": False})
     if not due.finished:
-        return merged
-    return store.master.read(store.master.publish(merged, run_id=due.finished[-1]))
+        return remarks.attach(store.master.previous(seed_path))
+    return store.master.read(store.master.merge(sightings, due, seed_path, remarks))
 
 
 def agent_price_master(spark: SparkSession, price_texts_path: str, store_path: str) -> DataFrame:

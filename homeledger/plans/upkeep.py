@@ -72,17 +72,18 @@ def guarded_merge(
 
     A category has collapsed in a run if it gave under half as many records as in the run before.
     The store's table ``collapses`` has each such run with both sizes. The new version also tells
-    how many of these runs spared each code, and which of them delisted it last.
+    how many of these runs spared each code, and which of them delisted it last. Like any merge, it
+    shares the unlisted rows that it leaves unchanged with the version before.
     """
     listings, calendar = _read_runs(spark, listings_path, crawl_runs_path)
     store = Store(spark, store_path)
     due = due_runs(store, calendar, calendar.finished + calendar.unfinished, "guarded_merge")
     report, previous = store.whole("collapses"), store.master.previous(seed_path)
     collapses = report.read(report.publish(category_collapses(listings, calendar)))
-    merged = guard.guarded_merge(previous, listings, calendar, due, collapses)
+    fates = guard.absence_fates(previous, listings, calendar, due, collapses)
     if not due.finished:
-        return merged
-    return store.master.read(store.master.publish(merged, run_id=due.finished[-1]))
+        return fates.attach(previous)
+    return store.master.read(store.master.merge(listings, due, seed_path, fates))
 
 
 def publish_master(spark: SparkSession, master_path: str, store_path: str) -> DataFrame:

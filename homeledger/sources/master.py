@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from homeledger.operators.grouping import first_per_key
-from homeledger.operators.merge import merge_shelves
+from homeledger.operators.merge import Remarks, merge_shelves
 from homeledger.operators.runs import Calendar
 from homeledger.schemas import MASTER, MASTER_COLUMNS, MASTER_TYPES, struct
 from homeledger.session import shuffle_partitions
@@ -67,12 +67,17 @@ class MasterTable(VersionedTable):
         return super().publish(frame, published_at=moment.isoformat(), **notes)
 
     def merge(
-        self, records: DataFrame, calendar: Calendar, seed_path: str | None = None
+        self,
+        records: DataFrame,
+        calendar: Calendar,
+        seed_path: str | None = None,
+        remarks: Remarks | None = None,
     ) -> Version:
         """Publish the master after the calendar's runs, writing only the rows that may change.
 
         There are as many buckets as shuffle partitions. All rows are written once more if that
-        setting has changed, or if the master was not made by a merge or a rebuild.
+        setting has changed, or if the master was not made by a merge or a rebuild. The columns of
+        ``remarks`` belong to the new version alone.
         """
         current, buckets = self.current(), shuffle_partitions(self.spark)
         same_buckets = current is not None and current.notes.get("buckets") == buckets
@@ -82,7 +87,7 @@ class MasterTable(VersionedTable):
         else:
             live, shared = self.previous(seed_path).repartition(buckets, "code"), []
             unlisted = literal_table(self.spark, [], _SHELVED)
-        return self._shelve(live, unlisted, records, calendar, shared)
+        return self._shelve(live, unlisted, records, calendar, shared, remarks)
 
     def rebuild(self, records: DataFrame, calendar: Calendar) -> Version:
         """Publish a master of the calendar's runs alone, on shelves that later merges can share."""
@@ -156,10 +161,14 @@ class MasterTable(VersionedTable):
         records: DataFrame,
         calendar: Calendar,
         shared: list[str],
+        remarks: Remarks | None = None,
     ) -> Version:
         buckets = shuffle_partitions(self.spark)
-        changed = merge_shelves(live, unlisted, records, calendar, buckets)
-        return self.publish(changed, run_id=calendar.finished[-1], buckets=buckets, shares=shared)
+        changed = merge_shelves(live, unlisted, records, calendar, buckets, remarks)
+        run_id, defaults = calendar.finished[-1], remarks.defaults if remarks else {}
+        return self.publish(
+            changed, run_id=run_id, buckets=buckets, shares=shared, remarks=defaults
+        )
 
     def _expiry_marker(self, through: int) -> Location:
         return Location(self.spark, f"{self.path}/expired/{through:06d}.json")
@@ -170,15 +179,22 @@ class MasterTable(VersionedTable):
         if "buckets" not in version.notes:
             return super()._read(version)
         live, unlisted = self._shelves(version)
-        return live.unionByName(unlisted).select(MASTER_COLUMNS)
+        # A shared row may still carry the remarks of the merge that shelved it.
+        is_own = F.col("shelved_by") == version.notes["run_id"]
+        remarks = [
+            F.coalesce(F.when(is_own, F.col(name)), F.lit(default)).alias(name)
+            for name, default in version.notes.get("remarks", {}).items()
+        ]
+        return live.unionByName(unlisted).select(*MASTER_COLUMNS, *remarks)
 
     def _shelves(self, version: Version) -> tuple[DataFrame, DataFrame]:
         """A merged version's live rows, and its unlisted rows that have not come back since."""
-        folders = self.folders(version)
+        folders, remarks = self.folders(version), version.notes.get("remarks", {})
+        schema = StructType([*_SHELVED, *(version.schema[name] for name in remarks)])
 
         def shelf(name: str, among: list[str]) -> DataFrame:
             pattern = f"{self.path}/data/{{{','.join(among)}}}/shelf={name}"
-            rows = read_buckets(self.spark, pattern, _SHELVED, "code", version.notes["buckets"])
+            rows = read_buckets(self.spark, pattern, schema, "code", version.notes["buckets"])
             # Spark 4.1 plans a union of bare scans as bucketed, yet runs it with all partitions of
             # both. Behind a filter, which every row passes, it really unites bucket with bucket.
             return rows.where("shelved_by IS NOT NULL")

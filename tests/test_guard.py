@@ -1,5 +1,9 @@
 """The guarded merge, on a category that collapses twice in a row."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from homeledger.plans.upkeep import guarded_merge
 from homeledger.sources.store import Store
 from tests.support.frames import write_file
@@ -41,3 +45,20 @@ def test_the_guard_also_holds_when_runs_are_merged_one_call_at_a_time(spark, tmp
     merged(spark, tmp_path, "store", 2)
     later = merged(spark, tmp_path, "store", 3)
     assert [later[code] for code in "aeb"] == [("Listed", 0, None), *[("Listed", 1, None)] * 2]
+
+
+def test_spared_codes_stay_live_and_unlisted_rows_are_not_written_again(spark, tmp_path):
+    assert merged(spark, tmp_path, "store", 2)["old"] == ("Unlisted", 0, 1)
+    assert merged(spark, tmp_path, "store", 3)["old"] == ("Unlisted", 0, None)
+    folder = Path(Store(spark, str(tmp_path / "store")).master.current().folder)
+    written = {
+        shelf.name: "".join(sorted(pq.read_table(shelf)["code"].to_pylist()))
+        for shelf in folder.glob("shelf=*")
+    }
+    assert written == {"shelf=live": "abcdefgxy", "shelf=returned": "y"}
+
+
+def test_a_repeated_call_publishes_nothing_and_delists_nothing(spark, tmp_path):
+    first, again = merged(spark, tmp_path, "store", 3), merged(spark, tmp_path, "store", 3)
+    assert again == {code: (listed, 0, None) for code, (listed, _, _) in first.items()}
+    assert Store(spark, str(tmp_path / "store")).master.current().number == 1

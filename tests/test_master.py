@@ -8,9 +8,10 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from homeledger.operators.merge import merge_runs
+from homeledger.operators.merge import Remarks, merge_runs
 from homeledger.operators.runs import Calendar
 from homeledger.plans import retention, upkeep
+from homeledger.schemas import MASTER_COLUMNS
 from homeledger.sources.files import Location
 from homeledger.sources.master import MasterTable
 from homeledger.sources.store import Store
@@ -31,6 +32,19 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "the agency's store"))
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The physical plan of each version that is written."""
+    seen, write = [], MasterTable._write
+
+    def watched(table, rows, folder):
+        seen.append(physical_plan(rows))
+        write(table, rows, folder)
+
+    monkeypatch.setattr(MasterTable, "_write", watched)
+    return seen
+
+
 def merge(store: Store, run_id: int, codes: str) -> dict[str, list[str]]:
     """Merge a run that has seen ``codes``, and tell which codes it wrote to each shelf."""
     records = frame(store.spark, "listings", [record(run_id, code, run_id) for code in codes])
@@ -47,21 +61,13 @@ def publish(store: Store, *contents: str) -> None:
         store.master.publish(rows, run_time(day))
 
 
-def test_a_run_rewrites_no_unlisted_row_and_shuffles_only_its_own_records(store, monkeypatch):
+def test_a_run_rewrites_no_unlisted_row_and_shuffles_only_its_own_records(store, plans):
     assert merge(store, 1, "ABCD") == {"live": list("ABCD")}
     assert merge(store, 2, "AB") == {"live": ["A", "B"], "unlisted": ["C", "D"]}
     assert merge(store, 3, "AC") == {"live": ["A", "C"], "unlisted": ["B"], "returned": ["C"]}
-
-    plans, write = [], MasterTable._write
-
-    def watched(table, rows, folder):
-        plans.append(physical_plan(rows))
-        write(table, rows, folder)
-
-    monkeypatch.setattr(MasterTable, "_write", watched)
     assert merge(store, 4, "A") == {"live": ["A"], "unlisted": ["C"]}
-    assert len(re.findall(r"\bExchange ", plans[0])) == 1
-    assert plans[0].count("Bucketed: true") == 3
+    assert len(re.findall(r"\bExchange ", plans[-1])) == 1
+    assert plans[-1].count("Bucketed: true") == 3
     found = store.master.read().select("code", "original_price_usd", "last_price_usd", "listed")
     assert sorted(found.collect()) == [
         ("A", 1, 4, "Listed"),
@@ -117,6 +123,25 @@ def test_every_version_equals_the_plain_merge_across_gathering_and_new_buckets(
         assert_same_rows(store.master.read(version), rows_of(expected))
 
 
+def test_merges_with_remarks_equal_the_plain_merge_and_stay_in_the_buckets(spark, store, plans):
+    random, listed = Random(4), []
+    for run_id in range(1, 5):
+        codes, run = random.sample("ABCDEFGH", 5), Calendar({run_id: run_time(run_id)})
+        records = frame(spark, "listings", [record(run_id, code, run_id) for code in codes])
+        noted = [(code, run_id, random.random() < 0.5) for code in sorted({*codes[2:], *listed})]
+        rows = spark.createDataFrame(noted, "code string, note int, stays boolean")
+        remarks = Remarks(rows, {"note": -1}, spared="stays")
+        expected = remarks.attach(merge_runs(store.master.previous(), records, run))
+        found = store.master.read(store.master.merge(records, run, remarks=remarks))
+        assert found.dtypes == expected.dtypes
+        assert_same_rows(found, rows_of(expected))
+        listed = [row.code for row in found.where("listed = 'Listed'").collect()]
+    assert plans[-1].count("Bucketed: true") == 3
+    merge(store, 5, "A")
+    assert store.master.read().columns == MASTER_COLUMNS
+    assert store.master.read().where("listed = 'Listed'").count() == 1
+
+
 def test_an_expiry_keeps_the_version_of_the_cutoff_and_frees_what_the_job_wrote(spark, store):
     publish(store, "ab", "bc", "", "c")
     for _ in range(2):
