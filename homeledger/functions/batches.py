@@ -43,6 +43,10 @@ def replace_html(
 
 
 def _characters(texts: dict | list) -> int:
-    parts = texts.values() if isinstance(texts, dict) else texts
-    sizes = (len(part) if isinstance(part, str) else _characters(part) for part in parts if part)
-    return len(parts) + sum(sizes)
+    size = len(texts)
+    for part in texts.values() if isinstance(texts, dict) else texts:
+        if isinstance(part, str):
+            size += len(part)
+        elif isinstance(part, (dict, list)):
+            size += _characters(part)
+    return size

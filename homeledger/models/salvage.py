@@ -8,23 +8,26 @@ A cue's *trust* for a field is the share of its lines that held that field. It i
 site and run, and leans on the whole site and then on the category where there is little to count.
 Each page then gives a field from its own most trusted line, or null if none is trusted. All of
 this is counting and joining, so neither the pages nor the model pass through one task.
+
+A page has hundreds of cues, so it is shuffled as one row and unfolded in the task. Pages of one
+site and run travel in *bundles* of bounded size, and each cue's trust goes once to each bundle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from homeledger.functions import fields, markup, urls
 from homeledger.functions.fields import UNKNOWN
 from homeledger.functions.prices import price_by_category
-from homeledger.functions.text import decimal, integer, strip
+from homeledger.functions.text import before, decimal, integer, strip
 from homeledger.functions.values import by_category
 from homeledger.operators.joins import lookup_join
 from homeledger.operators.pages import read_pages
 from homeledger.operators.records import check_pairs
 from homeledger.schemas import PAGE_TEXTS, struct
-from homeledger.session import shuffle_partitions
-from homeledger.sources.scratch import materialize
+from homeledger.session import session_defaults, shuffle_partitions
+from homeledger.sources.scratch import materialize, materialize_with_totals
 
 FIELDS = [
     "title",
@@ -43,16 +46,28 @@ LEAST_TRUST = 0.35
 # A price may have moved by this factor since its page parsed, and still show where prices are.
 _PRICE_DRIFT = 1.25
 
+_LINES_PER_BUNDLE = 20_000
+_LINES_PER_TASK = 250_000
+# Lets Spark join on bundle and cue where both sides are partitioned by bundle alone.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 _PAGE = ["run_id", "url"]
-_SCOPE = ["category", "start_url", "run_id", "cue"]
-_BLOCK = struct(tags=StringType(), classes=StringType(), text=StringType())
+_SCOPE = ["category", "start_url", "run_id", "bundle"]
+_BLOCK = struct(
+    tags=StringType(),
+    classes=StringType(),
+    nth_of_tag=IntegerType(),
+    nth_of_class=IntegerType(),
+    text=StringType(),
+)
 _TEXTS = StructType([*PAGE_TEXTS, *struct(blocks=ArrayType(_BLOCK))])
-_CUES = [
-    "'selector', tags, classes, nth_of_class, line_no",
-    "'rank', tags, nth_of_tag, line_no",
-    "'caption', tags, caption, line_no",
-    "'shape', tags, shape, line_no",
-]
+# What each cue knows of a line, beside the tags of its block and its number in that block.
+_CUES = {
+    "selector": ["classes", "nth_of_class"],
+    "rank": ["nth_of_tag"],
+    "caption": ["caption"],
+    "shape": ["shape"],
+}
 
 
 def salvaged_listings(pages: DataFrame) -> DataFrame:
@@ -63,22 +78,12 @@ def salvaged_listings(pages: DataFrame) -> DataFrame:
     address count once.
     """
     routed = pages.withColumn("category", urls.category()).where("category IS NOT NULL")
-    lines = materialize(_readings(_lines(_taught(routed))))
-    cued = lines.withColumn("cue", F.explode("cues"))
-    scoped = cued.select(*_PAGE, "place", "read", F.xxhash64(*_SCOPE).alias("scope"))
-    # A cue that the model lacks has no trust.
-    trusts = [(F.sum(f"trust.{name}") / len(_CUES)).alias(name) for name in FIELDS]
-    rated = (
-        lookup_join(scoped, _trusted_cues(cued), ["scope"], row_id=["url", "place"])
-        .groupBy(*_PAGE, "place")
-        .agg(F.any_value("read").alias("read"), *trusts)
-    )
-    best = [
-        f"max_by(read.{name}, if({name} >= {LEAST_TRUST} AND read.{name} IS NOT NULL,"
-        f" struct({name}, -place), NULL)) AS {name}"
-        for name in FIELDS
-    ]
-    found = rated.groupBy(_PAGE).agg(*map(F.expr, best))
+    lined, totals = materialize_with_totals(_lined(_taught(routed)), lines=F.sum(F.size("lines")))
+    tasks = max(shuffle_partitions(pages.sparkSession), (totals["lines"] or 0) // _LINES_PER_TASK)
+    bundled = _bundled(lined).repartition(tasks, "bundle")
+    trusted = _trusted_cues(bundled).repartition(tasks, "bundle")
+    with session_defaults(pages.sparkSession, _JOIN_IN_PLACE):
+        found = materialize(_most_trusted(bundled, trusted))
     every_page = routed.select(*_PAGE, "category").distinct()
     return _completed(every_page.join(found, _PAGE, "left")).select(*_PAGE, *FIELDS)
 
@@ -91,8 +96,9 @@ def _taught(routed: DataFrame) -> DataFrame:
 
     numbered = routed.withColumn("capture_id", F.xxhash64(*_PAGE))
     texts = read_pages(numbered, [*_PAGE, "start_url", "category"], read, _TEXTS)
-    # An address has one page per run, and what follows needs no other shuffle.
-    dealt = texts.repartition(shuffle_partitions(routed.sparkSession), "url").dropDuplicates(_PAGE)
+    # An address has one page per run, and what follows needs no other shuffle or sort.
+    by_address = texts.repartition(shuffle_partitions(routed.sparkSession), "url")
+    dealt = by_address.dropDuplicates(["url", "run_id"])
     both = dict.fromkeys(["price_text_usd", "price_text_idr"], F.col("price_text"))
     further = {"last_price_usd": _price(F.col("price_text")), "location": fields.location()}
     record = F.when(F.isnull("reject_reason"), F.struct(*FIELDS))
@@ -103,48 +109,81 @@ def _taught(routed: DataFrame) -> DataFrame:
     return checked.select(*_PAGE, "start_url", "category", "blocks", known)
 
 
-def _lines(pages: DataFrame) -> DataFrame:
-    """Each line of each block with its ``cues``. A block's first line also has it as ``whole``."""
+def _lined(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``blocks`` by its ``lines`` that are not blank, with their ``cues``.
 
-    def nth(*kind: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*_PAGE, *kind).orderBy("block_no"))
+    The ``text`` of the line that ``opens`` a block is the whole block.
+    """
 
-    in_order = Window.partitionBy(_PAGE).orderBy("block_no", "line_no")
-    worded = F.regexp_replace(F.lower(strip("line")), r"\d[\d., ]*+", "9")
-    shape = F.regexp_replace("wording", r"\p{L}[\p{L} ]*+", "a")
-    return (
-        pages.select("*", F.posexplode("blocks").alias("block_no", "block"))
-        .select(*_PAGE, "start_url", "category", "known", "block_no", "block.*")
-        .withColumns({"nth_of_class": nth("tags", "classes"), "nth_of_tag": nth("tags")})
-        .select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumns({"whole": F.expr("if(line_no = 0, text, NULL)"), "wording": worded})
-        .drop("text")
-        .where("wording <> ''")
-        .withColumns({"caption": F.lag("wording").over(in_order), "shape": shape})
-        .withColumn("place", F.row_number().over(in_order))
-        .withColumn("cues", F.array(*[F.expr(f"xxhash64({cue})") for cue in _CUES]))
+    def lines_of(block: Column) -> Column:
+        def described(line: Column, number: Column) -> Column:
+            return (
+                block.withField("text", F.when(number == 0, block["text"]).otherwise(line))
+                .withField("line_no", number)
+                .withField("wording", F.regexp_replace(F.lower(strip(line)), r"\d[\d., ]*+", "9"))
+            )
+
+        return F.transform(F.split(block["text"], "\n"), described)
+
+    def cued(line: Column, caption: Column) -> Column:
+        shape = F.regexp_replace(line["wording"], r"\p{L}[\p{L} ]*+", "a")
+        traits = {name: line[name] for name in _BLOCK.names} | {"caption": caption, "shape": shape}
+        cues = [
+            F.xxhash64(F.lit(kind), line["tags"], *map(traits.get, names), line["line_no"])
+            for kind, names in _CUES.items()
+        ]
+        opens = (line["line_no"] == 0).alias("opens")
+        return F.struct(line["text"].alias("text"), opens, F.array(*cues).alias("cues"))
+
+    worded = F.filter(F.flatten(F.transform("blocks", lines_of)), lambda own: own["wording"] != "")
+    captions = F.expr("slice(array_prepend(worded.wording, string(NULL)), 1, size(worded))")
+    lined = pages.withColumn("worded", worded).withColumn(
+        "lines", F.zip_with("worded", captions, cued)
     )
+    return lined.drop("blocks", "worded")
 
 
-def _readings(lines: DataFrame) -> DataFrame:
-    """What each line would give for each field as ``read``, and whether that is ``right``.
+def _bundled(pages: DataFrame) -> DataFrame:
+    """Give each page its ``bundle``. A site's run is cut into as many as its lines need."""
+    scope = F.xxhash64("start_url", "run_id").alias("scope")
+    pieces = F.ceil(F.sum(F.size("lines")) / _LINES_PER_BUNDLE).alias("pieces")
+    large = materialize(pages.groupBy(scope).agg(pieces).where("pieces > 1"))
+    sized = pages.select("*", scope).join(F.broadcast(large), "scope", "left")
+    bundle = F.expr("xxhash64(scope, pmod(xxhash64(url), coalesce(pieces, 1)))")
+    return sized.select(*pages.columns, bundle.alias("bundle"))
 
-    It is not known to be right or wrong where the value is a fallback, or on a page that shows
-    neither the title nor the code of its listing.
-    """
-    line, size = F.col("line"), decimal(strip("line"))
+
+def _lines(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row per line, with its ``place`` on the page and the page's ``columns``."""
+    unfolded = pages.select(*columns, F.posexplode("lines").alias("place", "line"))
+    return unfolded.select(*columns, "place", "line.*")
+
+
+def _read() -> Column:
+    """What a line would give for each field."""
+    line, whole = before("text", "\n"), F.expr("if(opens, text, NULL)")
+    size = decimal(strip(line))
     read = {
-        "title": F.col("whole"),
-        "code": F.col("whole"),
-        "last_price_usd": F.when(F.isnotnull("whole"), _price(F.col("whole"))),
+        "title": whole,
+        "code": whole,
+        "last_price_usd": F.when(F.col("opens"), _price(F.col("text"))),
         "location": F.when(line.contains("-"), UNKNOWN).otherwise(line),
         "type_of_sale": fields.type_of_sale(line),
         "lease_years": fields.lease_years(line),
-        "bedrooms": integer(strip("line")),
-        "bathrooms": integer(strip("line")),
+        "bedrooms": integer(strip(line)),
+        "bathrooms": integer(strip(line)),
         "land_size_are": F.coalesce(size, by_category(None, land=0.0)),
         "building_size_sqm": size,
     }
+    return F.struct(*[value.alias(name) for name, value in read.items()])
+
+
+def _judged_cues(pages: DataFrame) -> DataFrame:
+    """Each ``cue`` of each line, and for each field whether the line gives the ``right`` value.
+
+    It is not known to be right or wrong where the value is a fallback, or on a page that shows
+    neither the title nor the code of its listing.
+    """
     agrees = {name: f"read.{name} = known.{name}" for name in FIELDS}
     ratio = "read.last_price_usd / known.last_price_usd"
     agrees["last_price_usd"] = f"{ratio} BETWEEN 1 / {_PRICE_DRIFT} AND {_PRICE_DRIFT}"
@@ -153,40 +192,68 @@ def _readings(lines: DataFrame) -> DataFrame:
         F.expr(f"if(shown AND string(known.{name}) NOT IN {fallbacks}, {test}, NULL) AS {name}")
         for name, test in agrees.items()
     ]
-    shown = F.bool_or(F.expr("whole IN (known.title, known.code)")).over(Window.partitionBy(_PAGE))
-    values = F.struct(*[value.alias(name) for name, value in read.items()])
-    return lines.withColumns({"shown": shown, "read": values}).select(
-        *_PAGE, "start_url", "category", "place", "cues", "read", F.struct(*right).alias("right")
+    shown = F.expr("exists(lines, line -> line.opens AND line.text IN (known.title, known.code))")
+    return (
+        _lines(pages.withColumn("shown", shown), *_SCOPE, "known", "shown")
+        .withColumn("read", _read())
+        .withColumn("rights", F.array_repeat(F.struct(*right), len(_CUES)))
+        .select(*_SCOPE, F.inline(F.arrays_zip("cues", "rights")).alias("cue", "right"))
     )
 
 
-def _trusted_cues(cued: DataFrame) -> DataFrame:
-    """The ``trust`` for each field of every cue in a ``scope``, unless the cue was never right."""
+def _trusted_cues(pages: DataFrame) -> DataFrame:
+    """The ``trust`` for each field of every ``cue`` in a ``bundle``, unless it was never right."""
     tallies = {f"{name}_hits": F.count_if(f"right.{name}") for name in FIELDS}
     tallies |= {f"{name}_trials": F.count(f"right.{name}") for name in FIELDS}
-    by_run = materialize(cued.groupBy(_SCOPE).agg(*[own.alias(n) for n, own in tallies.items()]))
+    counts = [tally.alias(name) for name, tally in tallies.items()]
+    by_bundle = materialize(_judged_cues(pages).groupBy(*_SCOPE, "cue").agg(*counts))
     overall = (
-        by_run.groupBy("category", "cue")
+        by_bundle.groupBy("category", "cue")
         .agg(F.struct(*[F.sum(name).alias(name) for name in tallies]).alias("overall"))
         .where(" OR ".join(f"overall.{name}_hits > 0" for name in FIELDS))
     )
-    by_site = Window.partitionBy("start_url", "cue")
-    site = F.struct(*[F.sum(name).over(by_site).alias(name) for name in tallies])
+
+    def summed(*within: str) -> Column:
+        bundles = Window.partitionBy("start_url", "cue", *within)
+        return F.struct(*[F.sum(name).over(bundles).alias(name) for name in tallies])
 
     def trust(name: str) -> Column:
         share = "0"
-        for scope in ("overall.", "site.", ""):
+        for scope in ("overall.", "site.", "run."):
             share = f"({scope}{name}_hits + {share}) / ({scope}{name}_trials + 1)"
         # Sums of decimals do not depend on their order, so neither do ties.
         return F.expr(f"CAST({share} AS decimal(5, 4)) AS {name}")
 
     return (
-        lookup_join(by_run, overall, ["category", "cue"], row_id=["start_url", "run_id"])
-        .withColumn("site", site)
-        .select(F.xxhash64(*_SCOPE).alias("scope"), F.struct(*map(trust, FIELDS)).alias("trust"))
+        lookup_join(by_bundle, overall, ["category", "cue"], row_id=["bundle"])
+        .withColumn("site", summed())
+        .withColumn("run", summed("run_id"))
+        .select("bundle", "cue", F.struct(*map(trust, FIELDS)).alias("trust"))
     )
 
 
+def _most_trusted(pages: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each page's fields from its most trusted lines. Both tables are partitioned by bundle."""
+    page = ["bundle", *_PAGE, "category"]
+    # A cue that the model lacks has no trust.
+    trusts = [F.sum(f"trust.{name}").alias(name) for name in FIELDS]
+    enough = f"{LEAST_TRUST} * {len(_CUES)}"
+    rated = (
+        _lines(pages, *page)
+        .withColumn("cue", F.explode("cues"))
+        .join(trusted.hint("shuffle_hash"), ["bundle", "cue"])
+        .groupBy(*page, "place", "text", "opens")
+        .agg(*trusts)
+        .where(F.greatest(*FIELDS) >= F.expr(enough))
+    )
+    best = [
+        f"max_by(read.{name}, if({name} >= {enough} AND read.{name} IS NOT NULL,"
+        f" struct({name}, -place), NULL)) AS {name}"
+        for name in FIELDS
+    ]
+    return rated.withColumn("read", _read()).groupBy("bundle", *_PAGE).agg(*map(F.expr, best))
+
+
 def _price(text: Column) -> Column:
     return price_by_category(text).or_on_request().amount
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from uuid import uuid4
 
@@ -90,6 +90,23 @@ def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def bytes_shuffled_by(spark: SparkSession, query: Callable[[], DataFrame]) -> int:
+    """The size of the shuffle files that building and running ``query`` leaves."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    earlier, result = sizes(), query()
+    result.collect()
+    return sum(size for path, size in sizes().items() if path not in earlier)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeledger.functions import urls
+from homeledger.models import salvage
 from homeledger.models.salvage import FIELDS, salvaged_listings
 from homeledger.operators.pages import detail_texts
 from homeledger.operators.records import check_pairs, complete_records
 from homeledger.sources.tables import load
-from tests.support.frames import frame, read_rows
+from tests.support.frames import assert_same_rows, bytes_shuffled_by, frame, read_rows, rows_of
 from tests.support.site import SALE, address, detail_page
 
 
@@ -47,6 +48,35 @@ def test_a_redesign_is_learned_from_known_adverts_and_applied_to_new_ones(spark,
         assert found[run_id, address(n)] == expected
 
 
+def relaunch(adverts: int, footer: str = "") -> list[dict]:
+    """Made-up pages of one site before and after its redesign, which also brings a new advert."""
+    html = {(1, n): advert(n) for n in range(adverts)}
+    html |= {(2, n): redesigned(advert(n)) for n in range(adverts + 1)}
+    return [
+        {"run_id": run_id, "start_url": SALE, "url": address(number), "html": page + footer}
+        for (run_id, number), page in html.items()
+    ]
+
+
+def test_a_model_too_large_to_broadcast_does_not_multiply_the_shuffle(spark, no_broadcast):
+    # Each of these lines agrees with the number of bathrooms, so its cues are in the model.
+    pages = relaunch(30, footer="<pre>" + "2\n" * 100 + "</pre>")
+    lines = sum(page["html"].count("\n") for page in pages)
+    shuffled = bytes_shuffled_by(
+        spark, lambda: salvaged_listings(frame(spark, "relaunch_pages", pages))
+    )
+    assert 0 < shuffled < 100 * lines
+
+
+def test_a_site_that_is_cut_into_many_bundles_gives_the_same_listings(spark, monkeypatch):
+    pages = frame(spark, "relaunch_pages", relaunch(12))
+    whole = rows_of(salvaged_listings(pages))
+    assert all(row["code"] for row in whole)
+    monkeypatch.setattr(salvage, "_LINES_PER_BUNDLE", 1)
+    monkeypatch.setattr(salvage, "_LINES_PER_TASK", 100)
+    assert_same_rows(salvaged_listings(pages), whole)
+
+
 @pytest.mark.parametrize("tables", ["sample", "large"])
 def test_fields_agree_with_the_first_record_of_their_address(spark, folders, tables):
     pages = load(spark, folders[tables], "relaunch_pages")
