@@ -4,16 +4,28 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 
+# Beside the batch that Spark sent, a task holds about this much of copied rows.
+_PIECE_BYTES = 500_000
 _BATCH_CHARACTERS = 8_000_000
 
 
 def first_captures(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Within each batch, keep one row per key: the one with the lowest ``capture_id``."""
+    """Within each batch, keep one row per key: the one with the lowest ``capture_id``.
+
+    The rows come in small pieces, so that a batch of pages is never copied as a whole.
+    """
     for batch in batches:
-        index = pa.table(batch.select(list({*keys, "capture_id"})))
-        index = index.append_column("row", pa.array(range(len(batch)), pa.int32()))
-        groups = index.sort_by("capture_id").group_by(keys, use_threads=False)
-        yield batch.take(groups.aggregate([("row", "first")])["row_first"].combine_chunks())
+        rows = _first_rows(batch, keys)
+        step = max(1, len(batch) * _PIECE_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(rows), step):
+            yield batch.take(rows[start : start + step])
+
+
+def _first_rows(batch: pa.RecordBatch, keys: list[str]) -> pa.Array:
+    index = pa.table(batch.select(list({*keys, "capture_id"})))
+    index = index.append_column("row", pa.array(range(len(batch)), pa.int32()))
+    groups = index.sort_by("capture_id").group_by(keys, use_threads=False)
+    return groups.aggregate([("row", "first")])["row_first"].combine_chunks()
 
 
 def replace_html(
