@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 
-# Beside the batch that Spark sent, a task holds about this much of copied rows.
+# Beside the batch that Spark sent, a task holds about this much of copied rows and of their texts.
 _PIECE_BYTES = 500_000
-_BATCH_CHARACTERS = 8_000_000
+_BATCH_CHARACTERS = 500_000
 
 
 def first_captures(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:

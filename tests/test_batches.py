@@ -4,7 +4,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from homeledger.functions.batches import first_captures
+from homeledger.functions.batches import first_captures, replace_html
 from homeledger.functions.markup import detail_texts
 
 
@@ -30,3 +30,13 @@ def test_tags_that_never_come_again_do_not_pile_up():
     finally:
         tracemalloc.stop()
     assert most < 8_000_000
+
+
+def test_texts_far_larger_than_their_pages_leave_in_small_batches():
+    page = '<div class="colswidth20">' * 50 + "x" * 1_000
+    batch = pa.record_batch({"capture_id": range(200), "html": [page] * 200})
+    texts = pa.struct([("facts", pa.list_(pa.string()))])
+    pieces = list(replace_html(iter([batch]), detail_texts, texts))
+    expected = [{"capture_id": number, "facts": ["x" * 1_000] * 50} for number in range(200)]
+    assert pa.Table.from_batches(pieces).to_pylist() == expected
+    assert max(piece.nbytes for piece in pieces) < 1_000_000
